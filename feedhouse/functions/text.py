@@ -1,4 +1,4 @@
-"""White space, case and accents."""
+"""White space, case, accents and words."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
 
+_LETTER = r"[\p{L}\p{M}]"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
@@ -38,3 +40,15 @@ def fold(text: Column) -> Column:
     decompose = F.arrow_udf(lambda batch: pc.utf8_normalize(batch, "NFD"), "string")
     unmarked = F.regexp_replace(decompose(F.lower(text)), r"\p{M}+", "")
     return squeeze(F.replace(unmarked, F.lit("đ"), F.lit("d")))
+
+
+def words(text: Column) -> Column:
+    """The distinct lower-case words of a text. In Vietnamese these are syllables."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"({_LETTER}++)")))
+
+
+def words_and_pairs(text: Column) -> Column:
+    """The distinct words, and the pairs of neighbours, which catch negations and most Vietnamese compounds."""
+    pair = rf"(?=({_LETTER}++ {_LETTER}++)){_LETTER}++|{_LETTER}++"
+    pairs = F.array_remove(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pair))), "")
+    return F.concat(words(text), pairs)

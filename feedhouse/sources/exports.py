@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from feedhouse.sources.csv import missing_to_null
 
+LISTING_COLUMNS = ("restaurant_id", "restaurant_name", "address", "merchant_category_id", "merchant_category_name")
+
 # All repetition is possessive, so that Java matches fields of any length without recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
