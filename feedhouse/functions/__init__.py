@@ -1 +1,26 @@
 """Column expressions: each takes columns and returns a column."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let the first argument be a column or its name, as in `pyspark.sql.functions`.
+
+    Every node of an expression costs several calls into the JVM, so the expression for a name is built only once.
+    """
+
+    @lru_cache
+    def by_name(name: str, *arguments, **options) -> Column:
+        return build(F.col(name), *arguments, **options)
+
+    @wraps(build)
+    def function(column: Column | str, *arguments, **options) -> Column:
+        return (by_name if isinstance(column, str) else build)(column, *arguments, **options)
+
+    return function

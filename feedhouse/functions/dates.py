@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedhouse.functions import column_function
 from feedhouse.functions.text import empty_to_null
 
 # Layouts of a general date in the order in which they are tried; an ambiguous date is read month first.
@@ -28,16 +28,19 @@ _FIELDS = {"yyyy": "[1-9][0-9]{3}", "M": "1[0-2]|0?[1-9]", "d": "3[01]|[12][0-9]
 _DAY_FIRST_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
+@column_function
 def day_first_date(text: Column) -> Column:
     """The date that the whole of `text` spells as d/M/yyyy, if that day exists."""
-    return _parse(text, ["d/M/yyyy"])
+    return _parse(text, ("d/M/yyyy",))
 
 
-def general_date(text: Column, layouts: Sequence[str] = GENERAL_LAYOUTS) -> Column:
+@column_function
+def general_date(text: Column, layouts: tuple[str, ...] = GENERAL_LAYOUTS) -> Column:
     """The date at the start of `text`, ignoring outer white space and anything after a space or 'T'."""
     return _parse(text, layouts, before=r"\s*+", after=r"(?:[ T].*|\s*+)")
 
 
+@column_function
 def resolve_relative_date(text: Column, as_of: datetime) -> Column:
     """Bring a primary review time to dd/MM/yyyy, or null if it cannot be read.
 
@@ -54,7 +57,8 @@ def resolve_relative_date(text: Column, as_of: datetime) -> Column:
     return F.when(clock_then_date, empty_to_null(second_word)).otherwise(_print_day_first(day))
 
 
-def normalize_date(text: Column, layouts: Sequence[str] = GENERAL_LAYOUTS) -> Column:
+@column_function
+def normalize_date(text: Column, layouts: tuple[str, ...] = GENERAL_LAYOUTS) -> Column:
     """Bring a secondary review time to day/month/year. Text that is no date stays as it is."""
     return (
         F.when(text.rlike(_DAY_FIRST_SHAPE), text)
@@ -63,22 +67,21 @@ def normalize_date(text: Column, layouts: Sequence[str] = GENERAL_LAYOUTS) -> Co
     )
 
 
-def _parse(text: Column, layouts: Sequence[str], before: str = "", after: str = "") -> Column:
+def _parse(text: Column, layouts: tuple[str, ...], before: str = "", after: str = "") -> Column:
     """Read `text` by the first layout whose fields are all in range.
 
     One pattern rewrites every layout to year-month-day. Trying date formats in turn would instead throw an
     exception inside Spark for each row and layout that do not fit.
     """
-    alternatives = "|".join(_layout_pattern(layout, index) for index, layout in enumerate(layouts))
+    any_field, any_layout = "|".join(_FIELDS), "|".join(map(re.escape, layouts))
+    alternatives = re.sub(any_field, lambda field: f"({_FIELDS[field[0]]})", any_layout)
     pattern = rf"(?sU)\A{before}(?:{alternatives}){after}\z"
-    year_month_day = "-".join("".join(f"${{{field}{index}}}" for index in range(len(layouts))) for field in _FIELDS)
+    # The groups of the layouts that did not match are empty, so all groups of one field can be strung together.
+    groups = list(enumerate(re.findall(any_field, any_layout), start=1))
+    year_month_day = "-".join("".join(f"${number}" for number, name in groups if name == field) for field in _FIELDS)
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, year_month_day)).try_cast("date")
 
 
-def _layout_pattern(layout: str, index: int) -> str:
-    return re.sub("|".join(_FIELDS), lambda field: f"(?<{field[0]}{index}>{_FIELDS[field[0]]})", re.escape(layout))
-
-
 def _day_before(as_of: datetime, seconds: Column) -> Column:
     days = (F.lit((as_of - _EARLIEST).total_seconds()) - seconds) / timedelta(days=1).total_seconds()
     return F.when(days >= 0, F.date_add(F.lit(_EARLIEST.date().isoformat()).cast("date"), days.try_cast("int")))
@@ -86,4 +89,4 @@ def _day_before(as_of: datetime, seconds: Column) -> Column:
 
 def _print_day_first(day: Column) -> Column:
     # date_format would pass through a timestamp in the session's zone, where some days do not exist.
-    return F.regexp_replace(day.cast("string"), "([0-9]+)-([0-9]+)-([0-9]+)", "$3/$2/$1")
+    return F.array_join(F.reverse(F.split(day.cast("string"), "-")), "/")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedhouse.functions import column_function
+
 _FLOAT_SUFFIX = ".0"
 
 
@@ -23,11 +25,13 @@ def composite_key(first: Column | str, second: Column | str) -> Column:
     return F.concat(first, F.lit("_"), second)
 
 
+@column_function
 def has_float_suffix(text_id: Column) -> Column:
     """Whether the id once passed through a float column and came out as, say, '12.0'."""
     return text_id.endswith(_FLOAT_SUFFIX)
 
 
+@column_function
 def drop_float_suffix(text_id: Column) -> Column:
     """Remove one trailing '.0'."""
     shortened = F.left(text_id, F.length(text_id) - len(_FLOAT_SUFFIX))

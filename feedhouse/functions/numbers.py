@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedhouse.functions import column_function
 from feedhouse.functions.text import strip
 
 # A bare cast would also accept 'nan', 'inf', '1d' and hexadecimal floats.
@@ -16,6 +17,7 @@ _PLAIN_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 _TOO_MANY_DIGITS_FOR_BIGINT = 20
 
 
+@column_function
 def to_number(text: Column) -> Column:
     """The finite double that `text` spells: ' 4.5', '.5' and '1e3' are numbers; '4,5', '29k' and 'nan' are not."""
     value = strip(text).try_cast("double")
@@ -23,6 +25,7 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(finite, value)
 
 
+@column_function
 def to_whole_number(text: Column) -> Column:
     """The number that `text` spells, cut toward zero, or null outside the 64-bit range.
 
@@ -38,6 +41,6 @@ def _integer_part(number: Column) -> Column:
     significant = F.replace(F.regexp_extract(number, r"\A[^1-9eE]*+([0-9.]*+)", 1), F.lit("."))
     decimals = F.length(F.regexp_extract(number, r"\.([0-9]*+)", 1))
     exponent = F.concat(F.regexp_extract(number, r"[eE]([+-]?[0-9]++)", 1), F.lit(".0")).try_cast("double")
-    width = F.least(F.greatest(F.length(significant) - decimals + exponent, F.lit(0)), F.lit(_TOO_MANY_DIGITS_FOR_BIGINT))
-    sign = F.regexp_extract(number, r"(?U)\A\s*+(-?)", 1)
-    return F.concat(sign, F.lit("0"), F.rpad(significant, width.cast("int"), "0"))
+    width = F.greatest(F.length(significant) - decimals + exponent, F.lit(0))
+    digits = F.rpad(significant, F.least(width, F.lit(_TOO_MANY_DIGITS_FOR_BIGINT)).cast("int"), "0")
+    return F.concat(F.when(strip(number).startswith("-"), "-0").otherwise("0"), digits)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedhouse.functions import column_function
 from feedhouse.functions.text import squeeze, strip
+from feedhouse.platforms import HO_CHI_MINH_CITY
 
 # Abbreviations of district, ward and street, then of three street names, in the order in which they are expanded.
 ADDRESS_ABBREVIATIONS = {
@@ -27,10 +28,11 @@ DISTRICT_TITLES = {"tp.": "thành phố", "h.": "huyện", "q.": "quận"}
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
 
-def normalize_address(address: Column, abbreviations: Mapping[str, str] = ADDRESS_ABBREVIATIONS) -> Column:
+@column_function
+def normalize_address(address: Column) -> Column:
     """Lower-case, tidy the spacing and write out abbreviations that stand as words of their own."""
     text = squeeze(F.lower(address))
-    for short, long in abbreviations.items():
+    for short, long in ADDRESS_ABBREVIATIONS.items():
         word_end = f"(?!{_WORD_CHARACTER})" if short[-1].isalnum() else ""
         # Finding the abbreviation first and looking behind it afterwards spares a test at every position.
         literal = re.escape(short)
@@ -38,14 +40,16 @@ def normalize_address(address: Column, abbreviations: Mapping[str, str] = ADDRES
     return text
 
 
-def expand_district_title(district: Column, numbered: Column) -> Column:
+@column_function
+def expand_district_title(district: Column, city: str) -> Column:
     """Write out the title of a lower-case district name: 'h.đông anh' gives 'huyện đông anh'.
 
-    A bare number is an urban district in cities where `numbered` is true. A name that already starts with an urban
-    title and a space is left alone, even if the title is the short one.
+    A bare number is an urban district if the column `city` names Ho Chi Minh City. A name that already starts with
+    an urban title and a space is left alone, even if the title is the short one.
     """
     result = F.when(district.rlike(r"\A(?:quận|q\.) "), district)
-    result = result.when(numbered & district.rlike(r"\A[0-9]+\z"), F.concat(F.lit("quận "), district))
+    numbered = (F.col(city) == HO_CHI_MINH_CITY) & district.rlike(r"\A[0-9]+\z")
+    result = result.when(numbered, F.concat(F.lit("quận "), district))
     for short, long in DISTRICT_TITLES.items():
         name = strip(F.replace(F.replace(district, F.lit(short)), F.lit(long)))
         result = result.when(district.startswith(short) | district.startswith(long), F.concat(F.lit(f"{long} "), name))

@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedhouse.functions import column_function
+
 # Every character with the Unicode White_Space property. Spark's own trim removes only U+0020.
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
@@ -13,6 +15,7 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 _LETTER = r"[\p{L}\p{M}]"
 
 
+@column_function
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -23,10 +26,12 @@ def squeeze(text: Column) -> Column:
     return F.regexp_replace(strip(text), r"(?U)\s+", " ")
 
 
+@column_function
 def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+@column_function
 def normalize_name(name: Column) -> Column:
     """Lower-case and strip. Inner white space, accents and Unicode form stay."""
     return strip(F.lower(name))
@@ -42,11 +47,13 @@ def fold(text: Column) -> Column:
     return squeeze(F.replace(unmarked, F.lit("đ"), F.lit("d")))
 
 
+@column_function
 def words(text: Column) -> Column:
     """The distinct lower-case words of a text. In Vietnamese these are syllables."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"({_LETTER}++)")))
 
 
+@column_function
 def words_and_pairs(text: Column) -> Column:
     """The distinct words, and the pairs of neighbours, which catch negations and most Vietnamese compounds."""
     pair = rf"(?=({_LETTER}++ {_LETTER}++)){_LETTER}++|{_LETTER}++"

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
+from feedhouse.concurrency import run_together
 from feedhouse.operators import profiling
 from feedhouse.operators.joins import union_tagged
 from feedhouse.plans import merging
@@ -38,7 +40,12 @@ def clean_feeds(raw: TableFolder, output: TableFolder, as_of: datetime, rules: T
     """Write the six cleaned tables. The two rule tables are taken from `rules`, or else from `raw`."""
     raw.require(*schemas.CLEANED)
     (rules or raw).require(schemas.KNOWN_DISTRICTS, schemas.PLACE_RULES)
-    output.write_all(WarehouseViews(raw, as_of, rules).cleaned_tables)
+    views = WarehouseViews(raw, as_of, rules)
+
+    def clean(feed: Table) -> None:
+        output.write(schemas.CLEANED[feed], views.cleaned(feed))
+
+    run_together(output.spark, *(partial(clean, feed) for feed in schemas.CLEANED))
 
 
 def cleaning_summary(raw: TableFolder, cleaned: TableFolder) -> DataFrame:

@@ -28,7 +28,7 @@ class MenuPrices:
     def merge(self, dishes: PerPlatform) -> None:
         """Merge a delivery of raw dishes with their `fetched_at`. Merging it again changes nothing."""
         fetches = stack(dishes, dish_id=lambda platform: drop_float_suffix(prefixed(platform.prefix, "dish_id")))
-        priced = fetches.withColumn("price", to_number(F.col("price"))).dropna(subset=["dish_id", "price"])
+        priced = fetches.withColumn("price", to_number("price")).dropna(subset=["dish_id", "price"])
         sighting = ["price", "fetched_at", "row_no"]
         self._table.upsert(priced.select("dish_id", *sighting, *sighting).toDF(*MENU_PRICES.columns))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
+from feedhouse.operators.filtering import drop_incomplete
 from feedhouse.operators.joins import drop_orphans, union_all
-from feedhouse.operators.profiling import is_complete
 from feedhouse.operators.ranking import keep_first
 from feedhouse.plans import constraints, matching
 from feedhouse.platforms import SECONDARY
@@ -43,7 +43,7 @@ class ReviewStore:
         self._mapping.replace(matching.match_entities(self._keys.read()), version)
         mapping = self._mapping.read()
 
-        complete = constraints.with_review_date(reviews.where(is_complete(schemas.REVIEW.columns)))
+        complete = constraints.with_review_date(drop_incomplete(reviews, schemas.REVIEW.columns))
         stored = stored.where(F.col("feed") == SECONDARY.name).withColumn("restaurant_id", F.col("listed_under"))
         outdated = drop_orphans(stored, _rematched(old_mapping, mapping), "restaurant_id")
         changes = union_all([complete, outdated]).withColumns(

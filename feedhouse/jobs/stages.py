@@ -32,7 +32,6 @@ def build_initial(feeds: CleanedFeeds, categories: DataFrame, output: TableFolde
     """Stage 1: match the restaurants and write the first version of all eleven tables."""
     spark = output.spark
     listings = materialize(matching.served_listings(feeds.restaurants))
-    _, malformed_dishes = warehouse.split_numeric_keys(feeds.dishes[PRIMARY])
     mapping, districts, *_ = run_together(
         spark,
         lambda: output.write(schemas.RESTAURANT_MAPPING, matching.match_entities(matching.match_keys(listings))),
@@ -54,10 +53,17 @@ def build_initial(feeds: CleanedFeeds, categories: DataFrame, output: TableFolde
         lambda: output.write(schemas.DISH, warehouse.build_dishes(feeds.dishes, mapping)),
         lambda: output.write(schemas.USER, warehouse.build_users(feeds.reviews)),
         lambda: output.write(schemas.REVIEW, warehouse.build_reviews(feeds.reviews, mapping)),
-        lambda: reports.write(report.MALFORMED_DISHES, malformed_dishes),
+        lambda: report_malformed_dishes(feeds.dishes[PRIMARY], reports),
     )
 
 
+def report_malformed_dishes(primary_dishes: DataFrame, reports: TableFolder) -> None:
+    """Keep, whole, the dishes that the dish table leaves out because their restaurant id is no number."""
+    _, set_aside = warehouse.split_numeric_keys(primary_dishes)
+    dropped = reports.write(report.MALFORMED_DISHES, set_aside).count()
+    log.info("Dropped %d dishes without a usable restaurant id; see %s.", dropped, reports.root)
+
+
 def enforce_constraints(source: TableFolder, output: TableFolder, reports: TableFolder) -> None:
     """Stage 2: remove incomplete rows and repeated keys from the eleven tables, and repair the food types.
 

@@ -11,8 +11,6 @@ from feedhouse.learning.evaluation import Predictions, is_held_out, measure
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
 
-_MIN_LIFT = 2
-
 
 def predict_review_aspects(reviews: DataFrame, labels: DataFrame) -> Predictions:
     """Label every review from its text: `rating_id`, `held_out` and the sorted list `aspects`.
@@ -24,10 +22,9 @@ def predict_review_aspects(reviews: DataFrame, labels: DataFrame) -> Predictions
     texts = reviews.select("rating_id", is_held_out(F.col("row_no")).alias("held_out"), "feedback")
     cases = materialize(texts.join(truth, "rating_id", "left"))
     training = cases.where("labels IS NOT NULL AND NOT held_out")
-    term = F.explode(words(F.col("feedback"))).alias("term")
-    cues = learn_cues(training, training.select(term, "labels"), _MIN_LIFT)
+    cues = learn_cues(training.withColumns({"terms": words("feedback"), "copies": F.lit(1)}))
 
-    hits = skew_join(cases.select("rating_id", term), cues.table, "term")
+    hits = skew_join(cases.select("rating_id", F.explode(words("feedback")).alias("term")), cues.table, "term")
     strongest = hits.groupBy("rating_id", "label").agg(F.max("confidence").alias("confidence"))
     options = strongest.groupBy("rating_id").agg(F.collect_list(F.struct("confidence", "label")).alias("options"))
     scored = materialize(cases.drop("feedback").join(options, "rating_id", "left"))
@@ -47,7 +44,8 @@ def _best_threshold(training: DataFrame) -> float:
     """The confidence, in whole percent, from which accepting an aspect makes the fewest mistakes."""
     options = training.select("labels", F.inline("options"))
     gain = F.when(F.array_contains("labels", F.col("label")), 1).otherwise(-1)
-    steps = options.groupBy((F.floor(F.col("confidence") * 100) / 100).alias("threshold")).agg(F.sum(gain).alias("gain"))
+    step = F.floor(F.col("confidence") * 100) / 100
+    steps = options.groupBy(step.alias("threshold")).agg(F.sum(gain).alias("gain"))
     from_here_up = steps.withColumn("gain", F.sum("gain").over(Window.orderBy(F.desc("threshold"))))
     best = from_here_up.orderBy(F.desc("gain"), "threshold").first()
     return best.threshold if best else 1.0

@@ -7,6 +7,8 @@ of times; only the far smaller table of phrases is iterated over.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +24,8 @@ POOR_RATING = 2
 TOPICS = 8
 
 _CLAUSE = r"([\p{L}\p{M}\p{N} ]++)"
+# "Too" and "a bit": they come with complaints of every kind, but are none themselves.
+_DEGREE_WORDS = ("quá", "hơi")
 _MIN_MENTIONS = 5
 _MIN_ODDS_RATIO = 3
 # A pair that accounts for this share of a word's mentions is a compound, of which the word is only a syllable.
@@ -42,7 +46,7 @@ def complaint_topics(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
     phrases = _without_overlaps(materialize(_telling_phrases(rated)))
 
     clauses = poor.withColumn("clause", F.explode(F.regexp_extract_all("feedback", F.lit(_CLAUSE))))
-    said = clauses.withColumn("phrase", F.explode(words_and_pairs(F.col("clause")))).drop("feedback", "poor")
+    said = clauses.withColumn("phrase", F.explode(words_and_pairs("clause"))).drop("feedback", "poor")
     mentions = materialize(skew_join(said, materialize(phrases), "phrase"))
     members = materialize(_cluster(_contexts(mentions), topics))
 
@@ -58,12 +62,13 @@ def _telling_phrases(rated: DataFrame) -> DataFrame:
     """Words and pairs that multiply the odds of a poor rating, with the number of poor reviews that mention them."""
     poor, other = F.count_if("poor"), F.count_if(~F.col("poor"))
     usual_odds = rated.agg(poor / (other + 1)).scalar()
-    uses = rated.select("poor", F.explode(words_and_pairs(F.col("feedback"))).alias("phrase"))
+    uses = rated.select("poor", F.explode(words_and_pairs("feedback")).alias("phrase"))
     counts = uses.groupBy("phrase").agg(poor.alias("mentions"), other.alias("others"))
     # Two standard errors are held against each count, so that a rare phrase does not pass by luck.
     cautious_odds = F.expr("(mentions - 2 * sqrt(mentions)) / (others + 2 * sqrt(others) + 1)")
     telling = (F.col("mentions") >= _MIN_MENTIONS) & (cautious_odds >= usual_odds * _MIN_ODDS_RATIO)
-    return counts.where(telling).drop("others")
+    degree_words = [unicodedata.normalize(form, word) for word in _DEGREE_WORDS for form in ("NFC", "NFD")]
+    return counts.where(telling & ~F.arrays_overlap(F.split("phrase", " "), F.lit(degree_words))).drop("others")
 
 
 def _without_overlaps(phrases: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def _without_overlaps(phrases: DataFrame) -> DataFrame:
 
 def _contexts(mentions: DataFrame) -> DataFrame:
     """Per phrase, a unit vector of the words that keep it company more often than they do other complaints."""
-    company = F.explode_outer(F.array_except(words(F.col("clause")), F.split("phrase", " "))).alias("word")
+    company = F.explode_outer(F.array_except(words("clause"), F.split("phrase", " "))).alias("word")
     slots = mentions.select("phrase", "mentions", company).withColumn("slot", F.pmod(F.hash("word"), _CONTEXT_SLOTS))
     shares = slots.groupBy("phrase", "mentions", "slot").agg((F.count("*") / F.col("mentions")).alias("share"))
     usual = slots.groupBy("slot").agg(F.count("*").alias("uses"))

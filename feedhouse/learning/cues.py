@@ -1,7 +1,7 @@
 """Learning which terms point to which label, by counting.
 
-The model is a table of cues, as in a decision list (Yarowsky 1994). It takes one pass over the examples, works for
-any number of labels and terms, is applied with a join, and can be read by a person.
+The model is a table of cues, as in a decision list (Yarowsky 1994). It takes one pass over the texts, works for any
+number of labels and terms, is applied with a join, and can be read by a person.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
 
+# A cue must at least double the odds of its label.
+_MIN_ODDS_RATIO = 2
 # Each term is treated as if it had also occurred this often without any label, so rare terms count for little.
 _DOUBT = 2
+# No word is empty, so this term can stand for "any example at all".
+_ANY = ""
 
 
 class Cues(NamedTuple):
@@ -25,23 +29,20 @@ class Cues(NamedTuple):
     commonest: Any
 
 
-def learn_cues(examples: DataFrame, occurrences: DataFrame, min_lift: float) -> Cues:
-    """Keep the terms that make a label at least `min_lift` times as likely as it is overall, in terms of odds.
-
-    `examples` has one row per training example, with its distinct `labels` in an array. `occurrences` has one row per
-    example and distinct `term`, with the same array.
-    """
-    per_label = examples.select(F.explode("labels").alias("label")).groupBy("label").count()
-    shares = per_label.select("label", (F.col("count") / examples.agg(F.count("*")).scalar()).alias("share"))
-    shares = materialize(shares)
-    commonest = shares.orderBy(F.desc("share"), "label").first()
-
-    together = occurrences.select("term", F.posexplode("labels").alias("position", "label")).groupBy("term", "label")
-    counts = materialize(together.agg(F.count("*").alias("both"), F.count_if(F.col("position") == 0).alias("first")))
-    per_term = counts.groupBy("term").agg(F.sum("first").alias("examples"))
-    rated = skew_join(skew_join(counts, per_term, "term"), shares, "label").withColumn(
-        "confidence", F.col("both") / (F.col("examples") + _DOUBT)
-    )
-    confidence, share = F.col("confidence"), F.col("share")
-    telling = rated.where(confidence * (1 - share) >= (1 - confidence) * share * min_lift)
-    return Cues(materialize(telling.select("term", "label", "confidence")), commonest and commonest.label)
+def learn_cues(examples: DataFrame) -> Cues:
+    """Learn from rows with arrays of distinct `terms` and `labels`, each of which stands for `copies` examples."""
+    occurrences = examples.select("copies", "labels", F.explode(F.array_append("terms", _ANY)).alias("term"))
+    labelled = occurrences.select("copies", "term", F.posexplode("labels").alias("position", "label"))
+    # Every example has exactly one first label, so the sum of `first` over a term's labels counts its examples.
+    first = F.sum(F.when(F.col("position") == 0, F.col("copies"))).alias("first")
+    counts = materialize(labelled.groupBy("term", "label").agg(F.sum("copies").alias("both"), first))
+
+    rated = skew_join(counts, counts.groupBy("term").agg(F.sum("first").alias("examples")), "term")
+    overall = F.col("term") == _ANY
+    usual = rated.where(overall).selectExpr("label", "`both` / examples AS share")
+    confidence, share = F.col("both") / (F.col("examples") + _DOUBT), F.col("share")
+    telling = confidence * (1 - share) >= (1 - confidence) * share * _MIN_ODDS_RATIO
+    cues = skew_join(rated, usual, "label").where(telling).select("term", "label", confidence.alias("confidence"))
+
+    commonest = counts.where(overall).orderBy(F.desc("both"), "label").first()
+    return Cues(materialize(cues), commonest.label if commonest else None)

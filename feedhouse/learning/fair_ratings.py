@@ -12,15 +12,19 @@ PASSES = 10
 # Every offset is pulled toward 0 as if by this many average reviews.
 DAMPING = 5
 
+# Within one plan, Spark shuffles the reviews once per side and reuses that for every pass; but long plans are slow
+# to optimise and to recover.
+_PASSES_PER_PLAN = 3
+
 
 def debiased_ratings(reviews: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
     """Fit rating = overall mean + restaurant offset + user offset by alternating least squares.
 
     Per restaurant, the result has its `reviews`, their plain `mean_rating`, and as `adjusted_rating` the overall mean
-    plus its offset. Each pass ends in a stored table, so a lost executor costs at most one pass.
+    plus its offset.
     """
-    pairs = reviews.groupBy("restaurant_id", "user_id").agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars"))
-    pairs = materialize(pairs)
+    per_pair = reviews.groupBy("restaurant_id", "user_id")
+    pairs = materialize(per_pair.agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars")))
     mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
 
     def fit(side: str, with_other_offset: DataFrame) -> DataFrame:
@@ -28,9 +32,11 @@ def debiased_ratings(reviews: DataFrame, passes: int = PASSES, damping: float =
         return with_other_offset.groupBy(side).agg((F.sum(residual) / (F.sum("reviews") + damping)).alias("offset"))
 
     restaurants = fit("restaurant_id", pairs.withColumn("offset", F.lit(0.0)))
-    for _ in range(passes - 1):
+    for done in range(1, passes):
         users = fit("user_id", skew_join(pairs, restaurants, "restaurant_id"))
-        restaurants = materialize(fit("restaurant_id", skew_join(pairs, users, "user_id")))
+        restaurants = fit("restaurant_id", skew_join(pairs, users, "user_id"))
+        if done % _PASSES_PER_PLAN == 0:
+            restaurants = materialize(restaurants)
 
     totals = pairs.groupBy("restaurant_id").agg(F.sum("reviews").alias("reviews"), F.sum("stars").alias("stars"))
     return totals.join(restaurants, "restaurant_id").select(

@@ -12,41 +12,39 @@ from feedhouse.operators.joins import skew_join, union_all
 from feedhouse.plans.constraints import DEFAULT_FOOD_TYPE
 from feedhouse.sources.scratch import materialize
 
-_MIN_LIFT = 2
-
 
 def predict_food_types(restaurants: DataFrame, dishes: DataFrame) -> Predictions:
     """For every restaurant: `restaurant_id`, `food_type_id`, `held_out` and `predicted_type_id`.
 
-    All cues in the name and menu vote. A vote weighs its confidence squared, so a few specialities outweigh many
-    everyday words.
+    The restaurant's name and each of its dishes vote for the type of their strongest cue. A vote weighs that cue's
+    confidence squared, so a few specialities outweigh many everyday dishes. The same dishes are on many menus, so
+    each distinct text is taken apart and judged only once.
     """
     typed = F.col("food_type_id") != DEFAULT_FOOD_TYPE
     held_out = (typed & is_held_out(F.col("row_no"))).alias("held_out")
     cases = materialize(restaurants.select("restaurant_id", "restaurant_name", "food_type_id", held_out))
-    terms = materialize(_terms(cases, dishes))
-    training = cases.where(typed & ~F.col("held_out")).select("restaurant_id", F.array("food_type_id").alias("labels"))
-    cues = learn_cues(training, skew_join(terms, training, "restaurant_id"), _MIN_LIFT)
+    names = cases.selectExpr("restaurant_id", "restaurant_name AS text")
+    texts = materialize(union_all([names, dishes.selectExpr("restaurant_id", "item_name AS text")]))
+
+    training = cases.where(typed & ~F.col("held_out"))
+    per_text = skew_join(texts, training, "restaurant_id").groupBy("text", "food_type_id")
+    examples = per_text.agg(F.count("*").alias("copies"))
+    cues = learn_cues(examples.withColumns({"terms": words_and_pairs("text"), "labels": F.array("food_type_id")}))
+
+    commonest = training.groupBy("food_type_id").count().orderBy(F.desc("count"), "food_type_id").first()
+    fallback = F.lit(commonest.food_type_id if commonest else None).cast("bigint")
+    predicted = F.coalesce("winner", fallback).alias("predicted_type_id")
+    elected = cases.join(_elect(texts, cues.table), "restaurant_id", "left")
+    rows = materialize(elected.select("restaurant_id", "food_type_id", "held_out", predicted))
+
+    hits = ((F.col("food_type_id") == guess).cast("int") for guess in (F.col("predicted_type_id"), fallback))
+    return Predictions(rows, measure("food_types", "accuracy", rows.where("held_out"), *map(F.avg, hits)))
+
 
+def _elect(texts: DataFrame, cues: DataFrame) -> DataFrame:
+    terms = texts.select("text").distinct().withColumn("term", F.explode(words_and_pairs("text")))
+    strongest = skew_join(terms, cues, "term").groupBy("text").agg(F.max(F.struct("confidence", "label")).alias("cue"))
     # Whole numbers add up to the same total in any order, so ties fall the same way in every run.
-    weight = (F.col("confidence") ** 2 * 1e6).cast("bigint")
-    votes = skew_join(terms, cues.table, "term").groupBy("restaurant_id", "label").agg(F.sum(weight).alias("votes"))
-    winners = votes.groupBy("restaurant_id").agg(F.max(F.struct("votes", "label")).label.alias("winner"))
-    fallback = F.lit(cues.commonest).cast("bigint")
-    predicted = cases.join(winners, "restaurant_id", "left").withColumn("predicted_type_id", F.coalesce("winner", fallback))
-    rows = materialize(predicted.select("restaurant_id", "food_type_id", "held_out", "predicted_type_id"))
-
-    accuracies = (F.avg((F.col("food_type_id") == guess).cast("int")) for guess in (F.col("predicted_type_id"), fallback))
-    return Predictions(rows, measure("food_types", "accuracy", rows.where("held_out"), *accuracies))
-
-
-def _terms(restaurants: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Each restaurant's distinct terms: words of its name, words of its dishes, and its dishes' price bands."""
-    price_band = F.concat(F.lit("price:"), F.floor(F.log2("price") * 2).cast("string"))
-    in_name = restaurants.select("restaurant_id", F.explode(words_and_pairs(F.col("restaurant_name"))).alias("word"))
-    on_menu = F.explode(F.array_append(words_and_pairs(F.col("item_name")), price_band))
-    terms = [
-        in_name.select("restaurant_id", F.concat(F.lit("name:"), "word").alias("term")),
-        dishes.select("restaurant_id", on_menu.alias("term")),
-    ]
-    return union_all(terms).dropna().distinct()
+    ballots = strongest.selectExpr("text", "cue.label", "bigint(1e6 * cue.confidence * cue.confidence) AS weight")
+    votes = skew_join(texts, ballots, "text").groupBy("restaurant_id", "label").agg(F.sum("weight").alias("votes"))
+    return votes.groupBy("restaurant_id").agg(F.max(F.struct("votes", "label")).label.alias("winner"))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ def predict_review_sentiment(reviews: DataFrame, labels: DataFrame) -> Predictio
     """
     scores = labels.groupBy("rating_id").agg(F.avg("rating_label").alias("known_score"))
     texts = reviews.select("rating_id", is_held_out(F.col("row_no")).alias("held_out"), "feedback")
-    cases = materialize(texts.join(scores, "rating_id", "left")).withColumn("terms", words_and_pairs(F.col("feedback")))
+    cases = materialize(texts.join(scores, "rating_id", "left"))
     training = cases.where("known_score IS NOT NULL AND NOT held_out")
     size, lowest, mean, highest = training.agg(*(f("known_score") for f in (F.count, F.min, F.avg, F.max))).first()
 
@@ -34,7 +33,7 @@ def predict_review_sentiment(reviews: DataFrame, labels: DataFrame) -> Predictio
         scored = cases.withColumn("predicted_score", F.lit(lowest).cast("double"))
     else:
         in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-        scored = _regression(size).fit(training).transform(cases).withColumn("predicted_score", in_range)
+        scored = _fit(training, size).transform(_with_features(cases)).withColumn("predicted_score", in_range)
     rows = materialize(scored.select("rating_id", "held_out", "known_score", "predicted_score"))
 
     tested = rows.where("known_score IS NOT NULL AND held_out")
@@ -42,16 +41,19 @@ def predict_review_sentiment(reviews: DataFrame, labels: DataFrame) -> Predictio
     return Predictions(rows, measure("review_sentiment", "rmse", tested, *errors))
 
 
-def _regression(examples: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="present", numFeatures=_FEATURES, binary=True),
-            Normalizer(inputCol="present", outputCol="features"),
-            LinearRegression(
-                labelCol="known_score", regParam=_PENALTY / examples, standardization=False, maxIter=_ITERATIONS
-            ),
-        ]
-    )
+def _with_features(cases: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="terms", outputCol="present", numFeatures=_FEATURES, binary=True)
+    present = hashing.transform(cases.withColumn("terms", words_and_pairs("feedback")))
+    return Normalizer(inputCol="present", outputCol="features").transform(present)
+
+
+def _fit(training: DataFrame, size: int) -> LinearRegressionModel:
+    ridge = LinearRegression(regParam=_PENALTY / size, standardization=False, maxIter=_ITERATIONS)
+    examples = _with_features(training).selectExpr("features", "known_score AS label").persist()
+    try:
+        return ridge.fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def _rmse(predicted: Column) -> Column:

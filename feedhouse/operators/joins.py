@@ -32,8 +32,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     inner joins split either side.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    routed = rows.withColumn("_route", route).join(other.withColumn("_route", route), [*keys, "_route"], how)
+    route = F.expr("xxhash64({})".format(", ".join(f"string(`{key}`)" for key in keys)))
+    routed = rows.withColumn("_route", route).join(other.withColumn("_route", route), ["_route", *keys], how)
     return routed.drop("_route")
 
 
@@ -55,7 +55,8 @@ def flag_references(child: DataFrame, parent: DataFrame, key: str, flag: str) ->
 
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Keep the child rows whose key some parent row has."""
-    return skew_join(child, parent.select(key).distinct(), key, "left_semi").select(*child.columns)
+    # Spark would copy a semi join into each branch of a stacked child, and sort the parent keys once per branch.
+    return skew_join(child, parent.select(key).distinct(), key).select(*child.columns)
 
 
 def repair_foreign_key(child: DataFrame, parent: DataFrame, key: str, default: int | str) -> DataFrame:

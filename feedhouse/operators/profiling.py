@@ -22,11 +22,6 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def is_complete(columns: Iterable[str]) -> Column:
-    """Whether a row has a value in all of `columns`."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns) or "true")
-
-
 def totals_per_group(
     df: DataFrame, group: Sequence[str], expected: Iterable[Sequence[str]], **measures: Column
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
@@ -14,10 +14,10 @@ from feedhouse.functions.ids import prefixed
 from feedhouse.functions.numbers import to_number, to_whole_number
 from feedhouse.functions.places import expand_district_title
 from feedhouse.functions.text import empty_to_null, normalize_name, strip
+from feedhouse.operators.filtering import is_complete
 from feedhouse.operators.joins import recode, skew_join
 from feedhouse.operators.numbering import extend_dimension, ids_by_first_seen, ids_by_frequency
-from feedhouse.operators.profiling import is_complete
-from feedhouse.platforms import HO_CHI_MINH_CITY, PRIMARY, SERVED_CITIES, UNKNOWN, Platform
+from feedhouse.platforms import PRIMARY, SERVED_CITIES, UNKNOWN, Platform
 
 # The city ("other") of a primary listing whose district is not a known one.
 OTHER_CITY = "Khác"
@@ -43,16 +43,15 @@ def number_primary_places(placed: DataFrame) -> DataFrame:
 def place_secondary_restaurants(raw: DataFrame, place_rules: DataFrame) -> DataFrame:
     """Domestic secondary listings with typed numbers and standard names for their free-text city and district."""
     foreign_cities = _rules(place_rules, "foreign_city").select(F.col("raw_value").alias("city"))
-    city, district = F.col("city_name"), F.col("district_name")
     listings = raw.join(foreign_cities, "city", "left_anti").withColumns(
-        {"city_name": strip(F.col("city")), "district_name": normalize_name(F.col("district_raw"))}
+        {"city_name": strip("city"), "district_name": normalize_name("district_raw")}
     )
     listings = recode(listings, "city_name", _rules(place_rules, "city_alias"))
-    by_title = expand_district_title(district, numbered=city == HO_CHI_MINH_CITY)
+    by_title = expand_district_title("district_name", city="city_name")
     listings = recode(listings, "district_name", _rules(place_rules, "district_alias"), otherwise=by_title)
     names = {
-        "city_name": F.when(F.isnull("city"), UNKNOWN).otherwise(empty_to_null(city)),
-        "district_name": F.when(F.isnull("district_raw"), UNKNOWN).otherwise(empty_to_null(district)),
+        "city_name": F.when(F.isnull("city"), UNKNOWN).otherwise(empty_to_null("city_name")),
+        "district_name": F.when(F.isnull("district_raw"), UNKNOWN).otherwise(empty_to_null("district_name")),
     }
     return _type_numbers(listings.withColumns(names).drop("city", "district_raw"))
 
@@ -87,29 +86,30 @@ def conform_dishes(raw: DataFrame) -> DataFrame:
 
 def clean_dishes(raw: DataFrame, platform: Platform) -> DataFrame:
     """Menus in the common layout, with typed prices. No row is dropped and no id is touched."""
-    typed = {"price": to_number(F.col("price")), "platform_id": F.lit(platform.feed_code)}
+    typed = {"price": to_number("price"), "platform_id": F.lit(platform.feed_code)}
     return conform_dishes(raw).withColumns(typed).select(*schemas.CLEANED[platform.dishes].columns)
 
 
 def clean_reviews(raw: DataFrame, platform: Platform, as_of: datetime) -> DataFrame:
-    """Reviews with namespaced users, typed ratings and day/month/year times. No row is dropped.
-
-    Only the primary platform shows times such as "3 days ago"; they count back from `as_of`.
-    """
-    time = F.col("review_time")
+    """Reviews with namespaced users, typed ratings and day/month/year times. No row is dropped."""
     cleaned = {
         "user_id": prefixed(platform.user_prefix, "user_id"),
-        "rating": to_number(F.col("rating")),
-        "review_time": resolve_relative_date(time, as_of) if platform == PRIMARY else normalize_date(time),
+        "rating": to_number("rating"),
+        "review_time": clean_review_time(platform, as_of),
     }
     return raw.withColumns(cleaned).select(*schemas.CLEANED[platform.reviews].columns)
 
 
+def clean_review_time(platform: Platform, as_of: datetime) -> Column:
+    """Only the primary platform shows times such as "3 days ago"; they count back from `as_of`."""
+    return resolve_relative_date("review_time", as_of) if platform == PRIMARY else normalize_date("review_time")
+
+
 def _rules(place_rules: DataFrame, kind: str) -> DataFrame:
     return place_rules.where(F.col("rule_kind") == kind).select("raw_value", "new_value")
 
 
 def _type_numbers(listings: DataFrame) -> DataFrame:
-    numbers = {name: to_number(F.col(name)) for name in ("latitude", "longitude", "restaurant_rating")}
-    count = F.coalesce(to_whole_number(F.col("review_count")), F.lit(0))
+    numbers = {name: to_number(name) for name in ("latitude", "longitude", "restaurant_rating")}
+    count = F.coalesce(to_whole_number("review_count"), F.lit(0))
     return listings.withColumns({**numbers, "review_count": count})

@@ -11,6 +11,7 @@ from feedhouse import schemas
 from feedhouse.functions.dates import day_first_date
 from feedhouse.functions.ids import drop_float_suffix, has_float_suffix
 from feedhouse.operators import profiling
+from feedhouse.operators.filtering import drop_incomplete, is_complete
 from feedhouse.operators.joins import flag_references, repair_foreign_key, union_all, union_tagged
 from feedhouse.operators.numbering import number_rows
 from feedhouse.operators.profiling import total
@@ -27,20 +28,21 @@ _DISH_ID_COLUMNS = ("dish_id", "category_id")
 
 def enforce(df: DataFrame, table: Table) -> DataFrame:
     """Drop incomplete rows, then keep each key's first row, so a later complete record replaces a broken one."""
-    return keep_first(df.where(_is_usable(table)), [table.key], table.order or table.columns)
+    return keep_first(drop_incomplete(df, _required_columns(table)), [table.key], table.order or table.columns)
 
 
-def _is_usable(table: Table) -> Column:
+def _required_columns(table: Table) -> list[str]:
     # A food type without a name must stay, because restaurants point at it.
-    return profiling.is_complete([] if table == schemas.FOOD_TYPE else table.columns)
+    return [] if table == schemas.FOOD_TYPE else table.columns
 
 
 def constraint_losses(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """How many rows `enforce` takes from each table, and why."""
-    keys = {
-        table.name: df.select(F.when(_is_usable(table), F.struct(profiling.key_text(table))).alias("usable_key"))
-        for table, df in tables.items()
-    }
+
+    def usable_key(table: Table) -> Column:
+        return F.when(is_complete(_required_columns(table)), F.struct(profiling.key_text(table))).alias("usable_key")
+
+    keys = {table.name: df.select(usable_key(table)) for table, df in tables.items()}
     per_key = union_tagged(keys, "table_name").groupBy("table_name", "usable_key").count()
     usable, rows = F.col("usable_key").isNotNull(), F.col("count")
     return profiling.totals_per_table(
@@ -90,19 +92,23 @@ def repair_food_types(restaurants: DataFrame, food_types: DataFrame) -> DataFram
     return repair_foreign_key(restaurants, food_types, "food_type_id", DEFAULT_FOOD_TYPE)
 
 
+def complete_listings(listings: DataFrame) -> DataFrame:
+    """The served listings that have every value which the restaurant table takes from them."""
+    return drop_incomplete(listings, [column for column in listings.columns if column in schemas.RESTAURANT.columns])
+
+
 def publishable_listings(listings: DataFrame) -> DataFrame:
     """The served listings that `enforce` keeps in the restaurant table.
 
     District and food type ids are never null, so the choice can be made before they are looked up.
     """
-    complete = profiling.is_complete(column for column in schemas.RESTAURANT.columns if column in listings.columns)
     # An id implies its feed. Naming the feed lets a later filter on it skip the other platform's scan.
-    return keep_first(listings.where(complete), ["feed", "restaurant_id"], ["row_no"])
+    return keep_first(complete_listings(listings), ["feed", "restaurant_id"], ["row_no"])
 
 
 def with_review_date(reviews: DataFrame) -> DataFrame:
     """Add the typed `review_date`, which is null where the review's time is not a real day."""
-    return reviews.withColumn("review_date", day_first_date(F.col("review_time")))
+    return reviews.withColumn("review_date", day_first_date("review_time"))
 
 
 def final_reviews(reviews: DataFrame) -> DataFrame:
@@ -111,12 +117,12 @@ def final_reviews(reviews: DataFrame) -> DataFrame:
 
 def strip_float_suffix(dishes: DataFrame) -> DataFrame:
     """Repair dish ids and, if the table has them, menu section ids."""
-    return dishes.withColumns({name: drop_float_suffix(F.col(name)) for name in _dish_id_columns(dishes)})
+    return dishes.withColumns({name: drop_float_suffix(name) for name in _dish_id_columns(dishes)})
 
 
 def float_suffix_counts(dishes: DataFrame) -> list[Column]:
     """Aggregates that count, for each id column, the ids that `strip_float_suffix` repairs."""
-    return [F.count_if(has_float_suffix(F.col(name))).alias(name) for name in _dish_id_columns(dishes)]
+    return [F.count_if(has_float_suffix(name)).alias(name) for name in _dish_id_columns(dishes)]
 
 
 def _dish_id_columns(dishes: DataFrame) -> list[str]:

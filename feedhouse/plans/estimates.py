@@ -45,6 +45,6 @@ def frequent_dishes(dishes: PerPlatform, share: float = FREQUENT_SHARE) -> DataF
 
     Names repeat so much that counting them within each task already leaves little to shuffle.
     """
-    names = union_all(df.select(normalize_name(F.col("item_name")).alias("dish_name")) for df in dishes.values())
+    names = union_all(df.select(normalize_name("item_name").alias("dish_name")) for df in dishes.values())
     counts = names.where("dish_name != ''").groupBy("dish_name").agg(F.count("*").alias("records"))
     return counts.where(F.col("records") / counts.agg(F.sum("records")).scalar() >= share)

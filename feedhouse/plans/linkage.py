@@ -86,9 +86,9 @@ def menu_items(dishes: PerPlatform) -> DataFrame:
     """The distinct dish names of each restaurant in the cleaned menus: `feed`, `restaurant_id` and `dish_name`."""
 
     def restaurant_id(platform: Platform) -> Column:
-        return prefixed(platform.prefix, to_whole_number(F.col("restaurant_id")).cast("string"))
+        return prefixed(platform.prefix, to_whole_number("restaurant_id").cast("string"))
 
-    name = normalize_name(F.col("item_name")).alias("dish_name")
+    name = normalize_name("item_name").alias("dish_name")
     items = stack(dishes, restaurant_id=restaurant_id).select("feed", "restaurant_id", name)
     return items.where("restaurant_id IS NOT NULL AND dish_name != ''").distinct()
 

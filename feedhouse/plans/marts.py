@@ -74,7 +74,7 @@ def platform_rating_gap(rating_entries: DataFrame) -> DataFrame:
 
 def cross_platform_prices(dishes: DataFrame) -> DataFrame:
     """The lowest price on either platform, for dishes that a restaurant sells on both."""
-    named = dishes.withColumn("dish_name", normalize_name(F.col("item_name"))).where("price > 0 AND dish_name != ''")
+    named = dishes.withColumn("dish_name", normalize_name("item_name")).where("price > 0 AND dish_name != ''")
     lowest = named.groupBy("restaurant_id", "dish_name").agg(
         *(
             F.min(F.when(F.col("feed") == platform.name, F.col("price"))).alias(f"{platform.name}_price")

@@ -40,8 +40,8 @@ def served_listings(restaurants: PerPlatform) -> DataFrame:
     return listings.withColumns(
         {
             "city_id": F.coalesce(*(F.when(city == name, id_) for name, id_ in SERVED_CITIES.items())).cast("bigint"),
-            "std_name": normalize_name(F.col("restaurant_name")),
-            "std_address": normalize_address(F.col("address")),
+            "std_name": normalize_name("restaurant_name"),
+            "std_address": normalize_address("address"),
         }
     )
 
@@ -94,6 +94,14 @@ def exclude_matched(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     return skew_join(rows, equivalents(mapping), "restaurant_id", "left_anti")
 
 
+def unmatched_restaurants(restaurants: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Name, place and rating of the secondary restaurants that have no primary equivalent."""
+    unmatched = exclude_matched(restaurants.where(F.col("feed") == SECONDARY.name), mapping)
+    return unmatched.select(
+        "restaurant_id", "restaurant_name", "address", "city_name", "district_name", "restaurant_rating"
+    )
+
+
 def flag_matches(listings: DataFrame, mapping: DataFrame) -> DataFrame:
     """The secondary listings, each marked as a duplicate or not. They must carry their warehouse district id."""
     secondary = listings.where(F.col("feed") == SECONDARY.name)

@@ -75,8 +75,8 @@ def merge_labels(labels: PerPlatform) -> DataFrame:
     return stack(labels, rating_id=_rating_id).select(
         "feed",
         "row_no",
-        to_whole_number(F.col("feedback_id")).alias("feedback_label_id"),
+        to_whole_number("feedback_id").alias("feedback_label_id"),
         F.col("category").alias("label"),
-        to_number(F.col("re_rating")).alias("rating_label"),
+        to_number("re_rating").alias("rating_label"),
         "rating_id",
     )

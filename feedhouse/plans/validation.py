@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.ids import has_float_suffix
 from feedhouse.functions.numbers import to_number, to_whole_number
-from feedhouse.operators.joins import union_all, union_tagged
+from feedhouse.functions.text import normalize_name
+from feedhouse.operators.joins import flag_references, skew_join, union_all, union_tagged
 from feedhouse.operators.profiling import first_examples, total
-from feedhouse.plans.cleaning import conform_dishes
-from feedhouse.plans.merging import PerPlatform, stack
+from feedhouse.operators.quantiles import exact_quantiles
+from feedhouse.plans.cleaning import clean_review_time, conform_dishes
+from feedhouse.plans.constraints import complete_listings, with_review_date
+from feedhouse.plans.merging import PerPlatform, restaurant_id, stack
 from feedhouse.platforms import PLATFORMS, PRIMARY
 from feedhouse.schemas import Table
+from feedhouse.sources.scratch import materialize
 
 EXAMPLES = 5
+IMPLAUSIBLE_PRICE_FACTOR = 10
+MIN_NAMESAKES = 5
 
 # The columns of each raw feed that should hold numbers.
 NUMERIC_COLUMNS = {
@@ -102,9 +109,9 @@ def sample_violations(dishes: PerPlatform, reviews: PerPlatform) -> DataFrame:
     }
     failures = {platform.reviews.name: _failed_checks(df, name_checks) for platform, df in reviews.items()}
     for platform, df in dishes.items():
-        checks = {"float_dish_id": (has_float_suffix(F.col("dish_id")), "dish_id")}
+        checks = {"float_dish_id": (has_float_suffix("dish_id"), "dish_id")}
         if platform == PRIMARY:
-            checks["malformed_restaurant_id"] = (to_whole_number(F.col("restaurant_id")).isNull(), "restaurant_id")
+            checks["malformed_restaurant_id"] = (to_whole_number("restaurant_id").isNull(), "restaurant_id")
         failures[platform.dishes.name] = _failed_checks(df, checks)
     narrow = {name: df.select("check_name", "row_no", "evidence") for name, df in failures.items()}
     examples = first_examples(union_tagged(narrow, "table_name"), ["check_name", "table_name"], ["row_no"], EXAMPLES)
@@ -125,8 +132,58 @@ def daily_menu_quality(dishes: PerPlatform) -> DataFrame:
     records = stack({platform: conform_dishes(df) for platform, df in dishes.items()})
     return records.groupBy("feed", F.col("fetched_at").cast("date").alias("fetch_date")).agg(
         F.count("*").alias("records"),
-        F.count_if(to_whole_number(F.col("restaurant_id")).isNull()).alias("bad_restaurant_ids"),
-        F.count_if(has_float_suffix(F.col("dish_id"))).alias("float_dish_ids"),
-        F.count_if(to_number(F.col("price")).isNull()).alias("bad_prices"),
+        F.count_if(to_whole_number("restaurant_id").isNull()).alias("bad_restaurant_ids"),
+        F.count_if(has_float_suffix("dish_id")).alias("float_dish_ids"),
+        F.count_if(to_number("price").isNull()).alias("bad_prices"),
         F.count_if(F.coalesce("item_name", F.lit("")) == "").alias("missing_names"),
     )
+
+
+def review_time_formats(raw_reviews: PerPlatform, as_of: datetime) -> DataFrame:
+    """Per feed and shape of review time, with every run of digits shown as '9': what cleaning makes of it.
+
+    `dated` records get a real date, `undated` ones keep some text but no date, and `lost` ones become null, which
+    keeps their review out of the warehouse.
+    """
+    shaped = {
+        platform: df.withColumn("shape", F.regexp_replace("review_time", "[0-9]+", "9"))
+        for platform, df in raw_reviews.items()
+    }
+    times = with_review_date(stack(shaped, review_time=lambda platform: clean_review_time(platform, as_of)))
+    return times.groupBy("feed", "shape").agg(
+        F.count("*").alias("records"),
+        F.count("review_date").alias("dated"),
+        (F.count("review_time") - F.count("review_date")).alias("undated"),
+        (F.count("*") - F.count("review_time")).alias("lost"),
+    )
+
+
+def listing_funnel(raw: PerPlatform, cleaned: PerPlatform, served: DataFrame, published: DataFrame) -> DataFrame:
+    """For each raw listing record, whether it was published or at which step it fell out."""
+    steps = {
+        "dropped_in_cleaning": stack(raw, restaurant_id=restaurant_id),
+        "outside_served_cities": stack(cleaned, restaurant_id=restaurant_id),
+        "incomplete": served,
+        "repeated": complete_listings(served),
+        "published": published,
+    }
+    record = ["feed", "row_no", "restaurant_id"]
+    reached = union_all(df.select(*record, F.lit(step).alias("step")) for step, df in enumerate(steps.values()))
+    return reached.groupBy(*record).agg(F.lit(list(steps))[F.max("step")].alias("outcome"))
+
+
+def orphan_dishes(dishes: DataFrame, restaurants: DataFrame, raw_listings: PerPlatform) -> DataFrame:
+    """Per restaurant id that dishes name but the warehouse lacks: the dishes lost, and whether it was ever crawled."""
+    menus = dishes.groupBy("restaurant_id").agg(F.count("*").alias("dishes"))
+    lost = menus.join(restaurants, "restaurant_id", "left_anti")
+    return flag_references(lost, stack(raw_listings, restaurant_id=restaurant_id), "restaurant_id", "was_listed")
+
+
+def price_outliers(dishes: DataFrame, factor: float = IMPLAUSIBLE_PRICE_FACTOR) -> DataFrame:
+    """Dishes that cost over `factor` times more or less than the median of their namesakes, such as '35.000' as 35."""
+    priced = dishes.where("price > 0").select("dish_id", normalize_name("item_name").alias("dish_name"), "price")
+    priced = materialize(priced.where("dish_name != ''"))
+    usual = exact_quantiles(priced, "dish_name", "price", {"median_price": 0.5}).where(F.col("size") >= MIN_NAMESAKES)
+    price, median = F.col("price"), F.col("median_price")
+    implausible = skew_join(priced, usual, "dish_name").where((price > median * factor) | (price * factor < median))
+    return implausible.select("dish_id", "dish_name", "price", "median_price")

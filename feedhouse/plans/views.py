@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from feedhouse import schemas
 from feedhouse.concurrency import run_together
+from feedhouse.operators.filtering import drop_incomplete
 from feedhouse.operators.joins import drop_orphans
-from feedhouse.operators.profiling import is_complete
 from feedhouse.plans import cleaning, constraints, matching, merging, warehouse
 from feedhouse.plans.merging import PerPlatform
 from feedhouse.platforms import PLATFORMS, PRIMARY, SECONDARY
@@ -41,6 +41,10 @@ class WarehouseViews:
     def categories(self) -> DataFrame:
         return self.raw.read(schemas.PRIMARY_CATEGORIES)
 
+    @cached_property
+    def raw_listings(self) -> PerPlatform:
+        return {platform: self.raw.read(platform.restaurants) for platform in PLATFORMS}
+
     @cached_property
     def placed_primary(self) -> DataFrame:
         listings = self.raw.read(PRIMARY.restaurants)
@@ -50,43 +54,40 @@ class WarehouseViews:
     def placed_secondary(self) -> DataFrame:
         return cleaning.place_secondary_restaurants(self.raw.read(SECONDARY.restaurants), self.place_rules)
 
+    @cached_property
+    def placed(self) -> PerPlatform:
+        """Cleaned listings without the cleaners' own place ids, which cost extra passes and are seldom needed."""
+        return {PRIMARY: self.placed_primary, SECONDARY: self.placed_secondary}
+
+    def cleaned(self, feed: Table) -> DataFrame:
+        """One of the six restaurant, dish and review feeds after cleaning."""
+        if feed == PRIMARY.restaurants:
+            return cleaning.number_primary_places(self.placed_primary)
+        if feed == SECONDARY.restaurants:
+            return cleaning.number_secondary_places(self.placed_secondary, self.known_districts)
+        platform = PRIMARY if feed in (PRIMARY.dishes, PRIMARY.reviews) else SECONDARY
+        if feed == platform.dishes:
+            return cleaning.clean_dishes(self.raw.read(feed), platform)
+        return cleaning.clean_reviews(self.raw.read(feed), platform, self.as_of)
+
     @cached_property
     def clean_restaurants(self) -> PerPlatform:
-        primary, secondary = run_together(
-            self.raw.spark,
-            lambda: cleaning.number_primary_places(self.placed_primary),
-            lambda: cleaning.number_secondary_places(self.placed_secondary, self.known_districts),
-        )
-        return {PRIMARY: primary, SECONDARY: secondary}
+        numbering = (partial(self.cleaned, platform.restaurants) for platform in PLATFORMS)
+        return dict(zip(PLATFORMS, run_together(self.raw.spark, *numbering)))
 
     @cached_property
     def clean_dishes(self) -> PerPlatform:
-        return {platform: cleaning.clean_dishes(self.raw.read(platform.dishes), platform) for platform in PLATFORMS}
+        return {platform: self.cleaned(platform.dishes) for platform in PLATFORMS}
 
     @cached_property
     def clean_reviews(self) -> PerPlatform:
-        return {
-            platform: cleaning.clean_reviews(self.raw.read(platform.reviews), platform, self.as_of)
-            for platform in PLATFORMS
-        }
-
-    @cached_property
-    def cleaned_tables(self) -> dict[Table, DataFrame]:
-        return {
-            schemas.CLEANED[feed]: cleaned[platform]
-            for platform in PLATFORMS
-            for feed, cleaned in (
-                (platform.restaurants, self.clean_restaurants),
-                (platform.dishes, self.clean_dishes),
-                (platform.reviews, self.clean_reviews),
-            )
-        }
+        return {platform: self.cleaned(platform.reviews) for platform in PLATFORMS}
 
     # Matching
 
     @cached_property
     def listings(self) -> DataFrame:
-        return matching.served_listings({PRIMARY: self.placed_primary, SECONDARY: self.placed_secondary})
+        return matching.served_listings(self.placed)
 
     @cached_property
     def match_keys(self) -> DataFrame:
@@ -178,12 +179,12 @@ class WarehouseViews:
 
     @cached_property
     def users(self) -> DataFrame:
-        return self.initial_users.where(is_complete(schemas.USER.columns))
+        return self.initial_users.dropna()
 
     @cached_property
     def complete_reviews(self) -> DataFrame:
         """Every complete review record. Their ids are exactly those of the published reviews."""
-        return self.stacked_reviews.where(is_complete(schemas.REVIEW.columns))
+        return drop_incomplete(self.stacked_reviews, schemas.REVIEW.columns)
 
     @cached_property
     def unique_reviews(self) -> DataFrame:

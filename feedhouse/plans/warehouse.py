@@ -62,7 +62,7 @@ def with_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _food_type_id() -> Column:
-    return F.coalesce(to_whole_number(F.col("merchant_category_id")), F.lit(NO_FOOD_TYPE)).alias("food_type_id")
+    return F.coalesce(to_whole_number("merchant_category_id"), F.lit(NO_FOOD_TYPE)).alias("food_type_id")
 
 
 def build_restaurants(listings: DataFrame, categories: DataFrame, districts: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def build_restaurants(listings: DataFrame, categories: DataFrame, districts: Dat
 
 def check_restaurant_ids(dishes: DataFrame) -> DataFrame:
     """Add `restaurant_number` and a `status`: 'valid', 'missing', or 'malformed' if other text slid into the id."""
-    numbered = dishes.withColumn("restaurant_number", to_whole_number(F.col("restaurant_id")))
+    numbered = dishes.withColumn("restaurant_number", to_whole_number("restaurant_id"))
     status = F.when(F.isnotnull("restaurant_number"), "valid").when(F.isnull("restaurant_id"), "missing")
     return numbered.withColumn("status", status.otherwise("malformed"))
 

@@ -9,41 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse import schemas
 from feedhouse.jobs import feeds
 from feedhouse.operators import profiling
+from feedhouse.operators.joins import union_all
 from feedhouse.plans import cleaning, merging, warehouse
 from feedhouse.platforms import PRIMARY, SECONDARY
-from feedhouse.queries.crawl import AS_OF, views
+from feedhouse.queries.crawl import AS_OF, cleaned_folder, views
 from feedhouse.sources.folders import DeliveredCsvFolder, ParquetFolder
 
 
 def clean_primary_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete primary listings with corrected districts, derived cities and typed numbers."""
-    return cleaning.number_primary_places(views(spark, data_dir).placed_primary)
+    return views(spark, data_dir).cleaned(PRIMARY.restaurants)
 
 
 def clean_secondary_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic secondary listings with standard, numbered places and typed numbers."""
-    crawl = views(spark, data_dir)
-    return cleaning.number_secondary_places(crawl.placed_secondary, crawl.known_districts)
+    return views(spark, data_dir).cleaned(SECONDARY.restaurants)
 
 
 def clean_primary_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary menus with typed prices."""
-    return cleaning.clean_dishes(ParquetFolder(spark, data_dir).read(PRIMARY.dishes), PRIMARY)
+    return views(spark, data_dir).cleaned(PRIMARY.dishes)
 
 
 def clean_secondary_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secondary menus in the primary layout, with typed prices."""
-    return cleaning.clean_dishes(ParquetFolder(spark, data_dir).read(SECONDARY.dishes), SECONDARY)
+    return views(spark, data_dir).cleaned(SECONDARY.dishes)
 
 
 def clean_primary_reviews(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Primary reviews with namespaced users, typed ratings, and relative times counted back from `as_of`."""
-    return cleaning.clean_reviews(ParquetFolder(spark, data_dir).read(PRIMARY.reviews), PRIMARY, as_of)
+    return views(spark, data_dir, as_of).cleaned(PRIMARY.reviews)
 
 
 def clean_secondary_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secondary reviews with namespaced users, typed ratings and day/month/year dates."""
-    return cleaning.clean_reviews(ParquetFolder(spark, data_dir).read(SECONDARY.reviews), SECONDARY, AS_OF)
+    return views(spark, data_dir).cleaned(SECONDARY.reviews)
 
 
 def standardize_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +63,9 @@ def extend_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_numeric_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each primary dish, whether its restaurant id is valid, missing or malformed.
-
-    `plans.warehouse.split_numeric_keys` gives the valid and the set-aside rows as two whole tables.
-    """
-    checked = warehouse.check_restaurant_ids(ParquetFolder(spark, data_dir).read(PRIMARY.dishes))
-    return checked.select("row_no", "restaurant_id", "restaurant_number", "status")
+    """Split the primary dishes by whether their restaurant id is usable, and list both parts with the reason."""
+    parts = warehouse.split_numeric_keys(ParquetFolder(spark, data_dir).read(PRIMARY.dishes))
+    return union_all(parts).select("row_no", "restaurant_id", "restaurant_number", "status")
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +81,7 @@ def merge_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_platform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing's rating under a key made of platform and restaurant."""
-    crawl = views(spark, data_dir)
-    return merging.merge_platform_ratings({PRIMARY: crawl.placed_primary, SECONDARY: crawl.placed_secondary})
+    return merging.merge_platform_ratings(views(spark, data_dir).placed)
 
 
 def merge_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +97,3 @@ def merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning and the merge job, and count the rows and keys of the six combined tables."""
     return profiling.key_counts(feeds.merge_feeds(cleaned_folder(spark, data_dir), ParquetFolder.temporary(spark)))
-
-
-def cleaned_folder(spark: SparkSession, data_dir: str) -> ParquetFolder:
-    """Run the cleaning job into a temporary folder."""
-    cleaned = ParquetFolder.temporary(spark)
-    feeds.clean_feeds(ParquetFolder(spark, data_dir), cleaned, AS_OF)
-    return cleaned

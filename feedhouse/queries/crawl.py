@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from feedhouse.jobs.feeds import clean_feeds
 from feedhouse.plans.views import WarehouseViews
 from feedhouse.sources.folders import ParquetFolder
 
@@ -13,8 +14,15 @@ from feedhouse.sources.folders import ParquetFolder
 AS_OF = datetime(2025, 5, 1, 0, 10)
 
 
-def views(spark: SparkSession, data_dir: str) -> WarehouseViews:
-    return WarehouseViews(ParquetFolder(spark, data_dir), AS_OF)
+def views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> WarehouseViews:
+    return WarehouseViews(ParquetFolder(spark, data_dir), as_of)
+
+
+def cleaned_folder(spark: SparkSession, data_dir: str) -> ParquetFolder:
+    """Run the cleaning job into a temporary folder."""
+    cleaned = ParquetFolder.temporary(spark)
+    clean_feeds(ParquetFolder(spark, data_dir), cleaned, AS_OF)
+    return cleaned
 
 
 def workspace(spark: SparkSession) -> tuple[ParquetFolder, ParquetFolder]:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.concurrency import run_together
 from feedhouse.learning import aspects, complaints, fair_ratings, food_types, matcher, recommendations, sentiment, zones
+from feedhouse.learning.evaluation import QUALITY_DDL
 from feedhouse.plans import linkage
 from feedhouse.queries.crawl import views
+from feedhouse.sources.literal import literal_table
+from feedhouse.sources.scratch import materialize
 
 
 def predict_review_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,20 @@ def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_restaurants(crawl.published_listings, crawl.reviews).rows
 
 
+def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the four predictive models, and set each one's held-out score beside that of the obvious guess."""
+    crawl = views(spark, data_dir)
+    reviews, restaurants = materialize(crawl.reviews), materialize(crawl.typed_listings)
+    models = run_together(
+        spark,
+        partial(aspects.predict_review_aspects, reviews, crawl.merged_labels),
+        partial(sentiment.predict_review_sentiment, reviews, crawl.merged_labels),
+        partial(food_types.predict_food_types, restaurants, crawl.unique_dishes),
+        partial(recommendations.recommend_restaurants, restaurants, reviews),
+    )
+    return literal_table(spark, QUALITY_DDL, [model.quality for model in models])
+
+
 def debiased_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed restaurant's rating, corrected for how generous or harsh its guests are."""
     return fair_ratings.debiased_ratings(views(spark, data_dir).reviews)

@@ -23,6 +23,12 @@ def flag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return views(spark, data_dir).match_flags
 
 
+def unmatched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published restaurants that only the secondary platform lists."""
+    crawl = views(spark, data_dir)
+    return matching.unmatched_restaurants(crawl.published_listings, crawl.mapping)
+
+
 def shared_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses and names that both platforms use, which shows where malls and chains inflate matching."""
     return matching.shared_match_keys(views(spark, data_dir).match_keys)

@@ -12,7 +12,7 @@ from feedhouse.operators.joins import union_tagged
 from feedhouse.plans import matching, merging, validation
 from feedhouse.plans.views import WarehouseViews
 from feedhouse.platforms import PLATFORMS
-from feedhouse.queries.crawl import views
+from feedhouse.queries.crawl import AS_OF, views
 from feedhouse.sources.folders import ParquetFolder
 
 
@@ -33,6 +33,29 @@ def sample_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.sample_violations(dishes, {platform: raw.read(platform.reviews) for platform in PLATFORMS})
 
 
+def review_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shape in which review times are delivered, with how many of them end as a date, as text or as null."""
+    raw = ParquetFolder(spark, data_dir)
+    return validation.review_time_formats({platform: raw.read(platform.reviews) for platform in PLATFORMS}, AS_OF)
+
+
+def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw listing record, whether it was published or why not."""
+    crawl = views(spark, data_dir)
+    return validation.listing_funnel(crawl.raw_listings, crawl.placed, crawl.listings, crawl.published_listings)
+
+
+def orphan_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurant ids whose dishes stage 5 drops, and whether a listing for them was ever crawled."""
+    crawl = views(spark, data_dir)
+    return validation.orphan_dishes(crawl.unique_dishes, crawl.published_listings, crawl.raw_listings)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published dishes whose price is more than ten times off the median of dishes with the same name."""
+    return validation.price_outliers(views(spark, data_dir).dishes)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the first warehouse tables that hold nulls, which will cost those tables rows."""
     tables = views(spark, data_dir).initial_tables

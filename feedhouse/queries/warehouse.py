@@ -13,8 +13,8 @@ from feedhouse.jobs.run import WarehouseRun
 from feedhouse.operators import profiling
 from feedhouse.operators.joins import union_all, union_tagged
 from feedhouse.plans import constraints, matching, merging, warehouse
-from feedhouse.queries.cleaning import cleaned_folder
-from feedhouse.queries.crawl import views, workspace
+from feedhouse.platforms import PRIMARY
+from feedhouse.queries.crawl import cleaned_folder, views, workspace
 from feedhouse.sources.folders import CsvFolder, ParquetFolder
 
 
@@ -99,7 +99,9 @@ def build_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first dish table, with the menus of matched restaurants under the primary id."""
-    return views(spark, data_dir).initial_dishes
+    crawl = views(spark, data_dir)
+    stages.report_malformed_dishes(crawl.clean_dishes[PRIMARY], ParquetFolder.temporary(spark))
+    return crawl.initial_dishes
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:

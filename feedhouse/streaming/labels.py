@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.concurrency import run_together
+from feedhouse.operators.filtering import drop_incomplete
 from feedhouse.operators.joins import union_all
-from feedhouse.operators.profiling import is_complete
 from feedhouse.plans import constraints, merging
 from feedhouse.platforms import PLATFORMS
 from feedhouse.sources.folders import ParquetFolder
@@ -48,7 +48,7 @@ class LabelAdmission(StreamingJob):
     def _stream(self) -> DataFrame:
         """The batch's labels, and one row without a `row_no` for each of its review ids that now has both sides."""
         labels = merging.merge_labels({platform: self.landing.stream(platform.labels) for platform in PLATFORMS})
-        reviews = review_stream(self.landing, self._as_of).where(is_complete(schemas.REVIEW.columns))
+        reviews = drop_incomplete(review_stream(self.landing, self._as_of), schemas.REVIEW.columns)
         arrivals = union_all(
             [labels.selectExpr("rating_id", "false AS is_review"), reviews.selectExpr("rating_id", "true AS is_review")]
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.concurrency import run_together
-from feedhouse.operators.profiling import is_complete
+from feedhouse.operators.filtering import drop_incomplete, is_complete
 from feedhouse.operators.ranking import keep_first
 from feedhouse.plans import cleaning, constraints, matching, warehouse
 from feedhouse.platforms import PLATFORMS
@@ -78,7 +78,7 @@ class DailyRatings(StreamingJob):
 
     def _stream(self) -> DataFrame:
         identity = ["feed", "rating_id", "rating", "review_date"]
-        ratings = constraints.with_review_date(review_stream(self.landing, self._as_of)).select(*identity).dropna()
+        ratings = drop_incomplete(constraints.with_review_date(review_stream(self.landing, self._as_of)), identity)
         # dropDuplicates would shuffle all copies of a review to one task; an aggregate merges them first. It emits
         # the reviews of the current batch, and those among them that no other batch has touched are new.
         sightings = ratings.withColumn("batch_time", F.current_timestamp()).groupBy(*identity)
