@@ -175,6 +175,5 @@ def attach_labels(raw: TableFolder, reviews: DataFrame, output: TableFolder) ->
     raw.require(*(platform.labels for platform in PLATFORMS))
     labels = merging.merge_labels({platform: raw.read(platform.labels) for platform in PLATFORMS})
     judged = materialize(constraints.judge_labels(labels, reviews))
-    return output.write_all(
-        {schemas.FEEDBACK_LABEL: judged.where("accepted"), schemas.REJECTED_FEEDBACK_LABEL: judged.where("NOT accepted")}
-    )
+    accepted, rejected = judged.where("accepted"), judged.where("NOT accepted")
+    return output.write_all({schemas.FEEDBACK_LABEL: accepted, schemas.REJECTED_FEEDBACK_LABEL: rejected})

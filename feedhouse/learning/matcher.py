@@ -88,7 +88,7 @@ def _propose(profiles: DataFrame) -> DataFrame:
     trait = F.explode(F.array_compact(F.concat(own, F.coalesce("menu_keys", F.array())))).alias("trait")
     owners = primary.select("id", trait).groupBy("trait").agg(F.min("id").alias("owner"), F.count("*").alias("owners"))
     sharing = skew_join(secondary.select("id", trait), owners.where("owners = 1"), "trait")
-    return union_all([namesakes.select("probe_id", "target_id").toDF(*_PAIR), sharing.select("id", "owner").toDF(*_PAIR)])
+    return namesakes.select("probe_id", "target_id").union(sharing.select("id", "owner")).toDF(*_PAIR)
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame, items: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def _compare(pairs: DataFrame, profiles: DataFrame, items: DataFrame) -> DataFra
 
 def _text_similarity(one: Column, other: Column) -> Column:
     """The Jaccard similarity of the texts' three-character pieces, which forgives typos and added words alike."""
-    one, other = (F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit("(?=(...)).")) for text in (one, other))
+    padded = (F.concat(F.lit(" "), text, F.lit(" ")) for text in (one, other))
+    one, other = (F.regexp_extract_all(text, F.lit("(?=(...)).")) for text in padded)
     return F.try_divide(F.array_size(F.array_intersect(one, other)), F.array_size(F.array_union(one, other)))
 
 
@@ -141,5 +142,5 @@ def _verdicts(scored: DataFrame) -> DataFrame:
     order = [F.desc("probability"), F.isnull("matched_on"), F.asc_nulls_last("distance_m"), "primary_id"]
     best = keep_first(scored.where("probability >= 0.5"), ["secondary_id"], order)
     accepted = best.withColumn("verdict", F.when(F.isnull("matched_on"), "found").otherwise("confirmed"))
-    rejected = scored.dropna(subset="matched_on").join(best, _PAIR, "left_anti").withColumn("verdict", F.lit("rejected"))
-    return union_all([accepted, rejected])
+    rejected = scored.dropna(subset="matched_on").join(best, _PAIR, "left_anti")
+    return union_all([accepted, rejected.withColumn("verdict", F.lit("rejected"))])

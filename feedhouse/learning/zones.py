@@ -36,7 +36,7 @@ def dining_zones(restaurants: DataFrame, zones: int = ZONES) -> DataFrame:
     centres = _starting_centres(points, zones)
     for _ in range(_MOST_PASSES):
         summaries = _summarize(points.withColumn("zone", _nearest(centres))).collect()
-        moved = {city: _improve(own, [row for row in summaries if row.city_id == city]) for city, own in centres.items()}
+        moved = {city: _improve(centres[city], [row for row in summaries if row.city_id == city]) for city in centres}
         if moved == centres:
             zoned = points.withColumn("zone", _nearest(centres))
             return zoned.select(*points.columns, "zone.zone_id", "zone.centre_latitude", "zone.centre_longitude")

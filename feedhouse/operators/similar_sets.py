@@ -109,12 +109,13 @@ def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
         return rows.selectExpr("signature", *renamed)
 
     signatures = materialize(signatures.drop("id"))
-    met = skew_join(side("left", signatures.where("is_left")), side("right", signatures.where("NOT is_left")), "signature")
+    left, right = side("left", signatures.where("is_left")), side("right", signatures.where("NOT is_left"))
     sizes, smaller = F.col("left_size") + F.col("right_size"), F.least("left_size", "right_size")
     differing = F.expr(" + ".join(f"bit_count(left_bitmap[{w}] ^ right_bitmap[{w}])" for w in range(_BITMAP_WORDS)))
     overlap = _least_overlap(sizes, threshold)
-    possible = (differing <= sizes - overlap * 2) & (smaller >= overlap) & (_size_class(smaller) == F.col("left_size_class"))
-    return met.where(possible).select("left_content", "right_content", sizes.alias("sizes")).distinct()
+    possible = (smaller >= overlap) & (differing <= sizes - overlap * 2)
+    met = skew_join(left, right, "signature").where(possible & (_size_class(smaller) == F.col("left_size_class")))
+    return met.select("left_content", "right_content", sizes.alias("sizes")).distinct()
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def verify_remap(spark: SparkSession, data_dir: str) -> DataFrame:
         "after": {schemas.DISH.name: crawl.initial_dishes, schemas.REVIEW.name: crawl.initial_reviews},
     }
     checks = {name: matching.verify_remap(children, crawl.mapping) for name, children in snapshots.items()}
-    return union_tagged(checks, "snapshot").select("child_table", "snapshot", "secondary_ids", "leftover_ids", "examples")
+    both = union_tagged(checks, "snapshot")
+    return both.select("child_table", "snapshot", "secondary_ids", "leftover_ids", "examples")
 
 
 def _before_repointing(crawl: WarehouseViews) -> dict[str, DataFrame]:

@@ -2,5 +2,6 @@ SELECT 'best' AS side, row_number() OVER (ORDER BY round(mean_rating, 6) DESC, d
        district_name, mean_rating
 FROM district_ratings QUALIFY rank <= 10
 UNION ALL
-SELECT 'worst', row_number() OVER (ORDER BY round(mean_rating, 6), district_name)::INT AS rank, district_name, mean_rating
+SELECT 'worst', row_number() OVER (ORDER BY round(mean_rating, 6), district_name)::INT AS rank, district_name,
+       mean_rating
 FROM district_ratings QUALIFY rank <= 10

@@ -22,13 +22,15 @@ WITH links(child_table, parent_table) AS (
     UNION ALL SELECT 'user', user_id FROM final_users
     UNION ALL SELECT 'review', rating_id FROM final_reviews
 ), orphans AS (SELECT * FROM children ANTI JOIN parents USING (parent_table, id)),
-unused AS (SELECT * FROM links JOIN parents USING (parent_table) ANTI JOIN children USING (child_table, parent_table, id))
+unused AS (SELECT *
+           FROM links JOIN parents USING (parent_table) ANTI JOIN children USING (child_table, parent_table, id))
 SELECT child_table, parent_table,
        (SELECT count(*) FROM children c WHERE c.child_table = l.child_table AND c.parent_table = l.parent_table)
            AS child_rows,
        (SELECT count(*) FROM orphans o WHERE o.child_table = l.child_table AND o.parent_table = l.parent_table)
            AS orphan_rows,
-       (SELECT count(DISTINCT id) FROM orphans o WHERE o.child_table = l.child_table AND o.parent_table = l.parent_table)
+       (SELECT count(DISTINCT id)
+        FROM orphans o WHERE o.child_table = l.child_table AND o.parent_table = l.parent_table)
            AS orphan_keys,
        (SELECT count(*) FROM unused u WHERE u.child_table = l.child_table AND u.parent_table = l.parent_table)
            AS unused_parents

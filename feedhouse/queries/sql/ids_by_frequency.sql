@@ -5,5 +5,6 @@ WITH counts AS (
     WHERE city_name IS NOT NULL GROUP BY city_name
 )
 SELECT city_name,
-       coalesce(fixed, 2 + row_number() OVER (PARTITION BY fixed ORDER BY listings DESC, city_name)) AS city_id, listings
+       coalesce(fixed, 2 + row_number() OVER (PARTITION BY fixed ORDER BY listings DESC, city_name)) AS city_id,
+       listings
 FROM counts

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT 'district' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM build_districts
-    UNION ALL BY NAME SELECT 'restaurant' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM build_restaurants
+    UNION ALL BY NAME SELECT 'restaurant' AS table_name, count(*) AS table_rows, count(COLUMNS(*))
+    FROM build_restaurants
     UNION ALL BY NAME SELECT 'dish' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM build_dishes
     UNION ALL BY NAME SELECT 'user' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM build_users
     UNION ALL BY NAME SELECT 'review' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM build_reviews

@@ -1,4 +1,5 @@
-WITH RECURSIVE named AS (SELECT DISTINCT restaurant_id, kind, match_key FROM listing_keys WHERE restaurant_id IS NOT NULL),
+WITH RECURSIVE named AS (SELECT DISTINCT restaurant_id, kind, match_key
+                         FROM listing_keys WHERE restaurant_id IS NOT NULL),
 links AS (
     SELECT DISTINCT a.restaurant_id AS here, b.restaurant_id AS there
     FROM named a JOIN named b USING (kind, match_key) WHERE match_key <> ''

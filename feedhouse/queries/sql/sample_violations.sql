@@ -4,7 +4,8 @@ WITH offending(check_name, table_name, row_no, evidence) AS (
     UNION ALL SELECT 'float_dish_id', 'primary_dishes', row_no, dish_id FROM primary_dishes WHERE dish_id LIKE '%.0'
     UNION ALL SELECT 'float_dish_id', 'secondary_dishes', row_no, dish_id FROM secondary_dishes WHERE dish_id LIKE '%.0'
     UNION ALL SELECT 'null_user_name', 'primary_reviews', row_no, user_id FROM primary_reviews WHERE user_name IS NULL
-    UNION ALL SELECT 'null_user_name', 'secondary_reviews', row_no, user_id FROM secondary_reviews WHERE user_name IS NULL
+    UNION ALL SELECT 'null_user_name', 'secondary_reviews', row_no, user_id
+    FROM secondary_reviews WHERE user_name IS NULL
     UNION ALL SELECT 'empty_user_name', 'primary_reviews', row_no, user_id FROM primary_reviews WHERE user_name = ''
     UNION ALL SELECT 'empty_user_name', 'secondary_reviews', row_no, user_id FROM secondary_reviews WHERE user_name = ''
 )

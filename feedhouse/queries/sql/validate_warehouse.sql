@@ -6,6 +6,7 @@ WITH listed AS (
 ), both_sides AS (SELECT * FROM listed FULL JOIN used USING (snapshot, user_id))
 SELECT snapshot, count(row_no) AS users, count(row_no) FILTER (user_name IS NULL) AS null_names,
        count(*) FILTER (user_name = '') AS empty_names, count(reviewed) AS review_users,
-       count(reviewed) FILTER (row_no IS NULL) AS missing_users, count(row_no) FILTER (reviewed IS NULL) AS unused_users,
+       count(reviewed) FILTER (row_no IS NULL) AS missing_users,
+       count(row_no) FILTER (reviewed IS NULL) AS unused_users,
        null_names + empty_names + missing_users = 0 AS passed
 FROM (VALUES ('initial'), ('final')) AS t(snapshot) LEFT JOIN both_sides USING (snapshot) GROUP BY snapshot

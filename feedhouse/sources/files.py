@@ -44,8 +44,8 @@ class StoragePath:
 
     def extent(self) -> Extent:
         file_system, path = self._resolve()
-        content = file_system.getContentSummary(path)
-        return Extent(content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime())
+        content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
+        return Extent(content.getFileCount(), content.getLength(), status.getModificationTime())
 
     def touch(self) -> None:
         """Create an empty file, and fail if it exists. Being empty, it is either there or not, never half there."""

@@ -1,10 +1,13 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Building small tables, and comparing Spark results with expected rows and with DuckDB."""
 
 import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -17,6 +20,13 @@ _SPARK_TYPES = {
 }
 
 
+def table(spark: SparkSession, ddl: str, records) -> DataFrame:
+    """A table of these tuples, spread over several partitions."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    data = pa.Table.from_pylist([dict(zip(schema.names, record, strict=True)) for record in records], schema)
+    return spark.createDataFrame(data).repartition(3)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return _sorted(tuple(row) for row in (df.select(*columns) if columns else df).collect())

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from feedhouse.session import build_session
+from tests.crawls import awkward_feeds, worked_example, write_crawl
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,18 @@ def settings(spark):
 def many_tasks(settings):
     """Plan small tables the way large ones are planned: nothing is broadcast, and partitions are not merged."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory) -> str:
+    return write_crawl(tmp_path_factory.mktemp("example"), **worked_example())
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_crawl(tmp_path_factory.mktemp("awkward"), **awkward_feeds())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_crawl(tmp_path_factory.mktemp("empty"))
