@@ -22,6 +22,7 @@ from feedhouse.queries.catalogue import all_queries
 from feedhouse.session import build_session
 from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
 from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder, TableFolder
+from feedhouse.sources.rules import read_rules
 from feedhouse.streaming.base import LandingFolder, StreamingJob
 from feedhouse.streaming.labels import LabelAdmission
 from feedhouse.streaming.listings import RestaurantMatching
@@ -34,7 +35,7 @@ _SHOWN_ROWS = 100
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the six raw restaurant, dish and review feeds."""
     raw, output = _delivered(spark, args.raw), ParquetFolder(spark, args.output)
-    feeds.clean_feeds(raw, output, args.as_of, _delivered(spark, args.rules or args.raw))
+    feeds.clean_feeds(raw, output, args.as_of, _rules(spark, args))
     return feeds.cleaning_summary(raw, output)
 
 
@@ -95,7 +96,7 @@ def label(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def refresh_reviews(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of listings and reviews into a stored review table."""
-    delivery = WarehouseViews(_delivered(spark, args.raw), args.as_of, _delivered(spark, args.rules or args.raw))
+    delivery = WarehouseViews(_delivered(spark, args.raw), args.as_of, _rules(spark, args))
     ReviewStore(spark, args.output).merge(delivery.listings, delivery.stacked_reviews)
 
 
@@ -132,7 +133,7 @@ def stream_labels(spark: SparkSession, args: Namespace) -> None:
 def stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Match arriving secondary listings against the cleaned primary ones."""
     catalogue = _stored(spark, args.cleaned).read(schemas.CLEANED[PRIMARY.restaurants])
-    rules = _delivered(spark, args.rules or args.landing).read(schemas.PLACE_RULES)
+    rules = read_rules(_rules(spark, args) or ParquetFolder(spark, args.landing), schemas.PLACE_RULES)
     _follow(RestaurantMatching(LandingFolder(spark, args.landing), args.output, catalogue, rules), args)
 
 
@@ -150,7 +151,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 _STAGES = [stage for group in STAGE_GROUPS for stage in group]
 _OPTIONS = {
     "--raw": {"required": True, "help": "folder of raw feeds, as Parquet or CSV"},
-    "--rules": {"help": "folder of known_districts and place_rules, if they do not lie with the feeds"},
+    "--rules": {"help": "folder of known_districts and place_rules; by default those with the feeds, or built-in ones"},
     "--cleaned": {"required": True, "help": "folder that `clean` wrote"},
     "--warehouse": {"required": True, "help": "folder of warehouse tables"},
     "--landing": {"required": True, "help": "folder in which the feeds' Parquet files arrive"},
@@ -216,5 +217,14 @@ def _delivered(spark: SparkSession, root: str) -> TableFolder:
     return _stored(spark, root, DeliveredCsvFolder)
 
 
+def _rules(spark: SparkSession, args: Namespace) -> TableFolder | None:
+    """A folder that is named outright must hold the rules, so that a typo cannot bring in the built-in ones."""
+    if not args.rules:
+        return None
+    rules = _delivered(spark, args.rules)
+    rules.require(schemas.KNOWN_DISTRICTS, schemas.PLACE_RULES)
+    return rules
+
+
 def _follow(job: StreamingJob, args: Namespace) -> None:
     job.start(args.every).awaitTermination()

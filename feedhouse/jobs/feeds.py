@@ -37,9 +37,8 @@ class CleanedFeeds(NamedTuple):
 
 
 def clean_feeds(raw: TableFolder, output: TableFolder, as_of: datetime, rules: TableFolder | None = None) -> None:
-    """Write the six cleaned tables. The two rule tables are taken from `rules`, or else from `raw`."""
+    """Write the six cleaned tables. The rule tables are looked for in `rules`, if given, or else in `raw`."""
     raw.require(*schemas.CLEANED)
-    (rules or raw).require(schemas.KNOWN_DISTRICTS, schemas.PLACE_RULES)
     views = WarehouseViews(raw, as_of, rules)
 
     def clean(feed: Table) -> None:

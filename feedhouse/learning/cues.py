@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
 
-# A cue must at least double the odds of its label.
+# A cue must at least double the odds of its label, or else make it nearly certain.
 _MIN_ODDS_RATIO = 2
+_NEARLY_CERTAIN = 0.9
 # Each term is treated as if it had also occurred this often without any label, so rare terms count for little.
 _DOUBT = 2
 # No word is empty, so this term can stand for "any example at all".
@@ -41,7 +42,8 @@ def learn_cues(examples: DataFrame) -> Cues:
     overall = F.col("term") == _ANY
     usual = rated.where(overall).selectExpr("label", "`both` / examples AS share")
     confidence, share = F.col("both") / (F.col("examples") + _DOUBT), F.col("share")
-    telling = confidence * (1 - share) >= (1 - confidence) * share * _MIN_ODDS_RATIO
+    raises_odds = confidence * (1 - share) >= (1 - confidence) * share * _MIN_ODDS_RATIO
+    telling = raises_odds | (confidence >= _NEARLY_CERTAIN)
     cues = skew_join(rated, usual, "label").where(telling).select("term", "label", confidence.alias("confidence"))
 
     commonest = counts.where(overall).orderBy(F.desc("both"), "label").first()

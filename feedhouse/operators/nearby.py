@@ -38,7 +38,8 @@ def nearby_namesakes(probes: DataFrame, targets: DataFrame, radius_m: float, max
         return points.selectExpr("block", *renamed)
 
     position = (F.col(f"{role}_{axis}") for role in ("probe", "target") for axis in ("latitude", "longitude"))
-    pairs = skew_join(signed(probes, "probe"), signed(targets, "target"), "block").select(
+    # Spark's size estimate overlooks that signatures multiply rows, so it must not be allowed to broadcast them.
+    pairs = skew_join(signed(probes, "probe"), signed(targets, "target").hint("merge"), "block").select(
         "probe_id",
         "target_id",
         F.levenshtein("probe_name", "target_name", max_edits).alias("name_edits"),

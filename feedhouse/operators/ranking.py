@@ -14,7 +14,8 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int, r
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
     Spark plans a filter on a row number as a group limit on both sides of the shuffle. Each task therefore sends
-    at most `k` rows per group, and no task ever receives all rows of a hot group.
+    at most `k` rows per group, and no task ever receives all rows of a hot group. That holds for `k` up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
     """
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)

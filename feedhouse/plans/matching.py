@@ -19,12 +19,11 @@ from feedhouse.operators.joins import flag_references, recode, skew_join, union_
 from feedhouse.operators.profiling import total, totals_per_group
 from feedhouse.operators.ranking import keep_first, top_k_per_group
 from feedhouse.plans.merging import PerPlatform, restaurant_id, stack
-from feedhouse.platforms import HO_CHI_MINH_CITY, PRIMARY, SECONDARY, SERVED_CITIES
+from feedhouse.platforms import HO_CHI_MINH_CITY, HO_CHI_MINH_CITY_IN_FULL, PRIMARY, SECONDARY, SERVED_CITIES
 
 MATCH_KEY = ["kind", "match_key"]
 
-# How the district lookup, and so the primary feed, spells Ho Chi Minh City.
-_PRIMARY_CITY_NAMES = {"TP. Hồ Chí Minh": HO_CHI_MINH_CITY}
+_PRIMARY_CITY_NAMES = {HO_CHI_MINH_CITY_IN_FULL: HO_CHI_MINH_CITY}
 _EXAMPLES = 5
 _LARGEST_REPLACEMENTS = 10
 

@@ -16,6 +16,7 @@ from feedhouse.plans.merging import PerPlatform
 from feedhouse.platforms import PLATFORMS, PRIMARY, SECONDARY
 from feedhouse.schemas import Table
 from feedhouse.sources.folders import TableFolder
+from feedhouse.sources.rules import read_rules
 from feedhouse.sources.scratch import materialize
 
 
@@ -31,11 +32,11 @@ class WarehouseViews:
 
     @cached_property
     def known_districts(self) -> DataFrame:
-        return self.rules.read(schemas.KNOWN_DISTRICTS)
+        return read_rules(self.rules, schemas.KNOWN_DISTRICTS)
 
     @cached_property
     def place_rules(self) -> DataFrame:
-        return self.rules.read(schemas.PLACE_RULES)
+        return read_rules(self.rules, schemas.PLACE_RULES)
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -56,3 +56,6 @@ HO_CHI_MINH_CITY = "TP. HCM"
 HANOI = "Hà Nội"
 SERVED_CITIES = {HO_CHI_MINH_CITY: 1, HANOI: 2}
 UNKNOWN = "Unknown"
+
+# The spelling in the district lookup, and so in the cleaned primary feed.
+HO_CHI_MINH_CITY_IN_FULL = "TP. Hồ Chí Minh"

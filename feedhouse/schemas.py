@@ -27,6 +27,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that bring a DataFrame with at least these columns into this layout."""
+        return [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.types.items()]
+
     def with_columns(self, types: Iterable[tuple[str, str]]) -> Table:
         return replace(self, ddl=", ".join(f"{name} {data_type}" for name, data_type in types))
 
@@ -76,6 +81,9 @@ SECONDARY_DISHES = _feed(
 SECONDARY_REVIEWS = _feed("secondary_reviews", _RAW_REVIEW, "rating_id")
 SECONDARY_LABELS = _feed("secondary_labels", _RAW_LABEL, "feedback_id")
 
+# Cleaning discards these columns, so a delivered CSV file need not have them.
+UNUSED_RAW_COLUMNS = {PRIMARY_RESTAURANTS.name: "city_id", SECONDARY_DISHES.name: "description"}
+
 RAW_FEEDS = (
     PRIMARY_RESTAURANTS,
     PRIMARY_CATEGORIES,

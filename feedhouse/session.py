@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Above 2,000 partitions Spark reports only average block sizes, which hides a hot key from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A warehouse run generates far more than the 100 classes that Spark keeps by default.

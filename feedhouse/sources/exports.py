@@ -52,12 +52,8 @@ def parse_exports(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("fields", _split_fields(F.col("record")))
     )
     fields = {column: _unquote(F.get("fields", F.col("positions")[index])) for index, column in enumerate(columns)}
-    return records.withColumns(fields).select(
-        *kept,
-        F.col("record_no").cast("bigint"),
-        "encoding",
-        *(missing_to_null(F.col(column)).alias(column) for column in columns),
-    )
+    values = missing_to_null(records.withColumns(fields), columns)
+    return values.select(*kept, F.col("record_no").cast("bigint"), "encoding", *columns)
 
 
 def _split_fields(record: Column) -> Column:

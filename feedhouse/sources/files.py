@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -52,14 +54,28 @@ class StoragePath:
         file_system, path = self._resolve()
         file_system.create(path, False).close()
 
-    def make_temporary_folder(self, prefix: str) -> StoragePath:
-        """Create a folder with a new, random name in this one. That folder is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = folder._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder
+    def contains(self, uri: str) -> bool:
+        """Whether the file with this percent-encoded URI is at or under this path, on whichever file system."""
+        return f"{unquote(urlparse(uri).path)}/".startswith(f"{self._absolute}/")
+
+    @cached_property
+    def _absolute(self) -> str:
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getPath()
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(StoragePath):
+    """A folder that this application creates under a new, random name. No other kind of path can be removed."""
+
+    def __init__(self, parent: StoragePath, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def remove_on_exit(self) -> None:
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)

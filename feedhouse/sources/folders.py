@@ -13,8 +13,8 @@ from feedhouse import schemas
 from feedhouse.concurrency import run_together
 from feedhouse.schemas import Table
 from feedhouse.sources import csv
-from feedhouse.sources.files import StoragePath
-from feedhouse.sources.scratch import materialize, scratch_folder
+from feedhouse.sources.files import OwnFolder, StoragePath
+from feedhouse.sources.scratch import scratch_folder
 
 
 class TableFolder(ABC):
@@ -54,10 +54,12 @@ class TableFolder(ABC):
 
     def write(self, table: Table, df: DataFrame) -> DataFrame:
         """Replace the table, even if `df` is computed from it, and return the stored version."""
-        df = df.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()))
-        if self.has(table) and self._is_input(table, df):
-            df = materialize(df)
-        self._save(df, str(self.path(table)))
+        df = df.selectExpr(*table.casts)
+        path = self.path(table)
+        if path.exists() and any(map(path.contains, df.inputFiles())):
+            self._save_over_input(df, str(path))
+        else:
+            self._save(df, str(path))
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -65,8 +67,13 @@ class TableFolder(ABC):
         writes = (partial(self.write, table, df) for table, df in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def _is_input(self, table: Table, df: DataFrame) -> bool:
-        return any(f"/{table.name}.{self.suffix}" in file for file in df.inputFiles())
+    def _save_over_input(self, df: DataFrame, path: str) -> None:
+        """Go through a copy beside the table. If the job dies while the table is replaced, that copy remains."""
+        rewrite = OwnFolder(self.root, "_rewrite")
+        copy = str(rewrite / "table")
+        df.write.parquet(copy)
+        self._save(self.spark.read.schema(df.schema).parquet(copy), path)
+        rewrite.remove_on_exit()
 
     @abstractmethod
     def read(self, table: Table) -> DataFrame:

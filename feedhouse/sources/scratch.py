@@ -7,12 +7,14 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.sources.files import StoragePath
+from feedhouse.sources.files import OwnFolder, StoragePath
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
     """A new folder that every executor can reach. It lasts as long as the application."""
-    return StoragePath(spark, _checkpoint_dir(spark)).make_temporary_folder("feedhouse")
+    folder = OwnFolder(StoragePath(spark, _checkpoint_dir(spark)), "feedhouse")
+    folder.remove_on_exit()
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -159,7 +159,8 @@ def test_analysing_the_published_csv_leaves_it_unchanged(spark, finished, tmp_pa
 
 def test_plain_csv_feeds_without_row_numbers_are_cleaned(spark, finished, example_dir, tmp_path):
     for feed in schemas.CLEANED:
-        in_order = duck(example_dir).sql(f"SELECT * EXCLUDE (row_no, fetched_at) FROM {feed.name} ORDER BY row_no")
+        needed = set(feed.columns) - {"row_no", "city_id", "description"}
+        in_order = duck(example_dir).sql(f"SELECT {', '.join(sorted(needed))} FROM {feed.name} ORDER BY row_no")
         in_order.write_csv(str(tmp_path / f"{feed.name}.csv"))
     output = ParquetFolder(spark, tmp_path / "cleaned")
     folders = ["--raw", str(tmp_path), "--rules", example_dir, "--output", str(output.root)]

@@ -162,7 +162,8 @@ def test_the_matcher_finds_planted_twins_and_rejects_chance_matches(spark, tmp_p
         ][number % 6]
         for feed, record, dishes in (("primary", own, menu), ("secondary", twin, twin_menu)):
             feeds[f"{feed}_restaurants"].append({**record, "restaurant_id": str(number)})
-            feeds[f"{feed}_dishes"] += [{"restaurant_id": str(number), "item_name": dish, "dish_name": dish} for dish in dishes]
+            for dish in dishes:
+                feeds[f"{feed}_dishes"].append({"restaurant_id": str(number), "item_name": dish, "dish_name": dish})
         if verdict:
             expected.add((f"F_{number}", f"B_{number}", verdict))
     matches = learning.learned_listing_matcher(spark, write_crawl(tmp_path, **feeds))

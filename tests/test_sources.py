@@ -18,6 +18,7 @@ from feedhouse.sources.csv import MISSING_TOKENS
 from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
 from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder
 from feedhouse.sources.literal import literal_table
+from feedhouse.sources.rules import read_rules
 from feedhouse.sources.scratch import scratch_folder
 from feedhouse.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, rows, table
@@ -96,6 +97,11 @@ def test_a_table_can_be_rewritten_from_itself(spark, tmp_path, kind):
     stored = folder.write(NOTES, table(spark, NOTES.ddl, [(1, "a"), (2, "b")]))
     assert rows(folder.write(NOTES, stored.withColumn("note", F.upper("note")))) == [(1, "A"), (2, "B")]
 
+    other = kind(spark, tmp_path / "with")
+    for _ in range(2):
+        other.write(NOTES, folder.read(NOTES))
+    assert other.root.glob("_rewrite-*") == []
+
 
 def records_by_python(name: str, content: bytes):
     try:
@@ -124,6 +130,13 @@ def test_exports_are_read_as_python_reads_them(spark, tmp_path, data_root):
     assert_same_rows(rows(read_exports(spark, str(tmp_path), LISTING_COLUMNS)), expected)
 
 
+@pytest.mark.parametrize("rules", [schemas.KNOWN_DISTRICTS, schemas.PLACE_RULES])
+def test_the_built_in_rules_are_those_of_the_sample_crawl(spark, tmp_path, data_root, rules):
+    built_in = read_rules(ParquetFolder(spark, tmp_path), rules)
+    stored = ParquetFolder(spark, data_root / "sf0.001").read(rules)
+    assert (built_in.dtypes, rows(built_in)) == (stored.dtypes, rows(stored))
+
+
 def test_literal_tables_keep_their_values_in_order(spark):
     records = [(number, f"it's \\ {number}") for number in range(12)] + [(12, None)]
     assert rows(literal_table(spark, NOTES.ddl, records)) == records
