@@ -49,7 +49,8 @@ def clean_feeds(raw: TableFolder, output: TableFolder, as_of: datetime, rules: T
 
 def cleaning_summary(raw: TableFolder, cleaned: TableFolder) -> DataFrame:
     """Per feed: records before and after cleaning, and the null cells and distinct restaurants that remain."""
-    rows_in = profiling.row_counts(raw.read_all(schemas.CLEANED)).withColumnRenamed("row_count", "rows_in")
+    # Cleaning maps dishes and reviews one to one, so only the small listing feeds have to be read again.
+    raw_listings = profiling.row_counts(raw.read_all(platform.restaurants for platform in PLATFORMS))
     rows = {table.name: _null_cells(cleaned.read(table), table) for table in schemas.CLEANED.values()}
     outcome = profiling.totals_per_table(
         union_tagged(rows, "table_name"),
@@ -58,7 +59,9 @@ def cleaning_summary(raw: TableFolder, cleaned: TableFolder) -> DataFrame:
         null_cells=profiling.total("null_cells"),
         restaurants=F.count_distinct("restaurant_id"),
     )
-    return rows_in.join(outcome, "table_name")
+    return outcome.join(raw_listings, "table_name", "left").selectExpr(
+        "table_name", "coalesce(row_count, rows_out) AS rows_in", "rows_out", "null_cells", "restaurants"
+    )
 
 
 def _null_cells(df: DataFrame, table: Table) -> DataFrame:

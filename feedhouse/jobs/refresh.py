@@ -18,9 +18,7 @@ from feedhouse.sources.versioned import VersionedTable
 
 MATCH_KEYS = Table("match_keys", "feed string, row_no bigint, restaurant_id string, kind string, match_key string")
 # `listed_under` is the restaurant id that the feed gave, and `revision` the delivery that last wrote the row.
-STORED_REVIEW = replace(
-    schemas.FINAL_REVIEW, ddl=f"{schemas.FINAL_REVIEW.ddl}, listed_under string, revision bigint"
-)
+STORED_REVIEW = replace(schemas.FINAL_REVIEW, ddl=f"{schemas.FINAL_REVIEW.ddl}, listed_under string, revision bigint")
 
 
 class ReviewStore:
@@ -47,7 +45,7 @@ class ReviewStore:
         stored = stored.where(F.col("feed") == SECONDARY.name).withColumn("restaurant_id", F.col("listed_under"))
         outdated = drop_orphans(stored, _rematched(old_mapping, mapping), "restaurant_id")
         changes = union_all([complete, outdated]).withColumns(
-            {"listed_under": F.col("restaurant_id"), "revision": F.lit(version).cast("bigint")}
+            {"listed_under": F.col("restaurant_id"), "revision": F.lit(version)}
         )
         self._reviews.upsert(matching.repoint(changes, mapping), version)
         return version

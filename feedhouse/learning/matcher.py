@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.geo import haversine_m
 from feedhouse.functions.text import fold
 from feedhouse.operators.joins import skew_join, union_all
-from feedhouse.operators.nearby import nearby_namesakes
+from feedhouse.operators.nearby import nearest_namesakes
 from feedhouse.operators.ranking import keep_first
 from feedhouse.plans.linkage import NEAR_MISS_EDITS, has_usable_position
 from feedhouse.platforms import PLATFORMS
@@ -78,9 +78,8 @@ def _profiles(listings: DataFrame, items: DataFrame) -> DataFrame:
 def _propose(profiles: DataFrame) -> DataFrame:
     """Pairs worth comparing: near namesakes, and those that share a trait which only one primary restaurant has."""
     primary, secondary = (profiles.where(F.col("feed") == platform.name) for platform in PLATFORMS)
-    point = ["name", "latitude", "longitude"]
-    targets = primary.dropna(subset=point).groupBy(*point).agg(F.min("id").alias("id"))
-    namesakes = nearby_namesakes(secondary.dropna(subset=point), targets, _NAMESAKE_RADIUS_M, NEAR_MISS_EDITS)
+    probes, targets = (side.dropna(subset=["name", "latitude", "longitude"]) for side in (secondary, primary))
+    namesakes = nearest_namesakes(probes, targets, _NAMESAKE_RADIUS_M, NEAR_MISS_EDITS)
 
     house_and_street = F.nullif(F.regexp_extract("address", r"[0-9][^,]*", 0), F.lit(""))
     texts = (F.col("name"), house_and_street, F.concat("name", F.lit("\n"), house_and_street))

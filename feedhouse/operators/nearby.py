@@ -1,51 +1,65 @@
-"""An exact join of points that are close both on the globe and in the spelling of their names."""
+"""An exact search for points that are close both on the globe and in the spelling of their names.
+
+Points meet in the cubes of a grid through the globe. That alone would compare all with all in a mall or at a default
+position, so two kinds of crowding get further treatment:
+
+- Where a cube holds many names, a probe meets only those that share a signature with its own.
+- Where a cube holds many targets of one name, one of them stands in for the rest. Only the probes that meet it look
+  closer, through ever smaller cubes, and only into those that can still hold their nearest target.
+"""
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.geo import cartesian_m, haversine_m
-from feedhouse.operators.joins import flag_references, skew_join
+from feedhouse.operators.joins import flag_references, skew_join, union_all
+from feedhouse.operators.ranking import keep_first
+from feedhouse.sources.scratch import materialize
 
 # With cubes this many radii wide, the surroundings of a point touch about three of them.
 _CUBE_WIDTH_IN_RADII = 4
-_ROUNDING_MARGIN_M = 0.001
-_CROWDED_ABOVE_NAMES = 64
+_CROWDED_ABOVE = 64
+# Each closer look makes the cubes this many times narrower, for as long as one holds more than a few namesakes.
+_ZOOM = 4
+_ZOOM_ABOVE = 4
 _KEPT_CHARACTER_CLASSES = 4
+_MILLIMETRE = 0.001
+_POINT = ("id", "name", "latitude", "longitude")
+
 
+def nearest_first() -> list[Column]:
+    """The order of pairs by distance, in which the smaller target id wins among those equal to the millimetre."""
+    return [F.round("distance_m", 3), F.col("target_id")]
 
-def nearby_namesakes(probes: DataFrame, targets: DataFrame, radius_m: float, max_edits: int) -> DataFrame:
-    """All pairs of a probe and a target within `radius_m` whose names are within `max_edits` of each other.
 
-    Both tables have `id`, `name`, `latitude` and `longitude`. The result has `probe_id`, `target_id`, `name_edits`
-    and `distance_m`, and may repeat a pair.
+def nearest_namesakes(probes: DataFrame, targets: DataFrame, radius_m: float, max_edits: int) -> DataFrame:
+    """For each probe and each target name within `max_edits` of its own, the nearest such target within `radius_m`.
 
-    Points meet in the cubes of a grid through the globe. In a cube with few target names, a probe is compared with
-    all of them. In a crowded one, such as a mall or a default position, it meets only names with a common signature.
+    Both tables have a unique `id`, and `name`, `latitude` and `longitude` without nulls. The result has `probe_id`,
+    `target_id`, `name_edits` and `distance_m`.
     """
     width = radius_m * _CUBE_WIDTH_IN_RADII
-    targets = _with_cubes(targets, 0.0, width)
-    probes = _with_cubes(probes, radius_m + _ROUNDING_MARGIN_M, width)
-    names = targets.groupBy("cube").agg(F.count_distinct("name").alias("names"))
-    crowded = names.where(F.col("names") > _CROWDED_ABOVE_NAMES)
+    distinct_targets = targets.groupBy("name", "latitude", "longitude").agg(F.min("id").alias("id"))
+    targets = _with_stand_ins(distinct_targets, width, _CROWDED_ABOVE)
+    pairs = _meet_by_name(_with_cubes(probes, radius_m + _MILLIMETRE, width), _shown(targets), max_edits)
+    pairs = pairs.withColumn("to_beat", F.lit(float(radius_m)))
 
-    def signed(points: DataFrame, role: str) -> DataFrame:
-        points = _with_signatures(flag_references(points, crowded, "cube", "crowded"), max_edits)
-        renamed = (f"{column} AS {role}_{column}" for column in ("id", "name", "latitude", "longitude"))
-        return points.selectExpr("block", *renamed)
+    settled = []
+    while not (packed := targets.dropna(subset="stand_in")).isEmpty():
+        pairs = materialize(_drop_hopeless(pairs, width))
+        settled.append(pairs.where("stand_in IS NULL"))
+        width /= _ZOOM
+        targets = _with_stand_ins(packed.selectExpr(*_POINT, "stand_in AS parent"), width, _ZOOM_ABOVE)
+        looking = pairs.selectExpr(*(f"probe_{name}" for name in _POINT), "name_edits", "to_beat", "stand_in AS parent")
+        pairs = _measure(skew_join(looking, _as("target", _shown(targets), "parent", "cube", "stand_in"), "parent"))
 
-    position = (F.col(f"{role}_{axis}") for role in ("probe", "target") for axis in ("latitude", "longitude"))
-    # Spark's size estimate overlooks that signatures multiply rows, so it must not be allowed to broadcast them.
-    pairs = skew_join(signed(probes, "probe"), signed(targets, "target").hint("merge"), "block").select(
-        "probe_id",
-        "target_id",
-        F.levenshtein("probe_name", "target_name", max_edits).alias("name_edits"),
-        haversine_m(*position).alias("distance_m"),
-    )
-    return pairs.where((F.col("distance_m") <= radius_m) & (F.col("name_edits") >= 0))
+    in_reach = union_all([*settled, pairs]).where(F.col("distance_m") <= radius_m)
+    nearest = keep_first(in_reach, ["probe_id", "target_name"], nearest_first())
+    return nearest.select("probe_id", "target_id", "name_edits", "distance_m")
 
 
 def _with_cubes(points: DataFrame, reach_m: float, width_m: float) -> DataFrame:
@@ -53,7 +67,35 @@ def _with_cubes(points: DataFrame, reach_m: float, width_m: float) -> DataFrame:
     for axis, metres in zip("xyz", cartesian_m(F.col("latitude"), F.col("longitude"))):
         steps = F.sequence(F.floor((metres - reach_m) / width_m), F.floor((metres + reach_m) / width_m))
         points = points.withColumn(axis, F.explode(steps))
-    return points.withColumn("cube", F.xxhash64("x", "y", "z"))
+    return points.withColumn("cube", F.struct("x", "y", "z")).drop("x", "y", "z")
+
+
+def _with_stand_ins(targets: DataFrame, width_m: float, packed_above: int) -> DataFrame:
+    """Add each target's `cube`, and as `stand_in` the id that speaks for it if the cube is packed with its name."""
+    placed = _with_cubes(targets, 0.0, width_m)
+    is_packed = (F.count("*") > packed_above) & F.lit(width_m > _MILLIMETRE)
+    packed = placed.groupBy("cube", "name").agg(F.when(is_packed, F.min("id")).alias("stand_in")).dropna()
+    return materialize(skew_join(placed, packed, ["cube", "name"], "left"))
+
+
+def _shown(targets: DataFrame) -> DataFrame:
+    return targets.where("stand_in IS NULL OR stand_in = id")
+
+
+def _as(role: str, points: DataFrame, *other_columns: str) -> DataFrame:
+    return points.selectExpr(*(f"{column} AS {role}_{column}" for column in _POINT), *other_columns)
+
+
+def _meet_by_name(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    crowded = targets.groupBy("cube").count().where(F.col("count") > _CROWDED_ABOVE)
+    probes, targets = (
+        _with_signatures(flag_references(points, crowded, "cube", "crowded"), max_edits) for points in (probes, targets)
+    )
+    # Spark's size estimate overlooks that signatures multiply rows, so it must not be allowed to broadcast them.
+    targets = _as("target", targets, "block", "cube", "stand_in").hint("merge")
+    met = skew_join(_as("probe", probes, "block"), targets, "block")
+    edits = F.levenshtein("probe_name", "target_name", max_edits)
+    return _measure(met.withColumn("name_edits", edits).where("name_edits >= 0").drop("block").distinct())
 
 
 def _with_signatures(points: DataFrame, max_edits: int) -> DataFrame:
@@ -73,3 +115,20 @@ def _with_signatures(points: DataFrame, max_edits: int) -> DataFrame:
     code_points = F.when(F.col("crowded"), F.transform(F.split("name", ""), F.ascii))
     signed = points.withColumn("code_points", code_points).withColumn("mask", F.explode(choices))
     return signed.withColumn("block", F.xxhash64("cube", "mask", F.filter("code_points", is_kept)))
+
+
+def _measure(pairs: DataFrame) -> DataFrame:
+    position = (F.col(f"{role}_{axis}") for role in ("probe", "target") for axis in ("latitude", "longitude"))
+    return pairs.withColumn("distance_m", haversine_m(*position))
+
+
+def _drop_hopeless(pairs: DataFrame, width_m: float) -> DataFrame:
+    """Lower `to_beat` to the nearest target seen, and keep only the targets and cubes that can still compete."""
+    probe = cartesian_m(F.col("probe_latitude"), F.col("probe_longitude"))
+    from_centre = (F.abs(metres / width_m - F.col(f"cube.{axis}") - 0.5) for axis, metres in zip("xyz", probe))
+    to_cube = F.sqrt(sum(F.greatest(widths - 0.5, F.lit(0.0)) ** 2 for widths in from_centre)) * width_m
+    at_best = F.when(F.isnull("stand_in"), F.col("distance_m")).otherwise(to_cube)
+    hopeful = F.col("at_best") <= F.col("to_beat") + 2 * _MILLIMETRE
+    nearest_seen = F.min("distance_m").over(Window.partitionBy("probe_id", "target_name"))
+    contenders = pairs.withColumn("at_best", at_best).where(hopeful)
+    return contenders.withColumn("to_beat", F.least("to_beat", nearest_seen)).where(hopeful)

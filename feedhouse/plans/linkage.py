@@ -11,7 +11,7 @@ from feedhouse.functions.numbers import to_whole_number
 from feedhouse.functions.text import fold, normalize_name
 from feedhouse.operators.components import connected_components
 from feedhouse.operators.joins import skew_join
-from feedhouse.operators.nearby import nearby_namesakes
+from feedhouse.operators.nearby import nearest_first, nearest_namesakes
 from feedhouse.operators.ranking import keep_first
 from feedhouse.operators.similar_sets import similar_sets
 from feedhouse.plans import matching
@@ -58,10 +58,8 @@ def near_miss_matches(
     name = fold(F.col("restaurant_name")).alias("name")
     points = materialize(located.select("feed", F.col("restaurant_id").alias("id"), name, "latitude", "longitude"))
     primary, secondary = (points.where((F.col("feed") == side.name) & (F.col("name") != "")) for side in PLATFORMS)
-    # Of primary restaurants that agree in name and position, only the smallest id can be anyone's best.
-    targets = primary.groupBy("name", "latitude", "longitude").agg(F.min("id").alias("id"))
-    pairs = nearby_namesakes(secondary, targets, radius_m, max_edits)
-    best = keep_first(pairs, ["probe_id"], ["name_edits", F.round("distance_m", 3), "target_id"])
+    pairs = nearest_namesakes(secondary, primary, radius_m, max_edits)
+    best = keep_first(pairs, ["probe_id"], ["name_edits", *nearest_first()])
     return best.withColumnsRenamed({"probe_id": "secondary_id", "target_id": "primary_id"})
 
 

@@ -42,7 +42,8 @@ def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the four predictive models, and set each one's held-out score beside that of the obvious guess."""
     crawl = views(spark, data_dir)
-    reviews, restaurants = materialize(crawl.reviews), materialize(crawl.typed_listings)
+    reviews = materialize(crawl.reviews)
+    restaurants = materialize(crawl.typed_listings.select("restaurant_id", "restaurant_name", "food_type_id", "row_no"))
     models = run_together(
         spark,
         partial(aspects.predict_review_aspects, reviews, crawl.merged_labels),

@@ -11,24 +11,21 @@ from feedhouse.schemas import Table
 from feedhouse.sources.files import StoragePath
 from feedhouse.sources.literal import empty_table
 
-_FULL, _DELTA = "full", "delta"
-_MOST_DELTAS = 64
-
 
 class _Part(NamedTuple):
-    version: int
-    kind: str
+    """A folder that holds the merged rows of the versions from `first` to `last`."""
 
-    def __str__(self) -> str:
-        return f"{self.version:012d}-{self.kind}"
+    first: int
+    last: int
 
 
 class VersionedTable:
-    """A table kept as numbered folders, each either a full copy or the rows of one delivery.
+    """A table kept as folders that each hold the rows of one or more consecutive deliveries.
 
-    `merge` reduces any rows to one per key, and must not care how they are grouped or ordered. An upsert writes only
-    its own rows, which are merged with the rest on reading; once the deltas outweigh the last full copy, the next
-    upsert writes a new one. The work per delivery thus follows the size of the delivery, not of the table.
+    `merge` reduces any rows to one per key, and must not care how they are grouped or ordered. An upsert normally
+    writes only its own rows, which are merged with the rest on reading. When the newer folders together outweigh an
+    older one, the next upsert takes them all in. A table thus has few folders, and a row is rewritten only about as
+    often as the table doubles in size.
 
     A folder counts only when Spark has marked it complete, and no complete folder is ever changed or removed. There
     must be one writer at a time.
@@ -48,7 +45,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         parts = self._parts()
-        return parts[-1].version + 1 if parts else 0
+        return parts[-1].last + 1 if parts else 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at `version`. It is empty before the first write."""
@@ -58,50 +55,48 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows into the table. A version that exists is not written again, so a replayed batch is harmless."""
         version = self.next_version() if version is None else version
-        parts = self._live_parts(version - 1)
-        if self._is_due_for_full_copy(parts):
-            everything = self._scan(parts).unionByName(rows.select(*self.table.columns))
-            self._commit(_Part(version, _FULL), everything)
-        else:
-            self._commit(_Part(version, _DELTA), rows)
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows with new keys. There is nothing to merge, so earlier rows are never copied."""
-        self._commit(_Part(version, _DELTA), rows)
+        taken_in = self._outweighed(self._live_parts(version - 1))
+        if taken_in:
+            rows = self._scan(taken_in).unionByName(rows.select(*self.table.columns))
+        self._commit(_Part(taken_in[0].first if taken_in else version, version), rows)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        self._commit(_Part(self.next_version() if version is None else version, _FULL), rows)
+    def replace(self, rows: DataFrame, version: int) -> None:
+        self._commit(_Part(0, version), rows)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the latest version nor the one before needs, for a retention job to remove."""
-        parts = self._parts()
-        needed = self._live_parts(parts[-2].version) if len(parts) > 1 else parts
-        return [str(self.root / str(part)) for part in parts if part < needed[0]]
+        needed = {*self._live_parts(None), *self._live_parts(self.next_version() - 2)}
+        return [str(self._path(part)) for part in self._parts() if part not in needed]
 
     def _commit(self, part: _Part, rows: DataFrame) -> None:
-        if part.version >= self.next_version():
+        if part.last >= self.next_version():
             writer = self._merged(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(str(self.root / str(part)), mode="overwrite")
+            writer.parquet(str(self._path(part)), mode="overwrite")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows.select(*self.table.columns)).select(*self.table.columns)
+        return self._merge(rows.select(*self.table.columns)).selectExpr(*self.table.casts)
+
+    def _path(self, part: _Part) -> StoragePath:
+        return self.root / f"versions-{part.first:09d}-{part.last:09d}"
 
     def _parts(self) -> list[_Part]:
-        names = (marker.split("/")[0].split("-") for marker in self.root.glob(f"[0-9]*-{{{_FULL},{_DELTA}}}/_SUCCESS"))
-        return [_Part(int(version), kind) for version, kind in names]
+        names = (marker.split("/")[0].split("-") for marker in self.root.glob("versions-*-*/_SUCCESS"))
+        return sorted((_Part(int(first), int(last)) for _, first, last in names), key=lambda part: part.last)
 
     def _live_parts(self, version: int | None) -> list[_Part]:
-        parts = [part for part in self._parts() if version is None or part.version <= version]
-        last_full = max((index for index, part in enumerate(parts) if part.kind == _FULL), default=0)
-        return parts[last_full:]
-
-    def _is_due_for_full_copy(self, parts: list[_Part]) -> bool:
-        if not parts or len(parts) > _MOST_DELTAS:
-            return True
-        full_size, *delta_sizes = ((self.root / str(part)).extent().size for part in parts)
-        return sum(delta_sizes) > full_size
+        """The parts that make up a version, oldest first."""
+        live: list[_Part] = []
+        for part in reversed(self._parts()):
+            if (version is None or part.last <= version) and (not live or part.last < live[0].first):
+                live.insert(0, part)
+        return live
+
+    def _outweighed(self, parts: list[_Part]) -> list[_Part]:
+        """The oldest part that is smaller than all later ones together, and those later ones."""
+        sizes = [self._path(part).extent().size for part in parts]
+        return next((parts[index:] for index, size in enumerate(sizes) if size < sum(sizes[index + 1 :])), [])
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.table)
-        return self.spark.read.schema(self.table.ddl).parquet(*(str(self.root / str(part)) for part in parts))
+        return self.spark.read.schema(self.table.ddl).parquet(*(str(self._path(part)) for part in parts))

@@ -61,6 +61,6 @@ class LabelAdmission(StreamingJob):
         judged = constraints.judge_labels(pending, batch.where("row_no IS NULL"))
         run_together(
             self.spark,
-            lambda: self._admitted.append(judged.where("accepted"), batch_id),
+            lambda: self._admitted.upsert(judged.where("accepted"), batch_id),
             lambda: self._waiting.replace(judged.where("NOT accepted"), batch_id),
         )

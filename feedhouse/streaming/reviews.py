@@ -51,7 +51,7 @@ class ReviewIngest(StreamingJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         complete = is_complete(schemas.REVIEW.columns)
         reviews = constraints.with_review_date(matching.repoint(batch.where(complete), self._mapping))
-        counts = batch.agg(F.lit(batch_id).cast("bigint"), F.count("*"), F.count_if(~complete))
+        counts = batch.agg(F.lit(batch_id), F.count("*"), F.count_if(~complete))
         run_together(
             self.spark,
             lambda: self._reviews.upsert(reviews, batch_id),

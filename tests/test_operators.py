@@ -1,6 +1,9 @@
 """Table operators against plain Python, planned as they would be for large tables."""
 
+import math
 import random
+from collections import defaultdict
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from feedhouse.operators import joins, numbering, quantiles, ranking
 from feedhouse.operators.components import connected_components
 from feedhouse.operators.filtering import drop_incomplete
-from feedhouse.operators.nearby import nearby_namesakes
+from feedhouse.operators.nearby import nearest_namesakes
 from feedhouse.operators.profiling import duplicate_key_profile
 from feedhouse.operators.similar_sets import similar_sets
 from feedhouse.schemas import Table
@@ -141,6 +144,7 @@ def test_similar_sets_finds_exactly_the_pairs_that_brute_force_does(spark, thres
     assert_same_rows(rows(found), expected)
 
 
+@cache
 def edit_distance(one, other):
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
@@ -153,26 +157,44 @@ def edit_distance(one, other):
 
 def metres(one, other):
     def on_sphere(latitude, longitude):
-        north, east = np.radians([latitude, longitude])
-        return np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+        north, east = math.radians(latitude), math.radians(longitude)
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
 
-    return 2 * 6_371_000 * np.arcsin(np.linalg.norm(on_sphere(*one) - on_sphere(*other)) / 2)
+    return 2 * 6_371_000 * math.asin(math.dist(on_sphere(*one), on_sphere(*other)) / 2)
+
+
+def assert_nearest_as_by_brute_force(spark, probes, targets):
+    probes, targets = ([(id_, *point) for id_, point in enumerate(side)] for side in (probes, targets))
+    options = defaultdict(list)
+    for (probe_id, name, *here), (target_id, other_name, *there) in product(probes, targets):
+        if (edits := edit_distance(name, other_name)) <= 2 and (distance := metres(here, there)) <= 50:
+            options[probe_id, other_name].append((round(distance, 3), target_id, edits))
+    layout = "id int, name string, latitude double, longitude double"
+    found = nearest_namesakes(table(spark, layout, probes), table(spark, layout, targets), radius_m=50, max_edits=2)
+    expected = sorted((probe_id, *min(own)[1:]) for (probe_id, _), own in options.items())
+    assert rows(found, "probe_id", "target_id", "name_edits") == expected
 
 
 def test_namesakes_in_a_mall_at_the_pole_and_across_the_date_line(spark):
     draw = random.Random(0)
 
     def scatter():
-        mall = [(10.8 + draw.random() / 9000, 106.7) for _ in range(200)]
+        mall = [(10.8 + draw.randrange(9) / 90_000, 106.7) for _ in range(200)]
         street = [(10.8 + draw.random() / 400, 106.7 + draw.random() / 400) for _ in range(100)]
         pole = [(90 - draw.random() / 2000, draw.uniform(-180, 180)) for _ in range(30)]
         date_line = [(5.0, draw.choice([-1, 1]) * (180 - draw.random() / 2000)) for _ in range(30)]
-        spelled = ("".join(draw.choices("abcdeh😋鍋", k=draw.randint(2, 6))) for _ in range(360))
-        return [(id_, name, *at) for id_, (name, at) in enumerate(zip(spelled, mall + street + pole + date_line))]
+        places = mall + street + pole + date_line
+        return [("".join(draw.choices("abcdeh😋鍋", k=draw.randint(2, 6))), *place) for place in places]
 
-    probes, targets = scatter(), scatter()
-    spelled_alike = ((p, t, edits) for p, t in product(probes, targets) if (edits := edit_distance(p[1], t[1])) <= 2)
-    expected = [(p[0], t[0], edits) for p, t, edits in spelled_alike if metres(p[2:], t[2:]) <= 50]
-    layout = "id int, name string, latitude double, longitude double"
-    found = nearby_namesakes(table(spark, layout, probes), table(spark, layout, targets), radius_m=50, max_edits=2)
-    assert rows(found.distinct(), "probe_id", "target_id", "name_edits") == expected
+    assert_nearest_as_by_brute_force(spark, scatter(), scatter())
+
+
+def test_the_nearest_of_many_tightly_packed_namesakes(spark):
+    draw = random.Random(0)
+
+    def cloud(names, count, degrees):
+        return [(draw.choice(names), draw.gauss(10.8, degrees), draw.gauss(106.7, degrees)) for _ in range(count)]
+
+    targets = cloud(["pho", "com"], 1500, 1e-4) + cloud(["pho"], 500, 1e-6) + cloud(["pho"], 200, 1e-12)
+    probes = cloud(["pho", "ph", "bun cha"], 200, 4e-4) + cloud(["pho"], 50, 1e-6) + cloud(["pho"], 5, 1e-9)
+    assert_nearest_as_by_brute_force(spark, probes, targets)

@@ -153,22 +153,23 @@ def notes(spark, tmp_path):
     return VersionedTable(spark, tmp_path, NOTES, lambda df: keep_first(df, ["note"], ["row_no"]))
 
 
-def test_small_upserts_are_deltas_until_they_outweigh_the_table(spark, tmp_path, notes):
+def test_small_upserts_are_merged_with_each_other_but_leave_a_large_part_alone(spark, notes):
     assert rows(notes.read()) == []
-    for delivery in ([(5, "a"), (6, "b")], [(1, "a")], [(9, "b"), (7, "c")], [(2, "c")], [(3, "d")]):
+    base = [(number, f"note {number}") for number in range(100, 5000)]
+    for delivery in (base, [(5, "a")], [(1, "a"), (9000, "note 100")], [(7, "c")], [(2, "c")], [(3, "note 101")]):
         notes.upsert(table(spark, NOTES.ddl, delivery))
-    kinds = [path.name.split("-")[1] for path in sorted((tmp_path / "notes").iterdir())]
-    assert kinds == ["full", "delta", "delta", "full", "delta"]
-    assert rows(notes.read()) == [(1, "a"), (2, "c"), (3, "d"), (6, "b")]
-    assert rows(notes.read(version=1)) == [(1, "a"), (6, "b")]
-    assert [Path(folder).name[-7:] for folder in notes.superseded_folders()] == ["00-full", "1-delta", "2-delta"]
+    assert rows(notes.read()) == [(1, "a"), (2, "c"), (3, "note 101"), base[0], *base[2:]]
+    assert rows(notes.read(version=1)) == [(5, "a"), *base]
+    # Version 2 outweighs version 1, so version 3 takes both in.
+    superseded = [Path(folder).name for folder in notes.superseded_folders()]
+    assert superseded == ["versions-000000001-000000001", "versions-000000002-000000002"]
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path, notes):
     notes.upsert(table(spark, NOTES.ddl, [(5, "a")]))
     with pytest.raises(PySparkException):
         notes.upsert(spark.range(2).selectExpr("id AS row_no", "string(raise_error('stop')) AS note"))
-    write_files(tmp_path / "notes" / "000000000001-delta", {"part-0.parquet": b"PAR1 cut off"})
+    write_files(tmp_path / "notes" / "versions-000000001-000000001", {"part-0.parquet": b"PAR1 cut off"})
     assert rows(notes.read()) == [(5, "a")]
 
     notes.upsert(table(spark, NOTES.ddl, [(1, "b")]), version=1)
