@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
 from feedhouse.jobs import analysis, feeds, stages
+from feedhouse.jobs.derived import DERIVED_TABLES, write_derived
 from feedhouse.jobs.prices import MenuPrices
 from feedhouse.jobs.refresh import ReviewStore
 from feedhouse.jobs.run import STAGE_GROUPS, WarehouseRun
@@ -45,8 +46,9 @@ def merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Build the warehouse from the cleaned feeds and publish it as CSV."""
-    job = WarehouseRun(_stored(spark, args.cleaned), _delivered(spark, args.raw), CsvFolder(spark, args.output))
+    """Build the warehouse from the cleaned feeds and publish it."""
+    output = (ParquetFolder if args.parquet else CsvFolder)(spark, args.output)
+    job = WarehouseRun(_stored(spark, args.cleaned), _delivered(spark, args.raw), output)
     job.run(args.resume, args.stop_after)
     return None if args.stop_after else job.summary()
 
@@ -58,9 +60,15 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     return analysis.headline_figures(output)
 
 
+def derive(spark: SparkSession, args: Namespace) -> None:
+    """Write summary tables or predictions from a warehouse as Parquet."""
+    write_derived(_stored(spark, args.warehouse), args.tables, ParquetFolder(spark, args.output))
+
+
 def enforce(spark: SparkSession, args: Namespace) -> None:
     """Remove incomplete rows and repeated keys from a folder of first-version tables, in place."""
     tables = _stored(spark, args.warehouse)
+    tables.require(*schemas.INITIAL_TABLES)
     stages.enforce_constraints(tables, tables, tables.subfolder("reports"))
 
 
@@ -158,17 +166,20 @@ _OPTIONS = {
     "--exports": {"required": True, "help": "folder of CSV files"},
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "when the reviews were crawled"},
+    "--parquet": {"action": "store_true", "help": "publish as Parquet instead of CSV"},
     "--resume": {"action": "store_true", "help": "skip the stages that the last run finished"},
     "--stop-after": {"choices": _STAGES, "help": "the last stage to run"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise stop when caught up"},
     "--save": {"help": "new folder for the whole result, as Parquet"},
+    "tables": {"choices": sorted(DERIVED_TABLES), "nargs": "+", "metavar": "table", "help": "any of: %(choices)s"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _COMMANDS = {
     clean: "--raw --rules --as-of --output",
     merge: "--cleaned --output",
-    run: "--cleaned --raw --output --resume --stop-after",
+    run: "--cleaned --raw --output --parquet --resume --stop-after",
     analyse: "--warehouse --output",
+    derive: "tables --warehouse --output",
     enforce: "--warehouse",
     reconcile: "--warehouse",
     repair_dishes: "--warehouse",

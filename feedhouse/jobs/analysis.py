@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse import schemas
+from feedhouse.jobs.stored import StoredWarehouse
 from feedhouse.operators.joins import union_all
 from feedhouse.plans import analysis
 from feedhouse.schemas import Table
@@ -25,17 +25,12 @@ RATING_DISTRIBUTION = Table(
 )
 REVIEWS_VS_RATING = Table("reviews_vs_rating", "review_count bigint, restaurant_rating double, restaurants bigint")
 
-DIMENSIONS = (schemas.CITY, schemas.DISTRICT, schemas.FINAL_FOOD_TYPE)
-
 
 def write_analyses(warehouse: TableFolder, output: TableFolder) -> None:
     """Write the eight result tables. The warehouse is only read."""
-    warehouse.require(schemas.FINAL_RESTAURANT, schemas.FEEDBACK_LABEL, *DIMENSIONS)
-    named = warehouse.read(schemas.FINAL_RESTAURANT)
-    for dimension in DIMENSIONS:
-        named = analysis.with_name(named, warehouse.read(dimension), dimension.name)
+    stored = StoredWarehouse(warehouse)
     restaurants = materialize(
-        named.select("city_name", "district_name", "food_type_name", "restaurant_rating", "review_count")
+        stored.restaurants.select("city_name", "district_name", "food_type_name", "restaurant_rating", "review_count")
     )
     output.write_all(
         {
@@ -44,7 +39,7 @@ def write_analyses(warehouse: TableFolder, output: TableFolder) -> None:
             DISTRICT_RATINGS: analysis.district_ratings(restaurants),
             DISTRICT_EXTREMES: analysis.district_rating_extremes(restaurants),
             TOP_FOOD_TYPES: analysis.top_food_types(restaurants),
-            FEEDBACK_DISTRIBUTION: analysis.feedback_distribution(warehouse.read(schemas.FEEDBACK_LABEL)),
+            FEEDBACK_DISTRIBUTION: analysis.feedback_distribution(stored.labels),
             RATING_DISTRIBUTION: analysis.rating_distribution(restaurants),
             REVIEWS_VS_RATING: analysis.reviews_vs_rating(restaurants),
         }

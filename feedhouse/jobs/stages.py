@@ -69,7 +69,6 @@ def enforce_constraints(source: TableFolder, output: TableFolder, reports: Table
 
     Dish ids are repaired here already. Otherwise '5' and '5.0' would both survive and collide later.
     """
-    source.require(*schemas.INITIAL_TABLES)
     tables = source.read_all(schemas.INITIAL_TABLES)
     tables[schemas.DISH] = constraints.strip_float_suffix(tables[schemas.DISH])
     tables[schemas.FOOD_TYPE] = constraints.fix_unknown_food_type(tables[schemas.FOOD_TYPE])
@@ -123,7 +122,7 @@ def repair_dish_ids(dishes: DataFrame, output: TableFolder, reports: TableFolder
     """Stage 4: rewrite the dish table, with whatever columns it has, without the '.0' on its ids."""
     repaired = Observation()
     observed = dishes.observe(repaired, *constraints.float_suffix_counts(dishes))
-    stored = output.write(schemas.DISH.with_columns(dishes.dtypes), constraints.strip_float_suffix(observed))
+    stored = output.write(Table.of(schemas.DISH.name, dishes.dtypes), constraints.strip_float_suffix(observed))
     report_repaired_ids(repaired.get, reports)
     return stored
 

@@ -8,6 +8,7 @@ of times; only the far smaller table of phrases is iterated over.
 from __future__ import annotations
 
 import unicodedata
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
@@ -15,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.concurrency import run_together
 from feedhouse.functions.text import words, words_and_pairs
 from feedhouse.operators.joins import skew_join, union_all
 from feedhouse.operators.ranking import top_k, top_k_per_group
@@ -24,13 +26,15 @@ POOR_RATING = 2
 TOPICS = 8
 
 _CLAUSE = r"([\p{L}\p{M}\p{N} ]++)"
-# "Too" and "a bit": they come with complaints of every kind, but are none themselves.
-_DEGREE_WORDS = ("quá", "hơi")
+# "Too" (also typed without its accent) and "a bit": they come with complaints of every kind, but are none themselves.
+_DEGREE_WORDS = ("quá", "qua", "hơi")
 _MIN_MENTIONS = 5
 _MIN_ODDS_RATIO = 3
 # A pair that accounts for this share of a word's mentions is a compound, of which the word is only a syllable.
 _COMPOUND_SHARE = 0.8
 _CONTEXT_SLOTS = 1024
+# k-means can get stuck in a poor solution, so the best of a few attempts is kept.
+_ATTEMPTS = 4
 _PHRASES_IN_TITLE = 5
 
 
@@ -101,8 +105,9 @@ def _cluster(contexts: DataFrame, topics: int) -> DataFrame:
     contexts = materialize(contexts.orderBy("phrase"))
     if contexts.select("features").distinct().limit(2).count() < 2:
         return contexts.select("phrase", "mentions", F.lit(0).alias("cluster"))
-    model = KMeans(k=topics, weightCol="mentions", predictionCol="cluster", seed=0).fit(contexts)
-    return model.transform(contexts).drop("features")
+    attempts = (KMeans(k=topics, weightCol="mentions", predictionCol="cluster", seed=seed) for seed in range(_ATTEMPTS))
+    models = run_together(contexts.sparkSession, *(partial(attempt.fit, contexts) for attempt in attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(contexts).drop("features")
 
 
 def _titles(members: DataFrame, topics: int) -> DataFrame:

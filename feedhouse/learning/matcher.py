@@ -1,12 +1,18 @@
 """Probabilistic matching of listings by name, address, position and menu.
 
-No one has labelled which listings are the same place, so the weights are learned without labels: the record linkage
-model of Fellegi and Sunter (1969), fitted by expectation maximisation. Each comparison is graded in a few levels.
-Spark counts the pairs per combination of levels, and those few hundred counts are all that the fitting needs.
+No one has labelled which listings are the same restaurant, so the weights are learned without labels, by expectation
+maximisation as in the record linkage model of Fellegi and Sunter (1969). That model would count a shared address and
+a shared position as two proofs, and so merge all tenants of a mall. Here there are two hidden facts instead: name and
+menu show whether it is the same business, address and position whether it is the same place. A match needs both.
+
+Each comparison is graded in a few levels. Spark counts the pairs per combination of levels, and those few hundred
+counts are all that the fitting needs.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +32,15 @@ _MENU_KEYS = 4
 
 # Where each comparison passes from one level of agreement to the next, from none to full.
 _LEVELS = {
-    "name_similarity": (0.3, 0.6, 0.9),
+    "name_similarity": (0.2, 0.5, 0.9),
+    "menu_similarity": (0.1, 0.3, 0.6),
     "address_similarity": (0.3, 0.6, 0.9),
     "distance_m": (2000, 500, 100),
-    "menu_similarity": (0.1, 0.3, 0.6),
 }
-# What is believed before any pair is seen: how often a true match shows each level. For others it is the reverse.
-_PRIOR = np.array([0.05, 0.1, 0.25, 0.6])
-_PRIOR_PAIRS = 10
+# For each relation between two listings: which of the comparisons above should agree.
+_RELATIONS = {"same": (1, 1, 1, 1), "branch": (1, 1, 0, 0), "neighbour": (0, 0, 1, 1), "unrelated": (0, 0, 0, 0)}
+# Imaginary pairs per level, where a comparison should disagree and where it should agree. They start the fitting.
+_PRIOR_PAIRS = np.array([[6, 2.5, 1, 0.5], [0.5, 1, 2.5, 6]])
 _FITTING_STEPS = 100
 
 
@@ -41,20 +48,24 @@ def learned_matches(listings: DataFrame, menu_items: DataFrame, mapping: DataFra
     """Score the exact matches in `mapping`, and each secondary restaurant's best other candidate.
 
     `verdict` is 'confirmed' or 'rejected' for an exact match, and 'found' for a likely pair that exact matching
-    missed. The four comparisons are null where a side lacks the data.
+    missed. `probability` is that of being the same restaurant, and `relation` the likeliest of 'same', 'branch',
+    'neighbour' and 'unrelated'. The four comparisons are null where a side lacks the data.
     """
     items = materialize(menu_items)
     profiles = materialize(_profiles(listings, items))
     proposed, exact = _propose(profiles), mapping.select(*_PAIR, "matched_on")
     pairs = materialize(union_all([proposed, exact]).groupBy(*_PAIR).agg(F.max("matched_on").alias("matched_on")))
-    compared = materialize(_compare(pairs, profiles, items))
+    pattern = F.array(*(_level(F.col(name), cuts) for name, cuts in _LEVELS.items()))
+    compared = materialize(_compare(pairs, profiles, items)).withColumn("pattern", pattern)
 
-    levels = {name: _level(F.col(name), cuts) for name, cuts in _LEVELS.items()}
-    patterns = compared.groupBy(*levels.values()).count().collect()
-    prior_odds, weights = _fit(np.array(sorted(patterns), dtype=np.int64).reshape(-1, len(levels) + 1))
-    evidence = (F.get(F.lit(own.tolist()), level) for own, level in zip(weights, levels.values()))
-    log_odds = sum((F.coalesce(weight, F.lit(0.0)) for weight in evidence), F.lit(prior_odds))
-    return _verdicts(compared.withColumn("probability", 1 / (1 + F.exp(-log_odds))))
+    counts = {tuple(levels): count for levels, count in sorted(compared.groupBy("pattern").count().collect())}
+    beliefs = {
+        ",".join(map(str, levels)): {"probability": chances[0], "relation": list(_RELATIONS)[chances.argmax()]}
+        for levels, chances in zip(counts, _fit(counts))
+    }
+    by_pattern = F.from_json(F.lit(json.dumps(beliefs)), "map<string, struct<probability: double, relation: string>>")
+    scored = compared.withColumn("belief", by_pattern[F.array_join("pattern", ",")])
+    return _verdicts(scored.select("*", "belief.*").drop("pattern", "belief"))
 
 
 def _profiles(listings: DataFrame, items: DataFrame) -> DataFrame:
@@ -120,21 +131,21 @@ def _level(value: Column, cuts: tuple[float, ...]) -> Column:
     return F.coalesce(sum((value >= cut if rising else value <= cut).cast("int") for cut in cuts), F.lit(-1))
 
 
-def _fit(patterns: np.ndarray) -> tuple[float, np.ndarray]:
-    """From rows of levels and their count: the log odds of a match, and what each level adds to them."""
-    shows = (patterns[:, :-1, None] == np.arange(len(_PRIOR))).astype(float)
-    pairs = patterns[:, -1]
-
-    def log_shares(members: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        counts = np.tensordot(members, shows, 1) + prior * _PRIOR_PAIRS
-        return np.log(counts / counts.sum(axis=1, keepdims=True))
-
-    prior_odds, weights = 0.0, np.tile(np.log(_PRIOR / _PRIOR[::-1]), (len(_LEVELS), 1))
+def _fit(counts: dict[tuple[int, ...], int]) -> np.ndarray:
+    """From the number of pairs with each pattern of levels, the chance of each relation for each pattern."""
+    levels = np.array(list(counts), dtype=int).reshape(-1, len(_LEVELS))
+    pairs = np.array(list(counts.values()), dtype=float)[:, None]
+    # The axes are p: pattern, c: comparison, l: level, r: relation, a: whether the comparison should agree.
+    shows = (levels[:, :, None] == np.arange(_PRIOR_PAIRS.shape[1])).astype(float)
+    expects = np.eye(2)[np.array(list(_RELATIONS.values()))]
+    chances = np.zeros((len(counts), len(_RELATIONS)))
     for _ in range(_FITTING_STEPS):
-        matches = pairs / (1 + np.exp(-prior_odds - np.tensordot(shows, weights)))
-        prior_odds = np.log((matches.sum() + 1) / ((pairs - matches).sum() + 1))
-        weights = log_shares(matches, _PRIOR) - log_shares(pairs - matches, _PRIOR[::-1])
-    return float(prior_odds), weights
+        seen = np.einsum("pr,rca,pcl->cal", chances * pairs, expects, shows) + _PRIOR_PAIRS
+        log_shares = np.log(seen / seen.sum(axis=2, keepdims=True))
+        relation_sizes = (chances * pairs).sum(axis=0) + 1
+        odds = relation_sizes * np.exp(np.einsum("cal,rca,pcl->pr", log_shares, expects, shows))
+        chances = odds / odds.sum(axis=1, keepdims=True)
+    return chances
 
 
 def _verdicts(scored: DataFrame) -> DataFrame:

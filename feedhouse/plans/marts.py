@@ -1,11 +1,13 @@
 """Summary tables about restaurants, built from the published warehouse.
 
-Reviews and dishes are aggregated before they meet the restaurant table, so a restaurant with a third of all reviews
-enters each join as a single row.
+Wherever the figures allow, reviews and dishes are aggregated before they meet the restaurant table, so that a
+restaurant with a third of all reviews enters the join as a single row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from feedhouse.operators.quantiles import exact_quantiles
 from feedhouse.operators.ranking import top_k_per_group
 from feedhouse.plans.analysis import TOP, comparable_rating
 from feedhouse.plans.matching import equivalents
-from feedhouse.plans.warehouse import RATING_ORDER
 from feedhouse.platforms import PLATFORMS, PRIMARY, SECONDARY, UNKNOWN
 from feedhouse.sources.literal import literal_table
 
@@ -56,12 +57,12 @@ def restaurant_aspect_scores(restaurants: DataFrame, reviews: DataFrame, labels:
     return drop_orphans(aspects, restaurants, "restaurant_id")
 
 
-def platform_rating_gap(rating_entries: DataFrame) -> DataFrame:
-    """The first rating from either platform, for restaurants that both have rated."""
-    position = F.struct(*RATING_ORDER)
+def platform_rating_gap(platform_ratings: DataFrame, order: Sequence[str] = ("unique_id",)) -> DataFrame:
+    """The first rating, by `order`, from either platform, for restaurants that both have rated."""
+    position = F.struct(*order)
     on = {platform: F.col("platform_id") == platform.warehouse_id for platform in PLATFORMS}
     ratings = (
-        rating_entries.dropna(subset=["restaurant_id", "restaurant_rating"])
+        platform_ratings.dropna(subset=["restaurant_id", "restaurant_rating"])
         .groupBy("restaurant_id")
         .agg(
             F.min_by("restaurant_rating", F.when(on[PRIMARY], position)).alias("primary_rating"),

@@ -20,6 +20,7 @@ from feedhouse.operators.profiling import total, totals_per_group
 from feedhouse.operators.ranking import keep_first, top_k_per_group
 from feedhouse.plans.merging import PerPlatform, restaurant_id, stack
 from feedhouse.platforms import HO_CHI_MINH_CITY, HO_CHI_MINH_CITY_IN_FULL, PRIMARY, SECONDARY, SERVED_CITIES
+from feedhouse.sources.scratch import materialize
 
 MATCH_KEY = ["kind", "match_key"]
 
@@ -161,7 +162,7 @@ def remap_report(children: Mapping[str, DataFrame], mapping: DataFrame) -> DataF
 
 def verify_remap(children: Mapping[str, DataFrame], mapping: DataFrame) -> DataFrame:
     """Per child table, the secondary ids that it uses and those that should have been replaced, with examples."""
-    ids = flag_references(secondary_references(children), mapping, "secondary_id", "is_leftover")
+    ids = materialize(flag_references(secondary_references(children), mapping, "secondary_id", "is_leftover"))
     examples = top_k_per_group(ids.where("is_leftover"), ["child_table"], ["secondary_id"], _EXAMPLES)
     return totals_per_group(
         union_all([ids, examples.selectExpr("child_table", "secondary_id AS example")]),

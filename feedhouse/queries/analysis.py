@@ -94,7 +94,7 @@ def platform_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = views(spark, data_dir)
     # Further category records would only repeat primary ratings, so the categories need not be joined.
     listings = crawl.listings.withColumn("category_row_no", F.lit(0))
-    return marts.platform_rating_gap(warehouse.rating_entries(listings, crawl.mapping))
+    return marts.platform_rating_gap(warehouse.rating_entries(listings, crawl.mapping), warehouse.RATING_ORDER)
 
 
 def cross_platform_prices(spark: SparkSession, data_dir: str) -> DataFrame:

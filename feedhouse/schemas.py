@@ -19,6 +19,11 @@ class Table:
     key: str | None = None
     order: tuple[str, ...] = ()
 
+    @classmethod
+    def of(cls, name: str, dtypes: Iterable[tuple[str, str]]) -> Table:
+        """The layout that a DataFrame with these `dtypes` already has."""
+        return cls(name, ", ".join(f"{column} {data_type}" for column, data_type in dtypes))
+
     @property
     def types(self) -> dict[str, str]:
         return dict(field.split() for field in self.ddl.split(","))
@@ -32,9 +37,6 @@ class Table:
         """SQL expressions that bring a DataFrame with at least these columns into this layout."""
         return [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.types.items()]
 
-    def with_columns(self, types: Iterable[tuple[str, str]]) -> Table:
-        return replace(self, ddl=", ".join(f"{name} {data_type}" for name, data_type in types))
-
     def require_columns(self, present: Collection[str], location: str) -> None:
         absent = [column for column in self.columns if column not in present]
         if absent:

@@ -9,6 +9,7 @@ import pytest
 from feedhouse import cli, schemas
 from feedhouse.jobs import analysis, feeds, stages
 from feedhouse.jobs import reports as report
+from feedhouse.jobs.derived import DERIVED_TABLES
 from feedhouse.jobs.prices import MenuPrices
 from feedhouse.jobs.refresh import STORED_REVIEW, ReviewStore
 from feedhouse.jobs.run import WarehouseRun
@@ -157,6 +158,14 @@ def test_analysing_the_published_csv_leaves_it_unchanged(spark, finished, tmp_pa
     assert file_times(finished.output.root) == before
 
 
+def test_tables_derived_from_the_warehouse_equal_those_from_the_feeds(spark, finished, example_dir, tmp_path):
+    cli.main(["derive", *DERIVED_TABLES, "--warehouse", str(finished.output.root), "--output", str(tmp_path)])
+    for name in set(DERIVED_TABLES) & set(sql.names()):
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}.parquet"), sql.statement(name), example_dir)
+    quality = spark.read.parquet(f"{tmp_path}/*_quality.parquet")
+    assert rows(quality, "model") == [("food_types",), ("recommendations",), ("review_aspects",), ("review_sentiment",)]
+
+
 def test_plain_csv_feeds_without_row_numbers_are_cleaned(spark, finished, example_dir, tmp_path):
     for feed in schemas.CLEANED:
         needed = set(feed.columns) - {"row_no", "city_id", "description"}

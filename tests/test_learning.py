@@ -138,7 +138,7 @@ def test_zones_are_nearest_settled_and_not_empty(spark):
         assert at_means >= costs.min(axis=1).sum() * 0.99 - 1e-9
 
 
-def test_the_matcher_finds_planted_twins_and_rejects_chance_matches(spark, tmp_path):
+def test_the_matcher_finds_planted_twins_and_rejects_namesakes_and_neighbours(spark, tmp_path):
     draw = random.Random(0)
 
     def word():
@@ -158,8 +158,9 @@ def test_the_matcher_finds_planted_twins_and_rejects_chance_matches(spark, tmp_p
             ({**own, "restaurant_name": f"{own['restaurant_name']} online", "address": None}, menu, "found"),
             ({**other, "restaurant_name": own["restaurant_name"]}, other_menu, "rejected"),
             ({**other, "address": own["address"], "latitude": None}, other_menu, "rejected"),
+            ({**own, "restaurant_name": other["restaurant_name"]}, other_menu, "rejected"),
             (other, other_menu, None),
-        ][number % 6]
+        ][number % 7]
         for feed, record, dishes in (("primary", own, menu), ("secondary", twin, twin_menu)):
             feeds[f"{feed}_restaurants"].append({**record, "restaurant_id": str(number)})
             for dish in dishes:
