@@ -153,7 +153,10 @@ def stream_quality(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query on raw Parquet feeds, and show its first rows or save it."""
     result = all_queries()[args.name](spark, args.raw)
-    return result.write.parquet(args.save) if args.save else result
+    if not args.save:
+        return result
+    result.write.parquet(args.save)
+    return None
 
 
 _STAGES = [stage for group in STAGE_GROUPS for stage in group]

@@ -64,6 +64,7 @@ def fix_unknown_food_type(food_types: DataFrame) -> DataFrame:
     """
     untyped = F.col("food_type_id") == NO_FOOD_TYPE
     added = literal_table(food_types.sparkSession, schemas.FOOD_TYPE.ddl, [(None, NO_FOOD_TYPE, None)])
+    # Real rows have the best claim to their id, then the rows with id 0, then the added one.
     claim = F.when(~untyped, 1).when(F.isnotnull("first_row_no"), 2).otherwise(3)
     rows = union_all([food_types, added]).withColumns(
         {

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.schemas import Table
 from feedhouse.sources.files import StoragePath
 from feedhouse.sources.folders import ParquetFolder
+from feedhouse.sources.literal import empty_table
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
+def this_batch() -> Column:
+    """A stamp that differs from batch to batch. It is the batch's start time, which Spark keeps for a replay."""
+    return F.current_timestamp()
+
+
+def only_in_this_batch(stamp: str) -> Column:
+    """An aggregate: whether all of a group's stamps are from the current batch, or null if it has none."""
+    return (F.min(stamp) == this_batch()) & (F.max(stamp) == this_batch())
+
+
 class LandingFolder(ParquetFolder):
     """A folder whose tables grow file by file. A backlog is worked off in batches of about `batch_bytes` a table."""
 
@@ -55,10 +67,17 @@ class StreamingJob(ABC):
         batch.persist()
         try:
             batch.write.format("noop").mode("append").save()
-            self._store(batch, batch_id)
+            self._store(self._in_own_session(batch), batch_id)
         finally:
             batch.unpersist()
 
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """The batch as a table of the job's session, by way of a union, which takes its first table's session.
+
+        A stateful stream's own session has adaptive execution off, and so would not split hot keys.
+        """
+        return empty_table(self.spark, Table.of("batch", batch.dtypes)).unionByName(batch)
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as stored so far."""

@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from feedhouse import schemas
 from feedhouse.concurrency import run_together
 from feedhouse.operators.filtering import drop_incomplete
-from feedhouse.operators.joins import union_all
+from feedhouse.operators.joins import drop_orphans, union_all
 from feedhouse.plans import constraints, merging
 from feedhouse.platforms import PLATFORMS
 from feedhouse.sources.folders import ParquetFolder
 from feedhouse.sources.versioned import VersionedTable
-from feedhouse.streaming.base import LandingFolder, StreamingJob
+from feedhouse.streaming.base import LandingFolder, StreamingJob, only_in_this_batch, this_batch
 from feedhouse.streaming.reviews import review_stream
 
-WAITING_LABELS = replace(schemas.FEEDBACK_LABEL, name="waiting_feedback_label")
+EARLY_LABELS = replace(schemas.FEEDBACK_LABEL, name="early_feedback_label")
 
 
 class LabelAdmission(StreamingJob):
     """Appends each label to the label table once, in the batch in which it and a complete review are both there.
 
     A stream-stream join without a time limit would hold every label in state for ever, and all labels of one review
-    in one partition. Here the state is two flags per review id, and labels that have to wait do so in a table. A
-    batch touches only its own rows and the waiting labels, never the reviews seen before.
+    in one partition. Here the state is one small entry per review id. Labels that come before their review are
+    appended to a table, and picked up from it by the one batch that first brings that review.
     """
 
     output_mode = "update"
@@ -36,31 +36,32 @@ class LabelAdmission(StreamingJob):
         super().__init__(landing, output)
         self._as_of = as_of
         self._admitted = VersionedTable(self.spark, output, schemas.FEEDBACK_LABEL)
-        self._waiting = VersionedTable(self.spark, output, WAITING_LABELS)
+        self._early = VersionedTable(self.spark, output, EARLY_LABELS)
 
     def result(self) -> DataFrame:
         return self._admitted.read()
 
     def quarantine_waiting(self) -> DataFrame:
         """Write the labels that still have no review to the quarantine table. A later run can yet admit them."""
-        return ParquetFolder(self.spark, self.output).write(schemas.REJECTED_FEEDBACK_LABEL, self._waiting.read())
+        waiting = self._early.read().join(self.result(), ["feed", "row_no"], "left_anti")
+        return ParquetFolder(self.spark, self.output).write(schemas.REJECTED_FEEDBACK_LABEL, waiting)
 
     def _stream(self) -> DataFrame:
-        """The batch's labels, and one row without a `row_no` for each of its review ids that now has both sides."""
+        """The batch's labels, and a row with `review_is_new` for each of its review ids that now has both sides."""
         labels = merging.merge_labels({platform: self.landing.stream(platform.labels) for platform in PLATFORMS})
         reviews = drop_incomplete(review_stream(self.landing, self._as_of), schemas.REVIEW.columns)
-        arrivals = union_all(
-            [labels.selectExpr("rating_id", "false AS is_review"), reviews.selectExpr("rating_id", "true AS is_review")]
+        arrivals = union_all([labels.select("rating_id"), reviews.select("rating_id", this_batch().alias("reviewed"))])
+        ids = arrivals.groupBy("rating_id").agg(
+            F.bool_or(F.isnull("reviewed")).alias("labelled"), only_in_this_batch("reviewed").alias("review_is_new")
         )
-        has_both = F.bool_or("is_review") & ~F.bool_and("is_review")
-        ready = arrivals.groupBy("rating_id").agg(has_both.alias("has_both")).where("has_both")
-        return union_all([labels, ready.select("rating_id")])
+        return union_all([labels, ids.where("labelled AND review_is_new IS NOT NULL").drop("labelled")])
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        pending = union_all([batch.where("row_no IS NOT NULL"), self._waiting.read(batch_id - 1)])
-        judged = constraints.judge_labels(pending, batch.where("row_no IS NULL"))
+        ready = batch.where("review_is_new IS NOT NULL")
+        judged = constraints.judge_labels(batch.where("review_is_new IS NULL"), ready)
+        released = drop_orphans(self._early.read(batch_id - 1), ready.where("review_is_new"), "rating_id")
         run_together(
             self.spark,
-            lambda: self._admitted.upsert(judged.where("accepted"), batch_id),
-            lambda: self._waiting.replace(judged.where("NOT accepted"), batch_id),
+            lambda: self._admitted.upsert(union_all([judged.where("accepted"), released]), batch_id),
+            lambda: self._early.upsert(judged.where("NOT accepted"), batch_id),
         )

@@ -15,7 +15,7 @@ from feedhouse.plans import cleaning, constraints, matching, warehouse
 from feedhouse.platforms import PLATFORMS
 from feedhouse.schemas import Table
 from feedhouse.sources.versioned import VersionedTable
-from feedhouse.streaming.base import LandingFolder, StreamingJob
+from feedhouse.streaming.base import LandingFolder, StreamingJob, only_in_this_batch, this_batch
 
 INGEST_REPORT = Table("ingest_report", "batch_id bigint, records bigint, dropped_for_nulls bigint")
 DAILY_RATINGS = Table("daily_ratings", "feed string, review_date date, reviews bigint, rating_sum double")
@@ -81,8 +81,8 @@ class DailyRatings(StreamingJob):
         ratings = drop_incomplete(constraints.with_review_date(review_stream(self.landing, self._as_of)), identity)
         # dropDuplicates would shuffle all copies of a review to one task; an aggregate merges them first. It emits
         # the reviews of the current batch, and those among them that no other batch has touched are new.
-        sightings = ratings.withColumn("batch_time", F.current_timestamp()).groupBy(*identity)
-        return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
+        sightings = ratings.withColumn("seen", this_batch()).groupBy(*identity)
+        return sightings.agg(only_in_this_batch("seen").alias("is_new")).where("is_new").drop("rating_id", "is_new")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self._days.upsert(batch.selectExpr("feed", "review_date", "1L AS reviews", "rating AS rating_sum"), batch_id)

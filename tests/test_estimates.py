@@ -21,3 +21,13 @@ def test_a_name_exactly_at_the_share_is_frequent(spark):
     names = [" Trà Đá", "trà đá", "cơm", *(f"món {number}" for number in range(397)), "", " ", None]
     menus = {PRIMARY: table(spark, "item_name string", zip(names))}
     assert rows(estimates.frequent_dishes(menus)) == [("trà đá", 2)]
+
+
+def test_price_quartiles_of_a_hot_restaurant_and_of_odd_menus(spark, many_tasks):
+    restaurants = table(spark, "restaurant_id string, food_type_id long", [("hot", 1), ("one", 2), ("free", 3)])
+    odd = [("one", 1e12), ("one", -1.0), ("free", 0.0), ("unlisted", 5.0)]
+    crowd = spark.range(1, 100_001).selectExpr("'hot' AS restaurant_id", "double(id) AS price")
+    dishes = crowd.union(table(spark, "restaurant_id string, price double", odd))
+    hot, single = rows(estimates.approx_price_quartiles(restaurants, dishes))
+    assert hot[:2] == (1, 100_000) and hot[2:] == pytest.approx((25_000, 50_000, 75_000), abs=1000)
+    assert single == (2, 1, 1e12, 1e12, 1e12)

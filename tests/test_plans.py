@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.operators.joins import skew_join
 from feedhouse.queries import analysis, warehouse
 from feedhouse.queries.crawl import views
-from tests.compare import final_plan
+from tests.compare import final_plan, rows
 
 LARGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
 
@@ -64,3 +64,12 @@ def test_scans_of_the_large_feeds_stay_small_enough_to_be_compiled(spark, exampl
     getattr(views(spark, example_dir), view).explain("codegen")
     sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
     assert max(sizes) < LARGEST_METHOD_THAT_THE_JVM_COMPILES
+
+
+def test_ids_stay_the_same_when_all_shuffle_output_is_lost(spark, awkward_dir, many_tasks):
+    numbered = warehouse.sequence_ids(spark, awkward_dir).repartition("label")
+    before = rows(numbered)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(numbered) == before
+    assert [row[0] for row in before] == list(range(1, len(before) + 1))

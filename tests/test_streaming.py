@@ -14,7 +14,7 @@ from feedhouse.streaming.labels import LabelAdmission
 from feedhouse.streaming.listings import RestaurantMatching
 from feedhouse.streaming.menus import FeedQuality
 from feedhouse.streaming.reviews import DailyRatings, ReviewIngest
-from tests.compare import assert_matches_sql, duck, rows
+from tests.compare import assert_matches_sql, duck, final_plan, rows
 from tests.crawls import awkward_feeds, write_feed
 
 BATCHES = 3
@@ -39,7 +39,7 @@ def replay(spark, tmp_path, settings):
             job = new_job()
             if batch == 1:
                 job._store = partial(store_and_die, job._store)
-                with pytest.raises(StreamingQueryException, match="lost the cluster"):
+                with pytest.raises(StreamingQueryException, match="OSError: lost the cluster"):
                     job.catch_up()
             else:
                 job.catch_up()
@@ -49,6 +49,7 @@ def replay(spark, tmp_path, settings):
 
 
 def store_and_die(store, batch, batch_id):
+    assert "AdaptiveSparkPlan" in final_plan(batch.distinct()), "hot keys would not be split"
     store(batch, batch_id)
     raise OSError("lost the cluster")
 
