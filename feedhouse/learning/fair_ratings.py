@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.concurrency import run_together
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
 
 PASSES = 10
 # Every offset is pulled toward 0 as if by this many average reviews.
 DAMPING = 5
+BROADCAST_BYTES = 100 * 2**20
 
-# Within one plan, Spark shuffles the reviews once per side and reuses that for every pass; but long plans are slow
-# to optimise and to recover.
+_BYTES_PER_OFFSET = 64
+# Within one plan, Spark reuses its shuffles of the reviews from pass to pass; but long plans are slow to optimise
+# and to recover.
 _PASSES_PER_PLAN = 3
 
 
-def debiased_ratings(reviews: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
+def debiased_ratings(
+    reviews: DataFrame, passes: int = PASSES, damping: float = DAMPING, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Fit rating = overall mean + restaurant offset + user offset by alternating least squares.
 
     Per restaurant, the result has its `reviews`, their plain `mean_rating`, and as `adjusted_rating` the overall mean
@@ -25,16 +32,21 @@ def debiased_ratings(reviews: DataFrame, passes: int = PASSES, damping: float =
     """
     per_pair = reviews.groupBy("restaurant_id", "user_id")
     pairs = materialize(per_pair.agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars")))
-    mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
+    mean, with_restaurant_offsets, with_user_offsets = run_together(
+        reviews.sparkSession,
+        lambda: pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0,
+        lambda: _offset_join(pairs, "restaurant_id", "user_id", broadcast_bytes),
+        lambda: _offset_join(pairs, "user_id", "restaurant_id", broadcast_bytes),
+    )
+    offset = F.sum(F.col("stars") - F.col("reviews") * (F.col("offset") + mean)) / (F.sum("reviews") + damping)
 
-    def fit(side: str, with_other_offset: DataFrame) -> DataFrame:
-        residual = F.col("stars") - F.col("reviews") * (F.col("offset") + mean)
-        return with_other_offset.groupBy(side).agg((F.sum(residual) / (F.sum("reviews") + damping)).alias("offset"))
+    def fit(side: str, with_other_offsets: DataFrame) -> DataFrame:
+        return with_other_offsets.groupBy(side).agg(offset.alias("offset"))
 
     restaurants = fit("restaurant_id", pairs.withColumn("offset", F.lit(0.0)))
     for done in range(1, passes):
-        users = fit("user_id", skew_join(pairs, restaurants, "restaurant_id"))
-        restaurants = fit("restaurant_id", skew_join(pairs, users, "user_id"))
+        users = fit("user_id", with_restaurant_offsets(restaurants))
+        restaurants = fit("restaurant_id", with_user_offsets(users))
         if done % _PASSES_PER_PLAN == 0:
             restaurants = materialize(restaurants)
 
@@ -45,3 +57,16 @@ def debiased_ratings(reviews: DataFrame, passes: int = PASSES, damping: float =
         (F.col("stars") / F.col("reviews")).alias("mean_rating"),
         (F.col("offset") + mean).alias("adjusted_rating"),
     )
+
+
+def _offset_join(pairs: DataFrame, side: str, other: str, broadcast_bytes: int) -> Callable[[DataFrame], DataFrame]:
+    """Choose, by measuring them once, how one side's offsets are joined to the pairs in every pass.
+
+    Offsets that are small enough are broadcast. The pairs are then stored in ranges of the other side, so that the
+    following aggregation is nearly done before its shuffle.
+    """
+    size = pairs.select(side).distinct().agg(F.sum(F.octet_length(side) + _BYTES_PER_OFFSET)).first()[0] or 0
+    if size > broadcast_bytes:
+        return lambda offsets: skew_join(pairs, offsets, side)
+    in_ranges = materialize(pairs.repartitionByRange(other, side))
+    return lambda offsets: in_ranges.join(F.broadcast(offsets), side)

@@ -21,7 +21,7 @@ ACTIVE_FROM_VISITS = 3
 
 _VISIT = ["user_id", "restaurant_id"]
 _PASSES = 2
-_FAVOURITES_PER_LIST_PLACE = 4
+_FAVOURITES_PER_GROUP = 100
 
 
 def recommend_restaurants(restaurants: DataFrame, reviews: DataFrame, k: int = LIST_LENGTH) -> Predictions:
@@ -36,20 +36,33 @@ def recommend_restaurants(restaurants: DataFrame, reviews: DataFrame, k: int = L
     active = training.groupBy("user_id").agg(F.count("*").alias("visits")).where(F.col("visits") >= ACTIVE_FROM_VISITS)
     active = materialize(active)
 
-    groups, popular = run_together(
-        reviews.sparkSession, lambda: _taste_groups(training), lambda: _popular_unvisited(training, active, k)
+    chart = number_rows(training.groupBy("restaurant_id").count(), [F.desc("count"), "restaurant_id"], "place")
+    liked, popular = run_together(
+        reviews.sparkSession,
+        lambda: _group_favourites(training, active, chart, k),
+        lambda: _popular_unvisited(training, active, chart, k),
     )
-    fans = skew_join(training, groups, "user_id").groupBy("group", "restaurant_id").agg(F.count("*").alias("fans"))
-    favourites = top_k_per_group(fans, ["group"], [F.desc("fans"), "restaurant_id"], k * _FAVOURITES_PER_LIST_PLACE)
-    suggested = skew_join(active.join(groups, "user_id"), favourites, "group").join(training, _VISIT, "left_anti")
-
-    candidates = union_all([suggested, popular]).groupBy(*_VISIT)
-    merits = candidates.agg(F.max("fans").alias("fans"), F.min("place").alias("place"))
-    best = top_k_per_group(merits, ["user_id"], [F.desc("fans"), F.asc_nulls_last("place"), "restaurant_id"], k)
+    # Both lists are short for every user, so one shuffle by user can serve the merging and the ranking.
+    candidates = union_all([liked, popular]).repartition("user_id")
+    merits = candidates.groupBy(*_VISIT, "place").agg(F.max("fans").alias("fans"))
+    best = top_k_per_group(merits, ["user_id"], _by_merit(), k)
     rows = materialize(best.select("user_id", "rank", "restaurant_id"))
     return Predictions(rows, _hit_rates(drop_orphans(visits.where("held_out"), active, "user_id"), rows, popular))
 
 
+def _by_merit() -> list[Column]:
+    return [F.desc_nulls_last("fans"), F.asc("place")]
+
+
+def _group_favourites(visits: DataFrame, users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """The best unvisited favourites of each user's taste group, with their `fans` in it and their chart `place`."""
+    groups = _taste_groups(visits)
+    fans = skew_join(visits, groups, "user_id").groupBy("group", "restaurant_id").agg(F.count("*").alias("fans"))
+    favourites = top_k_per_group(skew_join(fans, chart, "restaurant_id"), ["group"], _by_merit(), _FAVOURITES_PER_GROUP)
+    offered = skew_join(users.join(groups, "user_id"), favourites, "group").where(F.col("rank") <= F.col("visits") + k)
+    return offered.select(*_VISIT, "fans", "place").join(visits, _VISIT, "left_anti")
+
+
 def _taste_groups(visits: DataFrame) -> DataFrame:
     """Each user's `group`. Restaurants join the group of most of their guests, then guests that of their places."""
 
@@ -67,15 +80,13 @@ def _taste_groups(visits: DataFrame) -> DataFrame:
     return users
 
 
-def _popular_unvisited(visits: DataFrame, users: DataFrame, k: int) -> DataFrame:
+def _popular_unvisited(visits: DataFrame, users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """Each user's `k` most visited restaurants among those that the user has not been to, with their chart `place`.
 
     These lie within `k` places of the top of the chart or of a visited restaurant, and no further down than the
     user's visits plus `k`. So only a few places are looked up per visit, even for a user who has been nearly
     everywhere.
     """
-    chart = number_rows(visits.groupBy("restaurant_id").count(), [F.desc("count"), "restaurant_id"], "place")
-    chart = chart.drop("count")
     visited = skew_join(skew_join(visits, users, "user_id"), chart, "restaurant_id")
     visited = visited.where(F.col("place") <= F.col("visits") + k).select("user_id", "place")
     anchors = union_all([visited, users.selectExpr("user_id", "0L AS place")])

@@ -23,6 +23,7 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, which is several times slower than not fusing the operators at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stream state holds one entry per review, which is too much for the heap.

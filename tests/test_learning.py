@@ -74,7 +74,8 @@ def test_food_types_come_from_name_or_menu_or_else_the_commonest(spark):
     assert rows(predicted.where("food_type_id IN (1, 9)")) == expected
 
 
-def test_debiased_ratings_equal_plain_loops(spark, many_tasks):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_debiased_ratings_equal_plain_loops(spark, many_tasks, broadcast_bytes):
     draw = random.Random(0)
     reviews = [(draw.choice("aaabcdef"), str(draw.randrange(12)), draw.randrange(51) / 10) for _ in range(200)]
     mean = sum(rating for *_, rating in reviews) / len(reviews)
@@ -86,8 +87,8 @@ def test_debiased_ratings_equal_plain_loops(spark, many_tasks):
             offsets[side][key] = sum(errors) / (len(errors) + 5)
     ratings = {key: [rating for restaurant, _, rating in reviews if restaurant == key] for key in offsets[0]}
     expected = [(key, len(own), sum(own) / len(own), mean + offsets[0][key]) for key, own in ratings.items()]
-    fitted = debiased_ratings(table(spark, "restaurant_id string, user_id string, rating double", reviews))
-    assert_same_rows(rows(fitted), expected)
+    given = table(spark, "restaurant_id string, user_id string, rating double", reviews)
+    assert_same_rows(rows(debiased_ratings(given, broadcast_bytes=broadcast_bytes)), expected)
 
 
 def test_every_active_user_gets_as_many_eligible_restaurants_as_there_are(spark, many_tasks):
