@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from feedhouse.concurrency import run_together
 from feedhouse.jobs.stored import StoredWarehouse
 from feedhouse.learning import aspects, complaints, fair_ratings, food_types, recommendations, sentiment, zones
 from feedhouse.learning.evaluation import QUALITY_DDL, Predictions
@@ -40,9 +42,12 @@ DERIVED_TABLES: dict[str, Callable[[StoredWarehouse], DataFrame | Predictions]]
 def write_derived(warehouse: TableFolder, names: Iterable[str], output: TableFolder) -> None:
     """Write each named table, replacing an earlier one. A model's held-out quality goes into `<name>_quality`."""
     stored = StoredWarehouse(warehouse)
-    for name in names:
+
+    def write(name: str) -> None:
         result = DERIVED_TABLES[name](stored)
         if isinstance(result, Predictions):
             result, quality = result
             output.write(Table(f"{name}_quality", QUALITY_DDL), literal_table(output.spark, QUALITY_DDL, [quality]))
         output.write(Table.of(name, result.dtypes), result)
+
+    run_together(output.spark, *(partial(write, name) for name in set(names)))

@@ -9,10 +9,13 @@ from tests.crawls import awkward_feeds, worked_example, write_crawl
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+    test_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,5 +1,7 @@
 """The ready-made queries against their SQL statements."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from feedhouse.queries import sql
@@ -9,12 +11,24 @@ from tests.compare import assert_matches_sql, duck, rows
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
-def test_on_the_sample_crawl(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
+def compare_with_sql(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), sql.statement(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def sample_comparisons(spark, data_root, request) -> dict[str, Future]:
+    """On so few rows a query mostly waits for its planning, so the selected ones run a few at a time."""
+    selected = (item for item in request.session.items if item.originalname == "test_on_the_sample_crawl")
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare_with_sql, spark, name, str(data_root / "sf0.001")) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
+def test_on_the_sample_crawl(sample_comparisons, name):
+    sample_comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,8 +47,7 @@ def test_on_the_sample_crawl(spark, data_root, name):
     ],
 )
 def test_on_awkward_rows_in_many_tasks(spark, awkward_dir, many_tasks, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, sql.statement(name), awkward_dir)
+    compare_with_sql(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +64,7 @@ def test_on_awkward_rows_in_many_tasks(spark, awkward_dir, many_tasks, name):
     ],
 )
 def test_empty_feeds_still_give_the_fixed_rows(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql.statement(name), empty_dir)
+    compare_with_sql(spark, name, empty_dir)
 
 
 def test_an_address_beats_a_name_and_the_first_listing_wins(spark, example_dir):
