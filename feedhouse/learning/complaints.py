@@ -34,7 +34,7 @@ _MIN_ODDS_RATIO = 3
 _COMPOUND_SHARE = 0.8
 _CONTEXT_SLOTS = 1024
 # k-means can get stuck in a poor solution, so the best of a few attempts is kept.
-_ATTEMPTS = 4
+_ATTEMPTS = 8
 _PHRASES_IN_TITLE = 5
 
 
@@ -101,13 +101,18 @@ def _contexts(mentions: DataFrame) -> DataFrame:
 
 
 def _cluster(contexts: DataFrame, topics: int) -> DataFrame:
-    # k-means draws its first centres by row position, so the rows are put in a fixed order.
-    contexts = materialize(contexts.orderBy("phrase"))
-    if contexts.select("features").distinct().limit(2).count() < 2:
+    """Spark's k-means fails if it starts with fewer than k centres. Drawing them from distinct vectors prevents it."""
+    contexts = materialize(contexts)
+    distinct = contexts.groupBy("features").agg(F.sum("mentions").alias("mentions"), F.min("phrase").alias("phrase"))
+    # The centres are drawn by row position, so the rows are put in a fixed order.
+    distinct = materialize(distinct.orderBy("phrase"))
+    k = min(topics, distinct.count())
+    if k < 2:
         return contexts.select("phrase", "mentions", F.lit(0).alias("cluster"))
-    attempts = (KMeans(k=topics, weightCol="mentions", predictionCol="cluster", seed=seed) for seed in range(_ATTEMPTS))
-    models = run_together(contexts.sparkSession, *(partial(attempt.fit, contexts) for attempt in attempts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(contexts).drop("features")
+    k_means = partial(KMeans, k=k, initMode="random", weightCol="mentions", predictionCol="cluster")
+    attempts = (partial(k_means(seed=seed).fit, distinct) for seed in range(_ATTEMPTS))
+    best = min(run_together(contexts.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
+    return best.transform(contexts).drop("features")
 
 
 def _titles(members: DataFrame, topics: int) -> DataFrame:

@@ -182,3 +182,5 @@ def test_complaints_about_the_same_thing_form_one_topic(spark):
     reviews = table(spark, "rating_id string, restaurant_id string, feedback string, rating double", numbered)
     expected = [("courier", 2, "cộc lốc, trễ", 40, 80, 0.5), ("kitchen", 1, "mặn, nguội", 120, 120, 1.0)]
     assert rows(complaint_topics(reviews, topics=2)) == expected
+    found = rows(complaint_topics(reviews, topics=8), "phrases")
+    assert found == [("cộc lốc, trễ",), ("mặn, nguội",)], "more topics were asked for than there are contexts"
