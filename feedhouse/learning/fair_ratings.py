@@ -43,12 +43,12 @@ def debiased_ratings(
     def fit(side: str, with_other_offsets: DataFrame) -> DataFrame:
         return with_other_offsets.groupBy(side).agg(offset.alias("offset"))
 
-    restaurants = fit("restaurant_id", pairs.withColumn("offset", F.lit(0.0)))
+    restaurants = stored = fit("restaurant_id", pairs.withColumn("offset", F.lit(0.0)))
     for done in range(1, passes):
         users = fit("user_id", with_restaurant_offsets(restaurants))
         restaurants = fit("restaurant_id", with_user_offsets(users))
         if done % _PASSES_PER_PLAN == 0:
-            restaurants = materialize(restaurants)
+            restaurants = stored = materialize(restaurants, replacing=stored)
 
     totals = pairs.groupBy("restaurant_id").agg(F.sum("reviews").alias("reviews"), F.sum("stars").alias("stars"))
     return totals.join(restaurants, "restaurant_id").select(

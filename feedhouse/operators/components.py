@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     edges = materialize(edges.distinct())
     while not _is_all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = materialize(_small_star(_large_star(edges)).distinct(), replacing=edges)
     return edges.toDF("node", "root")
 
 

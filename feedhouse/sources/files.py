@@ -58,6 +58,10 @@ class StoragePath:
         """Whether the file with this percent-encoded URI is at or under this path, on whichever file system."""
         return f"{unquote(urlparse(uri).path)}/".startswith(f"{self._absolute}/")
 
+    def is_same(self, other: StoragePath) -> bool:
+        """Whether both may name one place, however each is spelled."""
+        return self._absolute == other._absolute
+
     @cached_property
     def _absolute(self) -> str:
         file_system, path = self._resolve()
@@ -76,6 +80,10 @@ class OwnFolder(StoragePath):
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def remove_on_exit(self) -> None:
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)

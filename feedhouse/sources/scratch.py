@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.sources.files import OwnFolder, StoragePath
 
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
-def scratch_folder(spark: SparkSession) -> StoragePath:
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder that every executor can reach. It lasts as long as the application."""
     folder = OwnFolder(StoragePath(spark, _checkpoint_dir(spark)), "feedhouse")
     folder.remove_on_exit()
@@ -23,15 +26,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute `df` once and store it as Parquet.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when it chooses
-    between broadcasting and shuffling it.
+    between broadcasting and shuffling it. A loop names its previous result as `replacing`: if this function stored
+    that table, its files are removed once the new ones are complete, and nothing may read it any more.
     """
-    path = str(scratch_folder(df.sparkSession) / "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(str(folder / "table"))
+    stored = df.sparkSession.read.schema(df.schema).parquet(str(folder / "table"))
+    _folder_of[stored] = folder
+    if replacing in _folder_of:
+        _folder_of.pop(replacing).remove()
+    return stored
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -41,7 +49,9 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="feedhouse-")
+        own = OwnFolder(StoragePath(spark, f"file:{tempfile.gettempdir()}"), "feedhouse")
+        own.remove_on_exit()
+        folder = str(own)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
