@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedhouse.llm.arrays import to_matrix
 from feedhouse.llm.sketches import PROFILE_COLUMNS, Likeness
 from feedhouse.llm.tables import attach, lookup
-from feedhouse.llm.words import chunks, readable_text
+from feedhouse.llm.words import readable_text, small_batches
 from feedhouse.operators.components import connected_components
 from feedhouse.operators.joins import recode, skew_join
 from feedhouse.operators.ranking import keep_first
@@ -86,9 +86,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 def _profiles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[rows] for rows in chunks(batch["text"])):
-                yield pa.record_batch({"doc_id": part["doc_id"], **likeness.profile(part["text"])})
+        for part in small_batches(batches):
+            yield pa.record_batch({"doc_id": part["doc_id"], **likeness.profile(part["text"])})
 
     return texts.mapInArrow(profile, f"doc_id bigint, {PROFILE_COLUMNS}")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 from feedhouse.llm.arrays import from_entries, from_matrix, sigmoid, to_entries, to_matrix
 from feedhouse.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from feedhouse.llm.tables import labelled_sample
-from feedhouse.llm.words import WHITESPACE, byte_set, chunks, readable_text, split_words, text_bytes
+from feedhouse.llm.words import WHITESPACE, byte_set, chunks, readable_text, small_batches, split_words, text_bytes
 
 _WORD_BUCKETS = 2**14
 _METADATA_BUCKETS = 2**10
@@ -57,10 +57,9 @@ def fit_quality(
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[rows] for rows in chunks(batch["text"])):
-                features = _describe(part["text"], part["tags"])
-                yield features.append_column("label", part["label"]).append_column("turn", part["turn"])
+        for part in small_batches(batches):
+            features = _describe(part["text"], part["tags"])
+            yield features.append_column("label", part["label"]).append_column("turn", part["turn"])
 
     inputs = docs.select("doc_id", readable_text(), _metadata_tags(docs, metadata).alias("tags"))
     sample = labelled_sample(inputs, labels, label, max_examples)

@@ -1,9 +1,11 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-It is a logistic regression on which cues, that is words and word beginnings, a text contains. Each labelled sentence
-that names a group is paired with copies that name another, and the squared change of the logit is added to the loss
-(Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019). Weights are never negative,
-so an insult cannot be hidden by padding it with harmless text.
+It is a logistic regression on cues, that is words and word beginnings. Each labelled sentence that names a group is
+paired with copies that name another, and the squared change of the logit is added to the loss (Garg et al.,
+"Counterfactual Fairness in Text Classification through Robustness", 2019).
+
+A cue gives two features: its damped count, and its damped density for words that also have harmless uses. Weights are
+never negative, so a plain insult cannot be hidden by padding it with harmless text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,15 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.arrays import from_entries, sigmoid, to_entries
 from feedhouse.llm.tables import labelled_sample
-from feedhouse.llm.words import FIRST_BYTES, NOT_ALPHANUMERIC, chunks, readable_text, scramble, split_words
+from feedhouse.llm.words import (
+    FIRST_BYTES,
+    NOT_ALPHANUMERIC,
+    chunks,
+    readable_text,
+    scramble,
+    small_batches,
+    split_words,
+)
 from feedhouse.sources.scratch import materialize
 
 # Neutral names of groups of people. Terms of one tuple can replace each other: adjectives, singulars and plurals.
@@ -45,14 +55,19 @@ _STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
-# The G statistic that a cue must reach. Chance gives it to about one word in 100,000.
-_MIN_EVIDENCE = 18.0
-_RIDGE = 0.05
-_SWEEPS = 60
+# The G statistic from which a word is considered as a cue.
+_MIN_EVIDENCE = 7.0
+# A cue is proven if its statistic is beyond chance and reaches a share of the best cue's. The second condition keeps
+# out the rare words of a toxic text that was copied a few times.
+_PROOF, _PROOF_SHARE = 20.0, 0.15
+_RIDGE, _LASSO = 0.05, 0.3
+_SWEEPS = 40
+_DENSITY_BYTES = 1000
+_VECTOR = "features array<int>, values array<double>"
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted cue hashes, their weights, and the logit of a text without cues."""
+    """Sorted cue hashes, a row of two weights for each, and the logit of a text without cues."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -70,10 +85,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the 0/1 column `label` of `labels` from the whole texts of at most `max_examples` documents.
 
-    Spark counts all their words and picks the `max_cues` that go most clearly with label 1; only the numbers of the
-    cues in each example, and in each swap, are collected for the fit. Null labels and labels without a document are
-    ignored, and a repeated document counts once. With one class only, all texts get the same score; with no example,
-    that score is 0.5.
+    Spark counts all their words and picks the `max_cues` that go most clearly with label 1; only the cues of each
+    example, and of each swap, are collected for the fit. Null labels and labels without a document are ignored, and a
+    repeated document counts once. With one class only, all texts get the same score; with no example, it is 0.5.
     """
     sample = labelled_sample(docs.select("doc_id", readable_text()), labels, label, max_examples)
     sample = materialize(sample.select("doc.text", F.col("label").cast("int")))
@@ -81,26 +95,22 @@ def fit_toxicity(
     cues = chosen["cue"].to_numpy()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[rows] for rows in chunks(batch["text"])):
-                yield pa.record_batch({"cues": _cue_lists(part["text"], cues), "label": part["label"]})
+        for part in small_batches(batches):
+            yield _vectors(*_features(part["text"], cues), len(part)).append_column("label", part["label"])
 
     def encode_swaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                if pairs := list(swap_identities(batch["text"][rows], identity_terms)):
-                    yield pa.record_batch([_cue_lists(pa.array(side), cues) for side in zip(*pairs)], ["old", "new"])
-
-    examples = sample.mapInArrow(encode, "cues array<int>, label int").groupBy("cues", "label").count()
-    swaps = sample.mapInArrow(encode_swaps, "old array<int>, new array<int>").where("old != new")
-    changes = swaps.groupBy(F.array_except("old", "new").alias("lost"), F.array_except("new", "old").alias("gained"))
-    weights, bias = _fit_weights(
-        examples.coalesce(1).sortWithinPartitions("cues", "label").toArrow(),
-        changes.count().coalesce(1).sortWithinPartitions("lost", "gained").toArrow(),
-        chosen["log_odds"].to_numpy(),
-        counterfactual_penalty,
-    )
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+        for part in small_batches(batches):
+            if pairs := list(swap_identities(part["text"], identity_terms)):
+                yield _differences(pairs, cues)
+
+    def tally(vectors: DataFrame) -> pa.Table:
+        return vectors.groupBy(*vectors.columns).count().coalesce(1).sortWithinPartitions(*vectors.columns).toArrow()
+
+    examples = tally(sample.mapInArrow(encode, f"{_VECTOR}, label int"))
+    changes = tally(sample.mapInArrow(encode_swaps, _VECTOR))
+    weights, bias = _fit_weights(chosen, examples, changes, counterfactual_penalty)
+    used = weights.any(axis=1)
+    return ToxicityModel(cues[used], weights[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -113,8 +123,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
     def score(texts: pa.Array) -> pa.Array:
         logits = np.full(len(texts), model.bias)
         for part in chunks(texts):
-            rows, cues = _find_cues(texts[part], model.cues)
-            logits[part] += np.bincount(rows, model.weights[cues], part.stop - part.start)
+            rows, features, values = _features(texts[part], model.cues)
+            logits[part] += np.bincount(rows, model.weights.ravel()[features] * values, part.stop - part.start)
         return pa.array(sigmoid(logits))
 
     # Marked as non-deterministic only so that a later filter does not compute the score a second time.
@@ -148,30 +158,40 @@ def _all_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a row and the number of a cue in its text."""
+def _features(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number and value of each text's features, sorted by row. Cue n has the features 2n and 2n + 1."""
     rows, hashes = _all_cues(texts)
     numbers = pc.index_in(hashes, pa.array(cues, pa.int64())).fill_null(-1).to_numpy()
-    width = max(len(cues), 1)
-    return np.divmod(np.unique(rows[numbers >= 0] * width + numbers[numbers >= 0]), width)
+    cells, counts = np.unique(rows[numbers >= 0] << 32 | numbers[numbers >= 0], return_counts=True)
+    rows, numbers = np.divmod(cells, 2**32)
+    densities = counts / np.maximum(pc.binary_length(texts).to_numpy()[rows] / _DENSITY_BYTES, 1)
+    values = np.log2(1 + np.column_stack([counts, densities]))
+    return np.repeat(rows, 2), (2 * numbers[:, None] + [0, 1]).ravel(), values.ravel()
+
+
+def _differences(pairs: list[tuple[str, str]], cues: np.ndarray) -> pa.RecordBatch:
+    """For each pair of sentences, the second one's features less the first one's."""
+    rows, numbers, values = _features(pa.array([sentence for pair in pairs for sentence in pair]), cues)
+    cells, cell_of_entry = np.unique(rows // 2 << 32 | numbers, return_inverse=True)
+    changes = np.bincount(cell_of_entry, np.where(rows % 2, values, -values), len(cells))
+    return _vectors(*np.divmod(cells[changes != 0], 2**32), changes[changes != 0], len(pairs))
 
 
-def _cue_lists(texts: pa.Array, cues: np.ndarray) -> pa.ListArray:
-    rows, numbers = _find_cues(texts, cues)
-    return from_entries(rows, numbers.astype(np.int32), len(texts))
+def _vectors(rows: np.ndarray, numbers: np.ndarray, values: np.ndarray, size: int) -> pa.RecordBatch:
+    columns = {"features": numbers.astype(np.int32), "values": values.astype(np.float64)}
+    return pa.record_batch({name: from_entries(rows, column, size) for name, column in columns.items()})
 
 
 def _choose_cues(sample: DataFrame, max_cues: int) -> DataFrame:
-    """The cues that toxic texts contain significantly more often than others, each with its log odds ratio."""
+    """The cues that toxic texts contain significantly more often than others, with `evidence` and `log_odds`."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[rows] for rows in chunks(batch["text"])):
-                rows, hashes = _all_cues(part["text"])
-                once = np.unique(hashes + rows, return_index=True)[1]
-                cues, numbers, texts = np.unique(hashes[once], return_inverse=True, return_counts=True)
-                toxic = np.bincount(numbers, part["label"].to_numpy()[rows[once]], len(cues)).astype(np.int64)
-                yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": texts - toxic})
+        for part in small_batches(batches):
+            rows, hashes = _all_cues(part["text"])
+            once = np.unique(hashes + rows, return_index=True)[1]
+            cues, numbers, texts = np.unique(hashes[once], return_inverse=True, return_counts=True)
+            toxic = np.bincount(numbers, part["label"].to_numpy()[rows[once]], len(cues)).astype(np.int64)
+            yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": texts - toxic})
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0.0) for count in (ones, zeros))
@@ -186,42 +206,46 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> DataFrame:
         F.log((toxic + 0.5) * (other_clean + 0.5) / ((clean + 0.5) * (other_toxic + 0.5))).alias("log_odds"),
     )
     telling = rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("log_odds") > 0))
-    return telling.orderBy(F.desc("evidence"), "cue").limit(max_cues).select("cue", "log_odds")
+    return telling.orderBy(F.desc("evidence"), "cue").limit(max_cues)
 
 
-def _fit_weights(examples: pa.Table, changes: pa.Table, priors: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _fit_weights(cues: pa.Table, examples: pa.Table, changes: pa.Table, penalty: float) -> tuple[np.ndarray, float]:
     """Minimise the logistic loss plus `penalty` times the squared logit change of every swap, one weight at a time.
 
-    A weak ridge holds each weight near the cue's own log odds ratio. An insult therefore stays sufficient on its own,
-    although the examples may only show it together with others.
+    A weak ridge holds a proven cue's count near its log odds ratio, so an insult suffices alone even if the examples
+    only show it among others. A lasso keeps all other features at 0 unless they explain what the proven ones do not.
     """
+    evidence, log_odds = (np.repeat(cues[name].to_numpy(), 2) for name in ("evidence", "log_odds"))
+    is_count = np.arange(len(evidence)) % 2 == 0
+    proven = is_count & (evidence >= max(_PROOF, _PROOF_SHARE * evidence.max(initial=0)))
+    priors, lassos = np.where(proven, log_odds, 0), np.where(proven, 0, _LASSO)
     labels, repeats = examples["label"].to_numpy(), examples["count"].to_numpy()
     stiffness = 2 * penalty * changes["count"].to_numpy()
-    columns = (examples["cues"], changes["gained"], changes["lost"])
-    places = list(zip(*(_rows_by_cue(lists, len(priors)) for lists in columns)))
+    in_examples, in_swaps = _by_feature(examples, len(priors)), _by_feature(changes, len(priors))
     weights, bias = np.zeros(len(priors)), 0.0
     logits, gaps = np.zeros(len(examples)), np.zeros(len(changes))
 
-    def newton_step(rows: np.ndarray | slice, slope: float, curvature: float) -> float:
-        scores = sigmoid(bias + logits[rows])
-        slope += repeats[rows] @ (scores - labels[rows])
-        curvature += repeats[rows] @ (scores * (1 - scores))
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray | float, slope: float, curvature: float) -> float:
+        scores, weighted = sigmoid(bias + logits[rows]), repeats[rows] * values
+        slope += weighted @ (scores - labels[rows])
+        curvature += weighted @ (values * scores * (1 - scores))
         return float(min(max(-slope / curvature, -1), 1))
 
     for _ in range(_SWEEPS):
-        bias += newton_step(slice(None), bias, 1.0)
-        for cue in np.argsort(-priors, kind="stable"):
-            rows, gained, lost = places[cue]
-            pull = stiffness[gained] @ gaps[gained] - stiffness[lost] @ gaps[lost]
-            curvature = _RIDGE + stiffness[gained].sum() + stiffness[lost].sum()
-            step = max(newton_step(rows, pull + _RIDGE * (weights[cue] - priors[cue]), curvature), -weights[cue])
-            weights[cue] += step
-            logits[rows] += step
-            gaps[gained] += step
-            gaps[lost] -= step
-    return weights, bias
-
-
-def _rows_by_cue(lists: pa.ChunkedArray, cue_count: int) -> list[np.ndarray]:
-    rows, cues = to_entries(lists)
-    return np.split(rows[np.argsort(cues, kind="stable")], np.cumsum(np.bincount(cues, minlength=cue_count)))
+        bias += newton_step(slice(None), 1.0, bias, 1.0)
+        for feature in np.argsort(-evidence, kind="stable"):
+            (rows, values), (swaps, deltas) = in_examples[feature], in_swaps[feature]
+            pulls = stiffness[swaps] * deltas
+            slope = pulls @ gaps[swaps] + _RIDGE * (weights[feature] - priors[feature]) + lassos[feature]
+            if step := max(newton_step(rows, values, slope, pulls @ deltas + _RIDGE), -weights[feature]):
+                weights[feature] += step
+                logits[rows] += step * values
+                gaps[swaps] += step * deltas
+    return weights.reshape(-1, 2), bias
+
+
+def _by_feature(vectors: pa.Table, feature_count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the rows that have it and its values there."""
+    (rows, features), (_, values) = to_entries(vectors["features"]), to_entries(vectors["values"])
+    order, ends = np.argsort(features, kind="stable"), np.cumsum(np.bincount(features, minlength=feature_count))
+    return list(zip(np.split(rows[order], ends), np.split(values[order], ends)))

@@ -48,6 +48,11 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task, cut into `chunks` of their `text`."""
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by a line feed, and the offsets between which each text lies."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
