@@ -1,14 +1,16 @@
 """Deleting runs of lines that already occurred earlier in the corpus.
 
 The method is winnowing (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting",
-2003) over line hashes. A window is a shortest run of lines that is long enough to be deleted, and its line with the
-smallest hash is a fingerprint. Equal windows choose the same line, so every repeated run has a repeated fingerprint.
-The positions of those are extended both ways to the windows around them. Each is joined with the first position that
-has the same extension, never with all others, and overlapping matches grow together into runs.
+2003) over line hashes. A window is the shortest run from or up to some line that is long enough to be deleted, and
+its line with the smallest hash is a fingerprint. Equal windows choose the same line, so every repeated run has a
+repeated fingerprint. The positions of those are extended both ways to the windows around them. Each is joined with
+the first position that has the same extension, never with all others, and overlapping matches grow into whole runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     deleted ranges of line numbers, from 0 and without `end`, and `n_removed` the number of lines in them.
 
     Lines are compared without the spaces, tabs and carriage returns around them. Blank lines neither count nor
-    interrupt a run, and go only if they lie inside one. A null text stays null, and a text that loses all its lines
-    becomes empty. Repeated rows are one document and get the same result; a null id comes before all others.
+    interrupt a run; those between a deleted line and the next go with it. A null text stays null, and a text that
+    loses all its lines becomes empty. Repeated rows are one document with one result; a null id comes first.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character.")
     outlines = materialize(_outlines(docs, min_lines, min_chars))
-    runs = merge_spans(_later_matches(_extend(outlines, _repeated_fingerprints(outlines))))
+    runs = merge_spans(_later_matches(_extend(outlines, _repeated_fingerprints(outlines), min_lines)))
     runs = materialize(runs.withColumnRenamed("spans", "removed_runs"))
 
     marked = attach(docs, document_key(), runs, payload=32 * F.size("removed_runs"))
@@ -41,7 +43,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
 
 
 def _outlines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Per document, its non-blank `lines` as hashes, and its `windows` with the `anchor` line that each selects."""
+    """Per document, its non-blank `lines` as hashes, and for each the `windows` that begin or end there."""
     lines = F.col("lines")
 
     def describe(line: Column, number: Column) -> Column:
@@ -49,26 +51,35 @@ def _outlines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         hashes = F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check")
         return F.struct(number.alias("number"), F.length(line).alias("chars"), *hashes)
 
-    def window_at(_: Column, first: Column) -> Column:
+    def shortest_window(first_for: Callable[[Column], Column]) -> Column:
         def long_enough(size: Column) -> Column:
-            chars = F.aggregate(F.slice(lines, first + 1, size)["chars"], F.lit(0), lambda total, more: total + more)
-            return (first + size <= F.size(lines)) & ((size == min_lines) | (chars >= min_chars))
+            run = F.slice(lines, first_for(size) + 1, size)
+            chars = F.aggregate(run["chars"], F.lit(0), lambda total, more: total + more)
+            inside = first_for(size).between(0, F.size(lines) - size)
+            return F.when(inside, (size == min_lines) | (chars >= min_chars))
 
         size = F.get(F.filter(F.sequence(F.lit(1), F.lit(min_lines)), long_enough), 0)
-        hashes = F.slice(lines, first + 1, size)["hash"]
-        anchor = first + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
-        return F.struct(first.alias("first"), size.alias("size"), anchor.alias("anchor"))
+        return F.struct(first_for(size).alias("first"), size.alias("size"))
+
+    def with_anchor(window: Column) -> Column:
+        hashes = F.slice(lines, window["first"] + 1, window["size"])["hash"]
+        offset = F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+        return window.withField("anchor", window["first"] + offset)
+
+    def windows_at(_: Column, index: Column) -> Column:
+        both = F.array(shortest_window(lambda size: index), shortest_window(lambda size: index - size + 1))
+        return F.transform(F.filter(both, lambda window: window["size"].isNotNull()), with_anchor)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     non_blank = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
-    windows = F.filter(F.transform(lines, window_at), lambda window: window["size"].isNotNull())
-    return docs.select(document_key().alias("key"), non_blank.alias("lines")).withColumn("windows", windows)
+    outlines = docs.select(document_key().alias("key"), non_blank.alias("lines"))
+    return outlines.withColumn("windows", F.transform(lines, windows_at))
 
 
 def _repeated_fingerprints(outlines: DataFrame) -> DataFrame:
     """Per document, the `anchors` whose fingerprint is selected somewhere else as well."""
     selected = F.transform(
-        F.array_distinct(F.col("windows")["anchor"]),
+        F.array_distinct(F.flatten("windows")["anchor"]),
         lambda anchor: F.struct(anchor.alias("anchor"), F.col("lines")[anchor]["hash"].alias("fingerprint")),
     )
     positions = outlines.select("key", F.inline(selected))
@@ -76,25 +87,24 @@ def _repeated_fingerprints(outlines: DataFrame) -> DataFrame:
     return skew_join(positions, repeated, "fingerprint").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
 
-def _extend(outlines: DataFrame, repeated: DataFrame) -> DataFrame:
+def _extend(outlines: DataFrame, repeated: DataFrame, min_lines: int) -> DataFrame:
     """Extend each repeated fingerprint up and down to every window that selected it."""
-    lines, windows = F.col("lines"), F.col("windows")
+    lines = F.col("lines")
 
     def extension(window: Column) -> Column:
+        first, after = window["first"], window["first"] + window["size"]
         return F.struct(
             lines[window["anchor"]]["hash"].alias("fingerprint"),
-            F.xxhash64(F.slice(lines, window["first"] + 1, window["size"])["check"]).alias("context"),
-            lines[window["first"]]["number"].alias("start"),
-            (lines[window["first"] + window["size"] - 1]["number"] + 1).alias("end"),
+            F.xxhash64(F.slice(lines, first + 1, window["size"])["check"]).alias("context"),
+            lines[first]["number"].alias("start"),
+            F.coalesce(F.get(lines, after)["number"], lines[after - 1]["number"] + 1).alias("end"),
         )
 
     def extensions(anchor: Column) -> Column:
-        # Only the last lines begin no window, so window n begins at line n.
-        around = F.slice(windows, F.greatest(anchor + 2 - F.col("longest"), F.lit(1)), F.col("longest"))
-        return F.transform(F.filter(around, lambda window: window["anchor"] == anchor), extension)
+        around = F.flatten(F.slice("windows", F.greatest(anchor + 2 - min_lines, F.lit(1)), 2 * min_lines - 1))
+        return F.transform(F.array_distinct(F.filter(around, lambda window: window["anchor"] == anchor)), extension)
 
-    measured = outlines.withColumn("longest", F.array_max(windows["size"]))
-    return measured.join(repeated, "key").select("key", F.inline(F.flatten(F.transform("anchors", extensions))))
+    return outlines.join(repeated, "key").select("key", F.inline(F.flatten(F.transform("anchors", extensions))))
 
 
 def _later_matches(extended: DataFrame) -> DataFrame:
