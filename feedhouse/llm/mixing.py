@@ -152,7 +152,7 @@ def _descend(
     rated = members.withColumns(dict.fromkeys(["rate", "last_rate"], F.least(F.lit(start), highest)))
     totals = last_totals = present * start
     sizes, allowed = np.maximum(present, 1), tolerance * np.maximum(present * start, 1)
-    streak = 0
+    streak, stored = 0, members
     for step in range(1, max_steps + 1):
         stalled = streak > 2 and (abs(totals - last_totals) <= allowed / 100).all()
         if stalled or (abs(totals - wanted) <= allowed).all():
@@ -165,7 +165,7 @@ def _descend(
         projected = F.least(F.greatest(ahead - _gradient(excess) / 2, F.lit(0.0)), highest)
         rated = rated.withColumns({"rate": projected, "last_rate": F.col("rate")})
         if step % _STEPS_PER_COPY == 0:
-            rated = materialize(rated)
+            rated = stored = materialize(rated, replacing=stored)
         last_totals, totals = totals, _group_totals(rated, F.col("rate"), len(present))
         streak = streak + 1 if excess @ (totals - last_totals) <= 0 else 0
     if (abs(totals - wanted) > allowed).any():
