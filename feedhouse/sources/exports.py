@@ -1,65 +1,27 @@
-"""Folders of hand-made CSV exports, in which every file has its own encoding, line ends and column order.
-
-Spark's CSV reader applies one encoding and one column order to a whole folder, so these files are read as binary
-rows and taken apart with expressions. That limits a file to 2 GB; larger, uniform feeds go through `sources.csv`.
-"""
+"""Folders of hand-made CSV exports, in which every file has its own encoding, line ends and column order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.sources.csv import missing_to_null
+from feedhouse.sources.csv import scan_csv
 
 LISTING_COLUMNS = ("restaurant_id", "restaurant_name", "address", "merchant_category_id", "merchant_category_name")
 
-# All repetition is possessive, so that Java matches fields of any length without recursion.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 
 def read_exports(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """One row per data record of the folder's files: `file_name`, `record_no`, `encoding` and `columns`."""
-    files = spark.read.format("binaryFile").load(folder)
-    return parse_exports(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"), columns)
-
+    """One row per data record of the folder's files: `file_name`, `record_no` from 1, `encoding` and `columns`.
 
-def parse_exports(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split the binary `content` of each row into records, which keep the row's other columns.
-
-    A file is UTF-8 if all of it is valid as such, else Latin-1. Columns are found by name in its own header and are
-    null if it lacks them. Empty lines are skipped, and `record_no` counts the remaining data records from 1.
+    A file is UTF-8 if all of it is valid as such, else Latin-1. Columns that its header lacks are null.
     """
-    kept = [column for column in files.columns if column != "content"]
-    as_utf8 = F.col("content").cast("string")
-    is_utf8 = F.is_valid_utf8(as_utf8)
-    text = F.when(is_utf8, F.regexp_replace(as_utf8, _BYTE_ORDER_MARK, "")).otherwise(F.decode("content", "ISO-8859-1"))
-    decoded = files.select(
-        *kept,
-        F.when(is_utf8, "utf-8").otherwise("latin-1").alias("encoding"),
-        F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"),
-    )
-    header = F.transform(_split_fields(F.get("records", 0)), _unquote)
-    positions = F.array(*(F.array_position("header", column).cast("int") - 1 for column in columns))
-    records = (
-        decoded.withColumn("header", header)
-        .withColumn("positions", positions)
-        .select(*kept, "encoding", "positions", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", _split_fields(F.col("record")))
+    # Spark percent-encodes file paths, and a plus sign in them is not a space.
+    file_name = F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return scan_csv(spark, folder, columns, latin1_fallback=True).records.select(
+        file_name.alias("file_name"),
+        F.col("_record_no").alias("record_no"),
+        F.when(F.col("_is_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
+        *columns,
     )
-    fields = {column: _unquote(F.get("fields", F.col("positions")[index])) for index, column in enumerate(columns)}
-    values = missing_to_null(records.withColumns(fields), columns)
-    return values.select(*kept, F.col("record_no").cast("bigint"), "encoding", *columns)
-
-
-def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -52,18 +52,30 @@ class TableFolder(ABC):
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
-    def write(self, table: Table, df: DataFrame) -> DataFrame:
-        """Replace the table, even if `df` is computed from it, and return the stored version."""
+    def require_apart_from(self, *inputs: TableFolder) -> None:
+        """Fail if writing here could change a folder that a job promises to leave as it is."""
+        if any(self.root.is_same(folder.root) for folder in inputs):
+            raise ValueError(f"{self.root} is an input of this job; name another output folder.")
+
+    def save(self, table: Table, df: DataFrame) -> None:
+        """Replace the table, even if `df` is computed from it."""
         df = df.selectExpr(*table.casts)
         path = self.path(table)
         if path.exists() and any(map(path.contains, df.inputFiles())):
             self._save_over_input(df, str(path))
         else:
             self._save(df, str(path))
+
+    def save_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Save independent tables side by side."""
+        run_together(self.spark, *(partial(self.save, table, df) for table, df in tables.items()))
+
+    def write(self, table: Table, df: DataFrame) -> DataFrame:
+        """Save the table and return the stored version."""
+        self.save(table, df)
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        """Write independent tables side by side."""
         writes = (partial(self.write, table, df) for table, df in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
@@ -121,6 +133,13 @@ class DeliveredCsvFolder(CsvFolder):
     """CSV feeds as crawlers deliver them: columns in any order, and 'NA' or the like for a missing value."""
 
     def read(self, table: Table) -> DataFrame:
-        # Only the category export is known to come in other encodings; checking costs a second scan.
+        # Only the category export is known to come in other encodings.
         unsure_encoding = table.name == schemas.PRIMARY_CATEGORIES.name
         return csv.read_delivered_csv(self.spark, str(self.path(table)), table, latin1_fallback=unsure_encoding)
+
+
+class PlainCsvFolder(DeliveredCsvFolder):
+    """Feeds for other tools: there is no `row_no`, and the order of files and records stands in for it."""
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        csv.write_csv(df.orderBy("row_no").drop("row_no"), path)

@@ -5,6 +5,7 @@ import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +17,10 @@ from feedhouse.operators.ranking import keep_first
 from feedhouse.schemas import Table
 from feedhouse.sources.csv import MISSING_TOKENS
 from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
-from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder
+from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder, PlainCsvFolder
 from feedhouse.sources.literal import literal_table
 from feedhouse.sources.rules import read_rules
-from feedhouse.sources.scratch import scratch_folder
+from feedhouse.sources.scratch import materialize, scratch_folder
 from feedhouse.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, rows, table
 
@@ -58,6 +59,23 @@ def test_delivered_csv_without_row_numbers_is_numbered_by_file_and_position(spar
     assert rows(DeliveredCsvFolder(spark, tmp_path).read(NOTES)) == list(enumerate(expected, start=1))
 
 
+def test_files_of_one_feed_may_differ_in_column_order_and_width(spark, tmp_path):
+    wide = "".join(f"x{number}," for number in range(300)) + "note,row_no\n" + "," * 300 + "c,3\n"
+    files = {"a": b"row_no,note\n" + b"1,a\n" * 999, "b": b"note,row_no\r\nb,2\r\n", "c": wide.encode(), "d": b""}
+    write_files(tmp_path / "notes.csv", files)
+    assert rows(DeliveredCsvFolder(spark, tmp_path).read(NOTES)) == [*[(1, "a")] * 999, (2, "b"), (3, "c")]
+    write_files(tmp_path / "notes.csv", {"e": b"note\ne\n"})
+    with pytest.raises(ValueError, match="lacks the columns row_no"):
+        DeliveredCsvFolder(spark, tmp_path).read(NOTES)
+
+
+def test_plain_csv_keeps_the_order_of_a_feed_in_its_files(spark, tmp_path, many_tasks):
+    notes = [(7 * number - 50, f"line\n{number}") for number in range(200)]
+    stored = PlainCsvFolder(spark, tmp_path).write(NOTES, table(spark, NOTES.ddl, notes))
+    assert rows(stored) == [(number, note) for number, (_, note) in enumerate(notes, start=1)]
+    assert [file.read_text().split()[0] for file in tmp_path.glob("notes.csv/part-*")] == ["note"] * 8
+
+
 def test_each_category_file_has_its_own_encoding(spark, tmp_path):
     header = "restaurant_id,merchant_category_id,merchant_category_name\n"
     files = {"a": f"{header}1,2,phở\n".encode(), "b": f"{header}3,4,café\n".encode("latin-1") + "5,6,é\n".encode()}
@@ -121,6 +139,8 @@ def test_exports_are_read_as_python_reads_them(spark, tmp_path, data_root):
         "only_a_mark.csv": b"\xef\xbb\xbf",
         "only_header.csv": b"restaurant_id",
         "quoting.csv": '\ufeff"address",x,restaurant_id\r\n"a\r\nb",,1\n"",,\r\n\r\n \n""\n,\n5" pizza\\'.encode(),
+        "mark on a line + 100%.csv": b"\xef\xbb\xbf\naddress\r\na\nb\r\n",
+        "mixed_ends.csv": b'restaurant_id,address\n"a\r",\r\n"b\r",\n1,"c\r"\r\n2,"d\r"\n3,5"\r\n\r\n4\r\n',
         "late_header.csv": b'\n\r\nrestaurant_name\n"""a"", ""b"""\n"NA"\n NA\n',
         "one_bad_byte.csv": "restaurant_name\nphở\n".encode() + b"caf\xe9\x85\n",
         "long_field.csv": b'address\n"' + b'a"",\n' * 20_000 + b'"',
@@ -148,6 +168,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_loop_releases_its_own_earlier_copies_and_nothing_else(spark, tmp_path):
+    given = ParquetFolder(spark, tmp_path).write(NOTES, table(spark, NOTES.ddl, [(1, "a")]))
+    first = materialize(given, replacing=given)
+    files = [Path(urlparse(uri).path) for uri in first.inputFiles()]
+    assert rows(materialize(first, replacing=first)) == rows(given) == [(1, "a")]
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.fixture
 def notes(spark, tmp_path):
     return VersionedTable(spark, tmp_path, NOTES, lambda df: keep_first(df, ["note"], ["row_no"]))
