@@ -9,52 +9,61 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.operators.filtering import drop_incomplete
-from feedhouse.operators.joins import drop_orphans, union_all
+from feedhouse.operators.joins import narrow_to, union_all
 from feedhouse.operators.ranking import keep_first
 from feedhouse.plans import constraints, matching
-from feedhouse.platforms import SECONDARY
+from feedhouse.platforms import PLATFORMS, SECONDARY
 from feedhouse.schemas import Table
+from feedhouse.sources.scratch import materialize
 from feedhouse.sources.versioned import VersionedTable
 
-MATCH_KEYS = Table("match_keys", "feed string, row_no bigint, restaurant_id string, kind string, match_key string")
-# `listed_under` is the restaurant id that the feed gave, and `revision` the delivery that last wrote the row.
+# `revision` is the delivery that last wrote a row, and `listed_under` the restaurant id that the feed gave.
+MATCH_KEYS = Table(
+    "match_keys", "feed string, row_no bigint, restaurant_id string, kind string, match_key string, revision bigint"
+)
+STORED_MAPPING = replace(schemas.RESTAURANT_MAPPING, ddl=f"{schemas.RESTAURANT_MAPPING.ddl}, revision bigint")
 STORED_REVIEW = replace(schemas.FINAL_REVIEW, ddl=f"{schemas.FINAL_REVIEW.ddl}, listed_under string, revision bigint")
 
 
 class ReviewStore:
     """The review table and restaurant mapping, always equal to a build from all deliveries so far.
 
-    A delivery writes only its own reviews and the stored ones whose restaurant has been matched anew. Writing the
-    reviews is its last step and commits it: until then, readers see the reviews and mapping of the delivery before.
+    A delivery rematches only the restaurants that share a key with its listings, and writes only its own reviews and
+    the stored ones whose restaurant has a new equivalent. The sets of touched keys are stored, so that Spark knows
+    their size: if they are small, the history is filtered as it is scanned, and never shuffled.
+
+    Writing the reviews is the last step and commits the delivery. Until then, readers see the delivery before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._keys = VersionedTable(spark, folder, MATCH_KEYS, _first_record_per_key)
-        self._mapping = VersionedTable(spark, folder, schemas.RESTAURANT_MAPPING)
+        self._mapping = VersionedTable(spark, folder, STORED_MAPPING, _match_as_last_written)
         self._reviews = VersionedTable(spark, folder, STORED_REVIEW, _first_record_as_last_written)
 
     def merge(self, listings: DataFrame, reviews: DataFrame) -> int:
         """Merge served listings and stacked reviews that are not repointed yet, and return the new version."""
-        old_mapping, stored = self.mapping(), self._reviews.read()
-        version = self._mapping.next_version()
-        self._keys.upsert(matching.match_keys(listings))
-        self._mapping.replace(matching.match_entities(self._keys.read()), version)
-        mapping = self._mapping.read()
-
+        committed, version = self._reviews.next_version() - 1, self._keys.next_version()
+        stamp = {"revision": F.lit(version)}
+        self._keys.upsert(matching.match_keys(listings).withColumns(stamp), version)
+        matches = materialize(_matches_touched_after(self._keys.unmerged(), committed))
+        self._mapping.upsert(matches.withColumns(stamp), version)
+
+        before = _match_as_last_written(narrow_to(self._mapping.unmerged(committed), matches, ["secondary_id"]))
+        moved = matches.join(before, ["secondary_id", "primary_id"], "left_anti")
+        moved = materialize(moved.selectExpr("secondary_id AS listed_under"))
+        # Superseded records may be among these. They do no harm, because they lose again when the table is merged.
+        outdated = narrow_to(self._reviews.unmerged().where(F.col("feed") == SECONDARY.name), moved, ["listed_under"])
         complete = constraints.with_review_date(drop_incomplete(reviews, schemas.REVIEW.columns))
-        stored = stored.where(F.col("feed") == SECONDARY.name).withColumn("restaurant_id", F.col("listed_under"))
-        outdated = drop_orphans(stored, _rematched(old_mapping, mapping), "restaurant_id")
-        changes = union_all([complete, outdated]).withColumns(
-            {"listed_under": F.col("restaurant_id"), "revision": F.lit(version)}
-        )
-        self._reviews.upsert(matching.repoint(changes, mapping), version)
+        changes = union_all([complete.withColumn("listed_under", F.col("restaurant_id")), outdated])
+        changes = changes.withColumns({"restaurant_id": F.col("listed_under"), **stamp})
+        self._reviews.upsert(matching.repoint(changes, self._mapping_for(changes)), version)
         return version
 
     def reviews(self, version: int | None = None) -> DataFrame:
         return self._reviews.read(version).select(*schemas.FINAL_REVIEW.columns)
 
     def mapping(self) -> DataFrame:
-        return self._mapping.read(self._reviews.next_version() - 1)
+        return self._mapping.read(self._reviews.next_version() - 1).drop("revision")
 
     def changes_since(self, version: int) -> DataFrame:
         """The current reviews with a column `change`: 'inserted', 'updated' or 'unchanged' since `version`."""
@@ -67,16 +76,36 @@ class ReviewStore:
         )
         return self.reviews().join(before, "rating_id", "left").withColumn("change", change).drop("before")
 
+    def _mapping_for(self, reviews: DataFrame) -> DataFrame:
+        used = reviews.where(F.col("feed") == SECONDARY.name).selectExpr("restaurant_id AS secondary_id").distinct()
+        entries = narrow_to(self._mapping.unmerged(), materialize(used), ["secondary_id"])
+        return materialize(_match_as_last_written(entries))
+
+
+def _matches_touched_after(keys: DataFrame, revision: int) -> DataFrame:
+    """The current match of each secondary restaurant that has newer listings, or shares a key with a newer primary one.
+
+    Listings are only ever added, so no match disappears.
+    """
+    primary, secondary = (keys.where(F.col("feed") == platform.name) for platform in PLATFORMS)
+    is_new = F.col("revision") > revision
+    new_targets = materialize(primary.where(is_new).select(*matching.MATCH_KEY).distinct())
+    touched = union_all([secondary.where(is_new), narrow_to(secondary, new_targets, matching.MATCH_KEY)])
+    touched = materialize(touched.select("restaurant_id").distinct())
+    their_keys = materialize(narrow_to(secondary, touched, ["restaurant_id"]))
+    targets = matching.match_targets(narrow_to(primary, their_keys, matching.MATCH_KEY))
+    return matching.best_matches(matching.candidate_matches(their_keys, targets))
+
 
 def _first_record_per_key(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("feed", "restaurant_id", *matching.MATCH_KEY).agg(F.min("row_no").alias("row_no"))
+    ends = F.min("row_no").alias("row_no"), F.max("revision").alias("revision")
+    return keys.groupBy("feed", "restaurant_id", *matching.MATCH_KEY).agg(*ends)
+
+
+def _match_as_last_written(mapping: DataFrame) -> DataFrame:
+    return keep_first(mapping, ["secondary_id"], [F.desc("revision")])
 
 
 def _first_record_as_last_written(reviews: DataFrame) -> DataFrame:
     # An id implies its feed. Naming the feed lets a filter on it pass the window and reach the files.
     return keep_first(reviews, ["feed", "rating_id"], ["row_no", F.desc("revision")])
-
-
-def _rematched(old_mapping: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Secondary ids with a new equivalent. Listings are only ever added, so no match disappears."""
-    return matching.equivalents(mapping.join(old_mapping, ["secondary_id", "primary_id"], "left_anti"))

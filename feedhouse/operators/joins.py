@@ -55,8 +55,13 @@ def flag_references(child: DataFrame, parent: DataFrame, key: str, flag: str) ->
 
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Keep the child rows whose key some parent row has."""
-    # Spark would copy a semi join into each branch of a stacked child, and sort the parent keys once per branch.
-    return skew_join(child, parent.select(key).distinct(), key).select(*child.columns)
+    return narrow_to(child, parent, [key])
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows that agree with some wanted row in all columns of `key`."""
+    # Spark would copy a semi join into each branch of stacked rows, and sort the wanted keys once per branch.
+    return skew_join(rows, wanted.select(*key).distinct(), key).select(*rows.columns)
 
 
 def repair_foreign_key(child: DataFrame, parent: DataFrame, key: str, default: int | str) -> DataFrame:

@@ -52,6 +52,10 @@ class VersionedTable:
         parts = self._live_parts(version)
         return self._merged(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def unmerged(self, version: int | None = None) -> DataFrame:
+        """The stored rows as they are, so that a reader can narrow them down before the shuffle that merges them."""
+        return self._scan(self._live_parts(version))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows into the table. A version that exists is not written again, so a replayed batch is harmless."""
         version = self.next_version() if version is None else version

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.schemas import Table
+from feedhouse.session import apply_defaults
 from feedhouse.sources.files import StoragePath
 from feedhouse.sources.folders import ParquetFolder
 from feedhouse.sources.literal import empty_table
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-
-def this_batch() -> Column:
-    """A stamp that differs from batch to batch. It is the batch's start time, which Spark keeps for a replay."""
-    return F.current_timestamp()
-
-
-def only_in_this_batch(stamp: str) -> Column:
-    """An aggregate: whether all of a group's stamps are from the current batch, or null if it has none."""
-    return (F.min(stamp) == this_batch()) & (F.max(stamp) == this_batch())
+# Stream state holds one entry per review, which is too much for the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LandingFolder(ParquetFolder):
@@ -52,7 +50,11 @@ class StreamingJob(ABC):
         self.output = StoragePath(self.spark, str(output))
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Go on from where the job last stopped: at an interval such as '5 minutes', or until it has caught up."""
+        """Go on from where the job last stopped: at an interval such as '5 minutes', or until it has caught up.
+
+        State is kept in RocksDB unless the session has chosen another store.
+        """
+        apply_defaults(self.spark, _STATE_DEFAULTS)
         writer = self._stream().writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", str(self.output / "_progress")).start()
@@ -62,6 +64,7 @@ class StreamingJob(ABC):
         self.start().awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self._claim_output()
         # State is saved while a batch is computed. So each batch is computed in full exactly once, even if `_store`
         # reads it several times or, after a restart, finds it stored already.
         batch.persist()
@@ -71,6 +74,14 @@ class StreamingJob(ABC):
         finally:
             batch.unpersist()
 
+    def _claim_output(self) -> None:
+        """Tie the tables to one stream. Another would count its batches from 0 again and be taken for a replay."""
+        stream_id, owners = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), self.output / "_stream"
+        if not (known := owners.glob("[0-9a-f]*")):
+            (owners / stream_id).touch()
+        elif known != [stream_id]:
+            raise ValueError(f"{self.output} belongs to another stream. Restore its _progress, or start a new folder.")
+
     def _in_own_session(self, batch: DataFrame) -> DataFrame:
         """The batch as a table of the job's session, by way of a union, which takes its first table's session.
 

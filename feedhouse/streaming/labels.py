@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,15 +10,18 @@ from pyspark.sql import functions as F
 from feedhouse import schemas
 from feedhouse.concurrency import run_together
 from feedhouse.operators.filtering import drop_incomplete
-from feedhouse.operators.joins import drop_orphans, union_all
+from feedhouse.operators.joins import drop_orphans, union_all, union_tagged
 from feedhouse.plans import constraints, merging
 from feedhouse.platforms import PLATFORMS
+from feedhouse.schemas import Table
 from feedhouse.sources.folders import ParquetFolder
+from feedhouse.sources.scratch import materialize
 from feedhouse.sources.versioned import VersionedTable
-from feedhouse.streaming.base import LandingFolder, StreamingJob, only_in_this_batch, this_batch
+from feedhouse.streaming.base import LandingFolder, StreamingJob
 from feedhouse.streaming.reviews import review_stream
 
-EARLY_LABELS = replace(schemas.FEEDBACK_LABEL, name="early_feedback_label")
+# `waiting` is 1 when a label starts to wait and -1 when it is released. The two rows cancel when parts are merged.
+EARLY_LABELS = Table("early_feedback_label", f"{schemas.FEEDBACK_LABEL.ddl}, waiting int")
 
 
 class LabelAdmission(StreamingJob):
@@ -27,7 +29,7 @@ class LabelAdmission(StreamingJob):
 
     A stream-stream join without a time limit would hold every label in state for ever, and all labels of one review
     in one partition. Here the state is one small entry per review id. Labels that come before their review are
-    appended to a table, and picked up from it by the one batch that first brings that review.
+    appended to a table, and leave it in the batch that first brings that review.
     """
 
     output_mode = "update"
@@ -36,32 +38,35 @@ class LabelAdmission(StreamingJob):
         super().__init__(landing, output)
         self._as_of = as_of
         self._admitted = VersionedTable(self.spark, output, schemas.FEEDBACK_LABEL)
-        self._early = VersionedTable(self.spark, output, EARLY_LABELS)
+        self._early = VersionedTable(self.spark, output, EARLY_LABELS, _cancel_released)
 
     def result(self) -> DataFrame:
         return self._admitted.read()
 
     def quarantine_waiting(self) -> DataFrame:
         """Write the labels that still have no review to the quarantine table. A later run can yet admit them."""
-        waiting = self._early.read().join(self.result(), ["feed", "row_no"], "left_anti")
-        return ParquetFolder(self.spark, self.output).write(schemas.REJECTED_FEEDBACK_LABEL, waiting)
+        return ParquetFolder(self.spark, self.output).write(schemas.REJECTED_FEEDBACK_LABEL, self._early.read())
 
     def _stream(self) -> DataFrame:
-        """The batch's labels, and a row with `review_is_new` for each of its review ids that now has both sides."""
+        """The batch's labels, and a row marked `ready` for each of its review ids that now has both sides."""
         labels = merging.merge_labels({platform: self.landing.stream(platform.labels) for platform in PLATFORMS})
         reviews = drop_incomplete(review_stream(self.landing, self._as_of), schemas.REVIEW.columns)
-        arrivals = union_all([labels.select("rating_id"), reviews.select("rating_id", this_batch().alias("reviewed"))])
-        ids = arrivals.groupBy("rating_id").agg(
-            F.bool_or(F.isnull("reviewed")).alias("labelled"), only_in_this_batch("reviewed").alias("review_is_new")
-        )
-        return union_all([labels, ids.where("labelled AND review_is_new IS NOT NULL").drop("labelled")])
+        arrivals = union_tagged({"label": labels.select("rating_id"), "review": reviews.select("rating_id")}, "side")
+        has_label, has_review = (F.bool_or(F.col("side") == side) for side in ("label", "review"))
+        ids = arrivals.groupBy("rating_id").agg((has_label & has_review).alias("ready"))
+        return union_all([labels, ids.where("ready")])
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        ready = batch.where("review_is_new IS NOT NULL")
-        judged = constraints.judge_labels(batch.where("review_is_new IS NULL"), ready)
-        released = drop_orphans(self._early.read(batch_id - 1), ready.where("review_is_new"), "rating_id")
+        ready = materialize(batch.where("ready").select("rating_id"))
+        judged = constraints.judge_labels(batch.where("ready IS NULL"), ready).withColumn("waiting", F.lit(1))
+        released = materialize(_cancel_released(drop_orphans(self._early.unmerged(batch_id - 1), ready, "rating_id")))
+        leaving = released.withColumn("waiting", -F.col("waiting"))
         run_together(
             self.spark,
             lambda: self._admitted.upsert(union_all([judged.where("accepted"), released]), batch_id),
-            lambda: self._early.upsert(judged.where("NOT accepted"), batch_id),
+            lambda: self._early.upsert(union_all([judged.where("NOT accepted"), leaving]), batch_id),
         )
+
+
+def _cancel_released(early: DataFrame) -> DataFrame:
+    return early.groupBy(*schemas.FEEDBACK_LABEL.columns).agg(F.sum("waiting").alias("waiting")).where("waiting != 0")

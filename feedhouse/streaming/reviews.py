@@ -15,11 +15,13 @@ from feedhouse.plans import cleaning, constraints, matching, warehouse
 from feedhouse.platforms import PLATFORMS
 from feedhouse.schemas import Table
 from feedhouse.sources.versioned import VersionedTable
-from feedhouse.streaming.base import LandingFolder, StreamingJob, only_in_this_batch, this_batch
+from feedhouse.streaming.base import LandingFolder, StreamingJob
 
 INGEST_REPORT = Table("ingest_report", "batch_id bigint, records bigint, dropped_for_nulls bigint")
 DAILY_RATINGS = Table("daily_ratings", "feed string, review_date date, reviews bigint, rating_sum double")
 
+_IDENTITY = ["feed", "rating_id", "rating", "review_date"]
+
 
 def review_stream(landing: LandingFolder, as_of: datetime) -> DataFrame:
     """Both review feeds as one cleaned stream in the layout of the review table, not yet repointed."""
@@ -77,15 +79,17 @@ class DailyRatings(StreamingJob):
         return self._days.read().selectExpr("feed", "review_date", "reviews", "rating_sum / reviews AS mean_rating")
 
     def _stream(self) -> DataFrame:
-        identity = ["feed", "rating_id", "rating", "review_date"]
-        ratings = drop_incomplete(constraints.with_review_date(review_stream(self.landing, self._as_of)), identity)
-        # dropDuplicates would shuffle all copies of a review to one task; an aggregate merges them first. It emits
-        # the reviews of the current batch, and those among them that no other batch has touched are new.
-        sightings = ratings.withColumn("seen", this_batch()).groupBy(*identity)
-        return sightings.agg(only_in_this_batch("seen").alias("is_new")).where("is_new").drop("rating_id", "is_new")
+        """For each review of the batch, its `sightings` in all batches so far, and -1 for each of those in this one.
+
+        dropDuplicates would shuffle all copies of a review to one task; an aggregate merges them first.
+        """
+        ratings = drop_incomplete(constraints.with_review_date(review_stream(self.landing, self._as_of)), _IDENTITY)
+        so_far = ratings.groupBy(*_IDENTITY).agg(F.count("*").alias("sightings"))
+        return so_far.union(ratings.select(*_IDENTITY, F.lit(-1)))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.upsert(batch.selectExpr("feed", "review_date", "1L AS reviews", "rating AS rating_sum"), batch_id)
+        new = batch.groupBy(*_IDENTITY).agg(F.sum("sightings").alias("seen_before")).where("seen_before = 0")
+        self._days.upsert(new.selectExpr("feed", "review_date", "1L AS reviews", "rating AS rating_sum"), batch_id)
 
 
 def _add_up(days: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each streaming job must end with the batch result, whatever the arrival order and despite a crash."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -9,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from feedhouse import schemas
 from feedhouse.queries import sql
 from feedhouse.queries.crawl import AS_OF, views
+from feedhouse.sources.versioned import VersionedTable
 from feedhouse.streaming.base import LandingFolder
-from feedhouse.streaming.labels import LabelAdmission
+from feedhouse.streaming.labels import EARLY_LABELS, LabelAdmission
 from feedhouse.streaming.listings import RestaurantMatching
 from feedhouse.streaming.menus import FeedQuality
 from feedhouse.streaming.reviews import DailyRatings, ReviewIngest
@@ -20,11 +22,12 @@ from tests.crawls import awkward_feeds, write_feed
 BATCHES = 3
 
 
-def land(folder: Path, batch: int) -> None:
-    records = awkward_feeds()
+def land(folder: Path, batch: int, **records: list[dict]) -> None:
+    """Deliver the given records, or else a part of the awkward feeds."""
+    records = records or {name: feed[batch::BATCHES] for name, feed in awkward_feeds().items()}
     for feed in schemas.RAW_FEEDS:
         (folder / f"{feed.name}.parquet").mkdir(parents=True, exist_ok=True)
-        write_feed(folder / f"{feed.name}.parquet" / f"{batch}.parquet", feed, records[feed.name][batch::BATCHES])
+        write_feed(folder / f"{feed.name}.parquet" / f"{batch}.parquet", feed, records.get(feed.name, []))
 
 
 @pytest.fixture
@@ -82,3 +85,30 @@ def test_restaurant_matching(spark, awkward_dir, replay):
 
 def test_feed_quality(awkward_dir, replay):
     assert_matches_sql(replay(FeedQuality).result(), sql.statement("daily_menu_quality"), awkward_dir)
+
+
+def test_released_labels_leave_the_waiting_table(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    job = LabelAdmission(LandingFolder(spark, tmp_path / "landing"), str(tmp_path / "output"), AS_OF)
+    others = [{"rating_id": f"never {number}"} for number in range(300)]
+    deliveries = [("labels", [{"rating_id": "1"}]), ("reviews", [{"rating_id": "1"}]), ("labels", others)]
+    for batch, (feed, records) in enumerate([*deliveries, deliveries[1]]):
+        land(tmp_path / "landing", batch, **{f"primary_{feed}": records})
+        job.catch_up()
+    assert rows(job.result(), "rating_id") == [("BR_1",)]
+    assert VersionedTable(spark, job.output, EARLY_LABELS).unmerged().count() == len(others)
+
+
+def test_state_is_kept_off_the_heap_and_a_lost_progress_folder_is_an_error(spark, tmp_path):
+    plain_session = spark.newSession()
+    plain_session.conf.set("spark.sql.shuffle.partitions", "1")
+    landing = LandingFolder(plain_session, tmp_path / "landing")
+    land(tmp_path / "landing", 0)
+    DailyRatings(landing, str(tmp_path / "output"), AS_OF).catch_up()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output" / "_progress" / "offsets" / "0").read_text()
+
+    damaged = shutil.copytree(tmp_path / "output", tmp_path / "damaged", ignore=shutil.ignore_patterns("_progress"))
+    land(tmp_path / "landing", 1)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+            DailyRatings(landing, str(damaged), AS_OF).catch_up()
