@@ -24,12 +24,13 @@ from feedhouse.sources.scratch import materialize
 
 POOR_RATING = 2
 TOPICS = 8
+OTHER_TOPIC = {"topic_id": 0, "phrases": "other"}
 
 _CLAUSE = r"([\p{L}\p{M}\p{N} ]++)"
 # "Too" (also typed without its accent) and "a bit": they come with complaints of every kind, but are none themselves.
 _DEGREE_WORDS = ("quá", "qua", "hơi")
-_MIN_MENTIONS = 5
 _MIN_ODDS_RATIO = 3
+_PRIOR_USES = 20
 # A pair that accounts for this share of a word's mentions is a compound, of which the word is only a syllable.
 _COMPOUND_SHARE = 0.8
 _CONTEXT_SLOTS = 1024
@@ -41,7 +42,8 @@ _PHRASES_IN_TITLE = 5
 def complaint_topics(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Per restaurant and topic: the `complaints` that raise it, and as `weight` their share of the poor reviews.
 
-    `topic_id` numbers the topics from the commonest, and `phrases` lists a topic's commonest phrases.
+    `topic_id` numbers the topics from the commonest, and `phrases` lists a topic's commonest phrases. A poor review
+    that raises no topic counts under `OTHER_TOPIC`, so every restaurant with a poor review is listed.
     """
     # A rating of 0 stands for "not rated".
     rated = reviews.where("rating > 0").withColumn("poor", F.col("rating") <= POOR_RATING)
@@ -54,12 +56,12 @@ def complaint_topics(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
     mentions = materialize(skew_join(said, materialize(phrases), "phrase"))
     members = materialize(_cluster(_contexts(mentions), topics))
 
-    raised = skew_join(mentions, members, "phrase").groupBy("restaurant_id", "cluster")
-    counts = raised.agg(F.count_distinct("rating_id").alias("complaints"))
+    topic_of = materialize(skew_join(members, _titles(members, topics), "cluster").select("phrase", *OTHER_TOPIC))
+    raised = skew_join(mentions, topic_of, "phrase").select("rating_id", *OTHER_TOPIC).distinct()
+    explained = poor.select("rating_id", "restaurant_id").join(raised, "rating_id", "left").fillna(OTHER_TOPIC)
+    counts = explained.groupBy("restaurant_id", *OTHER_TOPIC).agg(F.count("*").alias("complaints"))
     totals = poor.groupBy("restaurant_id").agg(F.count("*").alias("poor_reviews"))
-    return skew_join(counts.join(totals, "restaurant_id"), _titles(members, topics), "cluster").selectExpr(
-        "restaurant_id", "topic_id", "phrases", "complaints", "poor_reviews", "complaints / poor_reviews AS weight"
-    )
+    return counts.join(totals, "restaurant_id").withColumn("weight", F.col("complaints") / F.col("poor_reviews"))
 
 
 def _telling_phrases(rated: DataFrame) -> DataFrame:
@@ -68,9 +70,9 @@ def _telling_phrases(rated: DataFrame) -> DataFrame:
     usual_odds = rated.agg(poor / (other + 1)).scalar()
     uses = rated.select("poor", F.explode(words_and_pairs("feedback")).alias("phrase"))
     counts = uses.groupBy("phrase").agg(poor.alias("mentions"), other.alias("others"))
-    # Two standard errors are held against each count, so that a rare phrase does not pass by luck.
-    cautious_odds = F.expr("(mentions - 2 * sqrt(mentions)) / (others + 2 * sqrt(others) + 1)")
-    telling = (F.col("mentions") >= _MIN_MENTIONS) & (cautious_odds >= usual_odds * _MIN_ODDS_RATIO)
+    # Each phrase starts with some imaginary uses at the usual odds, so that a rare one does not pass by luck.
+    cautious_odds = (F.col("mentions") + usual_odds * _PRIOR_USES) / (F.col("others") + _PRIOR_USES)
+    telling = (F.col("mentions") > 0) & (cautious_odds >= usual_odds * _MIN_ODDS_RATIO)
     degree_words = [unicodedata.normalize(form, word) for word in _DEGREE_WORDS for form in ("NFC", "NFD")]
     return counts.where(telling & ~F.arrays_overlap(F.split("phrase", " "), F.lit(degree_words))).drop("others")
 

@@ -1,6 +1,6 @@
 """Probabilistic matching of listings by name, address, position and menu.
 
-No one has labelled which listings are the same restaurant, so the weights are learned without labels, by expectation
+Most listings have never been checked by hand, so the weights are learned without labels, by expectation
 maximisation as in the record linkage model of Fellegi and Sunter (1969). That model would count a shared address and
 a shared position as two proofs, and so merge all tenants of a mall. Here there are two hidden facts instead: name and
 menu show whether it is the same business, address and position whether it is the same place. A match needs both.
@@ -12,11 +12,14 @@ counts are all that the fitting needs.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.concurrency import run_together
 from feedhouse.functions.geo import haversine_m
 from feedhouse.functions.text import fold
 from feedhouse.operators.joins import skew_join, union_all
@@ -27,7 +30,8 @@ from feedhouse.platforms import PLATFORMS
 from feedhouse.sources.scratch import materialize
 
 _PAIR = ["secondary_id", "primary_id"]
-_NAMESAKE_RADIUS_M = 250
+_POSITION = ["latitude", "longitude"]
+_NEIGHBOURHOOD_M = 250
 _MENU_KEYS = 4
 
 # Where each comparison passes from one level of agreement to the next, from none to full.
@@ -87,18 +91,42 @@ def _profiles(listings: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _propose(profiles: DataFrame) -> DataFrame:
-    """Pairs worth comparing: near namesakes, and those that share a trait which only one primary restaurant has."""
+    """Pairs worth comparing: near namesakes, and for each trait of a secondary restaurant a primary one that has it.
+
+    A chain or a mall gives one trait to many restaurants. Pairing them all would be quadratic, so such a trait
+    proposes its first owner and the nearest one in the neighbourhood.
+    """
     primary, secondary = (profiles.where(F.col("feed") == platform.name) for platform in PLATFORMS)
-    probes, targets = (side.dropna(subset=["name", "latitude", "longitude"]) for side in (secondary, primary))
-    namesakes = nearest_namesakes(probes, targets, _NAMESAKE_RADIUS_M, NEAR_MISS_EDITS)
-
-    house_and_street = F.nullif(F.regexp_extract("address", r"[0-9][^,]*", 0), F.lit(""))
-    texts = (F.col("name"), house_and_street, F.concat("name", F.lit("\n"), house_and_street))
-    own = F.array(*(F.when(text.isNotNull(), F.xxhash64(text)) for text in texts))
-    trait = F.explode(F.array_compact(F.concat(own, F.coalesce("menu_keys", F.array())))).alias("trait")
-    owners = primary.select("id", trait).groupBy("trait").agg(F.min("id").alias("owner"), F.count("*").alias("owners"))
-    sharing = skew_join(secondary.select("id", trait), owners.where("owners = 1"), "trait")
-    return namesakes.select("probe_id", "target_id").union(sharing.select("id", "owner")).toDF(*_PAIR)
+    owned, sought = _traits(primary), _traits(secondary)
+    owners = materialize(owned.groupBy("trait").agg(F.min("id").alias("owner"), F.count("*").alias("owners")))
+    first_owners = skew_join(sought, owners, "trait").select("id", "owner")
+
+    def near_namesakes() -> DataFrame:
+        probes, targets = (side.dropna(subset=["name", *_POSITION]) for side in (secondary, primary))
+        return nearest_namesakes(probes, targets, _NEIGHBOURHOOD_M, NEAR_MISS_EDITS).select("probe_id", "target_id")
+
+    def nearest_owners() -> DataFrame:
+        # To the search, each holder of a common trait is a point that bears the trait as its name.
+        point = F.struct("id", "trait").alias("id"), F.hex("trait").alias("name"), *_POSITION
+        common = (skew_join(side.dropna(), owners.where("owners > 1"), "trait") for side in (sought, owned))
+        nearest = nearest_namesakes(*(side.select(*point) for side in common), _NEIGHBOURHOOD_M, max_edits=0)
+        return nearest.select("probe_id.id", "target_id.id")
+
+    found = run_together(profiles.sparkSession, near_namesakes, nearest_owners)
+    return union_all(pairs.toDF(*_PAIR) for pairs in (first_owners, *found))
+
+
+def _traits(profiles: DataFrame) -> DataFrame:
+    """Hashes of the house and street, and of the name and each menu key, alone and together with house and street."""
+
+    def hashed(*values: Column) -> Column:
+        return F.when(reduce(and_, map(F.isnotnull, values)), F.xxhash64(*values))
+
+    street = F.col("street")
+    business = F.array_prepend(F.coalesce("menu_keys", F.array()), hashed(F.col("name")))
+    traits = F.concat(F.array(hashed(street)), business, F.transform(business, lambda trait: hashed(trait, street)))
+    placed = profiles.withColumn("street", F.nullif(F.regexp_extract("address", r"[0-9][^,]*", 0), F.lit("")))
+    return placed.select("id", *_POSITION, F.explode(F.array_distinct(F.array_compact(traits))).alias("trait"))
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame, items: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ ACTIVE_FROM_VISITS = 3
 
 _VISIT = ["user_id", "restaurant_id"]
 _PASSES = 2
-_FAVOURITES_PER_GROUP = 100
 
 
 def recommend_restaurants(restaurants: DataFrame, reviews: DataFrame, k: int = LIST_LENGTH) -> Predictions:
@@ -58,9 +57,10 @@ def _group_favourites(visits: DataFrame, users: DataFrame, chart: DataFrame, k:
     """The best unvisited favourites of each user's taste group, with their `fans` in it and their chart `place`."""
     groups = _taste_groups(visits)
     fans = skew_join(visits, groups, "user_id").groupBy("group", "restaurant_id").agg(F.count("*").alias("fans"))
-    favourites = top_k_per_group(skew_join(fans, chart, "restaurant_id"), ["group"], _by_merit(), _FAVOURITES_PER_GROUP)
-    offered = skew_join(users.join(groups, "user_id"), favourites, "group").where(F.col("rank") <= F.col("visits") + k)
-    return offered.select(*_VISIT, "fans", "place").join(visits, _VISIT, "left_anti")
+    ranking = materialize(number_rows(skew_join(fans, chart, "restaurant_id"), ["group", *_by_merit()], "position"))
+    tops = ranking.groupBy("group").agg(F.min("position").alias("top"))
+    members = materialize(skew_join(users.join(groups, "user_id"), tops, "group"))
+    return _first_unvisited(visits, members, ranking, k).select(*_VISIT, "fans", "place")
 
 
 def _taste_groups(visits: DataFrame) -> DataFrame:
@@ -76,23 +76,30 @@ def _taste_groups(visits: DataFrame) -> DataFrame:
         guests = skew_join(visits, users, "user_id").groupBy("restaurant_id", "group").count()
         places = guests.groupBy("restaurant_id").agg(elected("count"), say)
         votes = skew_join(visits, places, "restaurant_id").groupBy("user_id", "group").agg(F.sum("say").alias("say"))
-        users = materialize(votes.groupBy("user_id").agg(elected("say")))
+        users = materialize(votes.groupBy("user_id").agg(elected("say")), replacing=users)
     return users
 
 
 def _popular_unvisited(visits: DataFrame, users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """Each user's `k` most visited restaurants among those that the user has not been to, with their chart `place`.
+    """Each user's `k` most visited restaurants among those that the user has not been to, with their chart `place`."""
+    everyone = users.withColumns({"group": F.lit(0), "top": F.lit(1).cast("bigint")})
+    ranking = chart.withColumns({"group": F.lit(0), "position": F.col("place")})
+    return materialize(_first_unvisited(visits, everyone, ranking, k).select(*_VISIT, "place"))
 
-    These lie within `k` places of the top of the chart or of a visited restaurant, and no further down than the
-    user's visits plus `k`. So only a few places are looked up per visit, even for a user who has been nearly
-    everywhere.
+
+def _first_unvisited(visits: DataFrame, users: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """For each user, the first `k` unvisited rows of their `group`, whose `position`s in the ranking begin at `top`.
+
+    These lie within `k` positions of the top or of a visited restaurant, and no further down than the user's visits
+    plus `k`. So only a few positions are looked up per visit, even for a user who has been nearly everywhere.
     """
-    visited = skew_join(skew_join(visits, users, "user_id"), chart, "restaurant_id")
-    visited = visited.where(F.col("place") <= F.col("visits") + k).select("user_id", "place")
-    anchors = union_all([visited, users.selectExpr("user_id", "0L AS place")])
-    below = anchors.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)))
-    unvisited = top_k_per_group(below.subtract(visited), ["user_id"], ["place"], k)
-    return materialize(skew_join(unvisited, chart, "place").select(*_VISIT, "place"))
+    position, seat = F.col("position"), ["user_id", "group", "position"]
+    visited = skew_join(skew_join(visits, users, "user_id"), ranking, ["group", "restaurant_id"])
+    visited = visited.where(position < F.col("top") + F.col("visits") + k).select(*seat)
+    anchors = visited.union(users.withColumn("position", F.col("top") - 1).select(*seat))
+    below = anchors.withColumn("position", F.explode(F.sequence(position + 1, position + k)))
+    unvisited = top_k_per_group(below.subtract(visited), ["user_id"], ["position"], k)
+    return skew_join(unvisited, ranking, ["group", "position"])
 
 
 def _hit_rates(held_out: DataFrame, recommended: DataFrame, popular: DataFrame) -> Quality:

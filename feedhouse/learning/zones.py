@@ -5,11 +5,9 @@ from __future__ import annotations
 import json
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedhouse.operators.ranking import top_k_per_group
 from feedhouse.plans.linkage import has_usable_position
 from feedhouse.sources.scratch import materialize
 
@@ -19,8 +17,8 @@ ZONES = 8
 _SETTLED_GAIN = 0.005
 _ROUNDING_NOISE = 1e-10
 _MOST_PASSES = 200
-_SEED_POSITIONS = 1000
-_SEED_PASSES = 30
+_DRAWS_PER_CENTRE = 8
+_LARGEST_COST = 180.0**2 + 360.0**2
 
 Centres = dict[int, list[list[float]]]
 
@@ -29,7 +27,7 @@ def dining_zones(restaurants: DataFrame, zones: int = ZONES) -> DataFrame:
     """Each restaurant with a usable position, with the `zone_id` and centre of its city's nearest zone.
 
     Every pass assigns all restaurants of all cities in one Spark job and collects one row per zone. It goes on until
-    the centres are settled and no zone is empty. A small sample only provides the centres to start from.
+    the centres are settled and no zone is empty. The starting centres are drawn from all restaurants too.
     """
     points = restaurants.where(has_usable_position()).select("restaurant_id", "city_id", "latitude", "longitude")
     points = materialize(points)
@@ -45,6 +43,12 @@ def dining_zones(restaurants: DataFrame, zones: int = ZONES) -> DataFrame:
 
 
 def _nearest(centres: Centres) -> Column:
+    return F.array_min(_options(centres))
+
+
+def _options(centres: Centres) -> Column:
+    """Each centre of the restaurant's city, with the squared distance to it as `cost`."""
+
     def option(centre: Column, index: Column) -> Column:
         north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
         return F.struct(
@@ -55,7 +59,7 @@ def _nearest(centres: Centres) -> Column:
         )
 
     by_city = F.from_json(F.lit(json.dumps(centres)), "map<string, array<array<double>>>")
-    return F.array_min(F.transform(by_city[F.col("city_id").cast("string")], option))
+    return F.transform(by_city[F.col("city_id").cast("string")], option)
 
 
 def _summarize(zoned: DataFrame) -> DataFrame:
@@ -80,29 +84,25 @@ def _improve(centres: list[list[float]], zones: list[Row]) -> list[list[float]]:
 
 
 def _starting_centres(points: DataFrame, zones: int) -> Centres:
-    positions = points.select("city_id", "latitude", "longitude").distinct()
-    order = [F.xxhash64("latitude", "longitude"), "latitude", "longitude"]
-    samples: dict[int, list] = {}
-    for row in sorted(top_k_per_group(positions, ["city_id"], order, max(_SEED_POSITIONS, zones)).collect()):
-        samples.setdefault(row.city_id, []).append((row.latitude, row.longitude))
-    return {city: _cluster_sample(np.array(sample), zones).tolist() for city, sample in samples.items()}
-
-
-def _cluster_sample(sample: np.ndarray, zones: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii 2007) on distinct positions."""
-    if len(sample) <= zones:
-        return sample
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    random = np.random.default_rng(0)
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < zones:
-        weights = costs(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-    for _ in range(_SEED_PASSES):
-        nearest = costs(centres).argmin(axis=1)
-        for zone in np.unique(nearest):
-            centres[zone] = sample[nearest == zone].mean(axis=0)
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007), which collects nothing but candidate centres.
+
+    For each new centre, a few restaurants are drawn with a chance proportional to their cost so far, and the one that
+    lowers the city's total cost most is taken. A city stops when every position is a centre.
+    """
+    centres: Centres = {}
+    for zone in range(zones):
+        cost = F.coalesce(_nearest(centres)["cost"], F.lit(_LARGEST_COST))
+        unserved = points.withColumn("cost", cost).where("cost > 0").groupBy("city_id")
+        draws = (_weighted_draw(zone * _DRAWS_PER_CENTRE + draw) for draw in range(_DRAWS_PER_CENTRE))
+        drawn = dict(unserved.agg(F.array(*draws)).collect())
+        totals = (F.sum(F.least("cost", _options(drawn)[draw]["cost"])) for draw in range(_DRAWS_PER_CENTRE))
+        for city, costs in unserved.agg(F.array(*totals).cast("array<float>")).collect():
+            centres.setdefault(city, []).append(min(zip(costs, drawn[city]))[1])
     return centres
+
+
+def _weighted_draw(seed: int) -> Column:
+    """An aggregate that picks a position: the first to arrive when each row waits a random time at the rate `cost`."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "restaurant_id", "latitude", "longitude"), 11) + 1) / 2**53
+    wait = -F.log(uniform) / F.col("cost")
+    return F.min(F.struct(wait, F.array("latitude", "longitude").alias("position")))["position"]
