@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
 from feedhouse.jobs import analysis, feeds, stages
+from feedhouse.jobs.changes import write_changes
 from feedhouse.jobs.derived import DERIVED_TABLES, write_derived
+from feedhouse.jobs.export import export_summary, export_warehouse
+from feedhouse.jobs.history import ListingHistory
 from feedhouse.jobs.prices import MenuPrices
+from feedhouse.jobs.quarantine import enforce_foreign_keys
 from feedhouse.jobs.refresh import ReviewStore
 from feedhouse.jobs.run import STAGE_GROUPS, WarehouseRun
 from feedhouse.operators import profiling
@@ -22,7 +26,7 @@ from feedhouse.platforms import PLATFORMS, PRIMARY
 from feedhouse.queries.catalogue import all_queries
 from feedhouse.session import build_session
 from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
-from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder, TableFolder
+from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder, PlainCsvFolder, TableFolder
 from feedhouse.sources.rules import read_rules
 from feedhouse.streaming.base import LandingFolder, StreamingJob
 from feedhouse.streaming.labels import LabelAdmission
@@ -35,20 +39,20 @@ _SHOWN_ROWS = 100
 
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the six raw restaurant, dish and review feeds."""
-    raw, output = _delivered(spark, args.raw), ParquetFolder(spark, args.output)
+    raw, output = _delivered(spark, args.raw), (PlainCsvFolder if args.csv else ParquetFolder)(spark, args.output)
     feeds.clean_feeds(raw, output, args.as_of, _rules(spark, args))
     return feeds.cleaning_summary(raw, output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stack both platforms' cleaned feeds into six CSV tables, without matching."""
-    return profiling.key_counts(feeds.merge_feeds(_stored(spark, args.cleaned), CsvFolder(spark, args.output)))
+    return profiling.key_counts(feeds.merge_feeds(_delivered(spark, args.cleaned), CsvFolder(spark, args.output)))
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Build the warehouse from the cleaned feeds and publish it."""
     output = (ParquetFolder if args.parquet else CsvFolder)(spark, args.output)
-    job = WarehouseRun(_stored(spark, args.cleaned), _delivered(spark, args.raw), output)
+    job = WarehouseRun(_delivered(spark, args.cleaned), _delivered(spark, args.raw), output)
     job.run(args.resume, args.stop_after)
     return None if args.stop_after else job.summary()
 
@@ -65,6 +69,25 @@ def derive(spark: SparkSession, args: Namespace) -> None:
     write_derived(_stored(spark, args.warehouse), args.tables, ParquetFolder(spark, args.output))
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a warehouse's ten linked tables as CSV with exactly the database's columns and unique label ids."""
+    output = CsvFolder(spark, args.output)
+    export_warehouse(_stored(spark, args.warehouse), output)
+    return export_summary(output)
+
+
+def changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write, as Parquet, the inserts, updates and deletes that lead from one export to another."""
+    return write_changes(CsvFolder(spark, args.old), CsvFolder(spark, args.new), ParquetFolder(spark, args.output))
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a warehouse's linked tables without the rows that would break a foreign key, and set those aside."""
+    stored = _stored(spark, args.warehouse)
+    broken = enforce_foreign_keys(stored, type(stored)(spark, args.output))
+    return broken.groupBy("child_table", "parent_table", "cause").count()
+
+
 def enforce(spark: SparkSession, args: Namespace) -> None:
     """Remove incomplete rows and repeated keys from a folder of first-version tables, in place."""
     tables = _stored(spark, args.warehouse)
@@ -82,8 +105,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 def repair_dishes(spark: SparkSession, args: Namespace) -> None:
     """Repair the ids in a warehouse's dish table and drop the dishes of unknown restaurants, in place."""
     tables = _stored(spark, args.warehouse)
-    dishes = stages.repair_dish_ids(tables.read(schemas.FINAL_DISH), tables, tables.subfolder("reports"))
-    stages.drop_orphan_dishes(dishes, tables.read(schemas.FINAL_RESTAURANT), tables, tables.subfolder("reports"))
+    stages.repair_published_dishes(tables, tables.subfolder("reports"))
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,11 +117,11 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.foreign_key_audit(tables, schemas.FOREIGN_KEYS)
 
 
-def label(spark: SparkSession, args: Namespace) -> DataFrame:
+def label(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Attach newly delivered sentiment labels to a warehouse's reviews."""
     tables = _stored(spark, args.warehouse)
     labels = stages.attach_labels(_delivered(spark, args.raw), tables.read(schemas.FINAL_REVIEW), tables)
-    return profiling.row_counts(labels)
+    return profiling.row_counts(labels) if labels else None
 
 
 def refresh_reviews(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +137,13 @@ def refresh_prices(spark: SparkSession, args: Namespace) -> None:
     MenuPrices(spark, args.output).merge(dishes)
 
 
+def refresh_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery of listings into a stored history of their names, addresses, ratings and review counts."""
+    raw = _delivered(spark, args.raw)
+    listings = {platform: raw.read(schemas.with_fetch_time(platform.restaurants)) for platform in PLATFORMS}
+    ListingHistory(spark, args.output).merge(listings)
+
+
 def import_exports(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of listing exports with mixed encodings and column orders into one new Parquet table."""
     read_exports(spark, args.exports, LISTING_COLUMNS).write.parquet(args.output)
@@ -140,7 +169,7 @@ def stream_labels(spark: SparkSession, args: Namespace) -> None:
 
 def stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Match arriving secondary listings against the cleaned primary ones."""
-    catalogue = _stored(spark, args.cleaned).read(schemas.CLEANED[PRIMARY.restaurants])
+    catalogue = _delivered(spark, args.cleaned).read(schemas.CLEANED[PRIMARY.restaurants])
     rules = read_rules(_rules(spark, args) or ParquetFolder(spark, args.landing), schemas.PLACE_RULES)
     _follow(RestaurantMatching(LandingFolder(spark, args.landing), args.output, catalogue, rules), args)
 
@@ -163,12 +192,15 @@ _STAGES = [stage for group in STAGE_GROUPS for stage in group]
 _OPTIONS = {
     "--raw": {"required": True, "help": "folder of raw feeds, as Parquet or CSV"},
     "--rules": {"help": "folder of known_districts and place_rules; by default those with the feeds, or built-in ones"},
-    "--cleaned": {"required": True, "help": "folder that `clean` wrote"},
+    "--cleaned": {"required": True, "help": "folder of cleaned feeds, as Parquet or plain CSV"},
     "--warehouse": {"required": True, "help": "folder of warehouse tables"},
     "--landing": {"required": True, "help": "folder in which the feeds' Parquet files arrive"},
     "--exports": {"required": True, "help": "folder of CSV files"},
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "when the reviews were crawled"},
+    "--old": {"required": True, "help": "folder of the export that the database holds"},
+    "--new": {"required": True, "help": "folder of the export that it should hold"},
+    "--csv": {"action": "store_true", "help": "write plain CSV in feed order, without row_no, instead of Parquet"},
     "--parquet": {"action": "store_true", "help": "publish as Parquet instead of CSV"},
     "--resume": {"action": "store_true", "help": "skip the stages that the last run finished"},
     "--stop-after": {"choices": _STAGES, "help": "the last stage to run"},
@@ -178,11 +210,14 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _COMMANDS = {
-    clean: "--raw --rules --as-of --output",
+    clean: "--raw --rules --as-of --output --csv",
     merge: "--cleaned --output",
     run: "--cleaned --raw --output --parquet --resume --stop-after",
     analyse: "--warehouse --output",
     derive: "tables --warehouse --output",
+    export: "--warehouse --output",
+    changes: "--old --new --output",
+    quarantine: "--warehouse --output",
     enforce: "--warehouse",
     reconcile: "--warehouse",
     repair_dishes: "--warehouse",
@@ -190,6 +225,7 @@ _COMMANDS = {
     label: "--warehouse --raw",
     refresh_reviews: "--raw --rules --as-of --output",
     refresh_prices: "--raw --output",
+    refresh_history: "--raw --output",
     import_exports: "--exports --output",
     stream_reviews: "--landing --warehouse --as-of --output --every",
     stream_ratings: "--landing --as-of --output --every",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -11,12 +12,15 @@ from feedhouse.concurrency import run_together
 from feedhouse.jobs.stored import StoredWarehouse
 from feedhouse.learning import aspects, complaints, fair_ratings, food_types, recommendations, sentiment, zones
 from feedhouse.learning.evaluation import QUALITY_DDL, Predictions
-from feedhouse.plans import estimates, linkage, marts, matching, validation
+from feedhouse.plans import constraints, estimates, linkage, marts, matching, validation
 from feedhouse.schemas import Table
 from feedhouse.sources.folders import TableFolder
 from feedhouse.sources.literal import literal_table
 
+log = logging.getLogger(__name__)
+
 DERIVED_TABLES: dict[str, Callable[[StoredWarehouse], DataFrame | Predictions]] = {
+    "sequence_ids": lambda w: constraints.renumber_labels(w.labels),
     "restaurant_scorecard": lambda w: marts.restaurant_scorecard(w.restaurants, w.dishes, w.reviews),
     "restaurant_aspect_scores": lambda w: marts.restaurant_aspect_scores(w.restaurants, w.reviews, w.labels),
     "platform_rating_gap": lambda w: marts.platform_rating_gap(w.platform_ratings),
@@ -46,8 +50,15 @@ def write_derived(warehouse: TableFolder, names: Iterable[str], output: TableFol
     def write(name: str) -> None:
         result = DERIVED_TABLES[name](stored)
         if isinstance(result, Predictions):
-            result, quality = result
-            output.write(Table(f"{name}_quality", QUALITY_DDL), literal_table(output.spark, QUALITY_DDL, [quality]))
+            result = report_quality(name, result, output)
         output.write(Table.of(name, result.dtypes), result)
 
     run_together(output.spark, *(partial(write, name) for name in set(names)))
+
+
+def report_quality(name: str, predictions: Predictions, reports: TableFolder) -> DataFrame:
+    """Write a model's held-out quality as the table `<name>_quality`, and return its predictions."""
+    report = Table(f"{name}_quality", QUALITY_DDL)
+    reports.write(report, literal_table(reports.spark, QUALITY_DDL, [predictions.quality]))
+    log.info("The held-out quality of %s is in %s.", name, reports.path(report))
+    return predictions.rows

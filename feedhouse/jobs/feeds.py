@@ -42,7 +42,7 @@ def clean_feeds(raw: TableFolder, output: TableFolder, as_of: datetime, rules: T
     views = WarehouseViews(raw, as_of, rules)
 
     def clean(feed: Table) -> None:
-        output.write(schemas.CLEANED[feed], views.cleaned(feed))
+        output.save(schemas.CLEANED[feed], views.cleaned(feed))
 
     run_together(output.spark, *(partial(clean, feed) for feed in schemas.CLEANED))
 

@@ -27,3 +27,7 @@ VALIDATION = Table(
     "unused_users bigint, passed boolean",
 )
 VALIDATION_EXAMPLES = Table("validation_examples", "check_name string, rank int, user_id string, violations bigint")
+BROKEN_REFERENCES = Table(
+    "broken_references", "child_table string, child_id string, parent_table string, parent_id string, cause string"
+)
+CHANGES = Table("change_report", "table_name string, inserted bigint, updated bigint, deleted bigint")

@@ -7,7 +7,7 @@ Counts that are observed during a write are taken after its last shuffle, where
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,43 +16,68 @@ from feedhouse import schemas
 from feedhouse.concurrency import run_together
 from feedhouse.jobs import reports as report
 from feedhouse.jobs.feeds import CleanedFeeds
-from feedhouse.operators import profiling
 from feedhouse.operators.joins import flag_references
+from feedhouse.operators.ranking import keep_first
 from feedhouse.plans import constraints, matching, merging, validation, warehouse
 from feedhouse.platforms import PLATFORMS, PRIMARY
 from feedhouse.schemas import Table
-from feedhouse.sources.folders import TableFolder
+from feedhouse.sources.folders import ParquetFolder, TableFolder
 from feedhouse.sources.literal import empty_table, literal_table
 from feedhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The tables in which stage 1 never writes a key twice.
+BUILT_UNIQUE = (
+    schemas.CITY,
+    schemas.PLATFORM,
+    schemas.DISTRICT,
+    schemas.USER,
+    schemas.PLATFORM_RATING,
+    schemas.RESTAURANT_MAPPING,
+    schemas.MATCH_FLAG,
+)
+
 
 def build_initial(feeds: CleanedFeeds, categories: DataFrame, output: TableFolder, reports: TableFolder) -> None:
-    """Stage 1: match the restaurants and write the first version of all eleven tables."""
+    """Stage 1: match the restaurants and write the first version of all eleven tables.
+
+    The dish ids that have decayed into decimals are counted on the way, for the report of stage 4.
+    """
     spark = output.spark
-    listings = materialize(matching.served_listings(feeds.restaurants))
-    mapping, districts, *_ = run_together(
-        spark,
-        lambda: output.write(schemas.RESTAURANT_MAPPING, matching.match_entities(matching.match_keys(listings))),
-        lambda: output.write(schemas.DISTRICT, warehouse.build_districts(listings)),
-        lambda: output.write(schemas.CITY, warehouse.build_cities(spark)),
-        lambda: output.write(schemas.PLATFORM, warehouse.build_platforms(spark)),
-        lambda: output.write(schemas.FOOD_TYPE, warehouse.build_food_types(categories)),
-    )
 
-    def write_restaurants_and_ratings() -> None:
+    def write_restaurants_and_ratings(listings: DataFrame, districts: DataFrame, mapping: DataFrame) -> None:
         restaurants = output.write(schemas.RESTAURANT, warehouse.build_restaurants(listings, categories, districts))
         output.write(schemas.PLATFORM_RATING, warehouse.build_platform_ratings(restaurants, mapping))
 
-    flags = matching.flag_matches(warehouse.with_district_ids(listings, districts), mapping)
+    def write_dishes(mapping: DataFrame) -> None:
+        dishes, decayed = warehouse.build_dishes(feeds.dishes, mapping), Observation()
+        output.write(schemas.DISH, dishes.observe(decayed, *constraints.float_suffix_counts(dishes)))
+        report_repaired_ids(decayed.get, reports)
+
+    def write_matched_tables() -> None:
+        listings = materialize(matching.served_listings(feeds.restaurants))
+        mapping, districts = run_together(
+            spark,
+            lambda: output.write(schemas.RESTAURANT_MAPPING, matching.match_entities(matching.match_keys(listings))),
+            lambda: output.write(schemas.DISTRICT, warehouse.build_districts(listings)),
+        )
+        flags = matching.flag_matches(warehouse.with_district_ids(listings, districts), mapping)
+        run_together(
+            spark,
+            lambda: write_restaurants_and_ratings(listings, districts, mapping),
+            lambda: write_dishes(mapping),
+            lambda: output.write(schemas.MATCH_FLAG, flags),
+            lambda: output.write(schemas.REVIEW, warehouse.build_reviews(feeds.reviews, mapping)),
+        )
+
     run_together(
         spark,
-        write_restaurants_and_ratings,
-        lambda: output.write(schemas.MATCH_FLAG, flags),
-        lambda: output.write(schemas.DISH, warehouse.build_dishes(feeds.dishes, mapping)),
+        write_matched_tables,
+        lambda: output.write(schemas.CITY, warehouse.build_cities(spark)),
+        lambda: output.write(schemas.PLATFORM, warehouse.build_platforms(spark)),
+        lambda: output.write(schemas.FOOD_TYPE, warehouse.build_food_types(categories)),
         lambda: output.write(schemas.USER, warehouse.build_users(feeds.reviews)),
-        lambda: output.write(schemas.REVIEW, warehouse.build_reviews(feeds.reviews, mapping)),
         lambda: report_malformed_dishes(feeds.dishes[PRIMARY], reports),
     )
 
@@ -64,31 +89,51 @@ def report_malformed_dishes(primary_dishes: DataFrame, reports: TableFolder) ->
     log.info("Dropped %d dishes without a usable restaurant id; see %s.", dropped, reports.root)
 
 
-def enforce_constraints(source: TableFolder, output: TableFolder, reports: TableFolder) -> None:
+def enforce_constraints(
+    source: TableFolder, output: TableFolder, reports: TableFolder, unique: Collection[Table] = ()
+) -> None:
     """Stage 2: remove incomplete rows and repeated keys from the eleven tables, and repair the food types.
 
-    Dish ids are repaired here already. Otherwise '5' and '5.0' would both survive and collide later.
+    Each table is scanned twice, once for both reports and once to be written. Those that are known to be `unique` are
+    not shuffled. Dish ids are repaired here already; otherwise '5' and '5.0' would both survive and collide later.
     """
     tables = source.read_all(schemas.INITIAL_TABLES)
     tables[schemas.DISH] = constraints.strip_float_suffix(tables[schemas.DISH])
     tables[schemas.FOOD_TYPE] = constraints.fix_unknown_food_type(tables[schemas.FOOD_TYPE])
-    strict = {table: df for table, df in tables.items() if table != schemas.FOOD_TYPE}
-    # The reports come first, because the writes below may replace what they describe.
-    reports.write_all(
-        {report.CLEANING: constraints.constraint_losses(tables), report.NULLS: profiling.null_profile(strict)}
-    )
-    enforced = {table: constraints.enforce(df, table) for table, df in tables.items()}
-    food_types = output.write(schemas.FOOD_TYPE, enforced.pop(schemas.FOOD_TYPE))
-    enforced[schemas.RESTAURANT] = constraints.repair_food_types(enforced[schemas.RESTAURANT], food_types)
-    output.write_all(enforced)
+    enforced = {table: constraints.enforce(df, table, table in unique) for table, df in tables.items()}
+    food_types, restaurants = enforced.pop(schemas.FOOD_TYPE), enforced.pop(schemas.RESTAURANT)
+
+    def write_reports() -> None:
+        census = materialize(constraints.take_census(tables, unique))
+        losses = constraints.constraint_losses(census, tables)
+        reports.write_all({report.CLEANING: losses, report.NULLS: constraints.null_counts(census)})
+
+    def write_food_types_and_restaurants() -> None:
+        stored = output.write(schemas.FOOD_TYPE, food_types)
+        output.write(schemas.RESTAURANT, constraints.repair_food_types(restaurants, stored))
+
+    writes = [write_food_types_and_restaurants, lambda: output.write_all(enforced), write_reports]
+    if output.root.is_same(source.root):
+        # In place, the reports must be done before the tables that they describe are replaced.
+        writes.pop()()
+    run_together(output.spark, *writes)
 
 
 def stored_mapping(folder: TableFolder) -> DataFrame:
-    """The folder's restaurant mapping, or one that changes nothing if there is none."""
-    if folder.has(schemas.RESTAURANT_MAPPING):
-        return folder.read(schemas.RESTAURANT_MAPPING)
-    log.warning("%s holds no restaurant mapping; no reference will change.", folder.root)
-    return empty_table(folder.spark, schemas.RESTAURANT_MAPPING)
+    """The folder's restaurant mapping, or one that changes nothing if there is none.
+
+    It may have been edited by hand. A pair that is listed twice counts once and a row that lacks an id is ignored,
+    but a secondary id with two different equivalents is an error.
+    """
+    if not folder.has(schemas.RESTAURANT_MAPPING):
+        log.warning("%s holds no restaurant mapping; no reference will change.", folder.root)
+        return empty_table(folder.spark, schemas.RESTAURANT_MAPPING)
+    pair = ["secondary_id", "primary_id"]
+    listed = folder.read(schemas.RESTAURANT_MAPPING).dropna(subset=pair)
+    mapping = materialize(listed.groupBy(*pair).agg(F.min("matched_on").alias("matched_on")))
+    if conflict := mapping.groupBy("secondary_id").count().where("count > 1").first():
+        raise ValueError(f"The mapping in {folder.root} gives {conflict.secondary_id} several equivalents.")
+    return mapping
 
 
 def reconcile_references(
@@ -127,6 +172,14 @@ def repair_dish_ids(dishes: DataFrame, output: TableFolder, reports: TableFolder
     return stored
 
 
+def repair_published_dishes(tables: TableFolder, reports: TableFolder) -> None:
+    """Stages 4 and 5 on a published warehouse, in place. Of dishes whose repaired ids are equal, the first stays."""
+    tables.require(schemas.FINAL_DISH, schemas.FINAL_RESTAURANT)
+    repaired = repair_dish_ids(tables.read(schemas.FINAL_DISH), ParquetFolder.temporary(tables.spark), reports)
+    unique = keep_first(repaired, [schemas.DISH.key], schemas.DISH.order)
+    drop_orphan_dishes(unique, tables.read(schemas.FINAL_RESTAURANT), tables, reports)
+
+
 def report_repaired_ids(counts: Mapping[str, int], reports: TableFolder) -> None:
     log.info("Repaired dish ids: %s", dict(counts))
     reports.write(report.REPAIRED_IDS, literal_table(reports.spark, report.REPAIRED_IDS.ddl, counts.items()))
@@ -164,13 +217,12 @@ def validate_users(users: DataFrame, reviews: DataFrame, reports: TableFolder) -
 def attach_labels(raw: TableFolder, reviews: DataFrame, output: TableFolder) -> dict[Table, DataFrame]:
     """Stage 7: write the labels whose review is published, and quarantine the rest.
 
-    If either label feed is absent, the stage is skipped. Both tables are then empty, so that no labels of an earlier
-    run are left pointing at the new reviews.
+    If either label feed is absent, the stage is skipped: it writes nothing and returns no tables.
     """
     absent = [platform.labels.name for platform in PLATFORMS if not raw.has(platform.labels)]
     if absent:
         log.warning("Skipping the labels: %s lacks %s.", raw.root, " and ".join(absent))
-        return output.write_all({table: empty_table(output.spark, table) for table in schemas.LABEL_TABLES})
+        return {}
     raw.require(*(platform.labels for platform in PLATFORMS))
     labels = merging.merge_labels({platform: raw.read(platform.labels) for platform in PLATFORMS})
     judged = materialize(constraints.judge_labels(labels, reviews))

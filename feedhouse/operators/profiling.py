@@ -50,6 +50,29 @@ def key_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return totals_per_table(per_key, tables, row_count=total("count"), distinct_keys=F.count("key"))
 
 
+def control_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """`key_counts`, and each table's null values and the code points in its text columns."""
+
+    def measures(table: Table, df: DataFrame) -> DataFrame:
+        texts = [name for name, kind in table.types.items() if kind == "string"]
+        nulls = " + ".join(f"int(`{name}` IS NULL)" for name in table.columns)
+        lengths = " + ".join(["0L", *(f"coalesce(length(`{name}`), 0)" for name in texts)])
+        return df.select(key_text(table), F.expr(nulls).alias("nulls"), F.expr(lengths).alias("length"))
+
+    rows = union_tagged({table.name: measures(table, df) for table, df in tables.items()}, "table_name")
+    per_key = rows.groupBy("table_name", "key").agg(
+        F.count("*").alias("rows"), F.sum("nulls").alias("nulls"), F.sum("length").alias("length")
+    )
+    return totals_per_table(
+        per_key,
+        tables,
+        row_count=total("rows"),
+        distinct_keys=F.count("key"),
+        null_cells=total("nulls"),
+        text_length=total("length"),
+    )
+
+
 def key_text(table: Table) -> Column:
     """The table's key as a text column `key`, so that tables with different key types can be stacked."""
     return F.col(table.key).cast("string").alias("key")

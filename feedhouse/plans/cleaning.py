@@ -18,6 +18,7 @@ from feedhouse.operators.filtering import is_complete
 from feedhouse.operators.joins import recode, skew_join
 from feedhouse.operators.numbering import extend_dimension, ids_by_first_seen, ids_by_frequency
 from feedhouse.platforms import PRIMARY, SERVED_CITIES, UNKNOWN, Platform
+from feedhouse.sources.scratch import materialize
 
 # The city ("other") of a primary listing whose district is not a known one.
 OTHER_CITY = "Khác"
@@ -36,7 +37,7 @@ def place_primary_restaurants(raw: DataFrame, known_districts: DataFrame, place_
 
 def number_primary_places(placed: DataFrame) -> DataFrame:
     """Finish cleaning primary listings by numbering their cities in order of appearance."""
-    cities = ids_by_first_seen(placed, "city_name", "row_no", "city_id")
+    cities = materialize(ids_by_first_seen(placed, "city_name", "row_no", "city_id"))
     return skew_join(placed, cities, "city_name", "left").select(*schemas.CLEANED[schemas.PRIMARY_RESTAURANTS].columns)
 
 
@@ -68,12 +69,17 @@ def secondary_districts(placed: DataFrame, known_districts: DataFrame) -> DataFr
 
 
 def number_secondary_places(placed: DataFrame, known_districts: DataFrame) -> DataFrame:
-    """Finish cleaning secondary listings by adding city and district ids, 0 where the name is null."""
+    """Finish cleaning secondary listings by adding city and district ids, 0 where the name is null.
+
+    Two cities hold most listings. The dimensions are stored so that Spark knows their size when it plans the joins,
+    and broadcasts them instead of first shuffling the listings by name.
+    """
     cities, districts = run_together(
         placed.sparkSession,
-        lambda: secondary_cities(placed).select("city_name", "city_id"),
-        lambda: secondary_districts(placed, known_districts).selectExpr("district_name AS lower_name", "district_id"),
+        lambda: materialize(secondary_cities(placed).select("city_name", "city_id")),
+        lambda: materialize(secondary_districts(placed, known_districts).select("district_name", "district_id")),
     )
+    districts = districts.withColumnRenamed("district_name", "lower_name")
     listings = skew_join(placed.withColumn("lower_name", F.lower("district_name")), cities, "city_name", "left")
     numbered = skew_join(listings, districts, "lower_name", "left").fillna(0, ["city_id", "district_id"])
     return numbered.select(*schemas.CLEANED[schemas.SECONDARY_RESTAURANTS].columns)

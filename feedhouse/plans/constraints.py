@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
@@ -26,9 +26,10 @@ DEFAULT_FOOD_TYPE = 1
 _DISH_ID_COLUMNS = ("dish_id", "category_id")
 
 
-def enforce(df: DataFrame, table: Table) -> DataFrame:
+def enforce(df: DataFrame, table: Table, is_unique: bool = False) -> DataFrame:
     """Drop incomplete rows, then keep each key's first row, so a later complete record replaces a broken one."""
-    return keep_first(drop_incomplete(df, _required_columns(table)), [table.key], table.order or table.columns)
+    complete = drop_incomplete(df, _required_columns(table))
+    return complete if is_unique else keep_first(complete, [table.key], table.order or table.columns)
 
 
 def _required_columns(table: Table) -> list[str]:
@@ -36,26 +37,48 @@ def _required_columns(table: Table) -> list[str]:
     return [] if table == schemas.FOOD_TYPE else table.columns
 
 
-def constraint_losses(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """How many rows `enforce` takes from each table, and why."""
+def take_census(tables: Mapping[Table, DataFrame], unique: Collection[Table] = ()) -> DataFrame:
+    """Per table and set of `null_columns`: its `rows`, and among complete rows the `repeated_keys` and their `repeats`.
+
+    This is the one pass that `constraint_losses` and `null_counts` need. It shuffles only keys, and not even those
+    for the tables that are known to be `unique`.
+    """
+
+    def findings(table: Table, df: DataFrame) -> DataFrame:
+        required = _required_columns(table)
+        names = ", ".join(f"if(`{column}` IS NULL, '{column}', NULL)" for column in required) or "NULL"
+        key = F.when(F.lit(table not in unique) & is_complete(required), F.struct(profiling.key_text(table)))
+        return df.select(F.expr(f"concat_ws(',', {names})").alias("null_columns"), key.cast("string").alias("key"))
+
+    stacked = union_tagged({table.name: findings(table, df) for table, df in tables.items()}, "table_name")
+    per_key = stacked.groupBy("table_name", "null_columns", "key").count()
+    repeats = F.when(F.isnotnull("key"), F.col("count") - 1)
+    return per_key.groupBy("table_name", "null_columns").agg(
+        F.sum("count").alias("rows"), F.count_if(repeats > 0).alias("repeated_keys"), total(repeats).alias("repeats")
+    )
 
-    def usable_key(table: Table) -> Column:
-        return F.when(is_complete(_required_columns(table)), F.struct(profiling.key_text(table))).alias("usable_key")
 
-    keys = {table.name: df.select(usable_key(table)) for table, df in tables.items()}
-    per_key = union_tagged(keys, "table_name").groupBy("table_name", "usable_key").count()
-    usable, rows = F.col("usable_key").isNotNull(), F.col("count")
+def constraint_losses(census: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """How many rows `enforce` takes from each table, and why."""
+    null_rows = total(F.when(F.col("null_columns") != "", F.col("rows")))
     return profiling.totals_per_table(
-        per_key,
+        census,
         tables,
-        original_rows=total(rows),
-        null_rows=total(F.when(~usable, rows)),
-        repeated_keys=F.count_if(usable & (rows > 1)),
-        duplicate_rows=total(F.when(usable, rows - 1)),
-        final_rows=F.count_if(usable),
+        original_rows=total("rows"),
+        null_rows=null_rows,
+        repeated_keys=total("repeated_keys"),
+        duplicate_rows=total("repeats"),
+        final_rows=total("rows") - null_rows - total("repeats"),
     )
 
 
+def null_counts(census: DataFrame) -> DataFrame:
+    """One row per required column that holds nulls, with their number and the size of its table."""
+    sized = census.withColumn("table_rows", F.sum("rows").over(Window.partitionBy("table_name")))
+    named = sized.withColumn("column_name", F.explode(F.split("null_columns", ","))).where("column_name != ''")
+    return named.groupBy("table_name", "column_name", "table_rows").agg(F.sum("rows").alias("null_count"))
+
+
 def fix_unknown_food_type(food_types: DataFrame) -> DataFrame:
     """Make sure that the default id exists and that id 0 does not.
 
@@ -136,7 +159,11 @@ def judge_labels(labels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def renumber_labels(labels: DataFrame) -> DataFrame:
-    """Replace the delivered label ids, which collide, by 1..n: primary labels first, each feed in its own order."""
+    """Replace the delivered label ids, which collide, by those of `number_labels`."""
     rows = labels.select("feed", "row_no", "label", "rating_label", "rating_id")
-    numbered = number_rows(rows, [F.col("feed") != PRIMARY.name, "row_no"], "feedback_label_id")
-    return numbered.select("feedback_label_id", *rows.columns)
+    return number_labels(rows, "feedback_label_id").select("feedback_label_id", *rows.columns)
+
+
+def number_labels(labels: DataFrame, output: str) -> DataFrame:
+    """Number the labels 1..n: primary labels first, each feed in its own order."""
+    return number_rows(labels, [F.col("feed") != PRIMARY.name, "row_no"], output)

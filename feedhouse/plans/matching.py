@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
-from feedhouse.functions.ids import unprefixed
+from feedhouse.functions.ids import prefixed, unprefixed
 from feedhouse.functions.places import normalize_address
 from feedhouse.functions.text import normalize_name
-from feedhouse.operators.joins import flag_references, recode, skew_join, union_all, union_tagged
+from feedhouse.operators.joins import drop_orphans, flag_references, recode, skew_join, union_all, union_tagged
 from feedhouse.operators.profiling import total, totals_per_group
 from feedhouse.operators.ranking import keep_first, top_k_per_group
 from feedhouse.plans.merging import PerPlatform, restaurant_id, stack
@@ -37,13 +37,12 @@ def served_listings(restaurants: PerPlatform) -> DataFrame:
     }
     city = F.col("city_name")
     listings = stack(renamed, restaurant_id=restaurant_id).where(city.isin(*SERVED_CITIES)).drop("district_id")
-    return listings.withColumns(
-        {
-            "city_id": F.coalesce(*(F.when(city == name, id_) for name, id_ in SERVED_CITIES.items())).cast("bigint"),
-            "std_name": normalize_name("restaurant_name"),
-            "std_address": normalize_address("address"),
-        }
-    )
+    city_id = F.coalesce(*(F.when(city == name, id_) for name, id_ in SERVED_CITIES.items())).cast("bigint")
+    return listings.withColumns({"city_id": city_id, **normalized_columns()})
+
+
+def normalized_columns() -> dict[str, Column]:
+    return {"std_name": normalize_name("restaurant_name"), "std_address": normalize_address("address")}
 
 
 def match_keys(listings: DataFrame) -> DataFrame:
@@ -84,6 +83,30 @@ def shared_match_keys(keys: DataFrame) -> DataFrame:
     return counts.where("primary_rows > 0 AND secondary_rows > 0")
 
 
+def match_accuracy(mappings: Mapping[str, DataFrame], listings: DataFrame, checks: DataFrame) -> DataFrame:
+    """Precision and recall of each named mapping on the served secondary restaurants that clerks have checked.
+
+    A restaurant's last check counts that either names a primary listing or says that there is none.
+    """
+    found = prefixed(PRIMARY.prefix, F.when(F.col("verdict") == "found", F.col("found_id")))
+    decisive = checks.where(found.isNotNull() | (F.col("verdict") == "absent"))
+    decisive = decisive.select(restaurant_id(SECONDARY).alias("restaurant_id"), found.alias("found_id"), "row_no")
+    checked = drop_orphans(keep_first(decisive, ["restaurant_id"], [F.desc("row_no")]), listings, "restaurant_id")
+    compared = {name: checked.join(equivalents(mapping), "restaurant_id", "left") for name, mapping in mappings.items()}
+    counts = totals_per_group(
+        union_tagged(compared, "matcher"),
+        ["matcher"],
+        [(name,) for name in mappings],
+        checked=F.count("restaurant_id"),
+        on_both_platforms=F.count("found_id"),
+        matched=F.count("primary_id"),
+        correct=F.count_if(F.col("primary_id") == F.col("found_id")),
+    )
+    return counts.withColumns(
+        {"precision": F.try_divide("correct", "matched"), "recall": F.try_divide("correct", "on_both_platforms")}
+    )
+
+
 def equivalents(mapping: DataFrame) -> DataFrame:
     """The mapping as a lookup on `restaurant_id`."""
     return mapping.selectExpr("secondary_id AS restaurant_id", "primary_id")

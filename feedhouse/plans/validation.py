@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse import schemas
 from feedhouse.functions.ids import has_float_suffix
 from feedhouse.functions.numbers import to_number, to_whole_number
 from feedhouse.functions.text import normalize_name
@@ -23,7 +24,6 @@ from feedhouse.sources.scratch import materialize
 
 EXAMPLES = 5
 IMPLAUSIBLE_PRICE_FACTOR = 10
-MIN_NAMESAKES = 5
 
 # The columns of each raw feed that should hold numbers.
 NUMERIC_COLUMNS = {
@@ -172,6 +172,16 @@ def listing_funnel(raw: PerPlatform, cleaned: PerPlatform, served: DataFrame, pu
     return reached.groupBy(*record).agg(F.lit(list(steps))[F.max("step")].alias("outcome"))
 
 
+def record_origins(published: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each published restaurant, dish, user, review and label, the feed and record that it came from."""
+    feed = F.coalesce(*(F.when(F.col("platform_id") == own.warehouse_id, own.name) for own in PLATFORMS))
+    tables = {**published, schemas.USER: published[schemas.USER].withColumn("feed", feed)}
+    traced = (schemas.FINAL_RESTAURANT, schemas.FINAL_DISH, schemas.USER, schemas.FINAL_REVIEW, schemas.FEEDBACK_LABEL)
+    named = {table.name: tables[table].withColumn("record_id", F.col(table.key or "rating_id")) for table in traced}
+    stacked = union_tagged(named, "table_name")
+    return stacked.selectExpr("table_name", "feed", "row_no AS record_no", "record_id", "restaurant_id")
+
+
 def orphan_dishes(dishes: DataFrame, restaurants: DataFrame, raw_listings: PerPlatform) -> DataFrame:
     """Per restaurant id that dishes name but the warehouse lacks: the dishes lost, and whether it was ever crawled."""
     menus = dishes.groupBy("restaurant_id").agg(F.count("*").alias("dishes"))
@@ -180,10 +190,13 @@ def orphan_dishes(dishes: DataFrame, restaurants: DataFrame, raw_listings: PerPl
 
 
 def price_outliers(dishes: DataFrame, factor: float = IMPLAUSIBLE_PRICE_FACTOR) -> DataFrame:
-    """Dishes that cost over `factor` times more or less than the median of their namesakes, such as '35.000' as 35."""
+    """Dishes that cost over `factor` times more or less than the median of their namesakes, such as '35.000' as 35.
+
+    Every name counts, however rare. `namesakes` says how many priced dishes the median rests on.
+    """
     priced = dishes.where("price > 0").select("dish_id", normalize_name("item_name").alias("dish_name"), "price")
     priced = materialize(priced.where("dish_name != ''"))
-    usual = exact_quantiles(priced, "dish_name", "price", {"median_price": 0.5}).where(F.col("size") >= MIN_NAMESAKES)
+    usual = exact_quantiles(priced, "dish_name", "price", {"median_price": 0.5})
     price, median = F.col("price"), F.col("median_price")
     implausible = skew_join(priced, usual, "dish_name").where((price > median * factor) | (price * factor < median))
-    return implausible.select("dish_id", "dish_name", "price", "median_price")
+    return implausible.select("dish_id", "dish_name", "price", "median_price", F.col("size").alias("namesakes"))

@@ -21,12 +21,18 @@ from feedhouse.sources.scratch import materialize
 
 
 class WarehouseViews:
-    """Wires the plans together. A view is built when first asked for, from only the feeds that it depends on."""
+    """Wires the plans together. A view is built when first asked for, from only the feeds that it depends on.
 
-    def __init__(self, raw: TableFolder, as_of: datetime, rules: TableFolder | None = None):
+    With `store_listings`, the listing feeds are cleaned once and stored, for plans that use them more than once.
+    """
+
+    def __init__(
+        self, raw: TableFolder, as_of: datetime, rules: TableFolder | None = None, store_listings: bool = False
+    ):
         self.raw = raw
         self.rules = rules or raw
         self.as_of = as_of
+        self.store_listings = store_listings
 
     # Cleaned feeds
 
@@ -88,7 +94,9 @@ class WarehouseViews:
 
     @cached_property
     def listings(self) -> DataFrame:
-        return matching.served_listings(self.placed)
+        served, normalized = matching.served_listings(self.placed), matching.normalized_columns()
+        # Normalising addresses is the dearest step, and only matching needs it.
+        return materialize(served.drop(*normalized)).withColumns(normalized) if self.store_listings else served
 
     @cached_property
     def match_keys(self) -> DataFrame:
@@ -103,7 +111,7 @@ class WarehouseViews:
 
     @cached_property
     def districts(self) -> DataFrame:
-        return warehouse.build_districts(self.listings)
+        return materialize(warehouse.build_districts(self.listings))
 
     @cached_property
     def initial_dishes(self) -> DataFrame:
@@ -124,7 +132,9 @@ class WarehouseViews:
 
     @cached_property
     def initial_platform_ratings(self) -> DataFrame:
-        return warehouse.build_platform_ratings(warehouse.with_categories(self.listings, self.categories), self.mapping)
+        rated = warehouse.with_categories(self.listings, self.categories).select(*warehouse.RATED_COLUMNS)
+        stored = run_together(self.raw.spark, lambda: materialize(rated), lambda: self.mapping)
+        return warehouse.build_platform_ratings(*stored)
 
     @cached_property
     def match_flags(self) -> DataFrame:

@@ -17,6 +17,8 @@ from feedhouse.sources.literal import literal_table
 
 NO_FOOD_TYPE = 0
 
+# The columns of the first restaurant table that `rating_entries` reads.
+RATED_COLUMNS = ["feed", "row_no", "category_row_no", "restaurant_id", "restaurant_rating"]
 # The columns of `rating_entries` that give the order of the platform rating table.
 RATING_ORDER = ["secondary_id", "block", "row_no", "category_row_no"]
 
@@ -53,12 +55,16 @@ def first_categories(categories: DataFrame) -> DataFrame:
 
 
 def with_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per listing and category record. Without a record, `category_row_no` and `food_type_id` are 0."""
+    """One row per listing and category record. Without a record, `category_row_no` and `food_type_id` are 0.
+
+    Only the primary platform has categories, so secondary listings bypass the join.
+    """
     records = categories.select(
         merging.restaurant_id(PRIMARY).alias("restaurant_id"), F.col("row_no").alias("category_row_no"), _food_type_id()
     )
-    joined = skew_join(listings, records, "restaurant_id", "left")
-    return joined.fillna({"category_row_no": 0, "food_type_id": NO_FOOD_TYPE})
+    is_primary = F.col("feed") == PRIMARY.name
+    joined = skew_join(listings.where(is_primary), records, "restaurant_id", "left")
+    return union_all([joined, listings.where(~is_primary)]).fillna({"category_row_no": 0, "food_type_id": NO_FOOD_TYPE})
 
 
 def _food_type_id() -> Column:
@@ -114,7 +120,7 @@ def rating_entries(restaurants: DataFrame, mapping: DataFrame) -> DataFrame:
     Primary listings come first, then unmatched secondary ones. Each match then adds two rows under the primary id:
     the secondary platform's rating, and the primary platform's once more.
     """
-    own = restaurants.select("feed", "row_no", "category_row_no", "restaurant_id", "restaurant_rating")
+    own = restaurants.select(*RATED_COLUMNS)
     primary, secondary = (own.where(F.col("feed") == platform.name).drop("feed") for platform in PLATFORMS)
     blocks = [
         (PRIMARY, primary),

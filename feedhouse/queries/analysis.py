@@ -17,7 +17,7 @@ from feedhouse.sources.scratch import materialize
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables that the charts need, run the analysis job on them, and return its headline figures."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     stored, results = workspace(spark)
     stored.write_all(
         {
@@ -78,20 +78,20 @@ def reviews_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per restaurant with its menu size, median price and collected reviews."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     dishes = materialize(crawl.unique_dishes.select("restaurant_id", "price"))
     return marts.restaurant_scorecard(crawl.published_listings, dishes, crawl.reviews)
 
 
 def restaurant_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's score on every aspect that its reviews mention."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return marts.restaurant_aspect_scores(crawl.published_listings, crawl.reviews, crawl.merged_labels)
 
 
 def platform_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both platforms' ratings of every restaurant that is listed on both."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     # Further category records would only repeat primary ratings, so the categories need not be joined.
     listings = crawl.listings.withColumn("category_row_no", F.lit(0))
     return marts.platform_rating_gap(warehouse.rating_entries(listings, crawl.mapping), warehouse.RATING_ORDER)
@@ -99,24 +99,24 @@ def platform_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_platform_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the same dish of the same restaurant costs on each platform."""
-    return marts.cross_platform_prices(views(spark, data_dir).dishes)
+    return marts.cross_platform_prices(views(spark, data_dir, store_listings=True).dishes)
 
 
 def top_restaurants_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best restaurants of every district, by the reviews collected from both platforms."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return marts.top_restaurants_by_district(crawl.published_listings, crawl.reviews)
 
 
 def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume, distinct users and mean rating per city and month."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return marts.monthly_review_trend(crawl.published_listings, crawl.reviews)
 
 
 def distinct_places_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants per district, per city and overall, counting those on both platforms once."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return marts.distinct_places_rollup(crawl.published_listings, crawl.mapping)
 
 
@@ -128,7 +128,7 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the dish prices of each food type."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return estimates.approx_price_quartiles(crawl.typed_listings, crawl.unique_dishes)
 
 

@@ -7,15 +7,16 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from feedhouse.jobs.feeds import clean_feeds
+from feedhouse.jobs.run import WarehouseRun
 from feedhouse.plans.views import WarehouseViews
-from feedhouse.sources.folders import ParquetFolder
+from feedhouse.sources.folders import ParquetFolder, TableFolder
 
 # When the crawl ended; "3 days ago" in a review counts back from here.
 AS_OF = datetime(2025, 5, 1, 0, 10)
 
 
-def views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> WarehouseViews:
-    return WarehouseViews(ParquetFolder(spark, data_dir), as_of)
+def views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_listings: bool = False) -> WarehouseViews:
+    return WarehouseViews(ParquetFolder(spark, data_dir), as_of, store_listings=store_listings)
 
 
 def cleaned_folder(spark: SparkSession, data_dir: str) -> ParquetFolder:
@@ -25,6 +26,14 @@ def cleaned_folder(spark: SparkSession, data_dir: str) -> ParquetFolder:
     return cleaned
 
 
+def published_folder(raw: TableFolder) -> ParquetFolder:
+    """Clean the feeds and build the whole warehouse in a temporary folder."""
+    cleaned, published = ParquetFolder.temporary(raw.spark), ParquetFolder.temporary(raw.spark)
+    clean_feeds(raw, cleaned, AS_OF)
+    WarehouseRun(cleaned, raw, published).run()
+    return published
+
+
 def workspace(spark: SparkSession) -> tuple[ParquetFolder, ParquetFolder]:
     """Temporary folders for a job's tables and for its reports."""
     output = ParquetFolder.temporary(spark)

@@ -1,4 +1,7 @@
-"""Predictions and learned groupings. Each model is trained on the given feeds and logs its held-out quality."""
+"""Predictions and learned groupings, trained on the given feeds.
+
+A predictive query writes its held-out quality as a table to `reports`, or else to a temporary folder.
+"""
 
 from __future__ import annotations
 
@@ -6,42 +9,49 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse import schemas
 from feedhouse.concurrency import run_together
+from feedhouse.jobs.derived import report_quality
 from feedhouse.learning import aspects, complaints, fair_ratings, food_types, matcher, recommendations, sentiment, zones
 from feedhouse.learning.evaluation import QUALITY_DDL
-from feedhouse.plans import linkage
+from feedhouse.plans import linkage, matching
 from feedhouse.queries.crawl import views
+from feedhouse.sources.folders import ParquetFolder, TableFolder
 from feedhouse.sources.literal import literal_table
 from feedhouse.sources.scratch import materialize
 
 
-def predict_review_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_review_aspects(spark: SparkSession, data_dir: str, reports: TableFolder | None = None) -> DataFrame:
     """The aspects that each review talks about, learned from the delivered labels."""
     crawl = views(spark, data_dir)
-    return aspects.predict_review_aspects(crawl.unique_reviews, crawl.merged_labels).rows
+    predicted = aspects.predict_review_aspects(crawl.unique_reviews, crawl.merged_labels)
+    return report_quality("predict_review_aspects", predicted, reports or ParquetFolder.temporary(spark))
 
 
-def predict_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_review_sentiment(spark: SparkSession, data_dir: str, reports: TableFolder | None = None) -> DataFrame:
     """A sentiment score for each review, learned from the delivered scores."""
     crawl = views(spark, data_dir)
-    return sentiment.predict_review_sentiment(crawl.unique_reviews, crawl.merged_labels).rows
+    predicted = sentiment.predict_review_sentiment(crawl.unique_reviews, crawl.merged_labels)
+    return report_quality("predict_review_sentiment", predicted, reports or ParquetFolder.temporary(spark))
 
 
-def predict_food_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_food_types(spark: SparkSession, data_dir: str, reports: TableFolder | None = None) -> DataFrame:
     """A food type for each restaurant, learned from the names and menus of those that have one."""
-    crawl = views(spark, data_dir)
-    return food_types.predict_food_types(crawl.typed_listings, crawl.unique_dishes).rows
+    crawl = views(spark, data_dir, store_listings=True)
+    predicted = food_types.predict_food_types(crawl.typed_listings, crawl.unique_dishes)
+    return report_quality("predict_food_types", predicted, reports or ParquetFolder.temporary(spark))
 
 
-def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_restaurants(spark: SparkSession, data_dir: str, reports: TableFolder | None = None) -> DataFrame:
     """Ten new restaurants for each active user."""
-    crawl = views(spark, data_dir)
-    return recommendations.recommend_restaurants(crawl.published_listings, crawl.reviews).rows
+    crawl = views(spark, data_dir, store_listings=True)
+    predicted = recommendations.recommend_restaurants(crawl.published_listings, crawl.reviews)
+    return report_quality("recommend_restaurants", predicted, reports or ParquetFolder.temporary(spark))
 
 
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the four predictive models, and set each one's held-out score beside that of the obvious guess."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     reviews = materialize(crawl.reviews)
     restaurants = materialize(crawl.typed_listings.select("restaurant_id", "restaurant_name", "food_type_id", "row_no"))
     models = run_together(
@@ -66,10 +76,18 @@ def dining_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_listing_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact matches confirmed or rejected, and missed ones found, by a model of name, address, position and menu."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return matcher.learned_matches(crawl.listings, linkage.menu_items(crawl.clean_dishes), crawl.mapping)
 
 
+def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of exact and of learned matching against the clerks' checks, which neither has seen."""
+    crawl = views(spark, data_dir, store_listings=True)
+    learned = matcher.learned_matches(crawl.listings, linkage.menu_items(crawl.clean_dishes), crawl.mapping)
+    mappings = {"exact": crawl.mapping, "learned": learned.where("verdict != 'rejected'")}
+    return matching.match_accuracy(mappings, crawl.listings, crawl.raw.read(schemas.LISTING_CHECKS))
+
+
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics of complaint found in poorly rated reviews, with their weight for each restaurant."""
     return complaints.complaint_topics(views(spark, data_dir).reviews)

@@ -20,12 +20,12 @@ def match_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served secondary listing, marked as a duplicate or not."""
-    return views(spark, data_dir).match_flags
+    return views(spark, data_dir, store_listings=True).match_flags
 
 
 def unmatched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published restaurants that only the secondary platform lists."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return matching.unmatched_restaurants(crawl.published_listings, crawl.mapping)
 
 
@@ -36,13 +36,13 @@ def shared_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, how far apart the two listings are and whether that makes it doubtful."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return linkage.match_distance_audit(crawl.published_listings, crawl.mapping)
 
 
 def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed matches for unmatched secondary restaurants: nearly the same name at nearly the same position."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return linkage.near_miss_matches(crawl.published_listings, crawl.mapping)
 
 

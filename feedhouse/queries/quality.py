@@ -14,6 +14,7 @@ from feedhouse.plans.views import WarehouseViews
 from feedhouse.platforms import PLATFORMS
 from feedhouse.queries.crawl import AS_OF, views
 from feedhouse.sources.folders import ParquetFolder
+from feedhouse.sources.scratch import materialize
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,35 +42,35 @@ def review_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw listing record, whether it was published or why not."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return validation.listing_funnel(crawl.raw_listings, crawl.placed, crawl.listings, crawl.published_listings)
 
 
 def orphan_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant ids whose dishes stage 5 drops, and whether a listing for them was ever crawled."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return validation.orphan_dishes(crawl.unique_dishes, crawl.published_listings, crawl.raw_listings)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published dishes whose price is more than ten times off the median of dishes with the same name."""
-    return validation.price_outliers(views(spark, data_dir).dishes)
+    return validation.price_outliers(views(spark, data_dir, store_listings=True).dishes)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the first warehouse tables that hold nulls, which will cost those tables rows."""
-    tables = views(spark, data_dir).initial_tables
+    tables = views(spark, data_dir, store_listings=True).initial_tables
     return profiling.null_profile({table: df for table, df in tables.items() if table != schemas.FOOD_TYPE})
 
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 6 on the first and on the published user and review tables, and return both verdicts."""
     crawl = views(spark, data_dir)
-    reports = ParquetFolder.temporary(spark)
+    users, reports = materialize(crawl.initial_users), ParquetFolder.temporary(spark)
     initial, final = run_together(
         spark,
-        lambda: stages.validate_users(crawl.initial_users, crawl.stacked_reviews, reports.subfolder("initial")),
-        lambda: stages.validate_users(crawl.users, crawl.unique_reviews, reports.subfolder("final")),
+        lambda: stages.validate_users(users, crawl.stacked_reviews, reports.subfolder("initial")),
+        lambda: stages.validate_users(users.dropna(), crawl.unique_reviews, reports.subfolder("final")),
     )
     return union_tagged({"initial": initial, "final": final}, "snapshot")
 
@@ -82,7 +83,7 @@ def reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans and unused parents for each of the published warehouse's ten foreign keys."""
-    return profiling.foreign_key_audit(views(spark, data_dir).linked_tables, schemas.FOREIGN_KEYS)
+    return profiling.foreign_key_audit(views(spark, data_dir, store_listings=True).linked_tables, schemas.FOREIGN_KEYS)
 
 
 def remap_report(spark: SparkSession, data_dir: str) -> DataFrame:

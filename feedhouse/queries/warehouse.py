@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
+from feedhouse.concurrency import run_together
+from feedhouse.jobs import export, quarantine, stages
 from feedhouse.jobs import reports as report
-from feedhouse.jobs import stages
-from feedhouse.jobs.feeds import CleanedFeeds
+from feedhouse.jobs.feeds import CleanedFeeds, clean_feeds
 from feedhouse.jobs.run import WarehouseRun
 from feedhouse.operators import profiling
 from feedhouse.operators.joins import union_all, union_tagged
-from feedhouse.plans import constraints, matching, merging, warehouse
+from feedhouse.plans import constraints, matching, merging, validation, warehouse
 from feedhouse.platforms import PRIMARY
-from feedhouse.queries.crawl import cleaned_folder, views, workspace
-from feedhouse.sources.folders import CsvFolder, ParquetFolder
+from feedhouse.queries.crawl import AS_OF, cleaned_folder, published_folder, views, workspace
+from feedhouse.sources.folders import CsvFolder, ParquetFolder, PlainCsvFolder
+from feedhouse.sources.literal import empty_table
 
 
 def run_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,28 @@ def run_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.summary()
 
 
+def run_from_plain_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the feeds over as CSV without row numbers, build from those files, and trace each row to its record."""
+    raw, plain, output = ParquetFolder(spark, data_dir), PlainCsvFolder.temporary(spark), CsvFolder.temporary(spark)
+    uncleaned = raw.read_all(feed for feed in schemas.RAW_FEEDS if feed not in schemas.CLEANED and raw.has(feed))
+    run_together(spark, lambda: clean_feeds(raw, plain, AS_OF), lambda: plain.save_all(uncleaned))
+    WarehouseRun(plain, plain, output).run()
+    return validation.record_origins(output.read_all(schemas.PUBLISHED_TABLES))
+
+
+def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, export it in the layout of the database, and describe the ten written tables."""
+    exported = CsvFolder.temporary(spark)
+    export.export_warehouse(published_folder(ParquetFolder(spark, data_dir)), exported)
+    return export.export_summary(exported)
+
+
+def enforce_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, quarantine its orphans and whatever depends on them, and list the broken references."""
+    stored = published_folder(ParquetFolder(spark, data_dir))
+    return quarantine.enforce_foreign_keys(stored, ParquetFolder.temporary(spark))
+
+
 def build_initial_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 1, and count the rows and keys of its eleven tables."""
     return profiling.key_counts(_initial_folder(spark, data_dir).read_all(schemas.INITIAL_TABLES))
@@ -65,7 +89,7 @@ def strip_float_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 5, and return the published dishes: complete, unique, and each of a published restaurant."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return stages.drop_orphan_dishes(crawl.unique_dishes, crawl.published_listings, *workspace(spark))
 
 
@@ -73,6 +97,7 @@ def build_feedback_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 7, and return every label with whether it was accepted or quarantined."""
     crawl = views(spark, data_dir)
     stored = stages.attach_labels(crawl.raw, crawl.complete_reviews, ParquetFolder.temporary(spark))
+    stored = stored or {schemas.FEEDBACK_LABEL: empty_table(spark, schemas.FEEDBACK_LABEL)}
     return union_all(df.withColumn("accepted", F.lit(table == schemas.FEEDBACK_LABEL)) for table, df in stored.items())
 
 
@@ -93,7 +118,7 @@ def build_food_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first restaurant table: one row per served listing and category record."""
-    crawl = views(spark, data_dir)
+    crawl = views(spark, data_dir, store_listings=True)
     return warehouse.build_restaurants(crawl.listings, crawl.categories, crawl.districts)
 
 
@@ -116,7 +141,7 @@ def build_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_platform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per platform, in which a matched restaurant has those of both."""
-    return views(spark, data_dir).initial_platform_ratings
+    return views(spark, data_dir, store_listings=True).initial_platform_ratings
 
 
 def final_food_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +151,7 @@ def final_food_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published restaurants: complete, unique, and each with a valid food type."""
-    return views(spark, data_dir).restaurants
+    return views(spark, data_dir, store_listings=True).restaurants
 
 
 def final_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,9 @@ RAW_FEEDS = (
     SECONDARY_LABELS,
 )
 
+# What clerks found when they looked secondary listings up on the primary platform.
+LISTING_CHECKS = _feed("listing_checks", "restaurant_id verdict found_id", "restaurant_id")
+
 KNOWN_DISTRICTS = Table("known_districts", "district_name string, district_id bigint, city_name string")
 PLACE_RULES = Table("place_rules", "rule_kind string, raw_value string, new_value string")
 
@@ -190,7 +193,7 @@ INITIAL_TABLES = (
 
 # The published warehouse
 
-_LABEL = f"{_ORIGIN}, feedback_label_id bigint, label string, rating_label double, rating_id string"
+_LABEL = "feedback_label_id bigint, label string, rating_label double, rating_id string"
 
 FINAL_FOOD_TYPE = Table("food_type", "food_type_id bigint, food_type_name string", "food_type_id")
 FINAL_RESTAURANT = Table(
@@ -200,8 +203,8 @@ FINAL_DISH = Table("dish", f"{_DISH}, {_ORIGIN}", "dish_id")
 FINAL_REVIEW = Table(
     "review", f"{_RATING}, feedback string, review_time string, review_date date, {_ORIGIN}", "rating_id"
 )
-FEEDBACK_LABEL = Table("feedback_label", _LABEL)
-REJECTED_FEEDBACK_LABEL = Table("rejected_feedback_label", _LABEL)
+FEEDBACK_LABEL = Table("feedback_label", f"{_ORIGIN}, {_LABEL}")
+REJECTED_FEEDBACK_LABEL = replace(FEEDBACK_LABEL, name="rejected_feedback_label")
 
 LABEL_TABLES = (FEEDBACK_LABEL, REJECTED_FEEDBACK_LABEL)
 PUBLISHED_TABLES = (
@@ -231,3 +234,23 @@ FOREIGN_KEYS = (
     ForeignKey(PLATFORM_RATING, PLATFORM),
     ForeignKey(FEEDBACK_LABEL, FINAL_REVIEW),
 )
+
+# The layout for a database import, by the published table that each comes from. The first column is the key.
+
+
+def _exported(name: str, ddl: str) -> Table:
+    return Table(name, ddl, ddl.split()[0])
+
+
+EXPORTED = {
+    CITY: _exported("City", CITY.ddl),
+    DISTRICT: _exported("District", DISTRICT.ddl),
+    PLATFORM: _exported("Platform", PLATFORM.ddl),
+    FINAL_FOOD_TYPE: _exported("Food_type", FINAL_FOOD_TYPE.ddl),
+    FINAL_RESTAURANT: _exported("Restaurant", f"{_LISTING}, city_id bigint, district_id bigint, food_type_id bigint"),
+    FINAL_DISH: _exported("Dish", _DISH),
+    USER: _exported("User", "user_id string, user_name string, platform_id bigint"),
+    FINAL_REVIEW: _exported("Review", f"{_RATING}, feedback string, review_time string"),
+    PLATFORM_RATING: _exported("Temp", PLATFORM_RATING.ddl.replace("unique_id", "UniqueID")),
+    FEEDBACK_LABEL: _exported("Feedback_label", _LABEL),
+}

@@ -55,10 +55,19 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir) -> None:
         assert_same_rows(rows(df), expected.fetchall())
 
 
+def file_times(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in Path(str(folder)).rglob("*")}
+
+
+def initial_plan(df: DataFrame) -> str:
+    """The physical plan before anything has run, and so before adaptive execution could mend it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(df: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return initial_plan(df).split("== Initial Plan ==")[0]
 
 
 def _sorted(tuples) -> list[tuple]:

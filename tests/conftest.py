@@ -1,9 +1,14 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from feedhouse.jobs.feeds import clean_feeds
+from feedhouse.jobs.run import WarehouseRun
+from feedhouse.queries.crawl import AS_OF
 from feedhouse.session import build_session
+from feedhouse.sources.folders import CsvFolder, ParquetFolder
 from tests.crawls import awkward_feeds, worked_example, write_crawl
 
 
@@ -60,3 +65,19 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_crawl(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def finished(spark, example_dir, tmp_path_factory) -> WarehouseRun:
+    """The warehouse of the worked example. Tests that change it take a `copy`."""
+    root = tmp_path_factory.mktemp("run")
+    raw, cleaned = ParquetFolder(spark, example_dir), ParquetFolder(spark, root / "cleaned")
+    clean_feeds(raw, cleaned, AS_OF)
+    run = WarehouseRun(cleaned, raw, CsvFolder(spark, root / "warehouse"))
+    run.run()
+    return run
+
+
+@pytest.fixture
+def copy(spark, finished, tmp_path) -> CsvFolder:
+    return CsvFolder(spark, shutil.copytree(str(finished.output.root), tmp_path / "copy"))

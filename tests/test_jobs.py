@@ -18,33 +18,14 @@ from feedhouse.queries import sql
 from feedhouse.queries.crawl import AS_OF, views
 from feedhouse.sources.folders import CsvFolder, ParquetFolder
 from feedhouse.sources.versioned import VersionedTable
-from tests.compare import assert_matches_sql, duck, rows, table
-from tests.crawls import awkward_feeds, listing, write_crawl
+from tests.compare import assert_matches_sql, duck, file_times, rows, table
+from tests.crawls import awkward_deliveries, listing, write_crawl
 
 
 def contents(folder) -> dict:
     return {layout.name: rows(df) for layout, df in folder.read_all(schemas.PUBLISHED_TABLES).items()}
 
 
-def file_times(folder) -> dict:
-    return {path: path.stat().st_mtime_ns for path in Path(str(folder)).rglob("*")}
-
-
-@pytest.fixture(scope="module")
-def finished(spark, example_dir, tmp_path_factory) -> WarehouseRun:
-    root = tmp_path_factory.mktemp("run")
-    raw, cleaned = ParquetFolder(spark, example_dir), ParquetFolder(spark, root / "cleaned")
-    feeds.clean_feeds(raw, cleaned, AS_OF)
-    run = WarehouseRun(cleaned, raw, CsvFolder(spark, root / "warehouse"))
-    run.run()
-    return run
-
-
-@pytest.fixture
-def copy(spark, finished, tmp_path) -> CsvFolder:
-    return CsvFolder(spark, shutil.copytree(str(finished.output.root), tmp_path / "copy"))
-
-
 def test_published_tables(finished):
     read = finished.output.read
     assert rows(read(schemas.FINAL_FOOD_TYPE)) == [(1, "Unknown"), (7, "NA")]
@@ -79,7 +60,7 @@ def test_a_failed_run_resumes_without_repeating_finished_stages(spark, finished,
     def attempt():
         return WarehouseRun(finished.cleaned, finished.raw, CsvFolder(spark, tmp_path)).run(resume=True)
 
-    def break_down(source, output, reports):
+    def break_down(source, output, reports, unique):
         output.write(schemas.REVIEW, source.read(schemas.REVIEW).limit(1))
         raise OSError("lost the cluster")
 
@@ -118,6 +99,54 @@ def test_a_match_added_by_hand_is_applied_in_place(spark, copy):
     assert rows(copy.read(schemas.FINAL_DISH), "dish_id") == [("B_10",), ("F_10",)]
 
 
+def test_a_repeated_match_multiplies_nothing_and_a_conflicting_one_is_refused(spark, copy):
+    def reconcile(*matches):
+        copy.write(schemas.RESTAURANT_MAPPING, table(spark, schemas.RESTAURANT_MAPPING.ddl, matches))
+        cli.main(["reconcile", "--warehouse", str(copy.root)])
+
+    before = [file_times(copy.path(layout)) for layout in (schemas.FINAL_DISH, schemas.FINAL_REVIEW)]
+    with pytest.raises(ValueError, match="F_3 several equivalents"):
+        reconcile(("F_3", "B_3", "name"), ("F_3", "B_2", "name"))
+    assert [file_times(copy.path(layout)) for layout in (schemas.FINAL_DISH, schemas.FINAL_REVIEW)] == before
+
+    reconcile(("F_3", "B_3", "name"), ("F_3", "B_3", "address"), ("F_3", None, "name"))
+    assert rows(copy.read(schemas.FINAL_REVIEW), "restaurant_id") == [("B_1",), ("B_1",), ("B_2",), ("B_3",)]
+    assert rows(copy.read(schemas.FINAL_DISH), "restaurant_id") == [("B_1",), ("B_1",), ("B_3",)]
+
+
+def test_repaired_dish_ids_stay_unique(spark, copy):
+    dishes = [(dish_id, "Phở", "B_1", "1", "Món", 1.0, "primary", n) for n, dish_id in enumerate(["B_5.0", "B_5"])]
+    copy.write(schemas.FINAL_DISH, table(spark, schemas.FINAL_DISH.ddl, dishes))
+    cli.main(["repair-dishes", "--warehouse", str(copy.root)])
+    assert rows(copy.read(schemas.FINAL_DISH), "dish_id", "row_no") == [("B_5", 0)]
+
+
+def test_an_absent_label_feed_leaves_the_published_labels_alone(copy, tmp_path):
+    before = file_times(copy.root)
+    cli.main(["label", "--warehouse", str(copy.root), "--raw", str(tmp_path / "mistyped")])
+    assert file_times(copy.root) == before
+
+
+def test_the_cleaning_summary(spark, tmp_path):
+    raw = write_crawl(
+        tmp_path / "raw",
+        primary_restaurants=[listing("1", "A", "1 A", latitude="10,8"), listing("1", "A", "1 A"), listing("2", None, "")],
+        secondary_restaurants=[listing("1", None, None), listing("2", "B", "2 B", city="Singapore")],
+        primary_dishes=[{"dish_id": "1", "restaurant_id": "1", "price": "29k"}, {"restaurant_id": "1.0"}],
+        primary_reviews=[{"rating_id": "1", "restaurant_id": None, "review_time": "hôm qua"}],
+    )
+    raw, cleaned = ParquetFolder(spark, raw), ParquetFolder(spark, tmp_path / "cleaned")
+    feeds.clean_feeds(raw, cleaned, AS_OF)
+    assert rows(feeds.cleaning_summary(raw, cleaned)) == [
+        ("primary_dishes", 2, 2, 2, 2),
+        ("primary_restaurants", 3, 2, 1, 1),
+        ("primary_reviews", 1, 1, 2, 0),
+        ("secondary_dishes", 0, 0, 0, 0),
+        ("secondary_restaurants", 2, 1, 2, 1),
+        ("secondary_reviews", 0, 0, 0, 0),
+    ]
+
+
 def test_an_absent_mapping_changes_nothing(spark, finished, tmp_path):
     output, children = ParquetFolder(spark, tmp_path), finished.initial.read_all([schemas.DISH])
     stored = stages.reconcile_references(children, stages.stored_mapping(output), output, output)
@@ -178,11 +207,6 @@ def test_plain_csv_feeds_without_row_numbers_are_cleaned(spark, finished, exampl
         assert rows(output.read(schemas.CLEANED[feed])) == rows(finished.cleaned.read(schemas.CLEANED[feed]))
 
 
-def awkward_deliveries(folder: Path, count: int) -> list[str]:
-    whole = awkward_feeds()
-    return [write_crawl(folder / str(n), **{feed: whole[feed][n::count] for feed in whole}) for n in range(count)]
-
-
 def test_prices_do_not_depend_on_the_order_or_repetition_of_deliveries(spark, awkward_dir, tmp_path):
     first, second, third = awkward_deliveries(tmp_path, 3)
     for delivery in (third, first, third, second):

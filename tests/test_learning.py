@@ -14,21 +14,70 @@ from feedhouse.learning.food_types import predict_food_types
 from feedhouse.learning.recommendations import recommend_restaurants
 from feedhouse.learning.sentiment import predict_review_sentiment
 from feedhouse.learning.zones import dining_zones
-from feedhouse.queries import learning
-from tests.compare import assert_same_rows, rows, table
+from feedhouse.queries import learning, sql
+from feedhouse.sources.folders import ParquetFolder
+from tests.compare import assert_same_rows, duck, rows, table
 from tests.crawls import listing, write_crawl
 
 TEXTS = "rating_id string, row_no bigint, feedback string"
 LABELS = "rating_id string, label string, rating_label double"
 
 
-def test_every_model_clearly_beats_the_obvious_guess(spark, data_root):
-    quality = {row.model: row for row in learning.model_quality(spark, str(data_root / "sf0.01")).collect()}
-    assert min(row.held_out for row in quality.values()) >= 50
-    assert quality["review_aspects"].score >= quality["review_aspects"].baseline + 0.25
-    assert quality["review_sentiment"].score <= quality["review_sentiment"].baseline * 0.75
-    assert quality["food_types"].score >= quality["food_types"].baseline + 0.3
-    assert quality["recommendations"].score > quality["recommendations"].baseline
+@pytest.fixture
+def evaluated(spark, data_root, tmp_path):
+    """Run a predictive query, recompute its quality from the `predicted` rows in SQL, and compare its own report."""
+    data_dir = str(data_root / "sf0.01")
+
+    def run(query, uses, outcomes, score="avg(score)"):
+        connection = duck(data_dir)
+        connection.register("predicted", query(spark, data_dir, ParquetFolder(spark, tmp_path)).toArrow())
+        for name in uses:
+            connection.sql(sql.statement(name)).create_view(name)
+        [(cases, recomputed)] = connection.sql(f"SELECT count(*), {score} FROM ({outcomes})").fetchall()
+        reported = spark.read.parquet(f"{tmp_path}/{query.__name__}_quality.parquet").first()
+        assert cases >= 50 and (reported.held_out, reported.score) == (cases, pytest.approx(recomputed))
+        return recomputed, reported.baseline
+
+    return run
+
+
+def test_aspects_clearly_beat_the_commonest_label(evaluated):
+    outcomes = """SELECT any_value(aspects) AS found, list(DISTINCT label) AS given
+                  FROM predicted JOIN accepted_labels USING (rating_id)
+                  WHERE held_out AND label IS NOT NULL GROUP BY rating_id"""
+    f1 = "2 * sum(len(list_intersect(found, given))) / sum(len(found) + len(given))"
+    score, baseline = evaluated(learning.predict_review_aspects, ["accepted_labels"], outcomes, f1)
+    assert score >= baseline + 0.25
+
+
+def test_sentiment_clearly_beats_the_mean(evaluated):
+    outcomes = """SELECT any_value(predicted_score) - avg(rating_label) AS miss
+                  FROM predicted JOIN accepted_labels USING (rating_id)
+                  WHERE held_out AND rating_label IS NOT NULL GROUP BY rating_id"""
+    error, baseline = evaluated(learning.predict_review_sentiment, ["accepted_labels"], outcomes, "sqrt(avg(miss ** 2))")
+    assert error <= baseline * 0.75
+
+
+def test_food_types_clearly_beat_the_commonest_type(evaluated):
+    outcomes = """SELECT (predicted_type_id = known.food_type_id)::INT AS score
+                  FROM predicted JOIN final_restaurants known USING (restaurant_id) WHERE held_out"""
+    score, baseline = evaluated(learning.predict_food_types, ["final_restaurants"], outcomes)
+    assert score >= baseline + 0.3
+
+
+def test_recommendations_beat_the_chart(evaluated):
+    outcomes = """SELECT (count(rank) > 0)::INT AS score
+                  FROM (SELECT user_id, restaurant_id FROM final_reviews SEMI JOIN final_restaurants USING (restaurant_id)
+                        GROUP BY ALL HAVING min(row_no) % 5 = 0)
+                  LEFT JOIN predicted USING (user_id, restaurant_id)
+                  WHERE user_id IN (SELECT user_id FROM predicted) GROUP BY user_id"""
+    score, baseline = evaluated(learning.recommend_restaurants, ["final_reviews", "final_restaurants"], outcomes)
+    assert score > baseline
+
+
+def test_the_quality_overview_lists_all_models(spark, example_dir):
+    overview = rows(learning.model_quality(spark, example_dir), "model")
+    assert overview == [("food_types",), ("recommendations",), ("review_aspects",), ("review_sentiment",)]
 
 
 @pytest.fixture
@@ -120,13 +169,26 @@ def test_every_active_user_gets_as_many_eligible_restaurants_as_there_are(spark,
     assert (quality.held_out, quality.baseline) == (len(popular_hits), pytest.approx(np.mean(popular_hits)))
 
 
+def test_a_very_active_user_still_gets_the_places_of_their_own_group(spark):
+    draw, own, other = random.Random(0), [f"own {n}" for n in range(130)], [f"other {n}" for n in range(15)]
+    visits = [(f"peer {n}", place) for n in range(20) for place in [*own[:110], *draw.sample(own[110:], 10)]]
+    visits += [("regular", place) for place in own[:110]] + [(f"fan {n}", place) for n in range(60) for place in other]
+    recommended, _ = recommend_restaurants(
+        table(spark, "restaurant_id string", zip(own + other)),
+        table(spark, "user_id string, restaurant_id string, row_no bigint", [(*visit, 1) for visit in visits]),
+    )
+    offered = {place for (place,) in rows(recommended.where("user_id = 'regular'"), "restaurant_id")}
+    assert len(offered & set(own[110:])) == 10
+
+
 def test_zones_are_nearest_settled_and_not_empty(spark):
     draw = np.random.default_rng(0)
     cities = {
         1: [*draw.normal((10.8, 106.7), 0.05, (4000, 2)).tolist(), *[(10.9, 106.9)] * 2000, (-60.0, 3.0)],
         2: [(21.0, 105.8), (21.0, 105.8), (21.1, 105.8), (0.0, 105.8)],
     }
-    records = [("", city, *at) for city, positions in cities.items() for at in [*positions, (0.0, 0.0), (106.7, 10.8)]]
+    unusable = [(0.0, 0.0), (106.7, 10.8)]
+    records = [(f"{city} {n}", city, *at) for city in cities for n, at in enumerate([*cities[city], *unusable])]
     zoned = dining_zones(table(spark, "restaurant_id string, city_id long, latitude double, longitude double", records))
     for city, zones in ((1, 8), (2, 3)):
         found = np.array(rows(zoned.where(F.col("city_id") == city).drop("restaurant_id", "city_id")))
@@ -172,6 +234,45 @@ def test_the_matcher_finds_planted_twins_and_rejects_namesakes_and_neighbours(sp
     assert set(rows(matches, "secondary_id", "primary_id", "verdict")) == expected
 
 
+@pytest.mark.parametrize("lacking", [{}, {"address": None}, {"latitude": None}])
+def test_the_matcher_finds_renamed_outlets_of_chains_in_malls(spark, tmp_path, lacking):
+    draw, feeds = random.Random(0), defaultdict(list)
+
+    def words(count):
+        return ["".join(draw.choices("abcdeghiklmnostuvy", k=7)) for _ in range(count)]
+
+    def site():
+        position = {"latitude": f"{10.7 + draw.random() / 5:.6f}", "longitude": f"{106.6 + draw.random() / 5:.6f}"}
+        return {"address": f"{draw.randrange(999)} {words(1)[0]}", **position}
+
+    def add(feed, restaurant_id, name, menu, where):
+        feeds[f"{feed}_restaurants"].append(listing(restaurant_id, name, **where))
+        feeds[f"{feed}_dishes"] += [{"restaurant_id": restaurant_id, "item_name": x, "dish_name": x} for x in menu]
+
+    for number in range(30):
+        name, menu, mall = " ".join(words(2)), words(8), site()
+        add("primary", f"1{number}", name, menu, site())
+        add("primary", f"2{number}", " ".join(words(2)), words(8), mall)
+        add("primary", f"3{number}", name, menu, mall)
+        add("secondary", str(number), f"{name} online", menu, {**mall, "address": f"Số {mall['address']}", **lacking})
+    matches = learning.learned_listing_matcher(spark, write_crawl(tmp_path, **feeds))
+    expected = sorted((f"F_{number}", f"B_3{number}", "found") for number in range(30))
+    assert rows(matches, "secondary_id", "primary_id", "verdict") == expected
+
+
+def test_learned_matching_agrees_with_the_clerks_more_than_exact_matching(spark, data_root):
+    exact, learned = learning.match_accuracy(spark, str(data_root / "sf0.01")).orderBy("matcher").collect()
+    assert exact.checked == learned.checked >= 100
+    assert learned.precision > exact.precision and learned.recall > exact.recall
+
+
+def test_every_restaurant_with_a_poor_review_has_a_complaint_topic(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    poor = f"SELECT restaurant_id, count(*) FROM ({sql.statement('final_reviews')}) WHERE 0 < rating AND rating <= 2"
+    found = learning.review_complaint_topics(spark, data_dir).select("restaurant_id", "poor_reviews").distinct()
+    assert rows(found) == sorted(duck(data_dir).sql(f"{poor} GROUP BY 1").fetchall()) != []
+
+
 def test_complaints_about_the_same_thing_form_one_topic(spark):
     poor = [("kitchen", f"{food} quá {fault}") for food in ("món ăn", "cơm") for fault in ("nguội", "mặn")] * 30
     poor += [("courier", f"{who} {fault}! " * 2) for who in ("tài xế", "shipper") for fault in ("trễ", "cộc lốc")] * 10
@@ -181,6 +282,6 @@ def test_complaints_about_the_same_thing_form_one_topic(spark):
     numbered = [(str(number), *record) for number, record in enumerate(records)]
     reviews = table(spark, "rating_id string, restaurant_id string, feedback string, rating double", numbered)
     expected = [("courier", 2, "cộc lốc, trễ", 40, 80, 0.5), ("kitchen", 1, "mặn, nguội", 120, 120, 1.0)]
-    assert rows(complaint_topics(reviews, topics=2)) == expected
+    assert rows(complaint_topics(reviews, topics=2)) == [("courier", 0, "other", 40, 80, 0.5), *expected]
     found = rows(complaint_topics(reviews, topics=8), "phrases")
-    assert found == [("cộc lốc, trễ",), ("mặn, nguội",)], "more topics were asked for than there are contexts"
+    assert found == [("cộc lốc, trễ",), ("mặn, nguội",), ("other",)], "there are fewer contexts than topics"

@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from feedhouse.jobs import stages
+from feedhouse.jobs.refresh import ReviewStore
 from feedhouse.operators.joins import skew_join
-from feedhouse.queries import analysis, warehouse
+from feedhouse.queries import analysis, cleaning, warehouse
 from feedhouse.queries.crawl import views
-from tests.compare import final_plan, rows
+from feedhouse.sources.folders import ParquetFolder
+from tests.compare import final_plan, initial_plan, rows
+from tests.crawls import listing, write_crawl
 
 LARGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
 
@@ -73,3 +78,60 @@ def test_ids_stay_the_same_when_all_shuffle_output_is_lost(spark, awkward_dir, m
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert rows(numbered) == before
     assert [row[0] for row in before] == list(range(1, len(before) + 1))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, settings) -> list[str]:
+    """Collects the plan of every table that is written as Parquet."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(initial_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "query", [cleaning.clean_primary_restaurants, cleaning.clean_secondary_restaurants, warehouse.final_restaurants]
+)
+def test_listings_are_never_shuffled_by_a_place_name(spark, data_root, settings, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    plan = initial_plan(query(spark, str(data_root / "sf0.1")))
+    assert not re.search(r"Exchange hashpartitioning\(.*(city|district|lower)_name", plan)
+
+
+@pytest.mark.parametrize("query", [warehouse.build_platform_ratings, warehouse.final_restaurants])
+def test_each_listing_feed_is_scanned_once(spark, example_dir, many_tasks, written_plans, query):
+    plans = "".join([initial_plan(query(spark, example_dir)), *written_plans])
+    feeds = ("primary_restaurants", "secondary_restaurants", "primary_categories")
+    assert [plans.count(f"/{feed}.parquet") for feed in feeds] == [1, 1, 1]
+
+
+def test_enforcing_constraints_scans_twice_and_leaves_unique_tables_unshuffled(spark, finished, tmp_path, written_plans):
+    output = ParquetFolder(spark, tmp_path)
+    stages.enforce_constraints(finished.initial, output, output, stages.BUILT_UNIQUE)
+    plans = "".join(written_plans)
+    assert [plans.count(f"/initial/{name}.parquet") for name in ("review", "dish", "user")] == [2, 2, 2]
+    assert not re.search(r"hashpartitioning\((user_id|unique_id|secondary_id|row_no)", plans)
+
+
+def test_a_small_refresh_does_not_shuffle_the_history(spark, tmp_path, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    listings = [listing(str(number), f"Quán {number}", f"{number} A") for number in range(2000)]
+    reviews = [{"rating_id": str(number), "restaurant_id": str(number)} for number in range(2000)]
+    old = write_crawl(
+        tmp_path / "old", primary_restaurants=listings[1:], secondary_restaurants=listings, secondary_reviews=reviews
+    )
+    new = write_crawl(tmp_path / "new", primary_restaurants=listings[:1], secondary_reviews=[{"rating_id": "new"}])
+    store, old, new = ReviewStore(spark, str(tmp_path)), views(spark, old), views(spark, new)
+    first_load = store.merge(old.listings, old.stacked_reviews)
+    written_plans.clear()
+    store.merge(new.listings, new.stacked_reviews)
+    plans, scan_of_history = "".join(written_plans), r"(.*- (Project|Filter|Sort|Window).*\n)*.*FileScan.*/versions-"
+    assert re.search(rf"BroadcastHashJoin.*\n{scan_of_history}", plans)
+    assert not re.search(rf"Exchange.*\n{scan_of_history}", plans)
+    changed = store.changes_since(first_load).where("change != 'unchanged'")
+    assert rows(changed, "rating_id", "restaurant_id") == [("FR_0", "B_0"), ("FR_new", "B_1")]

@@ -39,6 +39,7 @@ def test_on_the_sample_crawl(sample_comparisons, name):
         "final_reviews",
         "final_dishes",
         "enforce_constraints",
+        "enforce_foreign_keys",
         "sequence_ids",
         "rating_distribution",
         "distinct_places_rollup",
@@ -54,6 +55,7 @@ def test_on_awkward_rows_in_many_tasks(spark, awkward_dir, many_tasks, name):
     "name",
     [
         "run_warehouse",
+        "export_warehouse",
         "validate_warehouse",
         "verify_remap",
         "remap_report",
