@@ -27,8 +27,11 @@ TOPICS = 8
 OTHER_TOPIC = {"topic_id": 0, "phrases": "other"}
 
 _CLAUSE = r"([\p{L}\p{M}\p{N} ]++)"
-# "Too" (also typed without its accent) and "a bit": they come with complaints of every kind, but are none themselves.
-_DEGREE_WORDS = ("quá", "qua", "hơi")
+# Words that come with complaints of every kind but name none: words of degree ("too", "a bit", "extremely"), particles,
+# and moods ("bad", "dull", "disappointed", "good", "great").
+_EMPTY_WORDS = "quá hơi rất khá cực kỳ lắm luôn nha tệ chán thất vọng tốt tuyệt"
+# "Not" belongs to the word after it, so a pair that ends in it is a fragment.
+_NEGATION = "không"
 _MIN_ODDS_RATIO = 3
 _PRIOR_USES = 20
 # A pair that accounts for this share of a word's mentions is a compound, of which the word is only a syllable.
@@ -73,8 +76,16 @@ def _telling_phrases(rated: DataFrame) -> DataFrame:
     # Each phrase starts with some imaginary uses at the usual odds, so that a rare one does not pass by luck.
     cautious_odds = (F.col("mentions") + usual_odds * _PRIOR_USES) / (F.col("others") + _PRIOR_USES)
     telling = (F.col("mentions") > 0) & (cautious_odds >= usual_odds * _MIN_ODDS_RATIO)
-    degree_words = [unicodedata.normalize(form, word) for word in _DEGREE_WORDS for form in ("NFC", "NFD")]
-    return counts.where(telling & ~F.arrays_overlap(F.split("phrase", " "), F.lit(degree_words))).drop("others")
+    parts = F.split("phrase", " ")
+    empty = F.arrays_overlap(parts, F.lit(_spellings(_EMPTY_WORDS)))
+    fragment = F.element_at(parts, -1).isin(_spellings(_NEGATION))
+    return counts.where(telling & ~empty & ~fragment).drop("others")
+
+
+def _spellings(text: str) -> list[str]:
+    """The words in both Unicode forms and without their accents."""
+    decomposed = unicodedata.normalize("NFD", text)
+    return sorted({*text.split(), *decomposed.split(), *decomposed.encode("ascii", "ignore").decode().split()})
 
 
 def _without_overlaps(phrases: DataFrame) -> DataFrame:
