@@ -28,7 +28,7 @@ class CleanedFeeds(NamedTuple):
 
     @classmethod
     def read(cls, cleaned: TableFolder) -> CleanedFeeds:
-        feeds = {feed: cleaned.read(table) for feed, table in schemas.CLEANED.items()}
+        feeds = dict(zip(schemas.CLEANED, cleaned.read_all(schemas.CLEANED.values()).values()))
         return cls(
             restaurants={platform: feeds[platform.restaurants] for platform in PLATFORMS},
             dishes={platform: feeds[platform.dishes] for platform in PLATFORMS},

@@ -223,8 +223,9 @@ def attach_labels(raw: TableFolder, reviews: DataFrame, output: TableFolder) ->
     if absent:
         log.warning("Skipping the labels: %s lacks %s.", raw.root, " and ".join(absent))
         return {}
-    raw.require(*(platform.labels for platform in PLATFORMS))
-    labels = merging.merge_labels({platform: raw.read(platform.labels) for platform in PLATFORMS})
+    feeds = [platform.labels for platform in PLATFORMS]
+    raw.require(*feeds)
+    labels = merging.merge_labels(dict(zip(PLATFORMS, raw.read_all(feeds).values())))
     judged = materialize(constraints.judge_labels(labels, reviews))
     accepted, rejected = judged.where("accepted"), judged.where("NOT accepted")
     return output.write_all({schemas.FEEDBACK_LABEL: accepted, schemas.REJECTED_FEEDBACK_LABEL: rejected})

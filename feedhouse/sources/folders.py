@@ -137,6 +137,11 @@ class DeliveredCsvFolder(CsvFolder):
         unsure_encoding = table.name == schemas.PRIMARY_CATEGORIES.name
         return csv.read_delivered_csv(self.spark, str(self.path(table)), table, latin1_fallback=unsure_encoding)
 
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        """Reading a feed parses its files at once, so several are read side by side."""
+        tables = list(tables)
+        return dict(zip(tables, run_together(self.spark, *(partial(self.read, table) for table in tables))))
+
 
 class PlainCsvFolder(DeliveredCsvFolder):
     """Feeds for other tools: there is no `row_no`, and the order of files and records stands in for it."""

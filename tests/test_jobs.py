@@ -130,7 +130,7 @@ def test_an_absent_label_feed_leaves_the_published_labels_alone(copy, tmp_path):
 def test_the_cleaning_summary(spark, tmp_path):
     raw = write_crawl(
         tmp_path / "raw",
-        primary_restaurants=[listing("1", "A", "1 A", latitude="10,8"), listing("1", "A", "1 A"), listing("2", None, "")],
+        primary_restaurants=[listing("1", "A", "1", latitude="10,8"), listing("1", "A", "1"), listing("2", None, "")],
         secondary_restaurants=[listing("1", None, None), listing("2", "B", "2 B", city="Singapore")],
         primary_dishes=[{"dish_id": "1", "restaurant_id": "1", "price": "29k"}, {"restaurant_id": "1.0"}],
         primary_reviews=[{"rating_id": "1", "restaurant_id": None, "review_time": "hôm qua"}],

@@ -54,7 +54,8 @@ def test_sentiment_clearly_beats_the_mean(evaluated):
     outcomes = """SELECT any_value(predicted_score) - avg(rating_label) AS miss
                   FROM predicted JOIN accepted_labels USING (rating_id)
                   WHERE held_out AND rating_label IS NOT NULL GROUP BY rating_id"""
-    error, baseline = evaluated(learning.predict_review_sentiment, ["accepted_labels"], outcomes, "sqrt(avg(miss ** 2))")
+    rmse = "sqrt(avg(miss * miss))"
+    error, baseline = evaluated(learning.predict_review_sentiment, ["accepted_labels"], outcomes, rmse)
     assert error <= baseline * 0.75
 
 
@@ -67,7 +68,8 @@ def test_food_types_clearly_beat_the_commonest_type(evaluated):
 
 def test_recommendations_beat_the_chart(evaluated):
     outcomes = """SELECT (count(rank) > 0)::INT AS score
-                  FROM (SELECT user_id, restaurant_id FROM final_reviews SEMI JOIN final_restaurants USING (restaurant_id)
+                  FROM (SELECT user_id, restaurant_id
+                        FROM final_reviews SEMI JOIN final_restaurants USING (restaurant_id)
                         GROUP BY ALL HAVING min(row_no) % 5 = 0)
                   LEFT JOIN predicted USING (user_id, restaurant_id)
                   WHERE user_id IN (SELECT user_id FROM predicted) GROUP BY user_id"""

@@ -110,7 +110,7 @@ def test_each_listing_feed_is_scanned_once(spark, example_dir, many_tasks, writt
     assert [plans.count(f"/{feed}.parquet") for feed in feeds] == [1, 1, 1]
 
 
-def test_enforcing_constraints_scans_twice_and_leaves_unique_tables_unshuffled(spark, finished, tmp_path, written_plans):
+def test_enforcing_scans_twice_and_leaves_unique_tables_unshuffled(spark, finished, tmp_path, written_plans):
     output = ParquetFolder(spark, tmp_path)
     stages.enforce_constraints(finished.initial, output, output, stages.BUILT_UNIQUE)
     plans = "".join(written_plans)

@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows, rows, table
 from tests.crawls import listing, write_crawl
 
 METRES_PER_DEGREE = 6_371_000 * math.pi / 180
+NO_POSITION = {"latitude": "0", "longitude": "0"}
 
 
 def north(metres: float) -> str:
@@ -44,7 +45,7 @@ TOWN = {
     "secondary_restaurants": [
         listing("1", "Pho", " 1 a", restaurant_rating="4", latitude=north(499.9)),
         listing("2", "BÚN", "9 Z", restaurant_rating="3", latitude=north(500.1)),
-        listing("3", "bún", "8 Y", restaurant_rating="5", city="HN", district_raw="Tây Hồ", latitude="0", longitude="0"),
+        listing("3", "bún", "8 Y", restaurant_rating="5", city="HN", district_raw="Tây Hồ", **NO_POSITION),
         listing("4", "Lẩu", "7 X", restaurant_rating="2", review_count="999+", district_raw=" "),
         listing("5", "Chè", None),
     ],
@@ -101,7 +102,9 @@ RANKING = {
 }
 
 CRAWLS = {"town": TOWN, "districts": DISTRICTS, "ranking": RANKING}
-SHOWN = {"flag_matches": ("original_id", "std_name", "std_address", "district_id", "is_duplicate", "primary_equivalent")}
+SHOWN = {
+    "flag_matches": ("original_id", "std_name", "std_address", "district_id", "is_duplicate", "primary_equivalent"),
+}
 EXPECTED = {
     ("town", "restaurant_scorecard"): [
         ("B_1", "Phở", 12, 7, 25000.0, 5, 3, 3.0, date(2025, 4, 28)),
@@ -224,7 +227,8 @@ def test_a_price_without_its_thousands_is_found_among_few_namesakes(spark):
 
 def test_a_mapping_is_judged_by_each_restaurants_last_decisive_check(spark):
     checks = [("1", "absent", None), ("1", "found", "1"), ("1", "unsure", None), ("2", "found", "9")]
-    checks += [("3", "absent", None), ("4", "found", "4"), ("5", "found", None), ("6", "found", "6"), ("7", "found", "7")]
+    checks += [("3", "absent", None), ("4", "found", "4"), ("5", "found", None)]
+    checks += [("6", "found", "6"), ("7", "found", "7")]
     mapping = table(spark, "secondary_id string, primary_id string", [(f"F_{n}", f"B_{n}") for n in "1235"])
     accuracy = matching.match_accuracy(
         {"some": mapping, "none": mapping.limit(0)},
