@@ -38,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and languages and repeat rows of small ones. Null and blank texts have no tokens and go."""
+    """Thin out large sources and languages and repeat rows of small ones. Null and blank texts are dropped."""
     mixture = balanced_mixture(_with_original(docs, "doc_id", "text", "lang", "source"))
     return mixing.repeat_documents(mixture.documents.select("original", "copies")).select("original.*")
 
