@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import string
 from decimal import Decimal
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,8 @@ from feedhouse.llm.tables import attach, covered, document_key, lookup, merge_sp
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
 
-# A word is a run of digits, lower-case letters and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of lower-case letters, digits and anything beyond ASCII.
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]++"
 
 
 class Overlap(NamedTuple):
@@ -109,10 +110,17 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
     vocabulary = materialize(windows.select(F.explode("shingles").alias("shingle")).distinct())
     split = docs.select(document_key().alias("key"), _words("text").alias("words"))
-    split = split.withColumn("n_words", F.size("words").cast("bigint"))
-    shingles = split.select("key", "n_words", F.posexplode_outer(F.concat(*map(_runs, widths))).alias("at", "shingle"))
+    # Unlike `_runs`, zipping shifted copies runs as generated code, which makes this pass twice as fast.
+    shifted = (F.slice("words", skip + 1, F.size("words")).alias(str(skip)) for skip in range(widths[-1]))
+    n_words = F.size("words").cast("bigint").alias("n_words")
+    runs = split.select("key", n_words, F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run"))
+
+    def shingle(width: int) -> Column:
+        return reduce(lambda text, word: F.concat(text, F.lit(" "), word), (F.col(f"run.{at}") for at in range(width)))
+
+    shingles = runs.withColumn("shingle", F.explode(F.array(*map(shingle, widths)))).drop("run")
     marked = lookup(shingles, vocabulary.withColumn("known", F.lit(True)), "shingle", "left", F.octet_length("shingle"))
-    return marked.where("known OR coalesce(at, 0) = 0").withColumn("position", F.try_mod("at", "n_words")).drop("at")
+    return marked.where("known OR coalesce(position, 0) = 0").withColumn("position", F.col("position").cast("bigint"))
 
 
 def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
