@@ -13,6 +13,14 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // len(lists))
 
 
+def to_padded_matrix(lists: pa.Array, padding: np.ndarray) -> np.ndarray:
+    """Lists of any lengths as the rows of a matrix, each filled up with its own value from `padding`."""
+    lengths = np.asarray(pc.list_value_length(lists))
+    matrix = np.repeat(padding[:, None], lengths.max(initial=0), axis=1)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists)
+    return matrix
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.arrays import to_matrix
+from feedhouse.llm.arrays import to_matrix, to_padded_matrix
 from feedhouse.llm.sketches import PROFILE_COLUMNS, Likeness
 from feedhouse.llm.tables import attach, lookup
 from feedhouse.llm.words import readable_text, small_batches
@@ -127,26 +127,24 @@ def _remaining_links(parties: DataFrame, likeness: Likeness, block_shingles: int
     """Enough links to connect all alike documents of different parties that share a bucket."""
     max_distance = likeness.max_sketch_distance()
 
-    def screen(tile: pa.Table) -> pa.Table:
-        involved = np.zeros(len(tile), bool)
-        for row, partners in _candidates(tile, likeness, max_distance):
-            involved[row] = involved[partners] = True
-        return tile.filter(involved)
-
-    def connect(tile: pa.Table) -> pa.Table:
-        ids, groups, links = tile["doc_id"].to_numpy(), tile["party"].to_numpy().copy(), []
-        shingles = cache(lambda row: likeness.shingles(tile["text"][row].as_py()))
-        for row, partners in _candidates(tile, likeness, max_distance):
-            for partner in partners[groups[partners] != groups[row]].tolist():
-                if groups[partner] != groups[row] and likeness.holds(shingles(row), shingles(partner)):
-                    groups[groups == groups[partner]] = groups[row]
-                    links.append((ids[row], ids[partner]))
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "partner"])
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            involved = np.zeros(len(rows), bool)
+            for firsts, seconds in _candidates(rows, likeness, max_distance):
+                involved[firsts] = involved[seconds] = True
+            yield rows.filter(involved)
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(small_batches(batches)):
+            yield _spanning_links(rows, likeness, max_distance)
+
+    def by_tile(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
     tiles = _tiles(parties, block_shingles)
-    involved = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema)
+    involved = by_tile(tiles).mapInArrow(screen, tiles.schema)
     with_texts = skew_join(involved, parties.select("doc_id", "text"), "doc_id")
-    return with_texts.groupBy(*_TILE).applyInArrow(connect, "doc_id bigint, partner bigint")
+    return by_tile(with_texts).mapInArrow(connect, "doc_id bigint, partner bigint")
 
 
 def _tiles(parties: DataFrame, block_shingles: int) -> DataFrame:
@@ -182,20 +180,49 @@ def _tiles(parties: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _candidates(tile: pa.Table, likeness: Likeness, max_distance: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row with the later rows that may be like it. A pair is left to the first band that it shares."""
-    sketches, earlier = to_matrix(tile["sketch"]).view(np.uint64).T.copy(), to_matrix(tile["earlier"])
-    parties, blocks, sizes = (tile[name].to_numpy() for name in ("party", "block", "n_shingles"))
-    one_block = tile["low_block"][0] == tile["high_block"][0]
-    least_sizes = np.floor(sizes * float(likeness.threshold))
-    for start in range(0, len(tile), 64):
-        rows, later = slice(start, start + 64), slice(start, None)
-        differing = np.bitwise_count(sketches[:, rows, None] ^ sketches[:, None, later])
-        close = np.triu(differing.sum(axis=0, dtype=np.uint16) <= max_distance, 1)
-        close &= (parties[rows, None] != parties[later]) & (one_block | (blocks[rows, None] != blocks[later]))
-        close &= (sizes[rows, None] >= least_sizes[later]) & (least_sizes[rows, None] <= sizes[later])
-        for offset in np.flatnonzero(close.any(axis=1)).tolist():
-            partners = start + np.flatnonzero(close[offset])
-            partners = partners[(earlier[partners] != earlier[start + offset]).all(axis=1)]
-            if len(partners):
-                yield start + offset, partners
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by tile so that none ends inside a tile. Most tiles have only a few rows."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = _tile_starts(rows)[-1]
+        unfinished = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start]
+    yield from unfinished
+
+
+def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
+    """For each row, the number of its tile's first row."""
+    differs = np.any([rows[name].to_numpy() != np.roll(rows[name], 1) for name in _TILE], axis=0)
+    return np.maximum.accumulate(np.where(differs, np.arange(len(rows)), 0))
+
+
+def _candidates(rows: pa.RecordBatch, likeness: Likeness, max_distance: int) -> Iterator[np.ndarray]:
+    """Portions of the pairs of rows in one tile that may be alike. A pair is left to the first band that it shares."""
+    parties, blocks, sizes = (rows[name].to_numpy() for name in ("party", "block", "n_shingles"))
+    one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
+    sketches, least_sizes = to_matrix(rows["sketch"]).view(np.uint64), np.floor(sizes * float(likeness.threshold))
+    # Rows with fewer earlier bands are padded with a value that no other row has.
+    earlier = to_padded_matrix(rows["earlier"], padding=2**32 + np.arange(len(rows)))
+
+    starts, later, gap = _tile_starts(rows), np.arange(len(rows)), 1
+    while len(later := later[later - gap >= starts[later]]):
+        one, other = pairs = np.stack([later - gap, later])
+        apart = (parties[one] != parties[other]) & (one_block[one] | (blocks[one] != blocks[other]))
+        one, other = pairs = pairs[:, apart & (sizes[one] >= least_sizes[other]) & (sizes[other] >= least_sizes[one])]
+        one, other = pairs = pairs[:, np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1) <= max_distance]
+        yield pairs[:, (earlier[one] != earlier[other]).all(axis=1)]
+        gap += 1
+
+
+def _spanning_links(rows: pa.RecordBatch, likeness: Likeness, max_distance: int) -> pa.RecordBatch:
+    """Confirm candidates on their full sets, skipping those that earlier links have connected already."""
+    ids, groups, links = rows["doc_id"].to_numpy(), rows["party"].to_numpy().copy(), []
+    shingles = cache(lambda row: likeness.shingles(rows["text"][row].as_py()))
+    for pairs in _candidates(rows, likeness, max_distance):
+        for one, other in pairs.T[groups[pairs[0]] != groups[pairs[1]]].tolist():
+            if groups[one] != groups[other] and likeness.holds(shingles(one), shingles(other)):
+                groups[groups == groups[other]] = groups[one]
+                links.append((ids[one], ids[other]))
+    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "partner"])
