@@ -77,11 +77,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of nearly equal bytes, with a checksum of its text."""
+    """Each document's place in eight shards of nearly equal bytes, with a checksum of its text; null has no bytes."""
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",
         sharding.text_size().alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("key"),
     )
     return sharding.assign_shards(records, SHARDS, F.col("key"), F.col("size")).select(

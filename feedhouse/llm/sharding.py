@@ -21,6 +21,7 @@ Position = tuple[int, int]
 
 _SMALLEST, _LARGEST = -(2**63), 2**63 - 1
 _SAMPLES_PER_RANGE = 8
+_FINEST_SHARE = 2**-15
 
 
 def text_size() -> Column:
@@ -29,16 +30,24 @@ def text_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, key: Column | None = None, size: Column | None = None, tolerance: float = 0.02
+    docs: DataFrame,
+    shards: int,
+    key: Column | None = None,
+    size: Column | None = None,
+    tolerance: float = 0.02,
+    range_size: int = 2**29,
 ) -> DataFrame:
     """Add each row's `size`, its `shard` from 0, and its `slot` in that shard, gapless from 0.
 
     Rows are in the order of the whole number `key`, then of `doc_id`, with nulls first. The default key is a hash of
     the text, which shuffles the corpus, and the default size is `text_size`; a size that is null or below 1 is 1.
 
-    A shard differs from the mean size by at most `tolerance` of it, or by one document if that is more. Rows with one
-    key stay together unless they outweigh that tolerance. Repeated rows are one document in consecutive slots. Shards
-    may be empty if there are few rows. What is collected grows with `shards / tolerance`, not with the table.
+    A shard differs from the mean size by at most `tolerance` of it, or by one document if that is more. A range is
+    no larger than that tolerance, nor than `range_size` or 1/32,768 of the table, whichever is more. So the number of
+    samples and ranges that are collected is bounded at any table size.
+
+    Rows with one key stay together unless they overfill a range. Repeated rows are one document in consecutive slots.
+    Shards may be empty if there are few rows.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("There must be at least one shard, and the tolerance must be above 0.")
@@ -48,7 +57,7 @@ def assign_shards(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_SMALLEST)).alias("id"),
     )
     measures = position.alias("position"), F.greatest(size.cast("bigint"), F.lit(1)).alias("size")
-    splitters, ranges = _fitting_ranges(materialize(docs.select(*measures)), tolerance / shards)
+    splitters, ranges = _fitting_ranges(materialize(docs.select(*measures)), tolerance / shards, range_size)
 
     routed = docs.select(F.struct("*").alias("row"), *measures).withColumn("range_no", _range_of(splitters))
     places = constant(_pack(ranges, len(splitters) + 1, shards), "array<struct<shard: int, slot: bigint>>")
@@ -62,8 +71,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _fitting_ranges(rows: DataFrame, share: float) -> tuple[list[Position], list[Row]]:
-    """Splitters that leave no divisible range above `share` of the total size, and the ranges that hold rows."""
+def _fitting_ranges(rows: DataFrame, share: float, range_size: int) -> tuple[list[Position], list[Row]]:
+    """Splitters that leave no divisible range overfull, and the ranges that hold rows."""
     splitters: list[Position] = []
     for attempt in count():
         routed = rows.withColumn("range_no", _range_of(splitters))
@@ -74,7 +83,8 @@ def _fitting_ranges(rows: DataFrame, share: float) -> tuple[list[Position], list
             F.max("position").alias("last"),
         )
         ranges = sorted(ranges.collect())
-        limit = share * sum(found.size for found in ranges)
+        total = sum(found.size for found in ranges)
+        limit = min(share * total, max(range_size, _FINEST_SHARE * total))
         overfull = {found.range_no: found for found in ranges if found.size > limit and found.first != found.last}
         if not overfull:
             return splitters, ranges

@@ -53,6 +53,14 @@ def test_a_hot_key_is_subdivided_and_the_order_of_keys_holds(spark, many_tasks):
     assert rows(sharding.assign_shards(given.repartition(7), 6, F.col("grade"), F.col("bytes"))) == sorted(sharded)
 
 
+def test_a_large_shard_is_numbered_by_many_tasks(spark, many_tasks):
+    given = spark.range(20_000).toDF("doc_id")
+    sharded = sharding.assign_shards(given, 1, F.col("doc_id"), F.lit(1), tolerance=1, range_size=100)
+    assert sharded.where("slot != doc_id").isEmpty()
+    per_task = sharded.groupBy(F.spark_partition_id()).agg(F.count("slot").alias("rows"))
+    assert max(rows(per_task, "rows")) < (5000,)
+
+
 def test_odd_rows_make_the_round_trip_through_files(spark, tmp_path):
     records = [(1, None, None, None), (2, ""), (3, "é"), (3, "é"), (None, "a"), (4, "x" * 500_000)]
     sharded = sharding.assign_shards(with_clashing_columns(documents(spark, records), "shard", "SIZE"), 8)
