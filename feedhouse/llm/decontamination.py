@@ -136,7 +136,8 @@ def _verified(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> Dat
     """Each occurrence of a window, as a document's words from `start` to before `end`."""
     reach = max(overlap.window_words - overlap.shingle_words, 0)
     around = Window.partitionBy("key").orderBy("position").rangeBetween(-reach, reach)
-    in_context = postings.withColumn("nearby", F.collect_set(F.struct("position", "shingle")).over(around))
+    # Repeated rows are merged first, so that the window holds one document however often it is listed.
+    in_context = postings.distinct().withColumn("nearby", F.collect_list(F.struct("position", "shingle")).over(around))
     payload = (overlap.shingle_words + 2) * F.octet_length("passage") + 16 * F.size("shingles")
     candidates = lookup(in_context, prefixes, "shingle", payload=payload)
 

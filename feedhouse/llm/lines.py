@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.tables import attach, covered, document_key, merge_spans
 from feedhouse.operators.joins import skew_join
+from feedhouse.operators.ranking import keep_first
 from feedhouse.sources.scratch import materialize
 
 
@@ -88,7 +89,7 @@ def _repeated_fingerprints(outlines: DataFrame) -> DataFrame:
 
 
 def _extend(outlines: DataFrame, repeated: DataFrame, min_lines: int) -> DataFrame:
-    """Extend each repeated fingerprint up and down to every window that selected it."""
+    """Extend each repeated fingerprint up and down to every window that selected it, once for repeated rows."""
     lines = F.col("lines")
 
     def extension(window: Column) -> Column:
@@ -104,7 +105,8 @@ def _extend(outlines: DataFrame, repeated: DataFrame, min_lines: int) -> DataFra
         around = F.flatten(F.slice("windows", F.greatest(anchor + 2 - min_lines, F.lit(1)), 2 * min_lines - 1))
         return F.transform(F.array_distinct(F.filter(around, lambda window: window["anchor"] == anchor)), extension)
 
-    return outlines.join(repeated, "key").select("key", F.inline(F.flatten(F.transform("anchors", extensions))))
+    documents = keep_first(outlines, ["key"], ["key"]).join(repeated, "key")
+    return documents.select("key", F.inline(F.flatten(F.transform("anchors", extensions))))
 
 
 def _later_matches(extended: DataFrame) -> DataFrame:
