@@ -69,7 +69,8 @@ def predict_domains(texts: DataFrame, classifier: DomainClassifier) -> DataFrame
         F.array(*sums).alias("evidence"),
     )
     scale = F.col("repeats") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
-    logits = F.zip_with("evidence", constant(classifier.log_priors, "array<double>"), lambda x, prior: x / scale + prior)
+    priors = constant(classifier.log_priors, "array<double>")
+    logits = F.zip_with("evidence", priors, lambda evidence, prior: evidence / scale + prior)
     odds = summed.withColumn("logits", logits).withColumn(
         "odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
     )

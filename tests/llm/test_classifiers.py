@@ -50,7 +50,8 @@ def test_the_machine_learns_what_no_linear_model_can():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "folds"), [(queries.quality_scores, "quality", 2, 4), (queries.toxicity_scores, "toxic", 1, 3)]
+    ("query", "label", "fold", "folds"),
+    [(queries.quality_scores, "quality", 2, 4), (queries.toxicity_scores, "toxic", 1, 3)],
 )
 def test_held_out_documents_are_scored_well_and_their_labels_are_never_read(
     spark, data_root, tmp_path, query, label, fold, folds
@@ -93,7 +94,8 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_but_not_insults(spar
 
     def scores(penalty):
         model = fit_toxicity(docs, labels, "label", [groups], counterfactual_penalty=penalty)
-        return [score for _, score in rows(score_toxicity(documents(spark, enumerate(asked)), model), "doc_id", "score")]
+        scored = score_toxicity(documents(spark, enumerate(asked)), model)
+        return [score for _, score in rows(scored, "doc_id", "score")]
 
     assert scores(0)[0] > 0.7
     mention, insult, buried_insult = scores(1)

@@ -67,7 +67,8 @@ def test_texts_of_few_different_words(spark, many_tasks, monkeypatch, overlap, b
 
 def test_a_lower_containment_forgives_changed_and_missing_words(spark):
     item = invent_words(0, 21)
-    texts = [["x", *item[:9], "x", *item[10:], "x"], item[4:], item[5:], [*item[:5], "x", *item[6:9], "x", *item[10:20]]]
+    texts = [["x", *item[:9], "x", *item[10:], "x"], item[4:], item[5:]]
+    texts.append([*item[:5], "x", *item[6:9], "x", *item[10:20]])
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = find_contamination(docs, table(spark, ITEMS, [(7, " ".join(item))]), Overlap(50, 2, 0.8))
     assert rows(found, "doc_id", "hit_spans") == [(0, [(1, 22)]), (1, [(0, 17)]), (2, []), (3, [])]

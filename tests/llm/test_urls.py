@@ -18,6 +18,7 @@ def test_the_sample_pages(spark, data_root):
 
 
 def test_hosts_paths_and_precedence(spark):
+    long_host, long_path = "a." * 20_000 + "net", "/fr/" + "b/" * 20_000
     cases = {
         "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
@@ -27,7 +28,7 @@ def test_hosts_paths_and_precedence(spark):
         "http://example.com?/en/": ("example.com", "", None, "allow"),
         "x://net/es/http://com/": ("net", "/es/http://com/", "net/es/", "block"),
         "http://É.net:80/fr/": ("É.net:80", "/fr/", None, "allow"),
-        f"://{'a.' * 20_000}net/fr/{'b/' * 20_000}": ("a." * 20_000 + "net", "/fr/" + "b/" * 20_000, "net/fr/", "block"),
+        f"://{long_host}{long_path}": (long_host, long_path, "net/fr/", "block"),
         "example.net/fr/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -45,7 +46,8 @@ def test_colliding_prefixes_are_told_apart_by_their_digests(spark, monkeypatch,
     draw = random.Random(0)
 
     def address():
-        return ".".join(draw.choices("abcde", k=draw.randint(2, 4))), "/" + "".join(draw.choices("xy/", k=draw.randrange(5)))
+        host = ".".join(draw.choices("abcde", k=draw.randint(2, 4)))
+        return host, "/" + "".join(draw.choices("xy/", k=draw.randrange(5)))
 
     pages, rules = [address() for _ in range(400)], [(*address(), draw.choice(["allow", "block"])) for _ in range(300)]
     expected = []
@@ -59,7 +61,8 @@ def test_colliding_prefixes_are_told_apart_by_their_digests(spark, monkeypatch,
 
 def test_odd_rules_and_empty_tables(spark):
     pages = table(spark, PAGES, [(None, "http://a.test"), (1, "http://b.test/"), (2, None)])
-    rules = table(spark, RULES, [("A.test", None, "block"), (None, "/", "block"), ("", "", "block"), ("b.test", "/", None)])
+    ignored = [(None, "/", "block"), ("", "", "block"), ("b.test", "/", None)]
+    rules = table(spark, RULES, [("A.test", None, "block"), *ignored])
     assert rows(judge_urls(pages, rules), "page_id", "verdict") == [(None, "block"), (1, "allow"), (2, "allow")]
     assert rows(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")] * 3
     assert rows(judge_urls(pages.limit(0), rules)) == []
