@@ -55,8 +55,8 @@ _STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
-# The G statistic from which a word is considered as a cue.
-_MIN_EVIDENCE = 7.0
+# The G statistic and the odds ratio from which a word is considered as a cue.
+_MIN_EVIDENCE, _MIN_ODDS_RATIO = 7.0, 3.0
 # A cue is proven if its statistic is beyond chance and reaches a share of the best cue's. The second condition keeps
 # out the rare words of a toxic text that was copied a few times.
 _PROOF, _PROOF_SHARE = 20.0, 0.15
@@ -205,7 +205,7 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> DataFrame:
         (2 * (apart - log_likelihood(all_toxic, all_clean))).alias("evidence"),
         F.log((toxic + 0.5) * (other_clean + 0.5) / ((clean + 0.5) * (other_toxic + 0.5))).alias("log_odds"),
     )
-    telling = rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("log_odds") > 0))
+    telling = rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.exp("log_odds") >= _MIN_ODDS_RATIO))
     return telling.orderBy(F.desc("evidence"), "cue").limit(max_cues)
 
 
