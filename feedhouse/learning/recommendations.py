@@ -57,7 +57,7 @@ def _group_favourites(visits: DataFrame, users: DataFrame, chart: DataFrame, k:
     """The best unvisited favourites of each user's taste group, with their `fans` in it and their chart `place`."""
     groups = _taste_groups(visits)
     fans = skew_join(visits, groups, "user_id").groupBy("group", "restaurant_id").agg(F.count("*").alias("fans"))
-    ranking = materialize(number_rows(skew_join(fans, chart, "restaurant_id"), ["group", *_by_merit()], "position"))
+    ranking = number_rows(skew_join(fans, chart, "restaurant_id"), ["group", *_by_merit()], "position")
     tops = ranking.groupBy("group").agg(F.min("position").alias("top"))
     members = materialize(skew_join(users.join(groups, "user_id"), tops, "group"))
     return _first_unvisited(visits, members, ranking, k).select(*_VISIT, "fans", "place")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedhouse.operators.joins import union_all
 from feedhouse.operators.ranking import Order
 from feedhouse.sources.literal import literal_table
-from feedhouse.sources.scratch import checkpoint
+from feedhouse.sources.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits and puts the partition above them.
 _ROW_BITS = 33
@@ -22,16 +22,18 @@ def number_rows(df: DataFrame, order: Order, output: str) -> DataFrame:
     """Number the rows 1..n by `order`, which must have no ties.
 
     A window without partitions would pull the table through one task. Here each task numbers one sorted range, and
-    only the ranges' sizes are collected to shift the numbers. The ranges are drawn by sampling, so they are
-    checkpointed: sizes and numbers then agree even if an executor is lost.
+    only the ranges' sizes are collected to shift the numbers. The ranges are drawn by sampling, so they are stored:
+    sizes and numbers then agree even if an executor is lost. Spark also knows the result's size, and so broadcasts a
+    small dimension from the start instead of first shuffling the table that it is joined to.
     """
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = checkpoint(in_order.withColumn(output, F.monotonically_increasing_id()))
-    range_no = F.shiftright(output, _ROW_BITS).cast("int")
-    last_range = ranges.rdd.getNumPartitions() - 1
-    sizes = dict(ranges.groupBy(range_no).count().collect()) if last_range > 0 else {}
-    starts = list(accumulate((sizes.get(index, 0) for index in range(last_range)), initial=1))
-    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[range_no]
+    ranges = materialize(in_order.withColumn(output, F.monotonically_increasing_id()))
+    start = F.lit(1)
+    if len(ranges.inputFiles()) > 1:
+        range_no = F.shiftright(output, _ROW_BITS).cast("int")
+        sizes = dict(ranges.groupBy(range_no).count().collect())
+        starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
+        start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[range_no]
     return ranges.withColumn(output, start + F.col(output).bitwiseAND(2**_ROW_BITS - 1))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import skew_join
 from feedhouse.operators.profiling import total
-from feedhouse.sources.scratch import checkpoint
+from feedhouse.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
@@ -46,7 +46,7 @@ def _histogram(df: DataFrame, group: str, value: str) -> DataFrame:
     """Rows per group and value, each tagged with the sorted range that it falls in."""
     counts = df.dropna(subset=[group, value]).groupBy(group, F.col(value).alias("_value"))
     ranges = counts.agg(F.count("*").alias("_rows")).repartitionByRange(group, "_value")
-    return checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
 
 def _quantiles(histogram: DataFrame, group: str, levels: Mapping[str, float]) -> DataFrame:

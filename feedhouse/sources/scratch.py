@@ -20,14 +20,8 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage, keeping its rows in their partitions."""
-    _checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def materialize(df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-    """Compute `df` once and store it as Parquet.
+    """Compute `df` once and cut its lineage by storing it as Parquet.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when it chooses
     between broadcasting and shuffling it. A loop names its previous result as `replacing`: if this function stored
@@ -45,13 +39,8 @@ def materialize(df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
 def _checkpoint_dir(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without that setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        own = OwnFolder(StoragePath(spark, f"file:{tempfile.gettempdir()}"), "feedhouse")
-        own.remove_on_exit()
-        folder = str(own)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"file://{tempfile.gettempdir()}"
