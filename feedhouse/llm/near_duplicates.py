@@ -2,7 +2,8 @@
 
 Groups need connections, not every pair, so no bucket is ever expanded into pairs:
 
-1. Documents with the same shingle set are represented by the first of them.
+1. Documents with the same shingle set are represented by the first of them. It gets a `node` number of its own, so
+   no later join is multiplied by ids that repeat.
 2. Each document is compared with one hub, the most central document that it shares a bucket with. That settles a
    group of near copies in time proportional to its size.
 3. Buckets that still hold several parties are cut into blocks of bounded size. A task compares two blocks by their
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.arrays import to_matrix, to_padded_matrix
 from feedhouse.llm.sketches import PROFILE_COLUMNS, Likeness
-from feedhouse.llm.tables import attach, lookup
+from feedhouse.llm.tables import document_key, lookup
 from feedhouse.llm.words import readable_text, small_batches
 from feedhouse.operators.components import connected_components
 from feedhouse.operators.joins import recode, skew_join
@@ -47,80 +48,98 @@ def find_near_duplicates(
 
     A text of fewer than `shingle_words` words is one shingle. A null or blank text has none and is linked with
     nothing. Neither is a row without an id; it has no component and is kept. Repeated rows get the same result.
+    Different texts under one id are different documents, and sharing the id does not link them.
     """
+    doc_id, component = F.col("key.doc_id"), F.col("first.doc_id")
+    return _groups(docs, shingle_words, threshold, block_shingles).select(
+        doc_id, "n_shingles", component.alias("component_id"), component.eqNullSafe(doc_id).alias("kept")
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 2**17
+) -> DataFrame:
+    """Keep exactly one row of each group of `find_near_duplicates`, one with its smallest id.
+
+    Rows without an id all stay. No column is added or changed.
+    """
+    groups = _groups(docs, shingle_words, threshold, block_shingles).where("key.doc_id IS NOT NULL")
+    listings = groups.groupBy("key", (F.col("key") == F.col("first")).alias("kept")).count()
+    exceptions = materialize(listings.where("NOT kept OR count > 1").drop("count"))
+    judged = lookup(docs.select(document_key().alias("key"), F.struct("*").alias("doc")), exceptions, "key", "left")
+    unique = judged.where("kept IS NULL")
+    if not exceptions.where("kept").isEmpty():
+        unique = unique.union(keep_first(judged.where("kept"), ["key"], [F.xxhash64(F.col("doc").cast("string"))]))
+    return unique.select("doc.*")
+
+
+def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_shingles: int) -> DataFrame:
+    """For each row, its document `key`, its `n_shingles`, and the `first` key of its group."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
     likeness = Likeness(shingle_words, Fraction(str(threshold)))
-    texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())
+    texts = docs.select(document_key().alias("key"), readable_text())
     profiles = materialize(_profiles(texts, likeness))
-    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    distinct = materialize(keep_first(profiles.where(linkable), ["digest"], ["doc_id"]))
+    linkable = F.col("key.doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    nodes = keep_first(profiles.where(linkable), ["digest"], ["key"])
+    # The numbers are stored before anything reads them, so a repeated task cannot change them.
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    suspects = materialize(_bucket_sharers(distinct, texts))
+    suspects = materialize(_bucket_sharers(nodes, texts))
     hub_links = materialize(_hub_links(suspects, likeness))
-    parties = suspects.join(hub_links, "doc_id", "left").withColumn("party", F.coalesce("hub", "doc_id"))
+    parties = suspects.join(hub_links, "node", "left").withColumn("party", F.coalesce("hub", "node"))
     roots = connected_components(hub_links.union(_remaining_links(parties, likeness, block_shingles)))
 
-    components = recode(distinct.select("digest", F.col("doc_id").alias("root")), "root", roots)
-    members = profiles.select("doc_id", "n_shingles", F.when(linkable, F.col("digest")).alias("digest"))
-    component = F.coalesce("root", "doc_id")
-    return skew_join(members, components, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
-
+    firsts = nodes.join(_first_keys(suspects, roots), "node", "left")
+    firsts = firsts.select("digest", F.coalesce("first", "key").alias("first"))
+    members = profiles.select("key", "n_shingles", F.when(linkable, F.col("digest")).alias("digest"))
+    return skew_join(members, firsts, "digest", "left").withColumn("first", F.coalesce("first", "key")).drop("digest")
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest id of each group, once even if its row is repeated.
 
-    Rows without an id all stay. No column is added or changed.
-    """
-    found = find_near_duplicates(docs, shingle_words, threshold).dropna(subset="doc_id")
-    by_id = found.groupBy(F.col("doc_id").alias("key")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = materialize(by_id.where("NOT kept OR rows > 1").drop("rows"))
-    judged = attach(docs.select("doc_id", F.struct("*").alias("doc")), F.col("doc_id"), exceptions)
-    unique = judged.where("kept IS NULL")
-    if not exceptions.where("kept").isEmpty():
-        unique = unique.union(keep_first(judged.where("kept"), ["doc_id"], [F.xxhash64(F.col("doc").cast("string"))]))
-    return unique.select("doc.*")
+def _first_keys(suspects: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `node` with the `first` key of its component."""
+    rooted = recode(suspects.select("node", "key", F.col("node").alias("root")), "root", roots)
+    return skew_join(rooted, rooted.groupBy("root").agg(F.min("key").alias("first")), "root").select("node", "first")
 
 
 def _profiles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(batches):
-            yield pa.record_batch({"doc_id": part["doc_id"], **likeness.profile(part["text"])})
+            yield pa.record_batch({"key": part["key"], **likeness.profile(part["text"])})
 
-    return texts.mapInArrow(profile, f"doc_id bigint, {PROFILE_COLUMNS}")
+    return texts.mapInArrow(profile, f"key {texts.schema['key'].dataType.simpleString()}, {PROFILE_COLUMNS}")
 
 
-def _bucket_sharers(profiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """Profile and text of the documents with `shared` buckets. Their `centrality` is those buckets' total size."""
-    members = profiles.select("doc_id", F.explode("buckets").alias("bucket"))
+def _bucket_sharers(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Profile and text of the nodes with `shared` buckets. Their `centrality` is those buckets' total size."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
-    sharers = skew_join(members, sizes, "bucket").groupBy("doc_id")
-    sharers = materialize(sharers.agg(F.collect_list("bucket").alias("shared"), F.sum("count").alias("centrality")))
-    their_texts = lookup(texts, sharers.select("doc_id"), "doc_id", "semi")
-    return sharers.join(profiles.drop("digest"), "doc_id").join(their_texts, "doc_id")
+    sharers = skew_join(members, sizes, "bucket").groupBy("node")
+    sharers = sharers.agg(F.collect_list("bucket").alias("shared"), F.sum("count").alias("centrality"))
+    sharers = materialize(sharers.join(nodes.drop("digest"), "node"))
+    their_texts = lookup(texts, sharers.select("key", "node"), "key").drop("key")
+    return sharers.join(keep_first(their_texts, ["node"], ["node"]), "node")
 
 
 def _hub_links(suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each `doc_id` that is confirmed to be like its `hub`."""
+    """Each `node` that is confirmed to be like its `hub`."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["text"], batch["hub_text"])
             alike = [likeness.holds(*(likeness.shingles(text.as_py()) for text in pair)) for pair in pairs]
-            yield batch.select(["doc_id", "hub"]).filter(pa.array(alike, pa.bool_()))
+            yield batch.select(["node", "hub"]).filter(pa.array(alike, pa.bool_()))
 
-    members = suspects.select("doc_id", "centrality", F.explode("shared").alias("bucket"))
-    best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("best"))
-    proposals = skew_join(members, best, "bucket").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("hub"))
-    compared = suspects.select("doc_id", "sketch", "text")
-    pairs = proposals.where("hub != doc_id").join(compared, "doc_id")
+    members = suspects.select("node", "centrality", F.explode("shared").alias("bucket"))
+    best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
+    proposals = skew_join(members, best, "bucket").groupBy("node").agg(F.max("best")["node"].alias("hub"))
+    compared = suspects.select("node", "sketch", "text")
+    pairs = proposals.where("hub != node").join(compared, "node")
     pairs = skew_join(pairs, compared.toDF("hub", "hub_sketch", "hub_text"), "hub")
     differing = F.zip_with("sketch", "hub_sketch", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
     distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
     close = pairs.where(distance <= likeness.max_sketch_distance())
-    return close.select("doc_id", "hub", "text", "hub_text").mapInArrow(confirm, "doc_id bigint, hub bigint")
+    return close.select("node", "hub", "text", "hub_text").mapInArrow(confirm, "node bigint, hub bigint")
 
 
 def _remaining_links(parties: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
@@ -143,14 +162,14 @@ def _remaining_links(parties: DataFrame, likeness: Likeness, block_shingles: int
 
     tiles = _tiles(parties, block_shingles)
     involved = by_tile(tiles).mapInArrow(screen, tiles.schema)
-    with_texts = skew_join(involved, parties.select("doc_id", "text"), "doc_id")
-    return by_tile(with_texts).mapInArrow(connect, "doc_id bigint, partner bigint")
+    with_texts = skew_join(involved, parties.select("node", "text"), "node")
+    return by_tile(with_texts).mapInArrow(connect, "node bigint, partner bigint")
 
 
 def _tiles(parties: DataFrame, block_shingles: int) -> DataFrame:
     """Each member of a bucket with several parties, once for each block that its own block must be compared with."""
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    members = parties.select("doc_id", "party", weight.alias("weight"), F.explode("shared").alias("bucket"))
+    members = parties.select("node", "party", weight.alias("weight"), F.explode("shared").alias("bucket"))
     weights = members.groupBy("bucket", "party").agg(F.sum("weight").alias("weight"))
     unsettled = weights.groupBy("bucket").agg(
         F.max(F.struct("weight", "party"))["party"].alias("core"),
@@ -160,23 +179,23 @@ def _tiles(parties: DataFrame, block_shingles: int) -> DataFrame:
 
     # The blocks of the core, the largest party, are numbered after those of all others.
     in_core, outer, core = F.col("party") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("node")
     placed = skew_join(members, unsettled.where(outer > 0), "bucket").select(
-        "doc_id",
+        "node",
         "party",
         "bucket",
         F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.when(in_core, outer).otherwise(outer + core).alias("blocks_to_meet"),
     )
     earlier_buckets = F.slice("buckets", 1, F.array_position("buckets", F.col("bucket")).cast("int") - 1)
-    described = placed.join(parties.select("doc_id", "n_shingles", "sketch", "buckets"), "doc_id").withColumn(
+    described = placed.join(parties.select("node", "n_shingles", "sketch", "buckets"), "node").withColumn(
         "earlier", F.transform(earlier_buckets, lambda bucket: F.hash(bucket))
     )
     return described.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks_to_meet") - 1))).select(
         "bucket",
         F.least("block", "met").alias("low_block"),
         F.greatest("block", "met").alias("high_block"),
-        *("block", "doc_id", "party", "n_shingles", "sketch", "earlier"),
+        *("block", "node", "party", "n_shingles", "sketch", "earlier"),
     )
 
 
@@ -218,11 +237,11 @@ def _candidates(rows: pa.RecordBatch, likeness: Likeness, max_distance: int) ->
 
 def _spanning_links(rows: pa.RecordBatch, likeness: Likeness, max_distance: int) -> pa.RecordBatch:
     """Confirm candidates on their full sets, skipping those that earlier links have connected already."""
-    ids, groups, links = rows["doc_id"].to_numpy(), rows["party"].to_numpy().copy(), []
+    ids, groups, links = rows["node"].to_numpy(), rows["party"].to_numpy().copy(), []
     shingles = cache(lambda row: likeness.shingles(rows["text"][row].as_py()))
     for pairs in _candidates(rows, likeness, max_distance):
         for one, other in pairs.T[groups[pairs[0]] != groups[pairs[1]]].tolist():
             if groups[one] != groups[other] and likeness.holds(shingles(one), shingles(other)):
                 groups[groups == groups[other]] = groups[one]
                 links.append((ids[one], ids[other]))
-    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "partner"])
+    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "partner"])
