@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from feedhouse.llm.tables import constant, uniform_draw
 from feedhouse.sources.scratch import materialize
 
-Position = tuple[int, int]
+# A row's place in the order, or the first parts of one.
+Position = tuple[int, ...]
 
-_SMALLEST, _LARGEST = -(2**63), 2**63 - 1
+_PARTS = ("key", "id", "copy")
+_SMALLEST = -(2**63)
 _SAMPLES_PER_RANGE = 8
 _FINEST_SHARE = 2**-15
 
@@ -42,12 +44,12 @@ def assign_shards(
     Rows are in the order of the whole number `key`, then of `doc_id`, with nulls first. The default key is a hash of
     the text, which shuffles the corpus, and the default size is `text_size`; a size that is null or below 1 is 1.
 
-    A shard differs from the mean size by at most `tolerance` of it, or by one document if that is more. A range is
+    A shard differs from the mean size by at most `tolerance` of it, or by one row if that is more. A range is
     no larger than that tolerance, nor than `range_size` or 1/32,768 of the table, whichever is more. So the number of
     samples and ranges that are collected is bounded at any table size.
 
-    Rows with one key stay together unless they overfill a range. Repeated rows are one document in consecutive slots.
-    Shards may be empty if there are few rows.
+    Rows with one key stay together unless they overfill a range. The same holds for rows that share the id as well,
+    such as repeated ones; they follow each other in no particular order. Shards may be empty if there are few rows.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("There must be at least one shard, and the tolerance must be above 0.")
@@ -55,11 +57,19 @@ def assign_shards(
     position = F.struct(
         F.coalesce(key.cast("bigint"), F.lit(_SMALLEST)).alias("key"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_SMALLEST)).alias("id"),
+        F.lit(_SMALLEST).alias("copy"),
     )
     measures = position.alias("position"), F.greatest(size.cast("bigint"), F.lit(1)).alias("size")
-    splitters, ranges = _fitting_ranges(materialize(docs.select(*measures)), tolerance / shards, range_size)
-
-    routed = docs.select(F.struct("*").alias("row"), *measures).withColumn("range_no", _range_of(splitters))
+    rows = docs.select(F.struct("*").alias("row"), *measures)
+    weights = materialize(_weigh(rows))
+    total = weights.agg(F.sum("size")).first()[0] or 0
+    limit = min(tolerance / shards * total, max(range_size, _FINEST_SHARE * total))
+    if crowded := weights.where((F.col("size") > limit) & (F.col("rows") > 1)).collect():
+        rows = _number_copies(rows, sorted(found.position for found in crowded))
+        weights = materialize(_weigh(rows), replacing=weights)
+    splitters, ranges = _fitting_ranges(weights, limit)
+
+    routed = rows.withColumn("range_no", _range_of(splitters))
     places = constant(_pack(ranges, len(splitters) + 1, shards), "array<struct<shard: int, slot: bigint>>")
     place, number = places[F.col("range_no")], F.row_number().over(Window.partitionBy("range_no").orderBy("position"))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("size", "shard", "slot")]
@@ -71,20 +81,30 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _fitting_ranges(rows: DataFrame, share: float, range_size: int) -> tuple[list[Position], list[Row]]:
-    """Splitters that leave no divisible range overfull, and the ranges that hold rows."""
+def _weigh(rows: DataFrame) -> DataFrame:
+    """One row per position, so that a small row that is often repeated is sampled as readily as a large one."""
+    return rows.groupBy("position").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+
+
+def _number_copies(rows: DataFrame, crowded: list[Position]) -> DataFrame:
+    """Tell apart the rows at these sorted positions. They are stored, so their numbers are the same in every pass."""
+    is_crowded = F.get(_as_array(crowded), _range_of(crowded) - 1).eqNullSafe(F.col("position"))
+    numbered = F.col("position").withField("copy", F.monotonically_increasing_id())
+    return rows.where(~is_crowded).union(materialize(rows.where(is_crowded).withColumn("position", numbered)))
+
+
+def _fitting_ranges(weights: DataFrame, limit: float) -> tuple[list[Position], list[Row]]:
+    """Splitters that leave no range of several positions above the `limit`, and the ranges that hold rows."""
     splitters: list[Position] = []
     for attempt in count():
-        routed = rows.withColumn("range_no", _range_of(splitters))
+        routed = weights.withColumn("range_no", _range_of(splitters))
         ranges = routed.groupBy("range_no").agg(
             F.sum("size").alias("size"),
-            F.count("*").alias("rows"),
+            F.sum("rows").alias("rows"),
             F.min("position").alias("first"),
             F.max("position").alias("last"),
         )
         ranges = sorted(ranges.collect())
-        total = sum(found.size for found in ranges)
-        limit = min(share * total, max(range_size, _FINEST_SHARE * total))
         overfull = {found.range_no: found for found in ranges if found.size > limit and found.first != found.last}
         if not overfull:
             return splitters, ranges
@@ -93,37 +113,47 @@ def _fitting_ranges(rows: DataFrame, share: float, range_size: int) -> tuple[lis
         stride = limit / 2 / _SAMPLES_PER_RANGE
         is_overfull = constant([number in overfull for number in range(len(splitters) + 1)], "array<boolean>")
         drawn = routed.where(uniform_draw("position", F.lit(attempt)) * stride < F.col("size"))
-        drawn = drawn.where(is_overfull[F.col("range_no")]).groupBy("range_no", "position")
-        samples = {number: Counter() for number in overfull}
-        for number, position, weight in sorted(drawn.agg(F.sum(F.greatest("size", F.lit(int(stride))))).collect()):
-            one_key = overfull[number].first.key == overfull[number].last.key
-            samples[number][position.key, position.id if one_key else _SMALLEST] += weight
+        drawn = drawn.where(is_overfull[F.col("range_no")]).select("range_no", "position", "size")
+        samples = {number: {} for number in overfull}
+        for number, position, size in sorted(drawn.collect()):
+            samples[number][position] = max(size, stride)
         cuts = (cut for number, sample in samples.items() for cut in _subdivide(overfull[number], sample, limit / 2))
         splitters = sorted({*splitters, *cuts})
 
 
-def _subdivide(overfull: Row, sample: Counter[Position], step: float) -> list[Position]:
-    """Cuts strictly inside the range. If the sample gives none, its last key is cut off, so the search always ends."""
-    first, last = tuple(overfull.first), tuple(overfull.last)
-    inside = [cut for cut in _quantile_cuts(sample, step) if first < cut <= last]
-    return inside or [last if first[0] == last[0] else (last[0], _SMALLEST)]
+def _subdivide(overfull: Row, sample: dict[Position, float], step: float) -> list[Position]:
+    """Cuts strictly inside the range: between keys if it has several, else between ids, else between copies.
+
+    If the sample gives none, the last of those is cut off, so the search always ends.
+    """
+    depth = 1 + [one == other for one, other in zip(overfull.first, overfull.last)].index(False)
+    first, last, coarse = overfull.first[:depth], overfull.last[:depth], Counter()
+    for position, weight in sample.items():
+        coarse[position[:depth]] += weight
+    inside = [cut for cut in _quantile_cuts(coarse, step) if first < cut <= last]
+    return [cut + (_SMALLEST,) * (len(_PARTS) - depth) for cut in inside or [last]]
 
 
-def _quantile_cuts(sample: Counter[Position], step: float) -> Iterator[Position]:
-    """A cut whenever the sampled weight would pass `step`, and one right after a key that passes it alone."""
+def _quantile_cuts(sample: dict[Position, float], step: float) -> Iterator[Position]:
+    """A cut whenever the sampled weight would pass `step`, and one right after a position that passes it alone."""
     filled = 0
-    for (key, doc_id), weight in sample.items():
+    for position, weight in sample.items():
         if filled + weight > step:
-            yield key, doc_id
+            yield position
             filled = 0
         filled += weight
-        if weight > step and key < _LARGEST:
-            yield key + 1, _SMALLEST
+        if weight > step:
+            yield *position[:-1], position[-1] + 1
+
+
+def _as_array(positions: list[Position]) -> Column:
+    fields = ", ".join(f"{part}: bigint" for part in _PARTS)
+    return constant([dict(zip(_PARTS, position)) for position in positions], f"array<struct<{fields}>>")
 
 
 def _range_of(splitters: list[Position]) -> Column:
     """How many splitters are at or before the row's position, by binary search."""
-    table = constant([{"key": key, "id": doc_id} for key, doc_id in splitters], "array<struct<key: long, id: long>>")
+    table = _as_array(splitters)
     steps = constant([2**power for power in reversed(range(len(splitters).bit_length()))], "array<int>")
 
     def advance(passed: Column, step: Column) -> Column:

@@ -53,6 +53,16 @@ def test_a_hot_key_is_subdivided_and_the_order_of_keys_holds(spark, many_tasks):
     assert rows(sharding.assign_shards(given.repartition(7), 6, F.col("grade"), F.col("bytes"))) == sorted(sharded)
 
 
+def test_often_repeated_rows_are_spread_over_shards_and_tasks(spark, many_tasks):
+    given = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS doc_id")
+    given = given.withColumn("text", F.col("doc_id").cast("string"))
+    sharded = sharding.assign_shards(given, 8).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in sharded) == Counter(rows(given))
+    assert max(Counter(row.task for row in sharded).values()) < 15_000
+    assert_gapless(sharded)
+    assert_balanced(sharded, 8)
+
+
 def test_a_large_shard_is_numbered_by_many_tasks(spark, many_tasks):
     given = spark.range(20_000).toDF("doc_id")
     sharded = sharding.assign_shards(given, 1, F.col("doc_id"), F.lit(1), tolerance=1, range_size=100)
