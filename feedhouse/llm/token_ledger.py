@@ -42,8 +42,10 @@ class TokenLedger:
     Only the documents of a batch are tokenized. Their earlier entries are booked out with a minus sign and the new
     ones in, and the sum is added to the last totals. A batch takes effect in one step, when an empty marker file is
     created after its tables are complete, so a job that dies leaves the ledger as it was. Every `snapshot_every`
-    batches, the entries are netted into one table, which bounds the history that a batch reads. There must be one
-    writer at a time.
+    batches, the entries are netted into one table, which bounds the history that a batch reads.
+
+    A writer that another has overtaken starts again from the new totals. There is no lock: should two different
+    batches create their markers in the same instant, the ledger raises an error rather than lose one of them.
     """
 
     def __init__(
@@ -72,20 +74,17 @@ class TokenLedger:
         """
         changes = self._changes(upserts, deletes)
         batch, content = _digest(batch_id), _digest(sorted(self.tokenizers), _checksum(changes))
-        commits = self._commits()
-        if earlier := next((commit for commit in commits if commit.batch == batch), None):
-            if earlier.content != content:
-                raise ValueError(f"Batch {batch_id} was already committed to {self.root} with other content.")
-            return False
-
-        commit = _Commit(f"{len(commits):09d}", batch, content, uuid.uuid4().hex)
-        history = self._entries(commits)
-        deltas = self._write(commit, "deltas", self._signed_deltas(changes, history))
-        self._write(commit, "totals", _net(self.totals().unionByName(deltas.drop("doc_id")), _GROUP))
-        if (len(commits) + 1) % self.snapshot_every == 0:
-            self._write(commit, "snapshot", _net(history.unionByName(deltas), ["doc_id", *_GROUP]))
-        (self.root / "commits" / str(commit)).touch()
-        return True
+        while True:
+            commits = self._commits()
+            if earlier := next((commit for commit in commits if commit.batch == batch), None):
+                if earlier.content != content:
+                    raise ValueError(f"Batch {batch_id} was already committed to {self.root} with other content.")
+                return False
+            commit = _Commit(f"{len(commits):09d}", batch, content, uuid.uuid4().hex)
+            self._write_tables(commit, changes, commits)
+            if len(self._commits()) == len(commits):
+                (self.root / "commits" / str(commit)).touch()
+                return True
 
     def totals(self) -> DataFrame:
         """`n_docs` and `n_tokens` of each `source`, `lang` and `tokenizer` that has documents."""
@@ -104,6 +103,13 @@ class TokenLedger:
             parts.append(deletes.select("doc_id", F.lit("").alias("text"), F.lit(True).alias("deleted")))
         return union_all(parts).dropna(subset="doc_id")
 
+    def _write_tables(self, commit: _Commit, changes: DataFrame, earlier: list[_Commit]) -> None:
+        history = self._entries(earlier)
+        deltas = self._write(commit, "deltas", self._signed_deltas(changes, history))
+        self._write(commit, "totals", _net(self.totals().unionByName(deltas.drop("doc_id")), _GROUP))
+        if (len(earlier) + 1) % self.snapshot_every == 0:
+            self._write(commit, "snapshot", _net(history.unionByName(deltas), ["doc_id", *_GROUP]))
+
     def _signed_deltas(self, changes: DataFrame, history: DataFrame) -> DataFrame:
         counts = [
             F.struct(F.lit(version).alias("tokenizer"), count(F.col("text")).cast("bigint").alias("n_tokens"))
@@ -120,7 +126,14 @@ class TokenLedger:
         return _net(booked_in.unionByName(booked_out), ["doc_id", *_GROUP])
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-")) for name in (self.root / "commits").glob("[0-9]*")]
+        """The log. Two attempts of one batch at the same place booked the same, so the first stands for both."""
+        log: dict[str, _Commit] = {}
+        for name in (self.root / "commits").glob("[0-9]*"):
+            commit = _Commit(*name.split("-"))
+            first = log.setdefault(commit.number, commit)
+            if (first.batch, first.content) != (commit.batch, commit.content):
+                raise ValueError(f"Two batches were committed to {self.root} in the same instant: {first}, {commit}.")
+        return list(log.values())
 
     def _entries(self, commits: list[_Commit]) -> DataFrame:
         """The last snapshot and the deltas since."""

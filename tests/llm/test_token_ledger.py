@@ -70,6 +70,36 @@ def test_a_batch_that_dies_before_its_marker_leaves_no_trace(spark, ledger, monk
     assert rows(ledger.totals()) == [("web", "en", "words", 1, 2)]
 
 
+def interrupt(monkeypatch, owner, method: str, action) -> None:
+    """Run `action` right before the next call of the method."""
+
+    def interrupted(*arguments):
+        monkeypatch.undo()
+        action()
+        return getattr(owner, method)(*arguments)
+
+    monkeypatch.setattr(owner, method, interrupted)
+
+
+def test_an_overtaken_writer_starts_again(spark, ledger, monkeypatch):
+    quick = documents(spark, [(1, "a"), (2, "b")])
+    interrupt(monkeypatch, TokenLedger, "_write", lambda: ledger.commit("quick", quick))
+    assert ledger.commit("slow", documents(spark, [(1, "a b c")]))
+    assert rows(ledger.totals()) == [("web", "en", "words", 2, 4)]
+
+
+def test_markers_of_the_same_instant_count_once_or_are_refused(spark, ledger, monkeypatch):
+    batch = documents(spark, [(1, "a b")])
+    interrupt(monkeypatch, StoragePath, "touch", lambda: ledger.commit("twin", batch))
+    ledger.commit("twin", batch)
+    assert rows(ledger.counts(), "doc_id", "n_tokens") == [(1, 2)]
+
+    interrupt(monkeypatch, StoragePath, "touch", lambda: ledger.commit("rival", deletes=ids(spark, 1)))
+    ledger.commit("next", documents(spark, [(2, "c")]))
+    with pytest.raises(ValueError, match="same instant"):
+        ledger.totals()
+
+
 def test_repeated_rows_null_ids_and_empty_batches(spark, ledger):
     ledger.commit("odd", documents(spark, [(1, "a"), (1, "a"), (2, "a"), (2, "a b c"), (None, "a b")]))
     ledger.commit("empty", documents(spark, []))
