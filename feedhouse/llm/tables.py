@@ -61,7 +61,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     A document that is listed several times counts once, with the largest of its labels.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = F.broadcast(bounded_sample(known, "doc_id", size))
     examples = docs.select("doc_id", F.struct("*").alias("doc")).join(chosen, "doc_id")
     return keep_first(examples, ["doc_id"], [F.xxhash64("doc")]).select("doc", "label")
