@@ -42,6 +42,52 @@ URL_VERDICTS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+_LOWERED_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+# The same for `near_duplicate_groups`, without any hashing: all sets that share a shingle are compared.
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS start FROM split),
+    shingles AS (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM placed
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+        QUALIFY start <= greatest(n - 4, 0)),
+    sizes AS (SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    shared AS (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY one, other),
+    links AS MATERIALIZED (
+        SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
+    reach(doc_id, reached) AS (
+        SELECT doc_id, doc_id FROM split UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+    SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+    FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+# The same for `benchmark_overlap`, without any filter: every stretch of every document is looked up.
+BENCHMARK_OVERLAP_SQL = rf"""
+    WITH split AS (
+        SELECT doc_id, item_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+    widths AS (SELECT list(DISTINCT least(len(words), 10)) FROM split WHERE doc_id IS NULL AND len(words) > 0),
+    placed AS (
+        SELECT * EXCLUDE (words), len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS start
+        FROM (SELECT *, row_number() OVER () AS text_no FROM split)),
+    stretches AS (
+        SELECT doc_id, item_id, start, width, string_agg(word, ' ') OVER ahead AS passage
+        FROM (SELECT *, unnest(if(doc_id IS NULL, [least(n, 10)], (FROM widths))) AS width FROM placed)
+        WINDOW ahead AS (PARTITION BY text_no, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+        QUALIFY start + width <= n),
+    hits AS (
+        SELECT doc.doc_id, item.item_id::VARCHAR AS item, unnest(range(doc.start, doc.start + doc.width)) AS word_no
+        FROM stretches doc JOIN stretches item USING (passage) WHERE doc.doc_id IS NOT NULL AND item.doc_id IS NULL)
+    SELECT doc_id, len(words) AS n_words, count(DISTINCT word_no) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id, n_words
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
