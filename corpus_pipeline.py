@@ -58,10 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored as Parquet in the shared checkpoint folder and reread."""
+    """Apply all stages to `documents`.
+
+    Each result is stored as Parquet in the shared checkpoint folder and reread. It is about as large as the corpus,
+    so it is released as soon as the next one is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
 
 

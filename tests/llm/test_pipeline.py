@@ -1,6 +1,8 @@
 """The pipeline on a corpus with one planted case for each stage. The junk is made up for the test."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -39,6 +41,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert len(set(rows(docs, "shard", "slot"))) == len(kept["mixing"]) and len(set(rows(docs, "shard"))) == 8
 
 
+def test_a_run_keeps_only_its_input_and_its_last_result(spark, data_dir, monkeypatch):
+    files = []
+
+    def note_files(spark, docs, data_dir):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    documents(spark, [(1, prose(1))]).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", note_files)] * 3)
+    assert rows(corpus_pipeline.run(spark, data_dir), "doc_id") == [(1,)]
+    assert [file.exists() for file in files] == [True, False, False]
+
+
 def test_an_empty_corpus(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, data_dir)) == []
