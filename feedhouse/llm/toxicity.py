@@ -58,7 +58,7 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 # The G statistic and the odds ratio from which a word is considered as a cue.
 _MIN_EVIDENCE, _MIN_ODDS_RATIO = 7.0, 3.0
 # A cue is proven if its statistic is beyond chance and reaches a share of the best cue's. The second condition keeps
-# out the rare words of a toxic text that was copied a few times.
+# out the rare words of a toxic text that was copied a few times with small changes.
 _PROOF, _PROOF_SHARE = 20.0, 0.15
 _RIDGE, _LASSO = 0.05, 0.3
 _SWEEPS = 40
@@ -81,17 +81,16 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     counterfactual_penalty: float = 1.0,
     max_examples: int = 20_000,
-    max_cues: int = 5_000,
 ) -> ToxicityModel:
-    """Learn the 0/1 column `label` of `labels` from the whole texts of at most `max_examples` documents.
+    """Learn the 0/1 column `label` of `labels` from at most `max_examples` different texts, each read whole.
 
-    Spark counts all their words and picks the `max_cues` that go most clearly with label 1; only the cues of each
-    example, and of each swap, are collected for the fit. Null labels and labels without a document are ignored, and a
-    repeated document counts once. With one class only, all texts get the same score; with no example, it is 0.5.
+    Spark counts all their words and keeps every cue that goes clearly with label 1; only the cues of each example, and
+    of each swap, are collected for the fit. Null labels and labels without a document are ignored. A repeated document
+    counts once, and so do equal texts under different ids, with the label that most of them have, or 1 in a tie.
+    With one class only, all texts get the same score; with no example, it is 0.5.
     """
-    sample = labelled_sample(docs.select("doc_id", readable_text()), labels, label, max_examples)
-    sample = materialize(sample.select("doc.text", F.col("label").cast("int")))
-    chosen = _choose_cues(sample, max_cues).toArrow().sort_by("cue")
+    sample = materialize(_distinct_examples(docs, labels, label, max_examples))
+    chosen = _choose_cues(sample).toArrow().sort_by("cue")
     cues = chosen["cue"].to_numpy()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +181,19 @@ def _vectors(rows: np.ndarray, numbers: np.ndarray, values: np.ndarray, size: in
     return pa.record_batch({name: from_entries(rows, column, size) for name, column in columns.items()})
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> DataFrame:
+def _distinct_examples(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """At most `size` rows of `text` and `label`. Copies are merged before the draw, so they crowd out no other text."""
+    texts = docs.select("doc_id", readable_text())
+    known = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")).dropna()
+    # Of several texts under one id, this picks the same as `labelled_sample`.
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"), F.xxhash64(F.struct("*")).alias("order"))
+    digests = digests.groupBy("doc_id").agg(F.min_by("digest", "order").alias("digest"))
+    copies = digests.join(known, "doc_id").groupBy("digest")
+    votes = copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
+    return labelled_sample(texts, materialize(votes.drop("digest")), "label", size).select("doc.text", "label")
+
+
+def _choose_cues(sample: DataFrame) -> DataFrame:
     """The cues that toxic texts contain significantly more often than others, with `evidence` and `log_odds`."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +216,7 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> DataFrame:
         (2 * (apart - log_likelihood(all_toxic, all_clean))).alias("evidence"),
         F.log((toxic + 0.5) * (other_clean + 0.5) / ((clean + 0.5) * (other_toxic + 0.5))).alias("log_odds"),
     )
-    telling = rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.exp("log_odds") >= _MIN_ODDS_RATIO))
-    return telling.orderBy(F.desc("evidence"), "cue").limit(max_cues)
+    return rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.exp("log_odds") >= _MIN_ODDS_RATIO))
 
 
 def _fit_weights(cues: pa.Table, examples: pa.Table, changes: pa.Table, penalty: float) -> tuple[np.ndarray, float]:

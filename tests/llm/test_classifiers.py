@@ -102,6 +102,39 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_but_not_insults(spar
     assert mention < 0.1 and min(insult, buried_insult) > 0.7
 
 
+def toxicity_of(spark, asked: list[str], examples: list[tuple[str, int]], **options) -> list[float]:
+    docs = documents(spark, enumerate(text for text, _ in examples))
+    labels = table(spark, LABELS, enumerate(label for _, label in examples))
+    scored = score_toxicity(documents(spark, enumerate(asked)), fit_toxicity(docs, labels, "label", **options))
+    return [score for _, score in rows(scored, "doc_id", "score")]
+
+
+def insults_among_clean_texts() -> list[tuple[str, int]]:
+    return [(f"{prose(n, 10)} nitwit", 1) for n in range(20)] + [(prose(n, 10), 0) for n in range(20, 220)]
+
+
+def test_a_cue_counts_although_thousands_of_others_are_stronger(spark):
+    rants = [(f"{prose('rant', 2000)} {n}", 1) for n in range(40)]
+    insult, harmless = toxicity_of(spark, ["What a nitwit", "What a day"], insults_among_clean_texts() + rants)
+    assert insult > 0.7 and harmless < 0.1
+
+
+@pytest.mark.parametrize("options", [{}, {"max_examples": 223}], ids=["all_fit", "only_different_texts_fit"])
+def test_copies_of_long_toxic_texts_change_no_score(spark, options):
+    rants = [(prose(f"rant {n}", 1000), 1) for n in range(3)]
+    asked = ["What a nitwit", "What a day", rants[0][0][:100]]
+    once, copied = (toxicity_of(spark, asked, insults_among_clean_texts() + rants * n, **options) for n in (1, 100))
+    assert copied == pytest.approx(once)
+    assert copied[0] > 0.7 and max(copied[1:]) < 0.5
+
+
+def test_equal_texts_have_the_label_of_most_copies(spark):
+    examples = insults_among_clean_texts()
+    mislabelled = [(text, 1 - label) for text, label in examples]
+    asked = ["What a nitwit", "What a day"]
+    assert toxicity_of(spark, asked, mislabelled + examples * 2) == pytest.approx(toxicity_of(spark, asked, examples))
+
+
 def test_only_whole_identity_terms_are_swapped():
     texts = pa.array(["No group here. A Zorvan and zorvanite met! Fine.", "zorvanite"])
     swapped = set(swap_identities(texts, [["zorvan", "local"]]))
