@@ -5,6 +5,8 @@ The method is winnowing (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algor
 its line with the smallest hash is a fingerprint. Equal windows choose the same line, so every repeated run has a
 repeated fingerprint. The positions of those are extended both ways to the windows around them. Each is joined with
 the first position that has the same extension, never with all others, and overlapping matches grow into whole runs.
+
+Boilerplate is often shorter than any window. It is found by counting the documents of every line of the corpus.
 """
 
 from __future__ import annotations
@@ -20,9 +22,14 @@ from feedhouse.operators.ranking import keep_first
 from feedhouse.sources.scratch import materialize
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_documents: int | None = None
+) -> DataFrame:
     """Delete from `text` each run of at least `min_lines` lines or `min_chars` characters that occurred before.
 
+    With `min_documents`, a line that at least so many documents contain is boilerplate: however short, it is deleted
+    wherever it occurred before.
+
     Before means in a document with a smaller id, or further up in the same one. The added `removed_runs` holds the
     deleted ranges of line numbers, from 0 and without `end`, and `n_removed` the number of lines in them.
 
@@ -33,8 +40,10 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character.")
     outlines = materialize(_outlines(docs, min_lines, min_chars))
-    runs = merge_spans(_later_matches(_extend(outlines, _repeated_fingerprints(outlines), min_lines)))
-    runs = materialize(runs.withColumnRenamed("spans", "removed_runs"))
+    later = _later_matches(_extend(outlines, _repeated_fingerprints(outlines), min_lines))
+    if min_documents is not None:
+        later = later.unionByName(_later_boilerplate(outlines, min_documents))
+    runs = materialize(merge_spans(later).withColumnRenamed("spans", "removed_runs"))
 
     marked = attach(docs, document_key(), runs, payload=32 * F.size("removed_runs"))
     shortened = _without_lines(F.col("text"), F.col("removed_runs"))
@@ -115,6 +124,20 @@ def _later_matches(extended: DataFrame) -> DataFrame:
     return skew_join(extended, first, match).where(position > F.col("original")).select("key", "start", "end")
 
 
+def _later_boilerplate(outlines: DataFrame, min_documents: int) -> DataFrame:
+    """All but the first position of each line that at least `min_documents` documents contain."""
+    lines, match, position = F.col("lines"), ["hash", "check"], F.struct("key", "start")
+
+    def with_end(line: Column, index: Column) -> Column:
+        return line.withField("end", F.coalesce(F.get(lines, index + 1)["number"], line["number"] + 1))
+
+    placed = outlines.select("key", F.inline(F.transform(lines, with_end))).withColumnRenamed("number", "start")
+    per_document = placed.groupBy(*match, "key").agg(F.min("start").alias("start"))
+    first = per_document.groupBy(*match).agg(F.min(position).alias("original"), F.count("*").alias("documents"))
+    common = skew_join(placed, first.where(F.col("documents") >= min_documents), match)
+    return common.where(position > F.col("original")).select("key", "start", "end").distinct()
+
+
 def _without_lines(text: Column, runs: Column) -> Column:
     """The lines in the gaps before, between and after the sorted runs."""
 

@@ -19,6 +19,9 @@ SHARDS = 8
 # The score from which a classifier's answer counts as yes.
 DECISION_THRESHOLD = 0.7
 
+# Two documents may share a short line by chance. From this many on, it counts as boilerplate.
+BOILERPLATE_DOCUMENTS = 3
+
 # Host, path and verdict.
 URL_RULES = (
     ("com", "/", "allow"),
@@ -111,8 +114,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of lines that occurred earlier, and where those were."""
-    return lines.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document's text without the runs of lines and the boilerplate that occurred earlier, and their places."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_runs(docs, min_documents=BOILERPLATE_DOCUMENTS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
