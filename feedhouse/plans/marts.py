@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import normalize_name
 from feedhouse.operators.joins import drop_orphans, flag_references, skew_join, union_all
+from feedhouse.operators.nearest import nearest_points
 from feedhouse.operators.profiling import total
 from feedhouse.operators.quantiles import exact_quantiles
 from feedhouse.operators.ranking import top_k_per_group
 from feedhouse.plans.analysis import TOP, comparable_rating
+from feedhouse.plans.constraints import DEFAULT_FOOD_TYPE
+from feedhouse.plans.linkage import has_usable_position
 from feedhouse.plans.matching import equivalents
 from feedhouse.platforms import PLATFORMS, PRIMARY, SECONDARY, UNKNOWN
 from feedhouse.sources.literal import literal_table
+from feedhouse.sources.scratch import materialize
 
 LOW_SCORE = 2
 MIN_REVIEWS_TO_RANK = 5
+COMPETITORS = 5
 
 
 def restaurant_scorecard(restaurants: DataFrame, dishes: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -139,3 +144,22 @@ def distinct_places_rollup(restaurants: DataFrame, mapping: DataFrame) -> DataFr
     )
     shown = levels.where("listings > 0 OR level = 'all'").fillna("", ["city_name", "district_name"])
     return shown.select("level", "city_name", "district_name", "listings", "places", "mean_rating")
+
+
+def nearest_competitors(restaurants: DataFrame, k: int = COMPETITORS) -> DataFrame:
+    """Each restaurant's `k` nearest others of its food type, at any distance, and how much better they are rated.
+
+    Restaurants without a usable position or a known food type take no part.
+    """
+    known = restaurants.where(has_usable_position() & (F.col("food_type_id") != DEFAULT_FOOD_TYPE))
+    points = materialize(
+        known.selectExpr("restaurant_id AS id", "food_type_id AS group", "latitude", "longitude", "restaurant_rating")
+    )
+    pairs = nearest_points(points, k)
+    for role in ("probe", "target"):
+        ratings = points.selectExpr(f"id AS {role}_id", f"restaurant_rating AS {role}_rating")
+        pairs = skew_join(pairs, ratings, f"{role}_id")
+    return pairs.selectExpr(
+        *("probe_id AS restaurant_id", "rank", "target_id AS competitor_id"),
+        *("distance_m", "target_rating - probe_rating AS rating_gap"),
+    )

@@ -54,6 +54,13 @@ def first_categories(categories: DataFrame) -> DataFrame:
     return keep_first(categories, ["restaurant_id"], ["row_no"])
 
 
+def first_known_food_types(categories: DataFrame) -> DataFrame:
+    """Each restaurant's `food_type_id` from the first of its category records that has one."""
+    records = categories.select(merging.restaurant_id(PRIMARY).alias("restaurant_id"), "row_no", _food_type_id())
+    known = records.where(F.col("food_type_id") != NO_FOOD_TYPE)
+    return known.groupBy("restaurant_id").agg(F.min_by("food_type_id", "row_no").alias("food_type_id"))
+
+
 def with_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per listing and category record. Without a record, `category_row_no` and `food_type_id` are 0.
 

@@ -108,6 +108,11 @@ def top_restaurants_by_district(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.top_restaurants_by_district(crawl.published_listings, crawl.reviews)
 
 
+def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's five nearest competitors of the same food type, with the gap between their ratings."""
+    return marts.nearest_competitors(views(spark, data_dir, store_listings=True).typed_listings)
+
+
 def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume, distinct users and mean rating per city and month."""
     crawl = views(spark, data_dir, store_listings=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.plans import linkage, matching
+from feedhouse.plans import linkage, master, matching
 from feedhouse.queries.crawl import views
 
 
@@ -29,6 +29,12 @@ def unmatched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.unmatched_restaurants(crawl.published_listings, crawl.mapping)
 
 
+def consolidate_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per restaurant, with the gaps of each listing filled from its others on both platforms."""
+    crawl = views(spark, data_dir, store_listings=True)
+    return master.consolidate_restaurants(crawl.listings, crawl.mapping, crawl.categories, crawl.districts)
+
+
 def shared_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses and names that both platforms use, which shows where malls and chains inflate matching."""
     return matching.shared_match_keys(views(spark, data_dir).match_keys)

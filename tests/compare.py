@@ -1,6 +1,7 @@
 """Building small tables, and comparing Spark results with expected rows and with DuckDB."""
 
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ _SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR[]": "array<string>",
 }
 
 
@@ -70,6 +72,20 @@ def final_plan(df: DataFrame) -> str:
     return initial_plan(df).split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action) -> int:
+    """Run the action and return how much all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _sorted(tuples) -> list[tuple]:
     def key(row):
         exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]

@@ -45,6 +45,8 @@ def test_on_the_sample_crawl(sample_comparisons, name):
         "distinct_places_rollup",
         "near_miss_matches",
         "restaurant_clusters",
+        "consolidate_restaurants",
+        "nearest_competitors",
     ],
 )
 def test_on_awkward_rows_in_many_tasks(spark, awkward_dir, many_tasks, name):
