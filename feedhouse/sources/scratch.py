@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Mapping
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,18 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, replacing: DataFrame | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `df` once and cut its lineage by storing it as Parquet.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when it chooses
     between broadcasting and shuffling it. A loop names its previous result as `replacing`: if this function stored
     that table, its files are removed once the new ones are complete, and nothing may read it any more.
+    `options` go to the Parquet writer.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.parquet(str(folder / "table"))
+    df.write.options(**options or {}).parquet(str(folder / "table"))
     stored = df.sparkSession.read.schema(df.schema).parquet(str(folder / "table"))
     _folder_of[stored] = folder
     if replacing in _folder_of:
