@@ -5,18 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
-from feedhouse.jobs import analysis, feeds, stages
+from feedhouse.jobs import analysis, feeds, manifest, stages
 from feedhouse.jobs.changes import write_changes
 from feedhouse.jobs.derived import DERIVED_TABLES, write_derived
 from feedhouse.jobs.export import export_summary, export_warehouse
 from feedhouse.jobs.history import ListingHistory
 from feedhouse.jobs.prices import MenuPrices
+from feedhouse.jobs.publish import publish_warehouse, release_summary
 from feedhouse.jobs.quarantine import enforce_foreign_keys
 from feedhouse.jobs.refresh import ReviewStore
 from feedhouse.jobs.run import STAGE_GROUPS, WarehouseRun
@@ -25,8 +27,18 @@ from feedhouse.plans.views import WarehouseViews
 from feedhouse.platforms import PLATFORMS, PRIMARY
 from feedhouse.queries.catalogue import all_queries
 from feedhouse.session import build_session
+from feedhouse.sources.csv import read_delivered_csv
 from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
-from feedhouse.sources.folders import CsvFolder, DeliveredCsvFolder, ParquetFolder, PlainCsvFolder, TableFolder
+from feedhouse.sources.folders import (
+    CsvFolder,
+    DeliveredCsvFolder,
+    NamedInputs,
+    ParquetFolder,
+    PlainCsvFolder,
+    TableFolder,
+    TableSource,
+    open_folder,
+)
 from feedhouse.sources.rules import read_rules
 from feedhouse.streaming.base import LandingFolder, StreamingJob
 from feedhouse.streaming.labels import LabelAdmission
@@ -39,43 +51,80 @@ _SHOWN_ROWS = 100
 
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the six raw restaurant, dish and review feeds."""
-    raw, output = _delivered(spark, args.raw), (PlainCsvFolder if args.csv else ParquetFolder)(spark, args.output)
+    raw, output = _inputs(spark, args.raw, args), (PlainCsvFolder if args.csv else ParquetFolder)(spark, args.output)
     feeds.clean_feeds(raw, output, args.as_of, _rules(spark, args))
     return feeds.cleaning_summary(raw, output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stack both platforms' cleaned feeds into six CSV tables, without matching."""
-    return profiling.key_counts(feeds.merge_feeds(_delivered(spark, args.cleaned), CsvFolder(spark, args.output)))
+    merged = feeds.merge_feeds(_inputs(spark, args.cleaned, args), CsvFolder(spark, args.output))
+    return profiling.key_counts(merged)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Build the warehouse from the cleaned feeds and publish it."""
     output = (ParquetFolder if args.parquet else CsvFolder)(spark, args.output)
-    job = WarehouseRun(_delivered(spark, args.cleaned), _delivered(spark, args.raw), output)
+    job = WarehouseRun(_inputs(spark, args.cleaned, args), _inputs(spark, args.raw, args), output)
     job.run(args.resume, args.stop_after)
     return None if args.stop_after else job.summary()
 
 
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean the raw feeds, build the warehouse and release all its tables together."""
+    output = (ParquetFolder if args.parquet else CsvFolder)(spark, args.output)
+    publish_warehouse(_inputs(spark, args.raw, args), output, args.as_of, _rules(spark, args))
+    return release_summary(output)
+
+
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Print where the tables of a folder's current release are, and which subfolders are no longer needed."""
+    folder = open_folder(spark, args.folder).released()
+    print(f"release\t{folder.release.number}")
+    for name, path in sorted(folder.release.tables.items()):
+        print(f"{name}\t{folder.root / path}")
+    for path in folder.releases.superseded_folders():
+        print(f"superseded\t{folder.root / path}")
+
+
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Make the release before the current one current again. No input is needed, and no table is rewritten."""
+    print(f"release\t{open_folder(spark, args.folder).releases.roll_back().number}")
+
+
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the table behind every chart as CSV."""
     output = CsvFolder(spark, args.output)
-    analysis.write_analyses(_stored(spark, args.warehouse), output)
+    analysis.write_analyses(open_folder(spark, args.warehouse), output)
     return analysis.headline_figures(output)
 
 
 def derive(spark: SparkSession, args: Namespace) -> None:
     """Write summary tables or predictions from a warehouse as Parquet."""
-    write_derived(_stored(spark, args.warehouse), args.tables, ParquetFolder(spark, args.output))
+    write_derived(open_folder(spark, args.warehouse), args.tables, ParquetFolder(spark, args.output))
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a warehouse's ten linked tables as CSV with exactly the database's columns and unique label ids."""
+    """Write a warehouse's ten linked tables as CSV with exactly the database's columns, and list the files."""
     output = CsvFolder(spark, args.output)
-    export_warehouse(_stored(spark, args.warehouse), output)
+    export_warehouse(open_folder(spark, args.warehouse), output)
+    print(f"manifest\t{manifest.write_manifest(output)}")
     return export_summary(output)
 
 
+def list_files(spark: SparkSession, args: Namespace) -> None:
+    """Write the manifest of a stored export: every file in load order, with its records and checksum."""
+    print(f"manifest\t{manifest.write_manifest(CsvFolder(spark, args.folder))}")
+
+
+def verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a delivered export against its manifest. Fails and names each file that is missing, changed or unlisted."""
+    delivery = CsvFolder(spark, args.folder)
+    if faults := manifest.verify_delivery(delivery):
+        raise SystemExit("\n".join(f"{fault.status}\t{fault.path}" for fault in faults))
+    return manifest.delivery_summary(delivery, faults)
+
+
 def changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write, as Parquet, the inserts, updates and deletes that lead from one export to another."""
     return write_changes(CsvFolder(spark, args.old), CsvFolder(spark, args.new), ParquetFolder(spark, args.output))
@@ -83,34 +132,37 @@ def changes(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a warehouse's linked tables without the rows that would break a foreign key, and set those aside."""
-    stored = _stored(spark, args.warehouse)
+    stored = open_folder(spark, args.warehouse)
     broken = enforce_foreign_keys(stored, type(stored)(spark, args.output))
     return broken.groupBy("child_table", "parent_table", "cause").count()
 
 
 def enforce(spark: SparkSession, args: Namespace) -> None:
-    """Remove incomplete rows and repeated keys from a folder of first-version tables, in place."""
-    tables = _stored(spark, args.warehouse)
-    tables.require(*schemas.INITIAL_TABLES)
-    stages.enforce_constraints(tables, tables, tables.subfolder("reports"))
+    """Remove incomplete rows and repeated keys from a folder of first-version tables, as its next release."""
+    with _revision(spark, args.warehouse) as (current, draft):
+        current.require(*schemas.INITIAL_TABLES)
+        stages.enforce_constraints(current, draft, draft.subfolder("reports"))
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
-    """Apply a warehouse's stored mapping to its dishes and reviews, for instance after adding matches by hand."""
-    tables = _stored(spark, args.warehouse)
-    children = tables.read_all([schemas.FINAL_DISH, schemas.FINAL_REVIEW])
-    stages.reconcile_references(children, stages.stored_mapping(tables), tables, tables.subfolder("reports"))
+    """Apply a warehouse's stored mapping, or a hand-edited one, to its dishes and reviews, as its next release."""
+    with _revision(spark, args.warehouse) as (current, draft):
+        if args.mapping:
+            draft.save(schemas.RESTAURANT_MAPPING, read_delivered_csv(spark, args.mapping, schemas.RESTAURANT_MAPPING))
+        mapping = stages.stored_mapping(draft if args.mapping else current)
+        children = current.read_all([schemas.FINAL_DISH, schemas.FINAL_REVIEW])
+        stages.reconcile_references(children, mapping, draft, draft.subfolder("reports"))
 
 
 def repair_dishes(spark: SparkSession, args: Namespace) -> None:
-    """Repair the ids in a warehouse's dish table and drop the dishes of unknown restaurants, in place."""
-    tables = _stored(spark, args.warehouse)
-    stages.repair_published_dishes(tables, tables.subfolder("reports"))
+    """Repair the ids in a warehouse's dish table and drop the dishes of unknown restaurants, as its next release."""
+    with _revision(spark, args.warehouse) as (current, draft):
+        stages.repair_published_dishes(current, draft, draft.subfolder("reports"))
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate a warehouse's users and audit its foreign keys. No table is changed."""
-    stored = _stored(spark, args.warehouse)
+    stored = open_folder(spark, args.warehouse).released()
     stored.require(*schemas.PUBLISHED_TABLES)
     tables = stored.read_all(schemas.PUBLISHED_TABLES)
     stages.validate_users(tables[schemas.USER], tables[schemas.FINAL_REVIEW], stored.subfolder("reports"))
@@ -119,27 +171,27 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def label(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Attach newly delivered sentiment labels to a warehouse's reviews."""
-    tables = _stored(spark, args.warehouse)
-    labels = stages.attach_labels(_delivered(spark, args.raw), tables.read(schemas.FINAL_REVIEW), tables)
+    with _revision(spark, args.warehouse) as (current, draft):
+        labels = stages.attach_labels(_inputs(spark, args.raw, args), current.read(schemas.FINAL_REVIEW), draft)
     return profiling.row_counts(labels) if labels else None
 
 
 def refresh_reviews(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of listings and reviews into a stored review table."""
-    delivery = WarehouseViews(_delivered(spark, args.raw), args.as_of, _rules(spark, args))
+    delivery = WarehouseViews(_inputs(spark, args.raw, args), args.as_of, _rules(spark, args))
     ReviewStore(spark, args.output).merge(delivery.listings, delivery.stacked_reviews)
 
 
 def refresh_prices(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of menus into a stored table of current prices."""
-    raw = _delivered(spark, args.raw)
+    raw = _inputs(spark, args.raw, args)
     dishes = {platform: raw.read(schemas.with_fetch_time(platform.dishes)) for platform in PLATFORMS}
     MenuPrices(spark, args.output).merge(dishes)
 
 
 def refresh_history(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of listings into a stored history of their names, addresses, ratings and review counts."""
-    raw = _delivered(spark, args.raw)
+    raw = _inputs(spark, args.raw, args)
     listings = {platform: raw.read(schemas.with_fetch_time(platform.restaurants)) for platform in PLATFORMS}
     ListingHistory(spark, args.output).merge(listings)
 
@@ -151,7 +203,7 @@ def import_exports(spark: SparkSession, args: Namespace) -> None:
 
 def stream_reviews(spark: SparkSession, args: Namespace) -> None:
     """Keep the review table current, repointing with a warehouse's mapping."""
-    mapping = stages.stored_mapping(_stored(spark, args.warehouse))
+    mapping = stages.stored_mapping(open_folder(spark, args.warehouse))
     _follow(ReviewIngest(LandingFolder(spark, args.landing), args.output, mapping, args.as_of), args)
 
 
@@ -188,12 +240,27 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _named_path(argument: str) -> tuple[str, str]:
+    name, _, path = argument.partition("=")
+    if not path:
+        raise argparse.ArgumentTypeError(f"'{argument}' is not of the form TABLE=PATH")
+    return name, path
+
+
 _STAGES = [stage for group in STAGE_GROUPS for stage in group]
 _OPTIONS = {
     "--raw": {"required": True, "help": "folder of raw feeds, as Parquet or CSV"},
+    "--input": {
+        "action": "append",
+        "default": [],
+        "type": _named_path,
+        "metavar": "TABLE=PATH",
+        "help": "a file or folder of any name for one input table; repeat it, and leave out folders that it replaces",
+    },
     "--rules": {"help": "folder of known_districts and place_rules; by default those with the feeds, or built-in ones"},
     "--cleaned": {"required": True, "help": "folder of cleaned feeds, as Parquet or plain CSV"},
     "--warehouse": {"required": True, "help": "folder of warehouse tables"},
+    "--mapping": {"help": "CSV file with secondary_id, primary_id and matched_on, to replace the stored mapping"},
     "--landing": {"required": True, "help": "folder in which the feeds' Parquet files arrive"},
     "--exports": {"required": True, "help": "folder of CSV files"},
     "--output": {"required": True, "help": "folder to write to"},
@@ -206,26 +273,32 @@ _OPTIONS = {
     "--stop-after": {"choices": _STAGES, "help": "the last stage to run"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise stop when caught up"},
     "--save": {"help": "new folder for the whole result, as Parquet"},
+    "folder": {"help": "the output folder of any batch job"},
     "tables": {"choices": sorted(DERIVED_TABLES), "nargs": "+", "metavar": "table", "help": "any of: %(choices)s"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _COMMANDS = {
-    clean: "--raw --rules --as-of --output --csv",
-    merge: "--cleaned --output",
-    run: "--cleaned --raw --output --parquet --resume --stop-after",
+    clean: "--raw --input --rules --as-of --output --csv",
+    merge: "--cleaned --input --output",
+    run: "--cleaned --raw --input --output --parquet --resume --stop-after",
+    publish: "--raw --input --rules --as-of --output --parquet",
+    status: "folder",
+    roll_back: "folder",
     analyse: "--warehouse --output",
     derive: "tables --warehouse --output",
     export: "--warehouse --output",
+    list_files: "folder",
+    verify: "folder",
     changes: "--old --new --output",
     quarantine: "--warehouse --output",
     enforce: "--warehouse",
-    reconcile: "--warehouse",
+    reconcile: "--warehouse --mapping",
     repair_dishes: "--warehouse",
     audit: "--warehouse",
-    label: "--warehouse --raw",
-    refresh_reviews: "--raw --rules --as-of --output",
-    refresh_prices: "--raw --output",
-    refresh_history: "--raw --output",
+    label: "--warehouse --raw --input",
+    refresh_reviews: "--raw --input --rules --as-of --output",
+    refresh_prices: "--raw --input --output",
+    refresh_history: "--raw --input --output",
     import_exports: "--exports --output",
     stream_reviews: "--landing --warehouse --as-of --output --every",
     stream_ratings: "--landing --as-of --output --every",
@@ -253,18 +326,27 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for option in options.split():
-            own.add_argument(option, **_OPTIONS[option])
+            is_replaceable = option in ("--raw", "--cleaned") and "--input" in options
+            own.add_argument(option, **_OPTIONS[option] | ({"required": False} if is_replaceable else {}))
     return parser
 
 
-def _stored(spark: SparkSession, root: str, csv: type[CsvFolder] = CsvFolder) -> TableFolder:
-    """The folder's Parquet tables if it has any, and otherwise its CSV tables."""
-    parquet = ParquetFolder(spark, root)
-    return parquet if parquet.root.glob("*.parquet") else csv(spark, root)
+def _delivered(spark: SparkSession, root: str) -> TableFolder:
+    return open_folder(spark, root, DeliveredCsvFolder)
 
 
-def _delivered(spark: SparkSession, root: str) -> TableFolder:
-    return _stored(spark, root, DeliveredCsvFolder)
+def _inputs(spark: SparkSession, root: str | None, args: Namespace) -> TableSource:
+    """The tables that `--input` names, and the others from the folder."""
+    folder = _delivered(spark, root) if root else None
+    return NamedInputs(spark, dict(args.input), folder) if args.input or not folder else folder
+
+
+@contextmanager
+def _revision(spark: SparkSession, root: str) -> Iterator[tuple[TableFolder, TableFolder]]:
+    """The current release to read from, and the draft of the next to write to."""
+    current = open_folder(spark, root).released()
+    with current.next_release() as draft:
+        yield current, draft
 
 
 def _rules(spark: SparkSession, args: Namespace) -> TableFolder | None:

@@ -26,6 +26,7 @@ DERIVED_TABLES: dict[str, Callable[[StoredWarehouse], DataFrame | Predictions]]
     "platform_rating_gap": lambda w: marts.platform_rating_gap(w.platform_ratings),
     "cross_platform_prices": lambda w: marts.cross_platform_prices(w.dishes),
     "top_restaurants_by_district": lambda w: marts.top_restaurants_by_district(w.restaurants, w.reviews),
+    "nearest_competitors": lambda w: marts.nearest_competitors(w.restaurants),
     "monthly_review_trend": lambda w: marts.monthly_review_trend(w.restaurants, w.reviews),
     "distinct_places_rollup": lambda w: marts.distinct_places_rollup(w.restaurants, w.mapping),
     "approx_price_quartiles": lambda w: estimates.approx_price_quartiles(w.restaurants, w.dishes),
@@ -44,16 +45,17 @@ DERIVED_TABLES: dict[str, Callable[[StoredWarehouse], DataFrame | Predictions]]
 
 
 def write_derived(warehouse: TableFolder, names: Iterable[str], output: TableFolder) -> None:
-    """Write each named table, replacing an earlier one. A model's held-out quality goes into `<name>_quality`."""
+    """Release the named tables, replacing earlier ones. A model's held-out quality goes into `<name>_quality`."""
     stored = StoredWarehouse(warehouse)
 
-    def write(name: str) -> None:
+    def write(name: str, draft: TableFolder) -> None:
         result = DERIVED_TABLES[name](stored)
         if isinstance(result, Predictions):
-            result = report_quality(name, result, output)
-        output.write(Table.of(name, result.dtypes), result)
+            result = report_quality(name, result, draft)
+        draft.save(Table.of(name, result.dtypes), result)
 
-    run_together(output.spark, *(partial(write, name) for name in set(names)))
+    with output.next_release() as draft:
+        run_together(output.spark, *(partial(write, name, draft) for name in set(names)))
 
 
 def report_quality(name: str, predictions: Predictions, reports: TableFolder) -> DataFrame:

@@ -18,7 +18,7 @@ from feedhouse.plans.merging import PerPlatform
 from feedhouse.plans.views import WarehouseViews
 from feedhouse.platforms import PLATFORMS
 from feedhouse.schemas import Table
-from feedhouse.sources.folders import TableFolder
+from feedhouse.sources.folders import TableFolder, TableSource
 
 
 class CleanedFeeds(NamedTuple):
@@ -27,7 +27,7 @@ class CleanedFeeds(NamedTuple):
     reviews: PerPlatform
 
     @classmethod
-    def read(cls, cleaned: TableFolder) -> CleanedFeeds:
+    def read(cls, cleaned: TableSource) -> CleanedFeeds:
         feeds = dict(zip(schemas.CLEANED, cleaned.read_all(schemas.CLEANED.values()).values()))
         return cls(
             restaurants={platform: feeds[platform.restaurants] for platform in PLATFORMS},
@@ -36,18 +36,19 @@ class CleanedFeeds(NamedTuple):
         )
 
 
-def clean_feeds(raw: TableFolder, output: TableFolder, as_of: datetime, rules: TableFolder | None = None) -> None:
-    """Write the six cleaned tables. The rule tables are looked for in `rules`, if given, or else in `raw`."""
+def clean_feeds(raw: TableSource, output: TableFolder, as_of: datetime, rules: TableSource | None = None) -> None:
+    """Release the six cleaned tables together. The rule tables are looked for in `rules`, or else in `raw`."""
     raw.require(*schemas.CLEANED)
     views = WarehouseViews(raw, as_of, rules)
 
-    def clean(feed: Table) -> None:
-        output.save(schemas.CLEANED[feed], views.cleaned(feed))
+    def clean(feed: Table, draft: TableFolder) -> None:
+        draft.save(schemas.CLEANED[feed], views.cleaned(feed))
 
-    run_together(output.spark, *(partial(clean, feed) for feed in schemas.CLEANED))
+    with output.next_release() as draft:
+        run_together(output.spark, *(partial(clean, feed, draft) for feed in schemas.CLEANED))
 
 
-def cleaning_summary(raw: TableFolder, cleaned: TableFolder) -> DataFrame:
+def cleaning_summary(raw: TableSource, cleaned: TableFolder) -> DataFrame:
     """Per feed: records before and after cleaning, and the null cells and distinct restaurants that remain."""
     # Cleaning maps dishes and reviews one to one, so only the small listing feeds have to be read again.
     raw_listings = profiling.row_counts(raw.read_all(platform.restaurants for platform in PLATFORMS))
@@ -69,7 +70,7 @@ def _null_cells(df: DataFrame, table: Table) -> DataFrame:
     return df.selectExpr("restaurant_id", f"{nulls} AS null_cells")
 
 
-def merge_feeds(cleaned: TableFolder, output: TableFolder) -> dict[Table, DataFrame]:
+def merge_feeds(cleaned: TableSource, output: TableFolder) -> dict[Table, DataFrame]:
     """Write the six combined tables and return them as stored."""
     cleaned.require(*schemas.CLEANED.values())
     feeds = CleanedFeeds.read(cleaned)

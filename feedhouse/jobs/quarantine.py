@@ -33,6 +33,7 @@ def enforce_foreign_keys(warehouse: TableFolder, output: TableFolder) -> DataFra
     report, `cause` is 'missing' if the warehouse never had the parent and 'quarantined' if it was removed. A label is
     named there by the id that an export of the whole warehouse gives it.
     """
+    warehouse = warehouse.released()
     warehouse.require(*_PARENTS)
     output.require_apart_from(warehouse)
     judged: dict[Table, DataFrame] = {}
@@ -45,14 +46,15 @@ def enforce_foreign_keys(warehouse: TableFolder, output: TableFolder) -> DataFra
 
     removed = {table: judged[table].where("size(broken) > 0") for table, parents in _PARENTS.items() if parents}
     broken = {table.name: rows.select("child_id", F.inline("broken")) for table, rows in removed.items()}
-    kept, _, findings = run_together(
-        output.spark,
-        lambda: output.write_all({table: rows.where("size(broken) = 0") for table, rows in judged.items()}),
-        lambda: output.subfolder("quarantine").save_all(removed),
-        lambda: output.subfolder("reports").write(report.BROKEN_REFERENCES, union_tagged(broken, "child_table")),
-    )
-    if failure := profiling.foreign_key_audit(kept, schemas.FOREIGN_KEYS).where("orphan_rows > 0").first():
-        raise ValueError(f"The kept tables in {output.root} still have orphans: {failure.asDict()}")
+    with output.next_release() as draft:
+        kept, _, findings = run_together(
+            output.spark,
+            lambda: draft.write_all({table: rows.where("size(broken) = 0") for table, rows in judged.items()}),
+            lambda: draft.subfolder("quarantine").save_all(removed),
+            lambda: draft.subfolder("reports").write(report.BROKEN_REFERENCES, union_tagged(broken, "child_table")),
+        )
+        if failure := profiling.foreign_key_audit(kept, schemas.FOREIGN_KEYS).where("orphan_rows > 0").first():
+            raise ValueError(f"The kept tables for {output.root} still have orphans: {failure.asDict()}")
     return findings
 
 

@@ -21,7 +21,7 @@ from feedhouse.operators.ranking import keep_first
 from feedhouse.plans import constraints, matching, merging, validation, warehouse
 from feedhouse.platforms import PLATFORMS, PRIMARY
 from feedhouse.schemas import Table
-from feedhouse.sources.folders import ParquetFolder, TableFolder
+from feedhouse.sources.folders import ParquetFolder, TableFolder, TableSource
 from feedhouse.sources.literal import empty_table, literal_table
 from feedhouse.sources.scratch import materialize
 
@@ -48,11 +48,11 @@ def build_initial(feeds: CleanedFeeds, categories: DataFrame, output: TableFolde
 
     def write_restaurants_and_ratings(listings: DataFrame, districts: DataFrame, mapping: DataFrame) -> None:
         restaurants = output.write(schemas.RESTAURANT, warehouse.build_restaurants(listings, categories, districts))
-        output.write(schemas.PLATFORM_RATING, warehouse.build_platform_ratings(restaurants, mapping))
+        output.save(schemas.PLATFORM_RATING, warehouse.build_platform_ratings(restaurants, mapping))
 
     def write_dishes(mapping: DataFrame) -> None:
         dishes, decayed = warehouse.build_dishes(feeds.dishes, mapping), Observation()
-        output.write(schemas.DISH, dishes.observe(decayed, *constraints.float_suffix_counts(dishes)))
+        output.save(schemas.DISH, dishes.observe(decayed, *constraints.float_suffix_counts(dishes)))
         report_repaired_ids(decayed.get, reports)
 
     def write_matched_tables() -> None:
@@ -67,17 +67,17 @@ def build_initial(feeds: CleanedFeeds, categories: DataFrame, output: TableFolde
             spark,
             lambda: write_restaurants_and_ratings(listings, districts, mapping),
             lambda: write_dishes(mapping),
-            lambda: output.write(schemas.MATCH_FLAG, flags),
-            lambda: output.write(schemas.REVIEW, warehouse.build_reviews(feeds.reviews, mapping)),
+            lambda: output.save(schemas.MATCH_FLAG, flags),
+            lambda: output.save(schemas.REVIEW, warehouse.build_reviews(feeds.reviews, mapping)),
         )
 
     run_together(
         spark,
         write_matched_tables,
-        lambda: output.write(schemas.CITY, warehouse.build_cities(spark)),
-        lambda: output.write(schemas.PLATFORM, warehouse.build_platforms(spark)),
-        lambda: output.write(schemas.FOOD_TYPE, warehouse.build_food_types(categories)),
-        lambda: output.write(schemas.USER, warehouse.build_users(feeds.reviews)),
+        lambda: output.save(schemas.CITY, warehouse.build_cities(spark)),
+        lambda: output.save(schemas.PLATFORM, warehouse.build_platforms(spark)),
+        lambda: output.save(schemas.FOOD_TYPE, warehouse.build_food_types(categories)),
+        lambda: output.save(schemas.USER, warehouse.build_users(feeds.reviews)),
         lambda: report_malformed_dishes(feeds.dishes[PRIMARY], reports),
     )
 
@@ -106,17 +106,13 @@ def enforce_constraints(
     def write_reports() -> None:
         census = materialize(constraints.take_census(tables, unique))
         losses = constraints.constraint_losses(census, tables)
-        reports.write_all({report.CLEANING: losses, report.NULLS: constraints.null_counts(census)})
+        reports.save_all({report.CLEANING: losses, report.NULLS: constraints.null_counts(census)})
 
     def write_food_types_and_restaurants() -> None:
         stored = output.write(schemas.FOOD_TYPE, food_types)
-        output.write(schemas.RESTAURANT, constraints.repair_food_types(restaurants, stored))
+        output.save(schemas.RESTAURANT, constraints.repair_food_types(restaurants, stored))
 
-    writes = [write_food_types_and_restaurants, lambda: output.write_all(enforced), write_reports]
-    if output.root.is_same(source.root):
-        # In place, the reports must be done before the tables that they describe are replaced.
-        writes.pop()()
-    run_together(output.spark, *writes)
+    run_together(output.spark, write_food_types_and_restaurants, lambda: output.save_all(enforced), write_reports)
 
 
 def stored_mapping(folder: TableFolder) -> DataFrame:
@@ -148,7 +144,7 @@ def reconcile_references(
 
 def report_replacements(children: Mapping[Table, DataFrame], mapping: DataFrame, reports: TableFolder) -> None:
     """Report what the mapping moves in tables that have not been repointed yet."""
-    reports.write(report.REPLACEMENTS, matching.remap_report(_by_name(children), mapping))
+    reports.save(report.REPLACEMENTS, matching.remap_report(_by_name(children), mapping))
 
 
 def verify_references(children: Mapping[Table, DataFrame], mapping: DataFrame, reports: TableFolder) -> None:
@@ -172,17 +168,17 @@ def repair_dish_ids(dishes: DataFrame, output: TableFolder, reports: TableFolder
     return stored
 
 
-def repair_published_dishes(tables: TableFolder, reports: TableFolder) -> None:
-    """Stages 4 and 5 on a published warehouse, in place. Of dishes whose repaired ids are equal, the first stays."""
+def repair_published_dishes(tables: TableFolder, output: TableFolder, reports: TableFolder) -> None:
+    """Stages 4 and 5 on a published warehouse. Of dishes whose repaired ids are equal, the first stays."""
     tables.require(schemas.FINAL_DISH, schemas.FINAL_RESTAURANT)
     repaired = repair_dish_ids(tables.read(schemas.FINAL_DISH), ParquetFolder.temporary(tables.spark), reports)
     unique = keep_first(repaired, [schemas.DISH.key], schemas.DISH.order)
-    drop_orphan_dishes(unique, tables.read(schemas.FINAL_RESTAURANT), tables, reports)
+    drop_orphan_dishes(unique, tables.read(schemas.FINAL_RESTAURANT), output, reports)
 
 
 def report_repaired_ids(counts: Mapping[str, int], reports: TableFolder) -> None:
     log.info("Repaired dish ids: %s", dict(counts))
-    reports.write(report.REPAIRED_IDS, literal_table(reports.spark, report.REPAIRED_IDS.ddl, counts.items()))
+    reports.save(report.REPAIRED_IDS, literal_table(reports.spark, report.REPAIRED_IDS.ddl, counts.items()))
 
 
 def drop_orphan_dishes(
@@ -196,7 +192,7 @@ def drop_orphan_dishes(
     before, remaining = counts.get["before"], counts.get["remaining"]
     log.info("Of %d dishes, %d have no restaurant and %d remain.", before, before - remaining, remaining)
     figures = literal_table(output.spark, report.ORPHAN_DISHES.ddl, [(before, before - remaining, remaining)])
-    reports.write(report.ORPHAN_DISHES, figures)
+    reports.save(report.ORPHAN_DISHES, figures)
     return stored
 
 
@@ -214,14 +210,14 @@ def validate_users(users: DataFrame, reviews: DataFrame, reports: TableFolder) -
     return verdict
 
 
-def attach_labels(raw: TableFolder, reviews: DataFrame, output: TableFolder) -> dict[Table, DataFrame]:
+def attach_labels(raw: TableSource, reviews: DataFrame, output: TableFolder) -> dict[Table, DataFrame]:
     """Stage 7: write the labels whose review is published, and quarantine the rest.
 
     If either label feed is absent, the stage is skipped: it writes nothing and returns no tables.
     """
     absent = [platform.labels.name for platform in PLATFORMS if not raw.has(platform.labels)]
     if absent:
-        log.warning("Skipping the labels: %s lacks %s.", raw.root, " and ".join(absent))
+        log.warning("Skipping the labels: %s lacks %s.", raw, " and ".join(absent))
         return {}
     feeds = [platform.labels for platform in PLATFORMS]
     raw.require(*feeds)

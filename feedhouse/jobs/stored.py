@@ -13,10 +13,10 @@ from feedhouse.sources.folders import TableFolder
 
 
 class StoredWarehouse:
-    """The published tables in a folder. Each is checked when it is first asked for."""
+    """The tables of the release that is current when this is made. Each is checked when it is first asked for."""
 
     def __init__(self, folder: TableFolder):
-        self.folder = folder
+        self.folder = folder.released()
 
     @cached_property
     def restaurants(self) -> DataFrame:

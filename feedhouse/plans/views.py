@@ -15,7 +15,7 @@ from feedhouse.plans import cleaning, constraints, matching, merging, warehouse
 from feedhouse.plans.merging import PerPlatform
 from feedhouse.platforms import PLATFORMS, PRIMARY, SECONDARY
 from feedhouse.schemas import Table
-from feedhouse.sources.folders import TableFolder
+from feedhouse.sources.folders import TableSource
 from feedhouse.sources.rules import read_rules
 from feedhouse.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ class WarehouseViews:
     """
 
     def __init__(
-        self, raw: TableFolder, as_of: datetime, rules: TableFolder | None = None, store_listings: bool = False
+        self, raw: TableSource, as_of: datetime, rules: TableSource | None = None, store_listings: bool = False
     ):
         self.raw = raw
         self.rules = rules or raw

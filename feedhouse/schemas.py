@@ -104,6 +104,8 @@ LISTING_CHECKS = _feed("listing_checks", "restaurant_id verdict found_id", "rest
 KNOWN_DISTRICTS = Table("known_districts", "district_name string, district_id bigint, city_name string")
 PLACE_RULES = Table("place_rules", "rule_kind string, raw_value string, new_value string")
 
+INPUT_TABLES = (*RAW_FEEDS, KNOWN_DISTRICTS, PLACE_RULES)
+
 # Cleaned feeds, by the raw feed that each comes from
 
 _LISTING = (

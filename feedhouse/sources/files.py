@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
@@ -32,31 +34,63 @@ class StoragePath:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return file_system.exists(path)
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted matches of `pattern` in this folder, relative to it."""
         literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.uri)
-        file_system, path = StoragePath(self.spark, f"{literal}/{pattern}")._resolve()
+        file_system, path = StoragePath(self.spark, f"{literal}/{pattern}")._resolved
         depth = pattern.count("/") + 1
         matches = (status.getPath().toString() for status in file_system.globStatus(path) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
+    def data_files(self) -> Iterator[StoragePath]:
+        """This file, or the files at any depth of this folder. Like Spark, it skips names that begin with _ or '.'."""
+        file_system, path = self._resolved
+        if file_system.getFileStatus(path).isFile():
+            yield self
+            return
+        for status in file_system.listStatus(path):
+            child = self / status.getPath().getName()
+            if not child.name.startswith(("_", ".")):
+                yield from [child] if status.isFile() else child.data_files()
+
     def extent(self) -> Extent:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
         return Extent(content.getFileCount(), content.getLength(), status.getModificationTime())
 
     def touch(self) -> None:
         """Create an empty file, and fail if it exists. Being empty, it is either there or not, never half there."""
-        file_system, path = self._resolve()
-        file_system.create(path, False).close()
-
-    def contains(self, uri: str) -> bool:
-        """Whether the file with this percent-encoded URI is at or under this path, on whichever file system."""
-        return f"{unquote(urlparse(uri).path)}/".startswith(f"{self._absolute}/")
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, and fail if it exists."""
+        file_system, path = self._resolved
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self, at_most: int = 2**31 - 9) -> bytes:
+        """The content of a small file, or the beginning of a large one."""
+        file_system, path = self._resolved
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readNBytes(at_most))
+
+    def relative_to(self, folder: StoragePath) -> str:
+        """The way from a folder to this path, which was derived from it with `/`."""
+        if not self.uri.startswith(f"{folder}/"):
+            raise ValueError(f"{self} does not lie in {folder}.")
+        return self.uri.removeprefix(f"{folder}/")
+
+    def way_to(self, uri: str) -> str:
+        """The way from this folder to a file in it, from the percent-encoded URI that Spark gives that file."""
+        return unquote(urlparse(uri).path).removeprefix(f"{self._absolute}/")
 
     def is_same(self, other: StoragePath) -> bool:
         """Whether both may name one place, however each is spelled."""
@@ -64,26 +98,46 @@ class StoragePath:
 
     @cached_property
     def _absolute(self) -> str:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return file_system.makeQualified(path).toUri().getPath()
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 class OwnFolder(StoragePath):
-    """A folder that this application creates under a new, random name. No other kind of path can be removed."""
+    """A folder that this application creates under a new, random name. No other kind can be removed or renamed."""
 
     def __init__(self, parent: StoragePath, prefix: str):
         super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.mkdirs(path)
 
+    def rename(self, target: StoragePath) -> bool:
+        """Give the folder its final name in one step. If a folder with content has that name, give up and be removed.
+
+        Of several writers that want one name, exactly one gets it: Hadoop puts the others' folders inside the first.
+        """
+        file_system, path = self._resolved
+        renamed = file_system.rename(path, target._resolved[1])
+        rejected = (target / self.name)._resolved[1] if renamed else path
+        if not file_system.exists(rejected):
+            return renamed
+        file_system.delete(rejected, True)
+        return False
+
+    def hand_over(self, name: str, target: StoragePath) -> None:
+        """Move one finished file out of this folder, so that it appears at `target` in one step."""
+        file_system, path = (self / name)._resolved
+        if target.exists() or not file_system.rename(path, target._resolved[1]):
+            raise FileExistsError(f"{target} cannot be created.")
+
     def remove(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.delete(path, True)
 
     def remove_on_exit(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.deleteOnExit(path)

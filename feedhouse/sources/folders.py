@@ -1,9 +1,15 @@
-"""Folders of named tables. A table is the file or subfolder `<name>.parquet` or `<name>.csv`."""
+"""Folders of named tables.
+
+A table that someone else delivered is the file or subfolder `<name>.parquet` or `<name>.csv`. Tables that are saved
+here are published as `releases`, so a save that fails, or is killed, leaves the earlier rows as they were.
+"""
 
 from __future__ import annotations
 
+import copy
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Self
 
@@ -14,17 +20,54 @@ from feedhouse.concurrency import run_together
 from feedhouse.schemas import Table
 from feedhouse.sources import csv
 from feedhouse.sources.files import OwnFolder, StoragePath
+from feedhouse.sources.releases import Release, Releases
 from feedhouse.sources.scratch import scratch_folder
 
 
-class TableFolder(ABC):
-    """Reads and writes tables by their declared layout. Other files in the folder are ignored."""
+class TableSource(ABC):
+    """Somewhere to read tables by their declared layout."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def path(self, table: Table) -> StoragePath:
+        """The file or folder that holds the table's current rows."""
+
+    @abstractmethod
+    def has(self, table: Table) -> bool:
+        """Whether the table is there at all."""
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """The table with exactly its declared columns."""
+
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        """Reading delivered CSV splits its records at once, so the tables are read side by side."""
+        tables = list(tables)
+        return dict(zip(tables, run_together(self.spark, *(partial(self.read, table) for table in tables))))
+
+    def require(self, *tables: Table) -> None:
+        """Fail, before any work is done, if tables are absent or were left half written."""
+        if absent := [table.name for table in tables if not self.has(table)]:
+            raise FileNotFoundError(f"{self} lacks the tables {', '.join(absent)}.")
+        if unfinished := [table.name for table in tables if not _looks_finished(self.path(table))]:
+            raise ValueError(f"{self} holds half-written tables: {', '.join(unfinished)}.")
+
+
+class TableFolder(TableSource):
+    """Reads and writes the tables of one format in a folder. Other files there are ignored."""
 
     suffix: str
 
     def __init__(self, spark: SparkSession, root: str | StoragePath):
         self.spark = spark
         self.root = StoragePath(spark, str(root))
+        self.releases = Releases(self.root)
+        self._prefix = ""
+        self._pinned: Release | None = None
+
+    def __str__(self) -> str:
+        return f"{self.root} ({self.suffix})"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -32,25 +75,42 @@ class TableFolder(ABC):
         return cls(spark, scratch_folder(spark))
 
     def subfolder(self, name: str) -> Self:
-        return type(self)(self.spark, self.root / name)
+        """For tables, such as reports, that are published and rolled back together with those of this folder."""
+        inner = copy.copy(self)
+        inner.root, inner._prefix = self.root / name, f"{self._prefix}{name}/"
+        return inner
+
+    # Reading
+
+    @property
+    def release(self) -> Release:
+        return self._pinned or self.releases.current()
+
+    def released(self) -> Self:
+        """The folder with only the tables of its current release, whatever is published later. There must be one."""
+        pinned = copy.copy(self)
+        pinned._pinned = self.release
+        if not pinned._pinned.number:
+            raise FileNotFoundError(f"{self.root} holds no finished release.")
+        return pinned
 
     def path(self, table: Table) -> StoragePath:
+        if stored := self.release.tables.get(self._entry(table)):
+            return self.releases.root / stored
+        if self._pinned:
+            raise FileNotFoundError(f"Release {self._pinned.number} of {self} lacks the table {table.name}.")
         return self.root / f"{table.name}.{self.suffix}"
 
     def has(self, table: Table) -> bool:
-        return self.path(table).exists()
-
-    def require(self, *tables: Table) -> None:
-        """Fail, before any work is done, if tables are absent or were left half written."""
-        absent = [table.name for table in tables if not self.has(table)]
-        if absent:
-            raise FileNotFoundError(f"{self.root} lacks the {self.suffix} tables {', '.join(absent)}.")
-        unfinished = [table.name for table in tables if (self.path(table) / "_temporary").exists()]
-        if unfinished:
-            raise ValueError(f"{self.root} holds half-written tables: {', '.join(unfinished)}.")
+        return (not self._pinned or self._entry(table) in self._pinned.tables) and self.path(table).exists()
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
-        return {table: self.read(table) for table in tables}
+        """Released tables all come from one release."""
+        tables, release = list(tables), self.release
+        all_released = release.number and all(self._entry(table) in release.tables for table in tables)
+        return TableSource.read_all(self.released() if all_released else self, tables)
+
+    # Writing
 
     def require_apart_from(self, *inputs: TableFolder) -> None:
         """Fail if writing here could change a folder that a job promises to leave as it is."""
@@ -59,16 +119,18 @@ class TableFolder(ABC):
 
     def save(self, table: Table, df: DataFrame) -> None:
         """Replace the table, even if `df` is computed from it."""
-        df = df.selectExpr(*table.casts)
-        path = self.path(table)
-        if path.exists() and any(map(path.contains, df.inputFiles())):
-            self._save_over_input(df, str(path))
-        else:
-            self._save(df, str(path))
+        self.save_all({table: df})
 
     def save_all(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Save independent tables side by side."""
-        run_together(self.spark, *(partial(self.save, table, df) for table, df in tables.items()))
+        """Write the tables side by side, and replace all of them or none."""
+        staged = {table: OwnFolder(self.root, f"{table.name}.{self.suffix}") for table in tables}
+
+        def stage(table: Table) -> None:
+            self._save(tables[table].selectExpr(*table.casts), str(staged[table]))
+
+        with _removed_on_failure(*staged.values()):
+            run_together(self.spark, *(partial(stage, table) for table in tables))
+        self._publish({self._entry(table): folder for table, folder in staged.items()})
 
     def write(self, table: Table, df: DataFrame) -> DataFrame:
         """Save the table and return the stored version."""
@@ -76,24 +138,39 @@ class TableFolder(ABC):
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        writes = (partial(self.write, table, df) for table, df in tables.items())
-        return dict(zip(tables, run_together(self.spark, *writes)))
+        self.save_all(tables)
+        return self.read_all(tables)
+
+    @contextmanager
+    def next_release(self) -> Iterator[Self]:
+        """An empty draft for a job of several steps. What is saved there is published if the block ends well.
+
+        On a folder from `released`, that fails if another release has been published meanwhile.
+        """
+        folder = OwnFolder(self.root, "release")
+        draft = type(self)(self.spark, folder)
+        with _removed_on_failure(folder):
+            yield draft
+        if draft.release.tables:
+            self.publish(draft)
+        else:
+            folder.remove()
 
-    def _save_over_input(self, df: DataFrame, path: str) -> None:
-        """Go through a copy beside the table. If the job dies while the table is replaced, that copy remains."""
-        rewrite = OwnFolder(self.root, "_rewrite")
-        copy = str(rewrite / "table")
-        df.write.parquet(copy)
-        self._save(self.spark.read.schema(df.schema).parquet(copy), path)
-        rewrite.remove_on_exit()
+    def publish(self, draft: TableFolder) -> None:
+        """Release all tables of a folder that lies within this one, in one step. No file is copied or moved."""
+        self._publish({self._prefix + name: draft.root / path for name, path in draft.release.tables.items()})
 
-    @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """The table with exactly its declared columns."""
+    def _publish(self, tables: Mapping[str, StoragePath]) -> None:
+        release = self.releases.publish(tables, based_on=self._pinned)
+        if self._pinned:
+            self._pinned = release
+
+    def _entry(self, table: Table) -> str:
+        return f"{self._prefix}{table.name}.{self.suffix}"
 
     @abstractmethod
     def _save(self, df: DataFrame, path: str) -> None:
-        """Replace what is at `path`."""
+        """Fill the empty folder at `path`."""
 
 
 class ParquetFolder(TableFolder):
@@ -106,23 +183,20 @@ class ParquetFolder(TableFolder):
 
     def require(self, *tables: Table) -> None:
         super().require(*tables)
-        run_together(self.spark, *(partial(self._require_columns, table) for table in tables))
-
-    def _require_columns(self, table: Table) -> None:
-        # Under a declared schema, Spark would silently fill an absent column with nulls.
-        path = str(self.path(table))
-        table.require_columns(self.spark.read.parquet(path).columns, path)
+        run_together(self.spark, *(partial(_require_parquet_columns, self.path(table), table) for table in tables))
 
     def _save(self, df: DataFrame, path: str) -> None:
-        df.write.parquet(path, mode="overwrite")
+        df.write.parquet(path, mode="append")
 
 
 class CsvFolder(TableFolder):
-    """The format for publishing. Every value reads back as it was written."""
+    """The format for publishing. Every value reads back as it was written, and only released tables are read."""
 
     suffix = "csv"
 
     def read(self, table: Table) -> DataFrame:
+        if self._entry(table) not in self.release.tables:
+            raise FileNotFoundError(f"{self.root} holds no finished release of the table {table.name}.")
         return csv.read_own_csv(self.spark, str(self.path(table)), table)
 
     def _save(self, df: DataFrame, path: str) -> None:
@@ -133,14 +207,7 @@ class DeliveredCsvFolder(CsvFolder):
     """CSV feeds as crawlers deliver them: columns in any order, and 'NA' or the like for a missing value."""
 
     def read(self, table: Table) -> DataFrame:
-        # Only the category export is known to come in other encodings.
-        unsure_encoding = table.name == schemas.PRIMARY_CATEGORIES.name
-        return csv.read_delivered_csv(self.spark, str(self.path(table)), table, latin1_fallback=unsure_encoding)
-
-    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
-        """Reading a feed parses its files at once, so several are read side by side."""
-        tables = list(tables)
-        return dict(zip(tables, run_together(self.spark, *(partial(self.read, table) for table in tables))))
+        return _read_delivered_csv(self.path(table), table)
 
 
 class PlainCsvFolder(DeliveredCsvFolder):
@@ -148,3 +215,74 @@ class PlainCsvFolder(DeliveredCsvFolder):
 
     def _save(self, df: DataFrame, path: str) -> None:
         csv.write_csv(df.orderBy("row_no").drop("row_no"), path)
+
+
+class NamedInputs(TableSource):
+    """Input tables that each have a path of their own. Those without one are looked for in the folder `others`.
+
+    A path is a file or a folder of any name. Its content tells whether it is Parquet or delivered CSV.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str | StoragePath], others: TableSource | None = None):
+        if unknown := sorted(set(paths) - {table.name for table in schemas.INPUT_TABLES}):
+            raise ValueError(f"There are no input tables named {', '.join(unknown)}.")
+        self.spark = spark
+        self._paths = {name: StoragePath(spark, str(path)) for name, path in paths.items()}
+        self._others = others
+        # Some inputs are optional, and a mistyped path must not pass for one that was left out.
+        if mistyped := [str(path) for path in self._paths.values() if not path.exists()]:
+            raise FileNotFoundError(f"There is nothing at {', '.join(mistyped)}.")
+
+    def __str__(self) -> str:
+        return "The list of inputs" + (f", with {self._others}," if self._others else "")
+
+    def path(self, table: Table) -> StoragePath:
+        if table.name in self._paths:
+            return self._paths[table.name]
+        if not self._others:
+            raise FileNotFoundError(f"{self} lacks the table {table.name}.")
+        return self._others.path(table)
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._paths or bool(self._others and self._others.has(table))
+
+    def read(self, table: Table) -> DataFrame:
+        path = self.path(table)
+        first_file = next(path.data_files(), None)
+        if first_file is None or first_file.read_bytes(4) != b"PAR1":
+            return _read_delivered_csv(path, table)
+        _require_parquet_columns(path, table)
+        return self.spark.read.schema(table.ddl).parquet(str(path))
+
+
+def open_folder(spark: SparkSession, root: str, csv_kind: type[CsvFolder] = CsvFolder) -> TableFolder:
+    """The folder's Parquet tables if it has any, and otherwise its CSV tables. Released tables decide before others."""
+    parquet = ParquetFolder(spark, root)
+    names = parquet.release.tables or parquet.root.glob("*.parquet")
+    return parquet if any(name.endswith(".parquet") for name in names) else csv_kind(spark, root)
+
+
+def _read_delivered_csv(path: StoragePath, table: Table) -> DataFrame:
+    # Only the category export is known to come in other encodings.
+    unsure_encoding = table.name == schemas.PRIMARY_CATEGORIES.name
+    return csv.read_delivered_csv(path.spark, str(path), table, latin1_fallback=unsure_encoding)
+
+
+def _require_parquet_columns(path: StoragePath, table: Table) -> None:
+    # Under a declared schema, Spark would silently fill an absent column with nulls.
+    table.require_columns(path.spark.read.parquet(str(path)).columns, str(path))
+
+
+def _looks_finished(path: StoragePath) -> bool:
+    """A Spark job that is killed leaves `_temporary` behind, and one that fails leaves a folder without files."""
+    return not (path / "_temporary").exists() and next(path.data_files(), None) is not None
+
+
+@contextmanager
+def _removed_on_failure(*folders: OwnFolder) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        for folder in folders:
+            folder.remove()
+        raise

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from feedhouse import schemas
 from feedhouse.platforms import HANOI, HO_CHI_MINH_CITY, HO_CHI_MINH_CITY_IN_FULL
 from feedhouse.schemas import Table
-from feedhouse.sources.folders import TableFolder
+from feedhouse.sources.folders import TableSource
 
 log = logging.getLogger(__name__)
 
@@ -65,11 +65,11 @@ IRREGULAR_DISTRICT_SPELLINGS = {
 }
 
 
-def read_rules(folder: TableFolder, table: Table) -> DataFrame:
+def read_rules(folder: TableSource, table: Table) -> DataFrame:
     """`known_districts` or `place_rules` from the folder, or the built-in table if the folder lacks it."""
     if folder.has(table):
         return folder.read(table)
-    log.warning("%s holds no %s; using the built-in table.", folder.root, table.name)
+    log.warning("%s holds no %s; using the built-in table.", folder, table.name)
     rows = {schemas.KNOWN_DISTRICTS: _known_districts, schemas.PLACE_RULES: _place_rules}[table]()
     return folder.spark.createDataFrame(pa.Table.from_pylist([dict(zip(table.columns, row)) for row in rows]))
 

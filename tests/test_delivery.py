@@ -22,7 +22,7 @@ from tests.crawls import awkward_deliveries, listing, write_crawl
 def records(folder: Path, name: str) -> list[list[str]]:
     """The header and the sorted records of a table, as Python reads its files."""
     files = []
-    for path in folder.glob(f"{name}.csv/part-*"):
+    for path in folder.glob(f"release-*/{name}.csv-*/part-*"):
         with path.open(encoding="utf-8", newline="") as file:
             files.append(list(csv.reader(file)))
     return [files[0][0], *sorted(record for lines in files for record in lines[1:])]
@@ -42,7 +42,7 @@ def exported(spark, example_dir, tmp_path_factory) -> Path:
 
 
 def test_the_export_has_exactly_the_database_columns_and_unique_label_ids(exported):
-    assert len(list(exported.glob("*.csv"))) == 10
+    assert len(list(exported.glob("release-*/*.csv-*"))) == 10
     assert records(exported, "Feedback_label") == [
         ["feedback_label_id", "label", "rating_label", "rating_id"],
         ["1", "food", "4.0", "BR_1"],

@@ -190,8 +190,8 @@ def test_analysing_the_published_csv_leaves_it_unchanged(spark, finished, tmp_pa
 def test_tables_derived_from_the_warehouse_equal_those_from_the_feeds(spark, finished, example_dir, tmp_path):
     cli.main(["derive", *DERIVED_TABLES, "--warehouse", str(finished.output.root), "--output", str(tmp_path)])
     for name in set(DERIVED_TABLES) & set(sql.names()):
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}.parquet"), sql.statement(name), example_dir)
-    quality = spark.read.parquet(f"{tmp_path}/*_quality.parquet")
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/*/{name}.parquet-*"), sql.statement(name), example_dir)
+    quality = spark.read.parquet(f"{tmp_path}/*/*_quality.parquet-*")
     assert rows(quality, "model") == [("food_types",), ("recommendations",), ("review_aspects",), ("review_sentiment",)]
 
 
