@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.tables import lookup
@@ -15,7 +14,8 @@ from feedhouse.llm.tokens import TokenCounter
 from feedhouse.llm.words import readable_text
 from feedhouse.operators.joins import union_all
 from feedhouse.operators.ranking import keep_first
-from feedhouse.sources.files import StoragePath
+from feedhouse.sources.commits import CommitLog
+from feedhouse.sources.files import OwnFolder, StoragePath
 from feedhouse.sources.literal import literal_table
 from feedhouse.sources.scratch import materialize
 
@@ -25,27 +25,26 @@ _ENTRIES = f"doc_id bigint, {_TOTALS}"
 
 
 class _Commit(NamedTuple):
-    """The parts of a commit's name: its place in the log, digests of its batch id and its rows, and its attempt."""
+    """An entry of the log: digests of a batch's id and rows, its `folder`, and how its entries are laid out."""
 
-    number: str
     batch: str
     content: str
-    attempt: str
-
-    def __str__(self) -> str:
-        return "-".join(self)
+    folder: str
+    buckets: int
+    has_snapshot: bool
 
 
 class TokenLedger:
     """A folder of batches, each with the signed entries that it booked and the totals after it.
 
     Only the documents of a batch are tokenized. Their earlier entries are booked out with a minus sign and the new
-    ones in, and the sum is added to the last totals. A batch takes effect in one step, when an empty marker file is
-    created after its tables are complete, so a job that dies leaves the ledger as it was. Every `snapshot_every`
-    batches, the entries are netted into one table, which bounds the history that a batch reads.
+    ones in, and the sum is added to the last totals. A batch takes effect in one step, when it claims the next number
+    of the log after its tables are complete, so a job that dies leaves the ledger as it was. Of writers that race for a
+    number, one gets it, and the others book their counts again on top of that one's.
 
-    A writer that another has overtaken starts again from the new totals. There is no lock: should two different
-    batches create their markers in the same instant, the ledger raises an error rather than lose one of them.
+    Entries are stored in `buckets` by a hash of the id, and a batch reads only the buckets of its own documents. The
+    first batch fixes their number; choose about one for every hundred million documents, and a few dozen at least.
+    Every `snapshot_every` batches, the entries are netted into one table, which bounds the history that is read.
     """
 
     def __init__(
@@ -54,13 +53,16 @@ class TokenLedger:
         folder: str | StoragePath,
         tokenizers: Mapping[str, TokenCounter],
         snapshot_every: int = 16,
+        buckets: int = 32,
     ):
-        if not tokenizers:
-            raise ValueError("A ledger needs at least one tokenizer version.")
+        if not tokenizers or min(snapshot_every, buckets) < 1:
+            raise ValueError("A ledger needs at least one tokenizer version, one bucket and one batch per snapshot.")
         self.spark = spark
         self.root = StoragePath(spark, str(folder))
         self.tokenizers = dict(tokenizers)
         self.snapshot_every = snapshot_every
+        self.buckets = buckets
+        self._log = CommitLog(self.root / "commits")
 
     def commit(self, batch_id: str | int, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
         """Book new or revised documents (`doc_id`, `text`, `source`, `lang`) and deleted ones (`doc_id`).
@@ -70,9 +72,9 @@ class TokenLedger:
 
         A null text has no tokens, and a null source or language is a group of its own. Rows without an id cannot be
         tracked and are ignored, as are deletes of unknown ids. If a batch names an id several times, a delete wins,
-        and then the row with the most tokens.
+        and then the row with the most tokens. A text of any length is counted whole. An empty batch changes no total.
         """
-        changes = self._changes(upserts, deletes)
+        changes, counted = self._changes(upserts, deletes), None
         batch, content = _digest(batch_id), _digest(sorted(self.tokenizers), _checksum(changes))
         while True:
             commits = self._commits()
@@ -80,20 +82,28 @@ class TokenLedger:
                 if earlier.content != content:
                     raise ValueError(f"Batch {batch_id} was already committed to {self.root} with other content.")
                 return False
-            commit = _Commit(f"{len(commits):09d}", batch, content, uuid.uuid4().hex)
-            self._write_tables(commit, changes, commits)
-            if len(self._commits()) == len(commits):
-                (self.root / "commits" / str(commit)).touch()
+            counted = self._counted(changes) if counted is None else counted
+            number, folder = len(commits) + 1, OwnFolder(self.root, "batch")
+            buckets = commits[0].buckets if commits else self.buckets
+            commit = _Commit(batch, content, folder.name, buckets, number % self.snapshot_every == 0)
+            self._write_tables(commit, counted, commits)
+            if self._log.commit(number, commit._asdict()):
                 return True
+            folder.remove()
 
     def totals(self) -> DataFrame:
         """`n_docs` and `n_tokens` of each `source`, `lang` and `tokenizer` that has documents."""
-        return self._read([self._path(commit, "totals") for commit in self._commits()[-1:]], _TOTALS)
+        return self._totals(self._commits())
 
     def counts(self) -> DataFrame:
         """The current `n_tokens` of each document under each tokenizer version."""
         return _net(self._entries(self._commits()), ["doc_id", *_GROUP]).drop("n_docs")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of the batches that the last snapshot has taken in, for a retention job to remove."""
+        commits = self._commits()
+        return [str(self.root / commit.folder) for commit in commits[: len(commits) - len(_since_snapshot(commits))]]
+
     def _changes(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
         parts = [self._read([], "doc_id bigint, source string, lang string, text string, deleted boolean")]
         if upserts is not None:
@@ -103,59 +113,66 @@ class TokenLedger:
             parts.append(deletes.select("doc_id", F.lit("").alias("text"), F.lit(True).alias("deleted")))
         return union_all(parts).dropna(subset="doc_id")
 
-    def _write_tables(self, commit: _Commit, changes: DataFrame, earlier: list[_Commit]) -> None:
-        history = self._entries(earlier)
-        deltas = self._write(commit, "deltas", self._signed_deltas(changes, history))
-        self._write(commit, "totals", _net(self.totals().unionByName(deltas.drop("doc_id")), _GROUP))
-        if (len(earlier) + 1) % self.snapshot_every == 0:
-            self._write(commit, "snapshot", _net(history.unionByName(deltas), ["doc_id", *_GROUP]))
-
-    def _signed_deltas(self, changes: DataFrame, history: DataFrame) -> DataFrame:
+    def _counted(self, changes: DataFrame) -> DataFrame:
+        """One stored row per document of the batch, with its `counts` in place of its text."""
         counts = [
             F.struct(F.lit(version).alias("tokenizer"), count(F.col("text")).cast("bigint").alias("n_tokens"))
             for version, count in sorted(self.tokenizers.items())
         ]
         counted = changes.withColumn("counts", F.array(*counts)).drop("text")
-        counted = materialize(keep_first(counted, ["doc_id"], [F.desc("deleted"), F.desc("counts"), "source", "lang"]))
-        booked_in = counted.where("NOT deleted").select(
-            "doc_id", "source", "lang", F.lit(1).alias("n_docs"), F.inline("counts")
-        )
-        booked_out = lookup(history, counted.select("doc_id"), "doc_id", "semi").withColumns(
-            {name: -F.col(name) for name in ("n_docs", "n_tokens")}
+        return materialize(keep_first(counted, ["doc_id"], [F.desc("deleted"), F.desc("counts"), "source", "lang"]))
+
+    def _write_tables(self, commit: _Commit, counted: DataFrame, earlier: list[_Commit]) -> None:
+        deltas = counted.where("NOT deleted").select(
+            "doc_id", "source", "lang", F.lit(1).cast("bigint").alias("n_docs"), F.inline("counts")
         )
-        return _net(booked_in.unionByName(booked_out), ["doc_id", *_GROUP])
+        if earlier:
+            touched = {row.bucket for row in counted.select(_bucket(commit)).distinct().collect()}
+            booked = lookup(self._entries(earlier, touched), counted.select("doc_id"), "doc_id", "semi")
+            booked_out = booked.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
+            deltas = _net(deltas.unionByName(booked_out), ["doc_id", *_GROUP])
+        self._write_entries(commit, "deltas", deltas)
+        deltas = self._read([self._path(commit, "deltas")], _ENTRIES).drop("bucket")
+        totals = _net(self._totals(earlier).unionByName(deltas.drop("doc_id")), _GROUP)
+        totals.write.parquet(str(self._path(commit, "totals")))
+        if commit.has_snapshot:
+            snapshot = _net(self._entries(earlier).unionByName(deltas), ["doc_id", *_GROUP])
+            self._write_entries(commit, "snapshot", snapshot)
+
+    def _write_entries(self, commit: _Commit, table: str, entries: DataFrame) -> None:
+        """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
+        placed = entries.withColumn("bucket", _bucket(commit)).hint("rebalance", "bucket")
+        writer = placed.sortWithinPartitions("bucket", "doc_id").write
+        writer.partitionBy("bucket").parquet(str(self._path(commit, table)))
 
     def _commits(self) -> list[_Commit]:
-        """The log. Two attempts of one batch at the same place booked the same, so the first stands for both."""
-        log: dict[str, _Commit] = {}
-        for name in (self.root / "commits").glob("[0-9]*"):
-            commit = _Commit(*name.split("-"))
-            first = log.setdefault(commit.number, commit)
-            if (first.batch, first.content) != (commit.batch, commit.content):
-                raise ValueError(f"Two batches were committed to {self.root} in the same instant: {first}, {commit}.")
-        return list(log.values())
-
-    def _entries(self, commits: list[_Commit]) -> DataFrame:
-        """The last snapshot and the deltas since."""
-        paths = []
-        for commit in reversed(commits):
-            if self._path(commit, "snapshot").exists():
-                paths.append(self._path(commit, "snapshot"))
-                break
-            paths.append(self._path(commit, "deltas"))
-        return self._read(paths, _ENTRIES)
+        return [_Commit(**entry) for entry in self._log.read_all()]
+
+    def _totals(self, commits: list[_Commit]) -> DataFrame:
+        return self._read([self._path(commit, "totals") for commit in commits[-1:]], _TOTALS)
+
+    def _entries(self, commits: list[_Commit], buckets: set[int] | None = None) -> DataFrame:
+        """The last snapshot and the deltas since, or only some of their buckets."""
+        tables = [self._path(own, "snapshot" if own.has_snapshot else "deltas") for own in _since_snapshot(commits)]
+        paths = [table / name for table in tables for name in table.glob("bucket=*")]
+        wanted = [path for path in paths if buckets is None or int(path.name.removeprefix("bucket=")) in buckets]
+        return self._read(wanted, _ENTRIES)
 
     def _path(self, commit: _Commit, table: str) -> StoragePath:
-        return self.root / "batches" / str(commit) / table
+        return self.root / commit.folder / table
 
     def _read(self, paths: list[StoragePath], layout: str) -> DataFrame:
         if not paths:
             return literal_table(self.spark, layout, [[None] * len(layout.split(","))]).limit(0)
         return self.spark.read.schema(layout).parquet(*map(str, paths))
 
-    def _write(self, commit: _Commit, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(str(self._path(commit, table)))
-        return self._read([self._path(commit, table)], rows.schema.toDDL())
+
+def _bucket(commit: _Commit) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), commit.buckets).alias("bucket")
+
+
+def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
+    return commits[max((index for index, commit in enumerate(commits) if commit.has_snapshot), default=0) :]
 
 
 def _net(entries: DataFrame, key: list[str]) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 TokenCounter = Callable[[Column], Column]
 
-# How byte-level BPE vocabularies of the GPT-2 kind split a text before they merge its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 kind split a text before they merge its bytes. The alternative for white
+# space at the very end changes no piece, but takes a run of any length without backtracking.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 
-# Pieces that end where white space follows a word. No token reaches across such a place.
-_PIECE = re.compile(r".{1,20000}\Z|.{0,19999}\S(?=[ \t\r\n])|.{20000}", re.DOTALL)
+# Places where that pattern always begins a piece: at the last white space before other text, and at punctuation after
+# a letter or digit. Only Python takes the four information separators for white space.
+_PIECE_START = re.compile(r"[^\S\x1c-\x1f](?=[\S\x1c-\x1f])|(?<=[0-9A-Za-z])[,.;:/]")
+_PORTION_CHARS = 20_000
 
 
 def count_words(text: Column) -> Column:
@@ -29,8 +32,7 @@ def count_words(text: Column) -> Column:
 def byte_pair_counter(ranks_file: str | Path) -> TokenCounter:
     """Count with a byte-level BPE vocabulary in tiktoken's format. The file is read here and sent with the tasks.
 
-    Names of special tokens are ordinary text. Counts are exact for texts of any length, except that a stretch of over
-    20,000 characters in which no word ends is counted in pieces of that size.
+    Names of special tokens are ordinary text. Counts are exact for texts of any length and content.
     """
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, _lines(ranks_file))}
 
@@ -38,11 +40,20 @@ def byte_pair_counter(ranks_file: str | Path) -> TokenCounter:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding("counter", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for texts in batches:
-            pieces = (_PIECE.findall(text.as_py() or "") for text in texts)
-            yield pa.array([sum(len(encoding.encode_ordinary(piece)) for piece in own) for own in pieces], pa.int64())
+            portions = (_portions(text.as_py() or "") for text in texts)
+            yield pa.array([sum(len(encoding.encode_ordinary(part)) for part in own) for own in portions], pa.int64())
 
     return count
 
 
+def _portions(text: str) -> Iterator[str]:
+    """Cut a long text between its pieces, so that not all its tokens are held at once."""
+    start = 0
+    while cut := _PIECE_START.search(text, start + _PORTION_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _lines(path: str | Path) -> list[str]:
     return Path(path).read_text().strip().splitlines()

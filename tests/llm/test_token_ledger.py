@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedhouse.llm import token_ledger
 from feedhouse.llm.queries import standard_tokenizers
 from feedhouse.llm.token_ledger import TokenLedger
 from feedhouse.llm.tokens import count_words
-from feedhouse.sources.files import StoragePath
+from feedhouse.sources.commits import CommitLog
 from tests.compare import assert_same_rows, rows, table
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, invent_words, prose, with_clashing_columns
 
 
 @pytest.fixture
@@ -56,13 +58,13 @@ def test_a_replay_changes_nothing_and_a_reused_id_is_refused(spark, ledger):
     assert rows(ledger.totals()) == [("web", "en", "words", 1, 1)]
 
 
-def test_a_batch_that_dies_before_its_marker_leaves_no_trace(spark, ledger, monkeypatch):
-    def die(path):
+def test_a_batch_that_dies_before_its_commit_leaves_no_trace(spark, ledger, monkeypatch):
+    def die(*arguments):
         raise OSError("lost the cluster")
 
     batch = documents(spark, [(1, "a b")])
     with monkeypatch.context() as patch:
-        patch.setattr(StoragePath, "touch", die)
+        patch.setattr(CommitLog, "commit", die)
         with pytest.raises(OSError):
             ledger.commit(1, batch)
     assert rows(ledger.totals()) == []
@@ -83,21 +85,42 @@ def interrupt(monkeypatch, owner, method: str, action) -> None:
 
 def test_an_overtaken_writer_starts_again(spark, ledger, monkeypatch):
     quick = documents(spark, [(1, "a"), (2, "b")])
-    interrupt(monkeypatch, TokenLedger, "_write", lambda: ledger.commit("quick", quick))
+    interrupt(monkeypatch, TokenLedger, "_write_tables", lambda: ledger.commit("quick", quick))
     assert ledger.commit("slow", documents(spark, [(1, "a b c")]))
     assert rows(ledger.totals()) == [("web", "en", "words", 2, 4)]
 
 
-def test_markers_of_the_same_instant_count_once_or_are_refused(spark, ledger, monkeypatch):
+def test_of_batches_that_commit_in_the_same_instant_twins_count_once_and_rivals_both(spark, ledger, monkeypatch):
     batch = documents(spark, [(1, "a b")])
-    interrupt(monkeypatch, StoragePath, "touch", lambda: ledger.commit("twin", batch))
-    ledger.commit("twin", batch)
+    interrupt(monkeypatch, CommitLog, "commit", lambda: ledger.commit("twin", batch))
+    assert not ledger.commit("twin", batch)
     assert rows(ledger.counts(), "doc_id", "n_tokens") == [(1, 2)]
 
-    interrupt(monkeypatch, StoragePath, "touch", lambda: ledger.commit("rival", deletes=ids(spark, 1)))
-    ledger.commit("next", documents(spark, [(2, "c")]))
-    with pytest.raises(ValueError, match="same instant"):
-        ledger.totals()
+    interrupt(monkeypatch, CommitLog, "commit", lambda: ledger.commit("rival", documents(spark, [(2, "x"), (3, "y")])))
+    assert ledger.commit("next", documents(spark, [(2, "c d e")]), ids(spark, 1))
+    assert rows(ledger.counts(), "doc_id", "n_tokens") == [(2, 3), (3, 1)]
+    assert rows(ledger.totals()) == [("web", "en", "words", 2, 4)]
+    assert len(ledger.root.glob("batch-*")) == 3
+
+
+def test_a_small_batch_reads_one_bucket_and_no_superseded_batch(spark, ledger, tmp_path_factory, monkeypatch):
+    read = []
+
+    def note_size(history, *arguments, lookup=token_ledger.lookup):
+        read.append(history.count())
+        return lookup(history, *arguments)
+
+    monkeypatch.setattr(token_ledger, "lookup", note_size)
+    ledger.commit("large", documents(spark, [(doc_id, "a b") for doc_id in range(3200)]))
+    ledger.commit("small", documents(spark, [(7, "a")]))
+    assert len(read) == 1 and 50 < read[0] < 150
+
+    (superseded,) = ledger.superseded_folders()
+    without = shutil.ignore_patterns(Path(superseded).name)
+    pruned = shutil.copytree(str(ledger.root), tmp_path_factory.mktemp("pruned") / "ledger", ignore=without)
+    reopened = TokenLedger(spark, pruned, ledger.tokenizers, buckets=5)
+    reopened.commit("last", deletes=ids(spark, 8))
+    assert rows(reopened.totals(), "n_docs", "n_tokens") == [(3199, 6397)]
 
 
 def test_repeated_rows_null_ids_and_empty_batches(spark, ledger):
@@ -114,6 +137,9 @@ def test_a_recount_moves_documents_to_the_new_tokenizer_version(spark, ledger):
 
 def test_byte_pair_counts_equal_those_of_another_library(spark):
     texts = ["", "It's  a\n\n test 123 <|endoftext|> é😋 ", prose(0, 20_000).replace(". ", ". \n\n  ")]
+    pieces = [" ", "  ", "\n", "\u00a0", "\x1c", "'s", "'", "a", "7", ",", ".", "é", "字"]
+    texts += [",".join(invent_words(0, 36_000)), "".join(invent_words(1, 42_000)), "漢字、かな。" * 10_000]
+    texts += ["".join(random.Random(0).choices(pieces, k=400_000)), "a" + "\n" * 1_200_000 + "b"]
     other = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     other.encode_special_tokens = True
     count = standard_tokenizers()["byte_bpe_50k"]
