@@ -4,41 +4,51 @@ Vectors are turned by a random rotation and stored in blocks of dimensions, one
 distance over the first d of D dimensions estimates the whole distance, so after each block a hypothesis test abandons
 the candidates that cannot plausibly beat the query's k-th best (Gao and Long, "High-Dimensional Approximate Nearest
 Neighbor Search: with Reliable and Efficient Distance Comparison Operations", 2023). The survivors are measured on
-their original vectors.
+their original vectors, and tighten the radius for the rest of the scan.
+
+The index is stored by list. A search reads only the lists that are probed, and shuffles those once.
 """
 
 from __future__ import annotations
 
+import io
+import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm.arrays import from_matrix, to_matrix
+from feedhouse.llm.arrays import from_entries, from_matrix, to_matrix
 from feedhouse.llm.tables import bounded_sample, constant
 from feedhouse.operators.ranking import keep_first, top_k_per_group
+from feedhouse.sources.commits import CommitLog
+from feedhouse.sources.files import OwnFolder, StoragePath
 from feedhouse.sources.scratch import materialize
 
-MAX_LISTS = 4096
-
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _CALIBRATION_QUERIES = 200
 _CHUNK_ROWS = 512
+_LAYOUT_FILE = "_layout.npz"
+_log = logging.getLogger(__name__)
 
 
 class VectorIndex(NamedTuple):
-    """A stored table of all vectors with their list and column blocks, and the small arrays that describe it."""
+    """A stored table of all vectors with their list and column blocks, and the small arrays that describe it.
+
+    `other_lengths` counts the vectors that could not be indexed because they have another number of dimensions.
+    """
 
     table: DataFrame
     rotation: np.ndarray
-    block_ends: list[int]
+    block_ends: np.ndarray
     centroids: np.ndarray
     list_sizes: np.ndarray
     probes: int
+    other_lengths: int
 
 
 def build_index(
@@ -47,41 +57,76 @@ def build_index(
     block_dimensions: int = 16,
     target_recall: float = 0.98,
     sample_size: int = 20_000,
+    dimensions: int | None = None,
 ) -> VectorIndex:
     """Index every usable `embedding` under its `vec_id`.
 
-    The lists' centroids are fitted on at most `sample_size` vectors; by default there are half the square root of the
-    row count, and never more than `MAX_LISTS`. Held-out vectors of that sample are searched by brute force, to find
-    how many lists a query must probe to reach `target_recall`.
+    The centroids are fitted on at most `sample_size` vectors, or on two for each of the `lists` if that is more. There
+    are as many lists as were asked for, unless that sample has fewer different vectors. The default is half the square
+    root of the row count, as far as the sample has eight vectors for each. Some vectors of the sample are held out and
+    searched by brute force, to find how many lists a query must probe to reach `target_recall`. A table that is too
+    small to tell is probed whole.
 
-    Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite component, or differ
-    from the commonest length. A repeated id is indexed once, with its smallest vector.
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite component. Vectors
+    of different lengths have no distance, so an index holds one length, `dimensions` or else the commonest, and
+    reports the others. A repeated id is indexed once, with its smallest vector. An empty table gives an empty index.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, row_count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = materialize(_distinct(usable, dimensions))
-    sample = bounded_sample(usable, "vec_id", sample_size).toArrow()["embedding"]
+    lengths = dict(usable.groupBy(F.size("embedding")).count().collect())
+    dimensions = dimensions or min(lengths, key=lambda length: (-lengths[length], length), default=1)
+    row_count = lengths.pop(dimensions, 0)
+    if lengths:
+        _log.warning("%d vectors are not indexed because their length is not %d.", sum(lengths.values()), dimensions)
+    usable = _distinct(usable, dimensions)
+
+    lists = lists or max(min(math.isqrt(row_count) // 2 + 1, sample_size // 8), 1)
+    sample = bounded_sample(usable, "vec_id", max(sample_size, 2 * lists)).toArrow()["embedding"]
     sample = to_matrix(sample).astype(np.float64) if len(sample) else np.zeros((1, dimensions))
-
-    held_out = min(_CALIBRATION_QUERIES, len(sample) // 2)
-    centroids = _fit_centroids(sample[held_out:], min(lists or math.isqrt(row_count) // 2 + 1, MAX_LISTS))
+    held_out = min(_CALIBRATION_QUERIES, len(sample) // 2, max(len(sample) - lists, 0))
+    centroids = _fit_centroids(sample[held_out:], lists)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
-    block_ends = [*range(block_dimensions, dimensions, block_dimensions), dimensions]
+    block_ends = np.array([*range(block_dimensions, dimensions, block_dimensions), dimensions])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, matrix in _matrices(batches):
+            yield part.append_column("list_no", pa.array(_nearest(matrix, centroids), pa.int32()))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, matrix in _matrices(batches):
-            part = part.append_column("list_no", pa.array(_nearest(matrix, centroids), pa.int32()))
-            for end, block in zip(block_ends, np.hsplit(matrix @ rotation, block_ends)):
+            for end, block in zip(block_ends, np.hsplit(_rotated(matrix, rotation).astype(np.float32), block_ends)):
                 part = part.append_column(f"block_{end}", from_matrix(block))
             yield part
 
-    layout = ", ".join([usable.schema.toDDL(), "list_no int", *(f"block_{end} array<double>" for end in block_ends)])
-    table = materialize(usable.mapInArrow(place, layout))
+    assigned = usable.mapInArrow(assign, f"{usable.schema.toDDL()}, list_no int")
+    in_lists = assigned.repartitionByRange("list_no", "vec_id").sortWithinPartitions("list_no")
+    layout = ", ".join([assigned.schema.toDDL(), *(f"block_{end} array<float>" for end in block_ends)])
+    table = materialize(in_lists.mapInArrow(rotate, layout))
     sizes = dict(table.groupBy("list_no").count().collect())
     list_sizes = np.array([sizes.get(number, 0) for number in range(len(centroids))])
     probes = _probes_needed(sample, held_out, centroids, target_recall)
-    return VectorIndex(table, rotation, block_ends, centroids, list_sizes, probes)
+    return VectorIndex(table, rotation, block_ends, centroids, list_sizes, probes, sum(lengths.values()))
+
+
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Keep the index for other applications. It replaces an earlier one in that folder in one step."""
+    root = StoragePath(index.table.sparkSession, folder)
+    own, layout, log = OwnFolder(root, "index"), io.BytesIO(), CommitLog(root / "commits")
+    index.table.write.parquet(str(own), mode="append")
+    np.savez(layout, *index[1:])
+    (own / _LAYOUT_FILE).write_bytes(layout.getvalue())
+    if not log.commit(log.last_number() + 1, {"folder": own.name}):
+        raise FileExistsError(f"Another index was saved to {root} at the same moment.")
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that was last saved to the folder."""
+    root = StoragePath(spark, folder)
+    log = CommitLog(root / "commits")
+    if not (last := log.last_number()):
+        raise FileNotFoundError(f"{root} holds no finished index.")
+    own = root / log.read(last)["folder"]
+    arrays = np.load(io.BytesIO((own / _LAYOUT_FILE).read_bytes())).values()
+    return VectorIndex(spark.read.parquet(str(own)), *(array if array.ndim else int(array) for array in arrays))
 
 
 def search(
@@ -91,23 +136,33 @@ def search(
 
     Queries have the columns of the indexed table and follow the same rules. A query never finds its own id. Ties go
     to the smaller id, and a query gets fewer than `k` rows only if the index has no more. A higher `confidence`
-    abandons later. A task compares about `tile_rows` queries with as many vectors, however long or popular a list is.
+    abandons later. A task compares about `tile_rows` queries with as many vectors: short lists share a tile, so that a
+    query takes its radius from one to the next, and long or popular lists are cut.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    probing = materialize(_with_lists(index, _distinct(_usable(queries), len(index.rotation)), k))
+    rotation, block_ends = index.rotation, index.block_ends
+    shelf_of = _shelves(index.list_sizes, tile_rows)
+    requests = materialize(_requests(index, _distinct(_usable(queries), len(rotation)), k, shelf_of))
+    demand = dict(requests.groupBy("shelf").count().collect())
+    parts = {
+        "segment": np.ceil(np.bincount(shelf_of, index.list_sizes) / tile_rows).astype(int).tolist(),
+        "batch": [math.ceil(demand.get(shelf, 0) / tile_rows) for shelf in range(shelf_of.max() + 1)],
+    }
+
+    def spread(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        """Put each row in one part along its own side of its shelf's grid, and in every part along the other."""
+        placed = rows.withColumn(own, F.pmod(F.hash(row_id), _at(parts[own], "shelf")))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), _at(parts[other], "shelf") - 1)))
 
-    def best(found: DataFrame) -> DataFrame:
-        return top_k_per_group(found, ["query_id"], ["score", "vec_id"], k)
+    def scan(vectors: pa.Table, asking: pa.Table) -> pa.Table:
+        return _scan_tile(vectors, asking, rotation, block_ends, k, confidence)
 
-    # The k-th best of the nearest list is the radius against which all other lists are tested.
-    home = probing.withColumns({"list_no": F.col("lists")[0], "radius": F.lit(math.inf)})
-    first = materialize(best(_scan(index, home, k, confidence, tile_rows)))
-    radii = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
-    away = probing.join(radii, "query_id", "left").fillna(math.inf, "radius")
-    away = away.withColumn("list_no", F.explode(F.slice("lists", 2, F.size("lists"))))
-    found = first.drop("rank").union(_scan(index, away, k, confidence, tile_rows))
-    return best(found).select("query_id", "rank", "vec_id", "score")
+    probed = index.table.where(F.col("list_no").isin(np.flatnonzero(np.isin(shelf_of, list(demand))).tolist()))
+    vectors = spread(probed.withColumn("shelf", _at(shelf_of.tolist(), "list_no")), "vec_id", "segment", "batch")
+    tile, asking = ["shelf", "segment", "batch"], spread(requests, "query_id", "batch", "segment")
+    found = vectors.groupBy(*tile).cogroup(asking.groupBy(*tile)).applyInArrow(scan, _FOUND)
+    return top_k_per_group(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
@@ -119,11 +174,11 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float
 
 
 def surviving_rows(
-    blocks: list[np.ndarray], query_blocks: list[np.ndarray], radius: float, confidence: float
+    blocks: list[np.ndarray], query_blocks: list[np.ndarray], radius: float, confidence: float, rows: np.ndarray
 ) -> np.ndarray:
-    """The rows for which no test rejects that they lie within `radius` of the query."""
+    """Those of the `rows` for which no test rejects that they lie within `radius` of the query."""
     dimensions = sum(map(len, query_blocks))
-    alive, partial, seen = np.arange(len(blocks[0])), np.zeros(len(blocks[0])), 0
+    alive, partial, seen = rows, np.zeros(len(rows)), 0
     for block, query_block in zip(blocks, query_blocks):
         differences = block[alive] - query_block
         partial += np.einsum("ij,ij->i", differences, differences)
@@ -141,7 +196,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _distinct(vectors: DataFrame, dimensions: int) -> DataFrame:
-    return keep_first(vectors.where(F.size("embedding") == dimensions), ["vec_id"], ["embedding"])
+    """The ids are checked first, so that the vectors themselves are shuffled only if an id repeats."""
+    vectors = vectors.where(F.size("embedding") == dimensions)
+    is_unique = vectors.groupBy("vec_id").count().where("count > 1").isEmpty()
+    return vectors if is_unique else keep_first(vectors, ["vec_id"], ["embedding"])
+
+
+def _at(values: list[int], position: str) -> Column:
+    return constant(values, "array<int>")[F.col(position)]
+
+
+def _rotated(points: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """Clipped to the range of single precision, which can only shorten a distance."""
+    largest = float(np.finfo(np.float32).max)
+    return np.clip(points @ rotation, -largest, largest)
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -184,53 +252,60 @@ def _probes_needed(sample: np.ndarray, held_out: int, centroids: np.ndarray, rec
     return int(np.quantile(depths, recall, method="higher")) + 1
 
 
-def _with_lists(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Each query with the `lists` to probe, nearest first; more than usual if those hold too few vectors."""
+def _shelves(list_sizes: np.ndarray, tile_rows: int) -> np.ndarray:
+    """The shelf of each list. A shelf is one long list, or several short ones that fit a tile together."""
+    shelf_of, shelf, filled = [], 0, 0
+    for size in list_sizes.tolist():
+        if size and filled and filled + size > tile_rows:
+            shelf, filled = shelf + 1, 0
+        shelf_of.append(shelf)
+        filled += size
+    return np.array(shelf_of, np.int32)
+
+
+def _requests(index: VectorIndex, queries: DataFrame, k: int, shelf_of: np.ndarray) -> DataFrame:
+    """Each query once per `shelf`, with the `lists` to probe there, nearest first; more if they hold too few."""
     centroids, sizes, probes = index.centroids, index.list_sizes, index.probes
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, matrix in _matrices(batches):
             orders = _remoteness(matrix, centroids).argsort(axis=1, kind="stable").astype(np.int32)
             depths = np.maximum((sizes[orders].cumsum(axis=1) <= k).sum(axis=1) + 1, probes)
-            yield part.append_column("lists", pa.array([order[:depth] for order, depth in zip(orders, depths)]))
+            rows, ranks = np.nonzero(np.arange(len(centroids)) < depths[:, None])
+            lists = orders[rows, ranks]
+            visits, visit_of = np.unique(rows << 32 | shelf_of[lists], return_inverse=True)
+            by_visit = visit_of.argsort(kind="stable")
+            visiting = part.take(visits >> 32).append_column("shelf", pa.array(visits.astype(np.int32)))
+            yield visiting.append_column("lists", from_entries(visit_of[by_visit], lists[by_visit], len(visits)))
 
     queries = queries.withColumnRenamed("vec_id", "query_id")
-    return queries.mapInArrow(choose, f"{queries.schema.toDDL()}, lists array<int>")
-
-
-def _scan(index: VectorIndex, requests: DataFrame, k: int, confidence: float, tile_rows: int) -> DataFrame:
-    """For each request of a query for a list, the best `k` within its radius from each segment of that list."""
-    rotation, block_ends = index.rotation, index.block_ends
-
-    def scan_tile(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(vectors) and len(queries):
-            ids, originals = vectors["vec_id"].to_numpy(), to_matrix(vectors["embedding"])
-            blocks = [to_matrix(vectors[f"block_{end}"]) for end in block_ends]
-            points, radii = to_matrix(queries["embedding"]).astype(np.float64), queries["radius"].to_numpy()
-            rotated = zip(*np.hsplit(points @ rotation, block_ends[:-1]))
-            # Rounding in the rotation must not cost a tie, or an exact copy of the query.
-            safe_radii = radii + 1e-9 * (radii + np.linalg.norm(points, axis=1))
-            for row, (query_id, query_blocks) in enumerate(zip(queries["query_id"].to_numpy(), rotated)):
-                alive = surviving_rows(blocks, query_blocks, safe_radii[row], confidence)
-                alive = alive[ids[alive] != query_id]
-                if len(alive):
-                    scores = np.sqrt(((originals[alive] - points[row]) ** 2).sum(axis=1))
-                    best = np.lexsort((ids[alive], scores))[:k]
-                    found.append((np.full(len(best), query_id), ids[alive[best]], scores[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    # The grid has one row per list, so at most MAX_LISTS.
-    size = constant(index.list_sizes.tolist(), "array<bigint>")[F.col("list_no")]
-    grid = requests.groupBy("list_no").agg(F.ceil(F.count("*") / tile_rows).alias("batches"))
-    grid = F.broadcast(materialize(grid.where(size > 0).withColumn("segments", F.ceil(size / tile_rows))))
-
-    def spread(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        """Put each row in one part along its own side of the grid, and in every part along the other."""
-        placed = rows.join(grid, "list_no").withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-    tile = ["list_no", "segments", "batches"]
-    vectors = spread(index.table, "vec_id", "segments", "batches").groupBy(*tile)
-    queries = spread(requests.drop("lists"), "query_id", "batches", "segments").groupBy(*tile)
-    return vectors.cogroup(queries).applyInArrow(scan_tile, _FOUND)
+    return queries.mapInArrow(choose, f"{queries.schema.toDDL()}, shelf int, lists array<int>")
+
+
+def _scan_tile(
+    vectors: pa.Table, queries: pa.Table, rotation: np.ndarray, block_ends: np.ndarray, k: int, confidence: float
+) -> pa.Table:
+    """Each query's best `k` in its lists. It scans them in growing steps, each tested against the k-th so far."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(vectors) and len(queries):
+        vectors = vectors.sort_by([("list_no", "ascending"), ("vec_id", "ascending")])
+        ids, list_nos = vectors["vec_id"].to_numpy(), vectors["list_no"].to_numpy()
+        originals, blocks = to_matrix(vectors["embedding"]), [to_matrix(vectors[f"block_{end}"]) for end in block_ends]
+        points = to_matrix(queries["embedding"]).astype(np.float64)
+        rotated = zip(*np.hsplit(_rotated(points, rotation), block_ends[:-1]))
+        asked = zip(queries["query_id"].to_pylist(), queries["lists"].to_pylist(), points, rotated)
+        for query_id, lists, point, query_blocks in asked:
+            rows = np.concatenate([np.arange(*np.searchsorted(list_nos, [number, number + 1])) for number in lists])
+            rows, best, scores, step = rows[ids[rows] != query_id], np.empty(0, np.int64), np.empty(0), 4 * k
+            while len(rows):
+                radius = scores[-1] if len(best) == k else math.inf
+                # Rounding the blocks to single precision must not cost a tie, or an exact copy of the query.
+                radius += 1e-6 * (radius + np.linalg.norm(point)) + 1e-40
+                now, rows, step = rows[:step], rows[step:], 3 * step
+                alive = surviving_rows(blocks, query_blocks, radius, confidence, now)
+                best = np.concatenate([best, alive])
+                scores = np.concatenate([scores, np.sqrt(((originals[alive] - point) ** 2).sum(axis=1))])
+                nearest = np.lexsort((ids[best], scores))[:k]
+                best, scores = best[nearest], scores[nearest]
+            found.append((np.full(len(best), query_id, np.int64), ids[best], scores))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])

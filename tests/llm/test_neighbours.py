@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedhouse.llm import queries
-from feedhouse.llm.neighbours import build_index, measure_recall, search, surviving_rows
-from tests.compare import assert_same_rows, rows, table
+from feedhouse.llm import neighbours, queries
+from feedhouse.llm.neighbours import build_index, load_index, measure_recall, save_index, search, surviving_rows
+from tests.compare import assert_same_rows, final_plan, rows, table
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -60,7 +61,7 @@ def test_far_candidates_are_abandoned_before_their_last_block_is_read():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(1000, 64)) * np.where(np.arange(1000) < 10, 1, 4)[:, None]
     radius, rest = np.linalg.norm(points[:10], axis=1).max() + 1e-9, Spy()
-    survivors = surviving_rows([points[:, :16], rest], [np.zeros(16), np.zeros(48)], radius, 2.1)
+    survivors = surviving_rows([points[:, :16], rest], [np.zeros(16), np.zeros(48)], radius, 2.1, np.arange(1000))
     assert survivors.tolist() == list(range(10)) and rest.read < 20
 
 
@@ -72,6 +73,46 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(rows(found), [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (2, 1, 1, 3.0), (2, 2, 3, math.sqrt(18))])
 
 
+def test_the_radius_tightens_within_a_list(monkeypatch):
+    tested = []
+
+    def note(blocks, query_blocks, radius, confidence, candidates):
+        alive = surviving_rows(blocks, query_blocks, radius, confidence, candidates)
+        tested.append((radius, len(alive)))
+        return alive
+
+    monkeypatch.setattr(neighbours, "surviving_rows", note)
+    points = np.random.default_rng(0).normal(size=(4000, 32))
+    columns = {"embedding": points, "block_16": points[:, :16], "block_32": points[:, 16:]}
+    vectors = pa.table({"vec_id": range(4000), "list_no": [0] * 4000} | {key: [*own] for key, own in columns.items()})
+    asking = pa.table({"query_id": [0], "lists": [[0]], "embedding": [points[0]]})
+    found = neighbours._scan_tile(vectors, asking, np.eye(32), np.array([16, 32]), 10, 2.1)
+    assert found["vec_id"].to_pylist() == [row[2] for row in brute_force(points, [0])]
+    radii, survivors = zip(*tested)
+    assert list(radii) == sorted(set(radii), reverse=True) and len(radii) > 3 and sum(survivors) < 200
+
+
+def test_a_saved_index_has_the_lists_asked_for_and_is_shuffled_once(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(6000, 4))
+    vectors = table(spark, VECTORS, [*enumerate(points.tolist()), (-1, [1.0]), (-2, [1.0, 2.0])])
+    with pytest.raises(FileNotFoundError):
+        load_index(spark, str(tmp_path))
+    save_index(build_index(vectors, lists=5000, sample_size=100), str(tmp_path))
+    index = load_index(spark, str(tmp_path))
+    assert (len(index.centroids), index.list_sizes.sum(), index.other_lengths) == (5000, 6000, 2)
+    found = search(index, vectors.where("vec_id % 100 = 0"))
+    assert final_plan(found).count("FileScan parquet [vec_id") == 1
+    assert recall(rows(found), brute_force(points, range(0, 6000, 100))) >= 0.9
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1e100, 0), (1e-100, 0), (1, 1e9)])
+def test_single_precision_blocks_lose_no_neighbour_at_extreme_magnitudes(spark, scale, shift):
+    points = np.random.default_rng(0).normal(size=(300, 8)) * scale + shift
+    vectors = table(spark, VECTORS, enumerate(points.tolist()))
+    found = rows(search(build_index(vectors), vectors.where("vec_id < 20")), "query_id", "rank", "vec_id")
+    assert found == [row[:3] for row in brute_force(points, range(20))]
+
+
 def test_an_empty_table(spark):
     vectors = table(spark, VECTORS, [])
     assert rows(search(build_index(vectors), vectors)) == []
