@@ -28,28 +28,35 @@ def remove_repeated_runs(
     """Delete from `text` each run of at least `min_lines` lines or `min_chars` characters that occurred before.
 
     With `min_documents`, a line that at least so many documents contain is boilerplate: however short, it is deleted
-    wherever it occurred before.
+    wherever it occurred before. Code and other structured text need their short lines, so lines without a letter are no
+    boilerplate, and neither is anything up to a text's last line that is indented by a tab or two spaces.
 
     Before means in a document with a smaller id, or further up in the same one. The added `removed_runs` holds the
-    deleted ranges of line numbers, from 0 and without `end`, and `n_removed` the number of lines in them.
+    deleted ranges of line numbers, from 0 and without `end`, and `n_removed` the number of lines in them. Of those,
+    `n_boilerplate` lie in no repeated run.
 
     Lines are compared without the spaces, tabs and carriage returns around them. Blank lines neither count nor
     interrupt a run; those between a deleted line and the next go with it. A null text stays null, and a text that
     loses all its lines becomes empty. Repeated rows are one document with one result; a null id comes first.
+    A text of any length is searched whole, and an empty table gives no rows.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character.")
     outlines = materialize(_outlines(docs, min_lines, min_chars))
     later = _later_matches(_extend(outlines, _repeated_fingerprints(outlines), min_lines))
+    runs = materialize(merge_spans(later)).withColumn("n_boilerplate", F.lit(0).cast("bigint"))
     if min_documents is not None:
-        later = later.unionByName(_later_boilerplate(outlines, min_documents))
-    runs = materialize(merge_spans(later).withColumnRenamed("spans", "removed_runs"))
+        both = merge_spans(runs.select("key", F.inline("spans")).union(_later_boilerplate(outlines, min_documents)))
+        both = both.join(runs.select("key", covered("spans").alias("in_runs")), "key", "left").fillna({"in_runs": 0})
+        runs = materialize(both.withColumn("n_boilerplate", covered("spans") - F.col("in_runs")).drop("in_runs"))
+    runs = runs.withColumnRenamed("spans", "removed_runs")
 
     marked = attach(docs, document_key(), runs, payload=32 * F.size("removed_runs"))
     shortened = _without_lines(F.col("text"), F.col("removed_runs"))
     marked = marked.withColumn("text", F.when(F.isnull("removed_runs"), F.col("text")).otherwise(shortened))
     marked = marked.withColumn("removed_runs", F.coalesce("removed_runs", F.array()))
-    return marked.withColumn("n_removed", covered("removed_runs"))
+    counts = {"n_boilerplate": F.coalesce("n_boilerplate", F.lit(0)), "n_removed": covered("removed_runs")}
+    return marked.withColumns(counts)
 
 
 def _outlines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -59,7 +66,8 @@ def _outlines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     def describe(line: Column, number: Column) -> Column:
         # With the second, independent hash, a match rests on 128 bits.
         hashes = F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check")
-        return F.struct(number.alias("number"), F.length(line).alias("chars"), *hashes)
+        traits = F.length(line).alias("chars"), line.rlike(r"\pL").alias("wordy")
+        return F.struct(number.alias("number"), *traits, *hashes)
 
     def shortest_window(first_for: Callable[[Column], Column]) -> Column:
         def long_enough(size: Column) -> Column:
@@ -82,7 +90,9 @@ def _outlines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     non_blank = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
-    outlines = docs.select(document_key().alias("key"), non_blank.alias("lines"))
+    indented = F.transform(F.split("text", "\n"), lambda line, number: F.when(line.rlike(r"^(\t|  )\s*+\S"), number))
+    structured_to = F.coalesce(F.array_max(indented), F.lit(-1)).alias("structured_to")
+    outlines = docs.select(document_key().alias("key"), non_blank.alias("lines"), structured_to)
     return outlines.withColumn("windows", F.transform(lines, windows_at))
 
 
@@ -131,7 +141,8 @@ def _later_boilerplate(outlines: DataFrame, min_documents: int) -> DataFrame:
     def with_end(line: Column, index: Column) -> Column:
         return line.withField("end", F.coalesce(F.get(lines, index + 1)["number"], line["number"] + 1))
 
-    placed = outlines.select("key", F.inline(F.transform(lines, with_end))).withColumnRenamed("number", "start")
+    placed = outlines.select("key", "structured_to", F.inline(F.transform(lines, with_end)))
+    placed = placed.where("wordy AND number > structured_to").withColumnRenamed("number", "start")
     per_document = placed.groupBy(*match, "key").agg(F.min("start").alias("start"))
     first = per_document.groupBy(*match).agg(F.min(position).alias("original"), F.count("*").alias("documents"))
     common = skew_join(placed, first.where(F.col("documents") >= min_documents), match)

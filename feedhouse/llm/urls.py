@@ -28,7 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     The host runs from the first '://' to '/', '?', '#' or the end, with A to Z lower-cased; a port or user name is
     part of it. The path runs on to '?', '#' or the end. Both are empty if the URL is null or lacks '://'. A rule with
     a null path covers the whole host; one without a host or a known verdict is ignored. Repeated rules change
-    nothing, and repeated pages get the same result.
+    nothing, and repeated pages get the same result. A URL of any length is judged whole, and an empty table gives no
+    rows.
     """
     if default not in ("allow", "block") or not 1 <= prefix_bytes <= 7:
         raise ValueError("The default must be 'allow' or 'block', and a prefix must have 1 to 7 bytes.")
