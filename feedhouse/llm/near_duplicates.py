@@ -6,7 +6,8 @@ Groups need connections, not every pair, so no bucket is ever expanded into pair
    no later join is multiplied by ids that repeat.
 2. Each document is compared with one hub, the most central document that it shares a bucket with. That settles a
    group of near copies in time proportional to its size.
-3. Buckets that still hold several parties are cut into blocks of bounded size. A task compares two blocks by their
+3. Where many parties still share a bucket, as pages of one template do, `crowds` rules out pairs by an exact bound.
+4. Buckets that still hold several parties are cut into blocks of bounded size. A task compares two blocks by their
    sketches, and only the documents that may have a link there are sent again with their texts. The blocks of a
    bucket's largest party are not compared with each other.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.arrays import to_matrix, to_padded_matrix
+from feedhouse.llm.crowds import CROWD, largest_partner, thin_out
 from feedhouse.llm.sketches import PROFILE_COLUMNS, Likeness
 from feedhouse.llm.tables import document_key, lookup
 from feedhouse.llm.words import readable_text, small_batches
@@ -48,7 +50,8 @@ def find_near_duplicates(
 
     A text of fewer than `shingle_words` words is one shingle. A null or blank text has none and is linked with
     nothing. Neither is a row without an id; it has no component and is kept. Repeated rows get the same result.
-    Different texts under one id are different documents, and sharing the id does not link them.
+    Different texts under one id are different documents, and sharing the id does not link them. A text of any length
+    is compared whole, and an empty table gives no rows.
     """
     doc_id, component = F.col("key.doc_id"), F.col("first.doc_id")
     return _groups(docs, shingle_words, threshold, block_shingles).select(
@@ -149,7 +152,7 @@ def _remaining_links(parties: DataFrame, likeness: Likeness, block_shingles: int
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             involved = np.zeros(len(rows), bool)
-            for firsts, seconds in _candidates(rows, likeness, max_distance):
+            for firsts, seconds in _candidates(rows, max_distance):
                 involved[firsts] = involved[seconds] = True
             yield rows.filter(involved)
 
@@ -160,34 +163,44 @@ def _remaining_links(parties: DataFrame, likeness: Likeness, block_shingles: int
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
-    tiles = _tiles(parties, block_shingles)
+    tiles = _tiles(parties, likeness, block_shingles)
     involved = by_tile(tiles).mapInArrow(screen, tiles.schema)
     with_texts = skew_join(involved, parties.select("node", "text"), "node")
     return by_tile(with_texts).mapInArrow(connect, "node bigint, partner bigint")
 
 
-def _tiles(parties: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member of a bucket with several parties, once for each block that its own block must be compared with."""
+def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The buckets with several `parties`: the largest as `core`, and how many blocks it and all the others fill."""
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    members = parties.select("node", "party", weight.alias("weight"), F.explode("shared").alias("bucket"))
-    weights = members.groupBy("bucket", "party").agg(F.sum("weight").alias("weight"))
-    unsettled = weights.groupBy("bucket").agg(
+    weights = members.groupBy("bucket", "party").agg(F.sum(weight).alias("weight"))
+    buckets = weights.groupBy("bucket").agg(
+        F.count("*").alias("parties"),
         F.max(F.struct("weight", "party"))["party"].alias("core"),
         F.ceil(F.max("weight") / block_shingles).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer_blocks"),
     )
+    return materialize(buckets.where("parties > 1"))
+
+
+def _tiles(parties: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
+    """Each member of a bucket with several parties, once for each block that its own block must be compared with."""
+    limit = largest_partner(F.col("n_shingles"), likeness).alias("largest_partner")
+    members = parties.select("node", "party", "n_shingles", limit, F.explode("shared").alias("bucket"))
+    unsettled = _unsettled(members, block_shingles)
+    if not (crowded := unsettled.where(F.col("parties") > CROWD)).isEmpty():
+        members = thin_out(members, crowded, parties, likeness)
+        unsettled = _unsettled(members, block_shingles)
 
     # The blocks of the core, the largest party, are numbered after those of all others.
     in_core, outer, core = F.col("party") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
     draw = F.xxhash64("node")
-    placed = skew_join(members, unsettled.where(outer > 0), "bucket").select(
-        "node",
-        "party",
-        "bucket",
+    placed = skew_join(members, unsettled, "bucket").select(
+        *("node", "party", "bucket", "largest_partner"),
         F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.when(in_core, outer).otherwise(outer + core).alias("blocks_to_meet"),
     )
-    earlier_buckets = F.slice("buckets", 1, F.array_position("buckets", F.col("bucket")).cast("int") - 1)
+    band_no = F.greatest(F.array_position("buckets", F.col("bucket")).cast("int") - 1, F.lit(0))
+    earlier_buckets = F.slice("buckets", 1, band_no)
     described = placed.join(parties.select("node", "n_shingles", "sketch", "buckets"), "node").withColumn(
         "earlier", F.transform(earlier_buckets, lambda bucket: F.hash(bucket))
     )
@@ -195,7 +208,7 @@ def _tiles(parties: DataFrame, block_shingles: int) -> DataFrame:
         "bucket",
         F.least("block", "met").alias("low_block"),
         F.greatest("block", "met").alias("high_block"),
-        *("block", "node", "party", "n_shingles", "sketch", "earlier"),
+        *("block", "node", "party", "n_shingles", "largest_partner", "sketch", "earlier"),
     )
 
 
@@ -217,11 +230,11 @@ def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     return np.maximum.accumulate(np.where(differs, np.arange(len(rows)), 0))
 
 
-def _candidates(rows: pa.RecordBatch, likeness: Likeness, max_distance: int) -> Iterator[np.ndarray]:
+def _candidates(rows: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
     """Portions of the pairs of rows in one tile that may be alike. A pair is left to the first band that it shares."""
     parties, blocks, sizes = (rows[name].to_numpy() for name in ("party", "block", "n_shingles"))
     one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-    sketches, least_sizes = to_matrix(rows["sketch"]).view(np.uint64), np.floor(sizes * float(likeness.threshold))
+    sketches, limits = to_matrix(rows["sketch"]).view(np.uint64), rows["largest_partner"].to_numpy()
     # Rows with fewer earlier bands are padded with a value that no other row has.
     earlier = to_padded_matrix(rows["earlier"], padding=2**32 + np.arange(len(rows)))
 
@@ -229,7 +242,7 @@ def _candidates(rows: pa.RecordBatch, likeness: Likeness, max_distance: int) ->
     while len(later := later[later - gap >= starts[later]]):
         one, other = pairs = np.stack([later - gap, later])
         apart = (parties[one] != parties[other]) & (one_block[one] | (blocks[one] != blocks[other]))
-        one, other = pairs = pairs[:, apart & (sizes[one] >= least_sizes[other]) & (sizes[other] >= least_sizes[one])]
+        one, other = pairs = pairs[:, apart & (sizes[one] <= limits[other]) & (sizes[other] <= limits[one])]
         one, other = pairs = pairs[:, np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1) <= max_distance]
         yield pairs[:, (earlier[one] != earlier[other]).all(axis=1)]
         gap += 1
@@ -239,7 +252,7 @@ def _spanning_links(rows: pa.RecordBatch, likeness: Likeness, max_distance: int)
     """Confirm candidates on their full sets, skipping those that earlier links have connected already."""
     ids, groups, links = rows["node"].to_numpy(), rows["party"].to_numpy().copy(), []
     shingles = cache(lambda row: likeness.shingles(rows["text"][row].as_py()))
-    for pairs in _candidates(rows, likeness, max_distance):
+    for pairs in _candidates(rows, max_distance):
         for one, other in pairs.T[groups[pairs[0]] != groups[pairs[1]]].tolist():
             if groups[one] != groups[other] and likeness.holds(shingles(one), shingles(other)):
                 groups[groups == groups[other]] = groups[one]

@@ -63,7 +63,7 @@ class Likeness(NamedTuple):
 
     def profile(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The `PROFILE_COLUMNS` of each text: size and 128-bit digest of its set, a key per band, and the sketch."""
-        sets = list(_shingle_hashes(texts, self.shingle_words))
+        sets = list(shingle_hashes(texts, self.shingle_words))
         samples = scramble(np.stack(list(map(_minima, sets))) + (np.arange(SAMPLES, dtype=np.uint64) << 32))
         rows = self.band_rows()
         buckets = samples[:, : SAMPLES // rows * rows].reshape(len(sets), -1, rows).sum(axis=2)
@@ -84,7 +84,7 @@ def estimate_similarity(differing_bits: int) -> float:
     return max(1 + SKETCH_BITS / (4 * SAMPLES) * math.log1p(-2 * differing_bits / SKETCH_BITS), 0.0)
 
 
-def _shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles."""
     words = split_words(pc.ascii_lower(texts), WHITESPACE)
     hashes = words.hashes.copy()
