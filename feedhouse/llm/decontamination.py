@@ -5,19 +5,23 @@ Each window of a benchmark item is a set of shingles, each with its offset. If a
 rarest in the corpus (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Bounds on length
 and position discard most candidates, and the rest are verified on the shingles themselves, not on hashes.
 
-The corpus is split into words once, and only the shingles that the benchmark has are kept.
+The corpus is split into words once. In that scan, a Bloom filter drops nearly all shingles that the benchmark lacks,
+however large the benchmark is. The rest are counted and joined by their hashes, and are shuffled with their texts
+only for the documents that hold a prefix shingle.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from decimal import Decimal
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.llm.bloom import BloomFilter
 from feedhouse.llm.tables import attach, covered, document_key, lookup, merge_spans
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
@@ -31,11 +35,13 @@ class Overlap(NamedTuple):
 
     A window is `window_words` consecutive words of an item, or all of a shorter one. It occurs where a stretch of a
     document has at least the share `containment` of its shingles in their places; at 1, that is word for word.
+    `filter_bytes` bounds the bits of the Bloom filters and does not change the result.
     """
 
     window_words: int = 10
     shingle_words: int = 4
     containment: float = 1.0
+    filter_bytes: int = 2**23
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -44,7 +50,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     `benchmark` has `item_id` and `text`. Spans count words from 0 and exclude their `end`. A to Z are lower-cased,
     and ASCII punctuation and white space separate words. A null text has no words, and an item without words matches
     nothing. An item without an id causes hits but is not listed; a repeated one is listed once. Repeated rows get
-    the same result.
+    the same result. Texts and items of any length are searched whole. An empty corpus gives no rows, and an empty
+    benchmark no hits.
     """
     lengths, hits = _search(docs, benchmark, overlap)
     findings = lengths.join(hits, "key", "left").select(
@@ -66,10 +73,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     if min(overlap.window_words, overlap.shingle_words) < 1 or not 0 < overlap.containment <= 1:
         raise ValueError("Windows and shingles need at least one word, and containment must be above 0 and at most 1.")
     item_windows = materialize(_item_windows(benchmark, overlap.window_words))
-    windows = materialize(_window_sets(item_windows, overlap))
-    scanned = materialize(_scan(docs, windows))
-    postings = scanned.where("known").select("key", "n_words", "position", "shingle")
-    occurrences = materialize(_verified(postings, materialize(_prefixes(windows, postings)), overlap))
+    # The numbers are stored before anything reads them, so a repeated task cannot change them.
+    windows = materialize(_window_sets(item_windows, overlap).withColumn("window_no", F.monotonically_increasing_id()))
+    scanned = materialize(_scan(docs, windows, overlap))
+    postings = scanned.where("shingle IS NOT NULL").withColumn("token", F.xxhash64("shingle"))
+    prefixes = materialize(_prefixes(windows, postings))
+    occurrences = materialize(_verified(_of_suspects(postings, prefixes, overlap), prefixes, overlap))
 
     spans = merge_spans(occurrences).withColumnRenamed("spans", "hit_spans")
     items = skew_join(occurrences.select("key", "passage").distinct(), item_windows, "passage")
@@ -94,7 +103,7 @@ def _runs(width: Column | int) -> Column:
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words("text").alias("words"))
     passages = F.array_compact(_runs(F.least(F.size("words"), F.lit(window_words))))
-    return items.select("item_id", F.explode(passages).alias("passage")).distinct()
+    return items.select("item_id", F.explode(F.array_distinct(passages)).alias("passage"))
 
 
 def _window_sets(item_windows: DataFrame, overlap: Overlap) -> DataFrame:
@@ -105,31 +114,45 @@ def _window_sets(item_windows: DataFrame, overlap: Overlap) -> DataFrame:
     return windows.withColumn("needed", F.ceil(F.size("shingles") * Decimal(str(overlap.containment))).cast("int"))
 
 
-def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every `known` shingle of the corpus with its position, and at least one row for each document."""
+def _scan(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Every `shingle` of the corpus that the benchmark may have, with its position, and a row for each document."""
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
-    vocabulary = materialize(windows.select(F.explode("shingles").alias("shingle")).distinct())
+    vocabulary = windows.select(F.explode("shingles")).select(F.xxhash64(F.split("col", " ")).alias("hash")).distinct()
+    known = BloomFilter.of(materialize(vocabulary), "hash", overlap.filter_bytes)
     split = docs.select(document_key().alias("key"), _words("text").alias("words"))
     # Unlike `_runs`, zipping shifted copies runs as generated code, which makes this pass twice as fast.
     shifted = (F.slice("words", skip + 1, F.size("words")).alias(str(skip)) for skip in range(widths[-1]))
     n_words = F.size("words").cast("bigint").alias("n_words")
     runs = split.select("key", n_words, F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run"))
+    runs = runs.withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
 
-    def shingle(width: int) -> Column:
-        return reduce(lambda text, word: F.concat(text, F.lit(" "), word), (F.col(f"run.{at}") for at in range(width)))
+    def of_run(combine: Callable[..., Column]) -> Column:
+        words = [F.col(f"run.{at}") for at in range(widths[-1])]
+        fits = {width: (F.col("width") == width) & words[width - 1].isNotNull() for width in widths}
+        return F.coalesce(*(F.when(fits[width], combine(*words[:width])) for width in widths))
 
-    shingles = runs.withColumn("shingle", F.explode(F.array(*map(shingle, widths)))).drop("run")
-    marked = lookup(shingles, vocabulary.withColumn("known", F.lit(True)), "shingle", "left", F.octet_length("shingle"))
-    return marked.where("known OR coalesce(position, 0) = 0").withColumn("position", F.col("position").cast("bigint"))
+    # Several words hash like an array of them, so only the shingles that pass are ever put together.
+    marked = known.flag(runs.withColumn("hash", of_run(F.xxhash64)), "hash", "known")
+    shingle = F.when(F.col("known"), of_run(partial(F.concat_ws, " "))).alias("shingle")
+    position = F.col("position").cast("bigint")
+    return marked.where("known OR coalesce(position, 0) = 0").select("key", "n_words", position, shingle)
 
 
 def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
     """The shingles of each window that must be joined. Those that the corpus lacks are rarest, and join nothing."""
-    members = windows.select("*", F.posexplode("shingles").alias("offset", "shingle"))
-    counted = skew_join(members, postings.groupBy("shingle").count(), "shingle", "left")
-    rarity = F.row_number().over(Window.partitionBy("passage").orderBy(F.asc_nulls_first("count"), "shingle", "offset"))
-    in_prefix = F.col("rarity") <= F.size("shingles") - F.col("needed") + 1
-    return counted.withColumn("rarity", rarity).where(in_prefix & (F.col("count") > 0)).drop("rarity", "count")
+    members = windows.select("window_no", "needed", F.posexplode("shingles").alias("offset", "shingle"))
+    members = members.withColumn("token", F.xxhash64("shingle")).drop("shingle")
+    present = lookup(members, materialize(postings.groupBy("token").count()), "token")
+    # All but the `needed` - 1 commonest are the prefix.
+    commonness = F.row_number().over(Window.partitionBy("window_no").orderBy(F.desc("count"), "token", "offset"))
+    chosen = present.withColumn("commonness", commonness).where("commonness >= needed")
+    return chosen.select("window_no", "offset", "token").join(windows, "window_no")
+
+
+def _of_suspects(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> DataFrame:
+    """The postings of the documents in which one may be `in_prefix`."""
+    flagged = BloomFilter.of(prefixes, "token", overlap.filter_bytes).flag(postings, "token", "in_prefix")
+    return lookup(flagged, materialize(flagged.where("in_prefix").select("key").distinct()), "key")
 
 
 def _verified(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> DataFrame:
@@ -139,7 +162,7 @@ def _verified(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> Dat
     # Repeated rows are merged first, so that the window holds one document however often it is listed.
     in_context = postings.distinct().withColumn("nearby", F.collect_list(F.struct("position", "shingle")).over(around))
     payload = (overlap.shingle_words + 2) * F.octet_length("passage") + 16 * F.size("shingles")
-    candidates = lookup(in_context, prefixes, "shingle", payload=payload)
+    candidates = lookup(in_context.where("in_prefix").drop("shingle"), prefixes, "token", payload=payload)
 
     start, size, needed = F.col("position") - F.col("offset"), F.size("shingles"), F.col("needed")
     document_size = F.col("n_words") - F.col("width") + 1

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedhouse.llm import queries, tables
+from feedhouse.llm.bloom import BloomFilter
 from feedhouse.llm.decontamination import Overlap, drop_contaminated, find_contamination
-from tests.compare import rows, table
+from feedhouse.sources.scratch import materialize
+from tests.compare import rows, shuffled_bytes, table
 from tests.llm.corpus import assert_columns_survive, documents, invent_words, prose, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -50,7 +52,9 @@ def test_the_sample_corpus(spark, data_root):
     assert rows(queries.benchmark_overlap(spark, str(data_root / "sf0.01"))) == expected
 
 
-@pytest.mark.parametrize(("overlap", "broadcast_bytes"), [(Overlap(), 0), (Overlap(6, 1), 10**6)])
+@pytest.mark.parametrize(
+    ("overlap", "broadcast_bytes"), [(Overlap(), 0), (Overlap(6, 1), 10**6), (Overlap(filter_bytes=8), 10**6)]
+)
 def test_texts_of_few_different_words(spark, many_tasks, monkeypatch, overlap, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(0)
@@ -65,6 +69,30 @@ def test_texts_of_few_different_words(spark, many_tasks, monkeypatch, overlap, b
     assert rows(found, "doc_id", "n_words", "n_hit", "item_ids") == brute_force(docs, items, overlap.window_words)
 
 
+def test_a_bloom_filter_passes_every_member_and_few_strangers(spark):
+    hashes = spark.range(300_000).selectExpr("id < 20000 AS is_member", "xxhash64(id) AS hash")
+    flagged = BloomFilter.of(hashes.where("is_member"), "hash", 2**20).flag(hashes, "hash", "passes")
+    passed = dict(rows(flagged.where("passes").groupBy("is_member").count()))
+    assert passed[True] == 20_000 and passed[False] < 280
+
+
+def test_with_a_benchmark_too_large_to_broadcast_the_shuffle_hardly_grows_with_the_corpus(spark, monkeypatch, settings):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = [(number, prose(f"item {number}", 55)) for number in range(1000)]
+    docs = [(number, prose(number, 2000) + (items[number][1] if number < 5 else "")) for number in range(600)]
+
+    def shuffle_for(count: int) -> int:
+        def search() -> None:
+            found = find_contamination(stored, table(spark, ITEMS, items))
+            assert rows(found, "doc_id", "n_words", "n_hit", "item_ids") == brute_force(docs[:count], items, 10)
+
+        stored = materialize(documents(spark, docs[:count]))
+        return shuffled_bytes(spark, search)
+
+    assert shuffle_for(600) - shuffle_for(10) < sum(len(text) for _, text in docs) / 20
+
+
 def test_a_lower_containment_forgives_changed_and_missing_words(spark):
     item = invent_words(0, 21)
     texts = [["x", *item[:9], "x", *item[10:], "x"], item[4:], item[5:]]
