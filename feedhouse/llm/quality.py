@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator, Sequence
-from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,12 +32,16 @@ _CHARACTER_KINDS = [
 
 
 class QualityModel(NamedTuple):
-    """A fitted machine, the mean and spread that standardise its statistics, and the metadata columns it reads."""
+    """A fitted machine, the mean and spread that standardise its statistics, and the metadata columns it reads.
+
+    Without examples of both classes there is no machine, and every text has the score `base_rate`.
+    """
 
     machine: FactorizationMachine | None
     mean: np.ndarray | None
     spread: np.ndarray | None
     metadata: tuple[str, ...]
+    base_rate: float = 0.5
 
 
 def fit_quality(
@@ -47,13 +51,17 @@ def fit_quality(
     metadata: Sequence[str] = (),
     max_examples: int = 10_000,
     rank: int = 8,
-    steps: int = 400,
+    epochs: int = 5,
+    min_steps: int = 400,
 ) -> QualityModel:
     """Learn the 0/1 column `label` of `labels` from the whole texts and the `metadata` columns of `docs`.
 
     Features are extracted on the executors. Those of at most `max_examples` documents, picked by hash, are collected
-    for the fit. Null labels and labels without a document are ignored, and a repeated document counts once. Without
-    any example, the model scores everything 0.5.
+    for the fit; a document has at most 100 kB of them, however long it is. Every example is seen `epochs` times, or as
+    much more often as it takes to make `min_steps` steps.
+
+    Null labels and labels without a document are ignored. A repeated document counts once, and so do equal texts under
+    different ids. With one class only, all get one score close to that class; without any example, it is 0.5.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,13 +74,15 @@ def fit_quality(
     sample = sample.select("doc.text", "doc.tags", F.col("label").cast("double"), F.xxhash64("doc.text").alias("turn"))
     layout = "buckets array<smallint>, values array<float>, statistics array<double>, label double, turn bigint"
     examples = sample.mapInArrow(describe, layout).toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
-    if not len(examples):
-        return QualityModel(None, None, None, tuple(metadata))
+    known = examples["label"].to_numpy()
+    if len(np.unique(known)) < 2:
+        return QualityModel(None, None, None, tuple(metadata), float(known.sum() + 1) / (len(known) + 2))
 
     statistics = to_matrix(examples["statistics"])
     mean, spread = statistics.mean(axis=0), statistics.std(axis=0) + 0.05
     parts = [examples.slice(start, _BATCH_ROWS) for start in range(0, len(examples), _BATCH_ROWS)]
-    batches = ((_features(part, mean, spread), part["label"].to_numpy()) for part in islice(cycle(parts), steps))
+    passes = max(epochs, math.ceil(min_steps / len(parts)))
+    batches = ((_features(part, mean, spread), part["label"].to_numpy()) for part in parts * passes)
     # Hashed features are many and each is rare, so they are held back more than the statistics and the bias.
     penalties = np.concatenate([np.full(_HASHED, 3.0), np.full(len(mean) + 1, 0.05)]) / len(examples)
     return QualityModel(fit_machine(batches, penalties, rank), mean, spread, tuple(metadata))
@@ -81,10 +91,11 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
     """Add the probability that each document is good, from its whole text. Nothing is shuffled.
 
-    A null text is scored as an empty one, and null metadata is a value of its own. Equal rows get equal scores.
+    A null text is scored as an empty one, and null metadata is a value of its own. Equal rows get equal scores. An
+    empty table gives no rows.
     """
     if model.machine is None:
-        return docs.withColumn(output, F.lit(0.5))
+        return docs.withColumn(output, F.lit(model.base_rate))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, tags: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import skew_join
 from feedhouse.operators.ranking import keep_first
+from feedhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
 
@@ -16,13 +17,14 @@ BROADCAST_BYTES = 16 * 2**20
 _ROW_BYTES = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", payload: Column | int = 0) -> DataFrame:
-    """Join a stored table, broadcasting it if it measures at most `BROADCAST_BYTES` and shuffling it otherwise.
+def is_small(table: DataFrame, payload: Column | int = 0) -> bool:
+    """Whether a stored table measures at most `BROADCAST_BYTES`. `payload` is a row's bytes in texts and arrays."""
+    return (table.agg(F.sum(F.lit(_ROW_BYTES) + payload)).first()[0] or 0) <= BROADCAST_BYTES
 
-    `payload` gives the bytes that a row of the table holds in texts and arrays.
-    """
-    size = table.agg(F.sum(F.lit(_ROW_BYTES) + payload)).first()[0] or 0
-    return rows.join(F.broadcast(table), on, how) if size <= BROADCAST_BYTES else skew_join(rows, table, on, how)
+
+def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", payload: Column | int = 0) -> DataFrame:
+    """Join a stored table, broadcasting it if it `is_small` and shuffling it otherwise."""
+    return rows.join(F.broadcast(table), on, how) if is_small(table, payload) else skew_join(rows, table, on, how)
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, payload: Column | int = 0) -> DataFrame:
@@ -56,15 +58,20 @@ def bounded_sample(df: DataFrame, column: str, size: int) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """At most `size` documents with a non-null label, as a struct `doc` and its `label`.
+    """At most `size` documents with different texts and a non-null label, as a struct `doc` and its `label`.
 
-    A document that is listed several times counts once, with the largest of its labels.
+    A document that is listed several times counts once, with the largest of its labels. Equal texts are merged before
+    the draw, so copies neither crowd out other texts nor count as evidence. They get the label that most of them have,
+    or the larger one in a tie, and the other columns of the smallest id.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(bounded_sample(known, "doc_id", size))
-    examples = docs.select("doc_id", F.struct("*").alias("doc")).join(chosen, "doc_id")
+    contents = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("content")).join(known, "doc_id")
+    votes = contents.groupBy("content", "label").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    winner = F.max(F.struct("copies", "label"))["label"].alias("label")
+    texts = materialize(votes.groupBy("content").agg(F.min("doc_id").alias("doc_id"), winner))
+    candidates = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("doc"))
+    examples = candidates.join(F.broadcast(bounded_sample(texts, "doc_id", size)), ["doc_id", "content"])
     return keep_first(examples, ["doc_id"], [F.xxhash64("doc")]).select("doc", "label")
 
 

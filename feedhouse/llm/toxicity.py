@@ -13,15 +13,17 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.llm.arrays import from_entries, sigmoid, to_entries
+from feedhouse.llm.sketches import Likeness
 from feedhouse.llm.tables import labelled_sample
 from feedhouse.llm.words import (
     FIRST_BYTES,
@@ -51,6 +53,7 @@ IDENTITY_TERMS = (
     ),
 )
 
+_NEAR_COPIES = Likeness(shingle_words=5, threshold=Fraction(9, 10))
 _STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -87,9 +90,10 @@ def fit_toxicity(
     Spark counts all their words and keeps every cue that goes clearly with label 1; only the cues of each example, and
     of each swap, are collected for the fit. Null labels and labels without a document are ignored. A repeated document
     counts once, and so do equal texts under different ids, with the label that most of them have, or 1 in a tie.
+    Near copies with one label count once as well, or all their ordinary words would pass for cues.
     With one class only, all texts get the same score; with no example, it is 0.5.
     """
-    sample = materialize(_distinct_examples(docs, labels, label, max_examples))
+    sample = _distinct_examples(docs, labels, label, max_examples)
     chosen = _choose_cues(sample).toArrow().sort_by("cue")
     cues = chosen["cue"].to_numpy()
 
@@ -115,7 +119,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """Add the probability that each document is toxic, from its whole text. Nothing is shuffled.
 
-    Null and empty texts get the score of a text without cues. Equal texts get equal scores.
+    Null and empty texts get the score of a text without cues. Equal texts get equal scores. An empty table gives
+    no rows.
     """
 
     @F.arrow_udf("double")
@@ -182,15 +187,19 @@ def _vectors(rows: np.ndarray, numbers: np.ndarray, values: np.ndarray, size: in
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """At most `size` rows of `text` and `label`. Copies are merged before the draw, so they crowd out no other text."""
-    texts = docs.select("doc_id", readable_text())
-    known = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")).dropna()
-    # Of several texts under one id, this picks the same as `labelled_sample`.
-    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"), F.xxhash64(F.struct("*")).alias("order"))
-    digests = digests.groupBy("doc_id").agg(F.min_by("digest", "order").alias("digest"))
-    copies = digests.join(known, "doc_id").groupBy("digest")
-    votes = copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
-    return labelled_sample(texts, materialize(votes.drop("digest")), "label", size).select("doc.text", "label")
+    """At most `size` rows of `text` and `label`. Of texts that share a label and a MinHash band, the first stays."""
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(batches):
+            yield part.drop_columns("text").append_column("bands", _NEAR_COPIES.profile(part["text"])["buckets"])
+
+    labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    sample = labelled_sample(docs.select("doc_id", readable_text()), labels, "label", size)
+    sample = materialize(sample.select(F.xxhash64("doc.text").alias("example"), "label", "doc.text"))
+    banded = sample.mapInArrow(bands, "example bigint, label int, bands array<bigint>")
+    first = F.min("example").over(Window.partitionBy("label", "band"))
+    later = banded.withColumn("band", F.explode("bands")).withColumn("first", first).where("example > first")
+    return sample.join(F.broadcast(materialize(later.select("example").distinct())), "example", "anti").drop("example")
 
 
 def _choose_cues(sample: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Quality and toxicity, by held-out accuracy and planted cases. The junk and the insults are made up for the tests."""
 
+import math
 import random
+import re
+import string
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedhouse.llm import queries
+from feedhouse.llm import quality, queries
 from feedhouse.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from feedhouse.llm.quality import fit_quality, score_quality
 from feedhouse.llm.toxicity import fit_toxicity, score_toxicity, swap_identities
+from feedhouse.llm.words import WHITESPACE, scramble, split_words
 from tests.compare import rows, table
-from tests.llm.corpus import assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_columns_survive, documents, invent_words, prose, with_clashing_columns
 
 LABELS = "doc_id bigint, label int"
 CLASSIFIERS = [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
@@ -84,6 +89,84 @@ def test_quality_depends_on_the_whole_text_and_on_metadata(spark):
     assert scores[1] > 0.7 and max(scores[2], scores[3]) < 0.5
 
 
+def word_hash(word: bytes) -> int:
+    return int(split_words(pa.array([word.decode()]), WHITESPACE).hashes[0])
+
+
+def good_and_junk(count: int) -> list[tuple[str, int]]:
+    return [(prose(n, 20), 1) if n % 3 else (prose(n, 20).upper().replace(" ", "!! "), 0) for n in range(count)]
+
+
+def fit_on(spark, fit, examples: list[tuple[str, int]], **options):
+    labels = table(spark, LABELS, enumerate(label for _, label in examples))
+    return fit(documents(spark, enumerate(text for text, _ in examples)), labels, "label", **options)
+
+
+def scores_of(spark, score, model, asked: list[str]) -> list[float]:
+    return [value for _, value in rows(score(documents(spark, enumerate(asked)), model), "doc_id", "score")]
+
+
+def plain_quality(model, text: str) -> float:
+    """One text at a time, with the sum over all pairs of features written out."""
+    words, data = text.lower().encode().split(), f"{text}\n".encode()
+    total, counts = max(len(words), 1), Counter(word_hash(word) % 2**14 for word in words)
+    statistics = [math.log(total), math.log1p(sum(map(len, words)) / total)]
+    statistics.append(sum(len(word) <= 3 for word in words) / total)
+    statistics += [len(counts) / total, math.sqrt(sum(count * (count - 1) for count in counts.values())) / total]
+    statistics.append(sum(one == other for one, other in pairwise(words)) / total)
+    for kind in (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+<=>@\\^_`|~", "()[]{}/-", "\n"):
+        statistics.append(math.sqrt(sum(chr(byte) in kind for byte in data) / len(data)))
+    dense = [*np.clip((statistics - model.mean) / model.spread, -5, 5), 1]
+    x = {bucket: math.sqrt(count / total) for bucket, count in counts.items()} | dict(enumerate(dense, -len(dense)))
+    weights, factors = model.machine
+    pairs = sum(factors[:, i] @ factors[:, j] * x[i] * x[j] for i, j in combinations(x, 2))
+    return 1 / (1 + math.exp(-pairs - sum(weights[i] * x[i] for i in x)))
+
+
+def plain_toxicity(model, text: str) -> float:
+    words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    stems = [int.from_bytes(word[:size], "little") for word in words for size in range(4, min(len(word), 9))]
+    counts = Counter([*map(word_hash, words), *scramble(np.array(stems, np.uint64)).tolist()])
+    logit, thousands = model.bias, max(len(text.encode()) / 1000, 1)
+    for cue, (per_count, per_density) in zip(model.cues.view(np.uint64).tolist(), model.weights):
+        logit += per_count * math.log2(1 + counts[cue]) + per_density * math.log2(1 + counts[cue] / thousands)
+    return 1 / (1 + math.exp(-logit))
+
+
+@pytest.mark.parametrize(
+    ("fit", "score", "plain"),
+    [(fit_quality, score_quality, plain_quality), (fit_toxicity, score_toxicity, plain_toxicity)],
+)
+def test_scores_of_the_sample_corpus_equal_those_of_plain_python(spark, data_root, fit, score, plain):
+    docs, labels = (queries.read_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
+    model = fit(docs, labels)
+    asked = ["", "Ça  va\tva?", *(text for (text,) in rows(docs.where("n_chars < 700"), "text"))]
+    expected = [plain(model, text) for text in asked]
+    assert min(expected) < 0.1 < 0.9 < max(expected)
+    assert scores_of(spark, score, model, asked) == pytest.approx(expected, rel=1e-4, abs=1e-9)
+
+
+def test_every_sampled_example_reaches_the_fit_equally_often(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit_machine", lambda batches, *_: seen.extend(len(labels) for _, labels in batches))
+    fit_on(spark, fit_quality, [(str(n), n % 2) for n in range(60_000)], max_examples=60_000, epochs=2)
+    assert sum(seen) == 120_000
+
+
+def test_copies_of_a_mislabelled_page_change_no_quality_score(spark):
+    asked, mislabelled = [prose("new", 20), "BUY!! NOW!!"], [(prose("page", 20), 0)]
+    models = (fit_on(spark, fit_quality, good_and_junk(90) + mislabelled * copies) for copies in (1, 3000))
+    once, copied = (scores_of(spark, score_quality, model, asked) for model in models)
+    assert copied == once and once[0] > 0.7 > once[1]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_one_class_the_quality_leans_to_that_class(spark, label):
+    model = fit_on(spark, fit_quality, [(text, label) for text, _ in good_and_junk(60)])
+    scores = scores_of(spark, score_quality, model, [prose("new"), "BUY!!", ""])
+    assert all(abs(value - label) < 0.3 for value in scores)
+
+
 def test_the_counterfactual_penalty_clears_neutral_mentions_but_not_insults(spark):
     draw, groups, insults = random.Random(0), ["zorvan", "quellish", "local"], ["nitwit", "dolt"]
     toxic = [f"{prose(n, 10)} The zorvan baker is a {draw.choice(insults)}." for n in range(60)]
@@ -103,10 +186,7 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_but_not_insults(spar
 
 
 def toxicity_of(spark, asked: list[str], examples: list[tuple[str, int]], **options) -> list[float]:
-    docs = documents(spark, enumerate(text for text, _ in examples))
-    labels = table(spark, LABELS, enumerate(label for _, label in examples))
-    scored = score_toxicity(documents(spark, enumerate(asked)), fit_toxicity(docs, labels, "label", **options))
-    return [score for _, score in rows(scored, "doc_id", "score")]
+    return scores_of(spark, score_toxicity, fit_on(spark, fit_toxicity, examples, **options), asked)
 
 
 def insults_among_clean_texts() -> list[tuple[str, int]]:
@@ -114,7 +194,7 @@ def insults_among_clean_texts() -> list[tuple[str, int]]:
 
 
 def test_a_cue_counts_although_thousands_of_others_are_stronger(spark):
-    rants = [(f"{prose('rant', 2000)} {n}", 1) for n in range(40)]
+    rants = [(" ".join(random.Random(n).sample(invent_words("rant", 2000), 2000)), 1) for n in range(40)]
     insult, harmless = toxicity_of(spark, ["What a nitwit", "What a day"], insults_among_clean_texts() + rants)
     assert insult > 0.7 and harmless < 0.1
 
@@ -128,6 +208,12 @@ def test_copies_of_long_toxic_texts_change_no_score(spark, options):
     assert copied[0] > 0.7 and max(copied[1:]) < 0.5
 
 
+def test_near_copies_of_long_toxic_texts_make_no_cues_of_their_words(spark):
+    rants = [(f"{prose(f'rant {n % 3}', 1000)} {n}", 1) for n in range(300)]
+    insult, quoted = toxicity_of(spark, ["What a nitwit", rants[0][0][:100]], insults_among_clean_texts() + rants)
+    assert insult > 0.7 and quoted < 0.5
+
+
 def test_equal_texts_have_the_label_of_most_copies(spark):
     examples = insults_among_clean_texts()
     mislabelled = [(text, 1 - label) for text, label in examples]
