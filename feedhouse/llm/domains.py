@@ -12,7 +12,9 @@ from feedhouse.llm.tables import constant, labelled_sample, lookup
 from feedhouse.sources.scratch import materialize
 
 UNKNOWN = "unknown"
-MAX_DOMAINS = 256
+
+# One aggregation adds up the evidence for this many domains, so its generated code stays small.
+_DOMAINS_AT_ONCE = 32
 
 
 class DomainClassifier(NamedTuple):
@@ -29,16 +31,14 @@ def fit_domains(
 ) -> DomainClassifier:
     """Learn the column `label` of `labels` from the hashed words of at most `max_examples` whole documents.
 
-    Null labels and labels without a document are ignored, and a repeated document counts once. Without any example,
-    there is the one domain `UNKNOWN`. More than `MAX_DOMAINS` different labels are an error.
+    Null labels and labels without a document are ignored, and equal texts count once. Every label among the examples is
+    a domain. Without any example, there is the one domain `UNKNOWN`.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, label, max_examples)
     words = _word_buckets(sample.select(F.col("label").cast("string"), "doc.text"), buckets)
     counts = words.groupBy("label", "bucket").agg(F.count("bucket").alias("words"), F.count_if("opens").alias("texts"))
     counts = materialize(counts)
     totals = sorted(counts.groupBy("label").sum("texts", "words").collect()) or [(UNKNOWN, 1, 0)]
-    if len(totals) > MAX_DOMAINS:
-        raise ValueError(f"{label} has {len(totals)} values; a classifier can tell at most {MAX_DOMAINS} apart.")
     domains, text_counts, word_counts = map(list, zip(*totals))
 
     seen = F.map_from_entries(F.collect_list(F.struct("label", "words")))
@@ -59,23 +59,33 @@ def predict_domains(texts: DataFrame, classifier: DomainClassifier) -> DataFrame
     Naive Bayes is overconfident on long texts, so the evidence is divided by the square root of the length. Words
     that training never saw say nothing, and a null or empty text gets the priors.
     """
-    words = _word_buckets(texts, classifier.buckets)
-    words = lookup(words, classifier.table, "bucket", "left", payload=8 * len(classifier.domains))
-    sums = [F.coalesce(F.sum(F.col("log_likelihoods")[slot]), F.lit(0.0)) for slot in range(len(classifier.domains))]
-    identity = [name for name in texts.columns if name != "text"]
-    summed = words.groupBy(*identity).agg(
-        F.count_if("opens").alias("repeats"),
-        (F.count("bucket") / F.count_if("opens")).cast("bigint").alias("n_tokens"),
-        F.array(*sums).alias("evidence"),
-    )
+    domains, identity = len(classifier.domains), [name for name in texts.columns if name != "text"]
+    words = lookup(_word_buckets(texts, classifier.buckets), classifier.table, "bucket", "left", payload=8 * domains)
     scale = F.col("repeats") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
     priors = constant(classifier.log_priors, "array<double>")
     logits = F.zip_with("evidence", priors, lambda evidence, prior: evidence / scale + prior)
-    odds = summed.withColumn("logits", logits).withColumn(
-        "odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
-    )
+    # Repeated beside an array, its maximum or sum is computed once and not again for every element.
+    odds = F.zip_with("logits", F.array_repeat(F.array_max("logits"), domains), lambda own, top: F.exp(own - top))
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, more: so_far + more)
-    return odds.select(*identity, "repeats", "n_tokens", F.transform("odds", lambda x: x / total).alias("posterior"))
+    posterior = F.zip_with("odds", F.array_repeat(total, domains), lambda own, of_all: own / of_all)
+    weighed = _evidence(words, identity, domains).withColumn("logits", logits).withColumn("odds", odds)
+    return weighed.select(*identity, "repeats", "n_tokens", posterior.alias("posterior"))
+
+
+def _evidence(words: DataFrame, identity: list[str], domains: int) -> DataFrame:
+    """Each text's `repeats`, its `n_tokens`, and as `evidence` the sum of its words' log likelihoods in each domain."""
+    firsts = list(range(0, domains, _DOMAINS_AT_ONCE))
+    words = words.withColumn("first", F.explode(constant(firsts, "array<int>")) if len(firsts) > 1 else F.lit(0))
+    in_block = (F.get("log_likelihoods", F.col("first") + slot) for slot in range(min(domains, _DOMAINS_AT_ONCE)))
+    blocks = words.groupBy(*identity, "first").agg(
+        F.count_if("opens").alias("repeats"),
+        (F.count("bucket") / F.count_if("opens")).cast("bigint").alias("n_tokens"),
+        F.array(*(F.coalesce(F.sum(value), F.lit(0.0)) for value in in_block)).alias("evidence"),
+    )
+    if len(firsts) == 1:
+        return blocks
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct("first", "evidence")))["evidence"])
+    return blocks.groupBy(*identity, "repeats", "n_tokens").agg(F.slice(joined, 1, domains).alias("evidence"))
 
 
 def _word_buckets(texts: DataFrame, buckets: int) -> DataFrame:

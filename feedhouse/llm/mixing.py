@@ -5,29 +5,38 @@ rate per group can meet the targets. Instead each document gets its own rate. Th
 
     the sum over groups of (expected tokens - target tokens)^2 / tokens that the group has
 
-by accelerated projected gradient descent (Beck and Teboulle, 2009). They stay in a distributed table; a step is one
-aggregation of it, and only one total per group is collected.
+by accelerated projected gradient descent (Beck and Teboulle, 2009). Rates, totals and gradients all stay in tables, so
+there may be as many sources as documents. A step is one join and one aggregation. It reports a few figures about its
+progress, and the totals of the classifier's domains.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedhouse.llm.domains import UNKNOWN, DomainClassifier, predict_domains
-from feedhouse.llm.tables import attach, constant, uniform_draw
+from feedhouse.llm.tables import attach, constant, is_small, uniform_draw
+from feedhouse.operators.joins import skew_join, union_all
 from feedhouse.sources.scratch import materialize
 
-MAX_SOURCES = 10_000
+OUTPUTS = ("n_tokens", "posterior", "rate", "copies")
 
 _STEPS_PER_COPY = 8
+# The fit has settled when the totals have hardly moved for this many steps in a row.
+_QUIET_STEPS = 3
+_GROUP = ["kind", "name"]
 _log = logging.getLogger(__name__)
 
+# Weights by name, or a table of a name and a weight.
+Weights = Mapping[str, float] | DataFrame
+
 
 class Targets(NamedTuple):
     """The relative token weights of `sources` and `domains`; those that are not named get none.
@@ -36,26 +45,24 @@ class Targets(NamedTuple):
     times as large as the corpus, and no document is used more than `max_rate` times.
     """
 
-    sources: Mapping[str, float] | None = None
-    domains: Mapping[str, float] | None = None
+    sources: Weights | None = None
+    domains: Weights | None = None
     flattening: float = 0.5
     budget: float = 1.0
     max_rate: float = 4.0
 
 
-class GroupTokens(NamedTuple):
-    """What a 'source' or a 'domain' has, should get and is expected to get. Sources without a weight have no name."""
-
-    kind: str
-    name: str | None
-    present: float
-    target: float
-    expected: float
+class Mixture(NamedTuple):
+    """`groups` has the `present`, `target` and `expected` tokens under each `name` of the `kind` 'source' or 'domain'.
 
+    `gap` is the largest miss of a target, relative to the group's size. The `outcome` is 'met' if that is within the
+    tolerance, 'out_of_reach' if the fit has settled at the closest rates, and 'stopped' if it ran out of steps.
+    """
 
-class Mixture(NamedTuple):
     documents: DataFrame
-    groups: list[GroupTokens]
+    groups: DataFrame
+    gap: float
+    outcome: str
 
 
 def fit_mixture(
@@ -63,47 +70,39 @@ def fit_mixture(
     classifier: DomainClassifier,
     targets: Targets = Targets(),
     tolerance: float = 1e-3,
-    max_steps: int = 100,
+    max_steps: int | None = None,
+    outputs: Sequence[str] = OUTPUTS,
 ) -> Mixture:
-    """Add `n_tokens` (words), the `posterior` of each domain, the fitted `rate`, and the `copies` to use.
+    """Add the `outputs`: `n_tokens` (words), each domain's `posterior`, the fitted `rate`, and the `copies` to use.
 
-    `copies` is the rate rounded up or down by a hash, so that its expectation is the rate. The fit ends when every
-    group is within `tolerance` of its target, relative to its size. If the targets cannot be met, the closest rates
-    are returned with a warning, and the groups show the gap.
+    `copies` is the rate rounded up or down by a hash, so that its expectation is the rate. The fit runs until every
+    group is within `tolerance` of its target, relative to its size, or can come no closer.
 
-    A null source is `UNKNOWN`. A null or blank text has no tokens to contribute and gets rate 0. Repeated rows each
-    count, and get the same result.
+    A null source is `UNKNOWN`. A null or blank text has no tokens to contribute and gets rate 0, and a long text counts
+    whole. Repeated rows each count, and get the same result. An empty table gives no rows.
     """
-    if min(targets.budget, targets.max_rate) <= 0:
-        raise ValueError("The budget and the largest rate must be above 0.")
-    source = F.coalesce(F.col("source").cast("string"), F.lit(UNKNOWN))
-    sources, domains = _source_names(docs, source, targets.sources), classifier.domains
+    if min(targets.budget, targets.max_rate, tolerance) <= 0:
+        raise ValueError("The budget, the largest rate and the tolerance must be above 0.")
+    source, domains = F.coalesce(F.col("source").cast("string"), F.lit(UNKNOWN)), classifier.domains
     content = F.xxhash64("text", source).alias("content")
-
-    # Groups are numbered: the domains, then one group for all sources without a weight, then the other sources.
-    source_group = len(domains) + F.array_position(constant(sources, "array<string>"), source).cast("int")
-    texts = docs.select("doc_id", content, source_group.alias("source_group"), "text")
-    members = materialize(predict_domains(texts, classifier))
-    names = [*domains, None, *sources]
-    present = _group_totals(members, F.lit(1.0), len(names))
-    domain_targets = _target_tokens(domains, present[: len(domains)], targets.domains, targets)
-    source_targets = _target_tokens([None, *sources], present[len(domains) :], targets.sources, targets)
-    wanted = np.concatenate([domain_targets, source_targets])
-    rated, expected = _descend(members, present, wanted, targets, tolerance, max_steps)
+    members = materialize(predict_domains(docs.select("doc_id", content, source.alias("source"), "text"), classifier))
+    sizes = materialize(_shares(members, F.lit(1.0), domains).groupBy(*_GROUP).agg(F.sum("expected").alias("present")))
+    groups = _with_targets(sizes, "source", targets.sources, targets)
+    groups = groups.union(_with_targets(sizes, "domain", targets.domains, targets, known=domains))
+    fitted = _descend(members, groups, domains, targets, tolerance, max_steps)
+    if fitted.outcome != "met":
+        _log.warning("The mix misses its targets by up to %.2g of a group: %s.", fitted.gap, fitted.outcome)
 
     key = F.struct("doc_id", "content")
-    facts = rated.select(
-        key.alias("key"),
-        "n_tokens",
-        F.map_from_arrays(constant(domains, "array<string>"), "posterior").alias("posterior"),
-        "rate",
-        F.floor(F.col("rate") + uniform_draw(key, F.lit("copies"))).cast("int").alias("copies"),
+    facts = fitted.documents.withColumns(
+        {
+            "posterior": F.map_from_arrays(constant(domains, "array<string>"), "posterior"),
+            "copies": F.floor(F.col("rate") + uniform_draw(key, F.lit("copies"))).cast("int"),
+        }
     )
-    payload = sum(24 + len(domain.encode()) for domain in domains)
-    kinds = ["domain"] * len(domains) + ["source"] * (1 + len(sources))
-    groups = map(GroupTokens, kinds, names, present.tolist(), wanted.tolist(), expected.tolist())
-    documents = attach(docs, F.struct("doc_id", content), materialize(facts), payload)
-    return Mixture(documents, [group for group in groups if group.name is not None or group.present])
+    payload = sum(24 + len(domain.encode()) for domain in domains) if "posterior" in outputs else 0
+    facts = materialize(facts.select(key.alias("key"), *outputs))
+    return fitted._replace(documents=attach(docs, F.struct("doc_id", content), facts, payload))
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
@@ -112,69 +111,118 @@ def repeat_documents(docs: DataFrame) -> DataFrame:
     return packed.select("doc.*")
 
 
-def _source_names(docs: DataFrame, source: Column, weights: Mapping[str, float] | None) -> list[str]:
-    if weights is not None:
-        return sorted(weights)
-    found = docs.select(source).distinct().limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources. Group them, or name those to mix.")
-    return sorted(row[0] for row in found)
+def _shares(members: DataFrame, rate: Column, domains: list[str]) -> DataFrame:
+    """The tokens that each document is `expected` to give each of its groups at this rate."""
+    weighted = members.select(
+        "source",
+        (rate * F.col("n_tokens") * F.col("repeats")).alias("tokens"),
+        F.array_append("posterior", 1.0).alias("shares"),
+    )
+    name = F.get(constant(domains, "array<string>"), "pos")
+    return weighted.select("source", "tokens", F.posexplode("shares")).select(
+        F.when(F.col("pos") < len(domains), "domain").otherwise("source").alias("kind"),
+        F.coalesce(name, "source").alias("name"),
+        (F.col("tokens") * F.col("col")).alias("expected"),
+    )
 
 
-def _target_tokens(
-    names: Sequence[str | None], present: np.ndarray, weights: Mapping[str, float] | None, targets: Targets
-) -> np.ndarray:
+def _with_targets(
+    sizes: DataFrame, kind: str, weights: Weights | None, targets: Targets, known: list[str] | None = None
+) -> DataFrame:
+    """The groups of one kind, also those that only the weights name, with their `present` and `target` tokens."""
+    groups = sizes.where(F.col("kind") == kind).drop("kind")
     if weights is None:
-        shares = np.where(present > 0, present**targets.flattening, 0)
-    elif set(weights) <= set(names) and min(weights.values(), default=-1) >= 0 and any(weights.values()):
-        shares = np.array([weights.get(name, 0) for name in names], float)
+        groups = groups.withColumn("weight", F.when(F.col("present") > 0, F.col("present") ** targets.flattening))
     else:
-        raise ValueError(f"Weights must be non-negative, not all 0, and for known groups: {dict(weights)}.")
-    return targets.budget * present.sum() * shares / (shares.sum() or 1)
+        groups = groups.join(_checked_weights(sizes, weights, known), "name", "full")
+    groups = groups.fillna(0.0)
+    scale = groups.agg(F.try_divide(F.sum("present") * targets.budget, F.sum("weight"))).scalar()
+    target = F.coalesce(F.col("weight") * scale, F.lit(0.0))
+    return groups.select(F.lit(kind).alias("kind"), "name", "present", target.alias("target"))
 
 
-def _group_totals(members: DataFrame, rate: Column, group_count: int) -> np.ndarray:
-    """The tokens that each group is expected to get at these rates."""
-    domains = F.transform("posterior", lambda share, group: F.struct(group.alias("group"), share.alias("share")))
-    source = F.struct(F.col("source_group").alias("group"), F.lit(1.0).alias("share"))
-    weighted = members.withColumn("tokens", rate * F.col("n_tokens") * F.col("repeats"))
-    shares = weighted.select("tokens", F.inline(F.concat(domains, F.array(source))))
-    totals = dict(shares.groupBy("group").agg(F.sum(F.col("tokens") * F.col("share"))).coalesce(1).collect())
-    return np.array([totals.get(group, 0.0) for group in range(group_count)])
+def _checked_weights(sizes: DataFrame, weights: Weights, known: list[str] | None) -> DataFrame:
+    if not isinstance(weights, DataFrame):
+        weights = sizes.sparkSession.range(1).select(F.explode(constant(dict(weights), "map<string, double>")))
+    weights = weights.toDF("name", "weight").selectExpr("string(name) AS name", "double(weight) AS weight")
+    name = F.col("name")
+    is_known = name.isNotNull() if known is None else F.array_contains(constant(known, "array<string>"), name)
+    is_sound = F.coalesce(is_known & F.col("weight").between(0, 1e300), F.lit(False))
+    if not weights.agg(F.bool_and(is_sound) & (F.max("weight") > 0)).first()[0]:
+        raise ValueError("Weights must be non-negative, not all 0, and for known groups.")
+    return weights.groupBy("name").agg(F.sum("weight").alias("weight"))
 
 
 def _descend(
-    members: DataFrame, present: np.ndarray, wanted: np.ndarray, targets: Targets, tolerance: float, max_steps: int
-) -> tuple[DataFrame, np.ndarray]:
-    """The members with their fitted `rate`, and the totals that those rates give."""
+    members: DataFrame, groups: DataFrame, domains: list[str], targets: Targets, tolerance: float, max_steps: int | None
+) -> Mixture:
+    """Fit the members' `rate`.
+
+    The rates are stored only every few steps. In between, the groups keep the excess of each step as a column, from
+    which a member recomputes its rate.
+    """
     highest = F.when(F.col("n_tokens") > 0, float(targets.max_rate)).otherwise(0.0)
     start = float(min(targets.budget, targets.max_rate))
-    rated = members.withColumns(dict.fromkeys(["rate", "last_rate"], F.least(F.lit(start), highest)))
-    totals = last_totals = present * start
-    sizes, allowed = np.maximum(present, 1), tolerance * np.maximum(present * start, 1)
-    streak, stored = 0, members
-    for step in range(1, max_steps + 1):
-        stalled = streak > 2 and (abs(totals - last_totals) <= allowed / 100).all()
-        if stalled or (abs(totals - wanted) <= allowed).all():
+    stored, base = members, members.withColumns(dict.fromkeys(["rate", "last_rate"], F.least(F.lit(start), highest)))
+    groups, progress = _stored(groups.withColumns(dict.fromkeys(["expected", "last"], F.col("present") * start)), start)
+    few_sources = is_small(groups, F.octet_length("name") + 8 * _STEPS_PER_COPY)
+    updates, streak, quiet = {}, 0, 0
+
+    def rated(groups: DataFrame) -> DataFrame:
+        sources = groups.where("kind = 'source'").select(F.col("name").alias("source"), *updates)
+        rows = base.join(F.broadcast(sources), "source") if few_sources else skew_join(base, sources, "source")
+        return reduce(lambda so_far, update: so_far.withColumns(update), updates.values(), rows).drop(*updates)
+
+    for step in count():
+        if progress["gap"] <= tolerance or quiet == _QUIET_STEPS or step == max_steps:
             break
-        # Totals are linear in the rates, so those at the point that momentum looks ahead to need no pass of their own.
-        momentum = streak / (streak + 3)
-        excess = (totals + momentum * (totals - last_totals) - wanted) / sizes
+        if len(updates) == _STEPS_PER_COPY:
+            stored = base = materialize(rated(groups), replacing=stored)
+            updates = {}
+
+        momentum, column = streak / (streak + 3), f"excess_{len(updates)}"
+        excess = _excess(momentum, *map(F.col, ("expected", "last", "target"))) / F.greatest("present", F.lit(1.0))
+        by_domain = {name: _excess(momentum, *totals) / max(size, 1) for name, size, *totals in progress["domains"]}
+        gradient = _weighted_sum([by_domain[name] for name in domains]) + F.col(column)
         ahead = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
         # A document's shares add up to 2, one for domains and one for sources, which bounds the curvature by 2.
-        projected = F.least(F.greatest(ahead - _gradient(excess) / 2, F.lit(0.0)), highest)
-        rated = rated.withColumns({"rate": projected, "last_rate": F.col("rate")})
-        if step % _STEPS_PER_COPY == 0:
-            rated = stored = materialize(rated, replacing=stored)
-        last_totals, totals = totals, _group_totals(rated, F.col("rate"), len(present))
-        streak = streak + 1 if excess @ (totals - last_totals) <= 0 else 0
-    if (abs(totals - wanted) > allowed).any():
-        _log.warning("The mix misses its targets by up to %.0f tokens.", abs(totals - wanted).max())
-    return rated, totals
-
-
-def _gradient(excess: np.ndarray) -> Column:
-    """The relative excess of the groups that a document feeds, weighted by its share in each."""
-    table = constant(excess.tolist(), "array<double>")
-    by_domain = F.transform("posterior", lambda share, group: share * table[group])
-    return F.aggregate(by_domain, table[F.col("source_group")], lambda total, more: total + more)
+        projected = F.least(F.greatest(ahead - gradient / 2, F.lit(0.0)), highest)
+        updates[column] = {"rate": projected, "last_rate": F.col("rate")}
+
+        carried = ["present", "target", "last", *updates]
+        before = groups.withColumns({column: excess, "last": F.col("expected")}).select(*_GROUP, *carried)
+        totals = union_all([before, _shares(rated(before), F.col("rate"), domains)]).groupBy(*_GROUP)
+        totals = totals.agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("expected", *carried)))
+        groups, progress = _stored(totals, start, F.col(column), replacing=groups)
+        streak = streak + 1 if progress["slope"] <= 0 else 0
+        quiet = quiet + 1 if progress["movement"] <= tolerance / 100 else 0
+
+    outcome = "met" if progress["gap"] <= tolerance else "out_of_reach" if quiet == _QUIET_STEPS else "stopped"
+    return Mixture(rated(groups), groups.select(*_GROUP, "present", "target", "expected"), progress["gap"], outcome)
+
+
+def _excess(momentum: float, expected: Column | float, last: Column | float, target: Column | float) -> Column | float:
+    """Totals are linear in the rates, so those at the point that momentum looks ahead to need no pass of their own."""
+    return expected + momentum * (expected - last) - target
+
+
+def _weighted_sum(by_domain: list[float]) -> Column:
+    weighted = F.zip_with("posterior", constant(by_domain, "array<double>"), lambda share, value: share * value)
+    return F.aggregate(weighted, F.lit(0.0), lambda total, more: total + more)
+
+
+def _stored(
+    groups: DataFrame, start: float, excess: Column | float = 0.0, replacing: DataFrame | None = None
+) -> tuple[DataFrame, dict]:
+    """Store the groups, and note on the way how the fit is doing."""
+    size, moved = F.greatest(F.col("present") * start, F.lit(1.0)), F.col("expected") - F.col("last")
+    domain = F.when(F.col("kind") == "domain", F.struct("name", "present", "expected", "last", "target"))
+    progress = Observation()
+    observed = groups.observe(
+        progress,
+        F.coalesce(F.max(F.abs(F.col("expected") - F.col("target")) / size), F.lit(0.0)).alias("gap"),
+        F.max(F.abs(moved) / size).alias("movement"),
+        F.sum(moved * excess).alias("slope"),
+        F.collect_list(domain).alias("domains"),
+    )
+    return materialize(observed, replacing), progress.get

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse.llm import queries
 from feedhouse.llm.domains import fit_domains
@@ -41,7 +42,8 @@ def test_soft_memberships_meet_the_targets_of_sources_and_domains_at_once(blends
     wanted = {"web": 2025, "news": 2025, "spam": 0, "law": 2430, "sport": 1620}
     assert expected_tokens(rated) == pytest.approx(wanted, abs=5)
     assert expected_tokens(rated, "copies") == pytest.approx(wanted, abs=200)
-    assert {group.name or "spam": group.expected for group in mixture.groups} == pytest.approx(expected_tokens(rated))
+    assert dict(rows(mixture.groups, "name", "expected")) == pytest.approx(expected_tokens(rated))
+    assert mixture.outcome == "met" and mixture.gap <= 1e-3
     assert all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in rated)
     repeated = Counter(row.doc_id for row in repeat_documents(mixture.documents).collect())
     assert repeated == {row.doc_id: row.copies for row in rated if row.copies}
@@ -55,6 +57,61 @@ def test_targets_out_of_reach_are_approached_and_reported(blends, caplog):
         fit_mixture(*blends, Targets(domains={"cooking": 1}))
 
 
+def closest_totals(shares: np.ndarray, wanted: np.ndarray, max_rate: float) -> np.ndarray:
+    """Dense bounded least squares, one rate at a time. `shares` has each document's tokens in each group."""
+    rates, sizes = np.ones(len(shares)), shares.sum(axis=0)
+    totals = sizes.copy()
+    for _ in range(150):
+        for doc, own in enumerate(shares):
+            best = rates[doc] - own @ ((totals - wanted) / sizes) / (own @ (own / sizes))
+            change = min(max(best, 0), max_rate) - rates[doc]
+            rates[doc] += change
+            totals += change * own
+    return totals
+
+
+def test_the_fit_settles_where_a_dense_solver_does_and_says_if_it_was_stopped(blends):
+    targets = Targets({"web": 1, "news": 3}, {"law": 0.9, "sport": 0.1}, max_rate=2)
+    mixture = fit_mixture(*blends, targets)
+    names, wanted, expected = zip(*rows(mixture.groups, "name", "target", "expected"))
+    rated = mixture.documents.withColumn("rate", F.lit(1)).collect()
+    shares = [[expected_tokens([row])[name] for name in names] for row in rated]
+    assert expected == pytest.approx(closest_totals(np.array(shares), np.array(wanted), 2), abs=3)
+    assert mixture.outcome == "out_of_reach" and mixture.gap > 1
+    assert fit_mixture(*blends, targets, max_steps=1).outcome == "stopped"
+
+
+def test_a_hundred_thousand_sources_meet_their_targets(spark, blends):
+    source = F.when(F.col("id") < 100_000, F.col("id")).otherwise(0).cast("string").alias("source")
+    docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.lit("court goal").alias("text"), source)
+    weights = spark.range(100_000).selectExpr("id", "if(id = 0, 4, 1 + id % 2)")
+    mixture = fit_mixture(docs, blends[1], Targets(weights), tolerance=0.01, outputs=["rate"])
+    got = mixture.documents.groupBy("source").agg(F.sum("rate")).join(weights.toDF("source", "weight"), "source")
+    figures = np.array(rows(got.where("source != '0'"), "sum(rate)", "weight"))
+    assert len(figures) == 99_999 and figures[:, 0] == pytest.approx(0.75 * figures[:, 1], abs=0.011)
+    assert mixture.outcome == "met"
+
+
+def test_three_hundred_labels_are_told_apart_and_mixed(spark):
+    docs = documents(spark, [(n, f"word{n % 300} other{n % 300} " * 20 + str(n), str(n % 300)) for n in range(900)])
+    weights = {str(label): 1 + label % 2 for label in range(300)}
+    rated = fit_mixture(docs, fit_domains(docs, docs, "lang"), Targets(domains=weights), 0.01).documents.collect()
+    assert all(len(row.posterior) == 300 and row.posterior[row.lang] > 0.99 for row in rated)
+    assert [row.rate for row in rated] == pytest.approx([weights[row.lang] / 1.5 for row in rated], abs=0.02)
+
+
+def test_the_ready_made_rates_flatten_the_sources_of_the_sample_corpus(spark, data_root):
+    data_dir, present, expected = str(data_root / "sf0.01"), Counter(), Counter()
+    texts = dict(rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"))
+    for row in queries.mixing_rates(spark, data_dir).collect():
+        assert (row.n_tokens, row.outcome) == (len(texts.pop(row.doc_id).encode().split()), "met")
+        present[row.source] += row.n_tokens
+        expected[row.source] += row.n_tokens * row.rate
+    scale = present.total() / sum(tokens**0.5 for tokens in present.values())
+    wanted = {name: scale * size**0.5 for name, size in present.items()}
+    assert not texts and expected == pytest.approx(wanted, rel=0.003)
+
+
 def test_languages_of_the_sample_corpus_are_recognised_and_flattened(spark, data_root):
     docs = queries.read_table(spark, str(data_root / "sf0.01"), "documents")
     rated = fit_mixture(docs, fit_domains(docs, docs.where("doc_id % 3 = 0"), "lang")).documents.drop("text").collect()
@@ -74,6 +131,6 @@ def test_odd_rows(spark):
     assert rows(mixture.documents, "doc_id", "n_tokens", "copies") == [
         *[(None, 1, 2), (1, 0, 0), (2, 0, 0), (3, 2, 2), (3, 2, 2), (4, 50_000, 2)]
     ]
-    assert {group.name: group.present for group in mixture.groups} == {"en": 50_005, "web": 50_004, "unknown": 1}
+    assert dict(rows(mixture.groups, "name", "present")) == {"en": 50_005, "web": 50_004, "unknown": 1}
     assert_columns_survive(repeat_documents(mixture.documents))
     assert rows(queries.balanced_mixture(documents(spark, [])).documents) == []
