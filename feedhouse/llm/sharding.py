@@ -7,6 +7,7 @@ decides where the cuts are, so the balance is guaranteed, and a task numbers a r
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import count
@@ -21,6 +22,7 @@ from feedhouse.sources.scratch import materialize
 Position = tuple[int, ...]
 
 _PARTS = ("key", "id", "copy")
+_PLACE = "shard: int, slot: bigint, rows: bigint, stride: decimal(18, 0)"
 _SMALLEST = -(2**63)
 _SAMPLES_PER_RANGE = 8
 _FINEST_SHARE = 2**-15
@@ -38,6 +40,7 @@ def assign_shards(
     size: Column | None = None,
     tolerance: float = 0.02,
     range_size: int = 2**29,
+    interleave: bool = False,
 ) -> DataFrame:
     """Add each row's `size`, its `shard` from 0, and its `slot` in that shard, gapless from 0.
 
@@ -49,7 +52,9 @@ def assign_shards(
     samples and ranges that are collected is bounded at any table size.
 
     Rows with one key stay together unless they overfill a range. The same holds for rows that share the id as well,
-    such as repeated ones; they follow each other in no particular order. Shards may be empty if there are few rows.
+    such as repeated ones; they follow each other in no particular order. Shards may be empty if there are few rows,
+    and an empty table gives none. With `interleave`, each shard's slots are dealt in strides of the golden ratio
+    instead, which spreads any stretch of rows, such as the copies of a text, evenly over the shard.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("There must be at least one shard, and the tolerance must be above 0.")
@@ -70,10 +75,13 @@ def assign_shards(
     splitters, ranges = _fitting_ranges(weights, limit)
 
     routed = rows.withColumn("range_no", _range_of(splitters))
-    places = constant(_pack(ranges, len(splitters) + 1, shards), "array<struct<shard: int, slot: bigint>>")
+    places = constant(_pack(ranges, len(splitters) + 1, shards), f"array<struct<{_PLACE}>>")
     place, number = places[F.col("range_no")], F.row_number().over(Window.partitionBy("range_no").orderBy("position"))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("size", "shard", "slot")]
-    return routed.select(*kept, "size", place["shard"].alias("shard"), (place["slot"] + number - 1).alias("slot"))
+    slot = place["slot"] + number - 1
+    if interleave:
+        slot = (slot * place["stride"] % place["rows"]).cast("bigint")
+    return routed.select(*kept, "size", place["shard"].alias("shard"), slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -163,7 +171,7 @@ def _range_of(splitters: list[Position]) -> Column:
 
 
 def _pack(ranges: list[Row], range_count: int, shards: int) -> list[dict[str, int] | None]:
-    """For each range, the shard in which its middle falls and its first slot there."""
+    """For each range, the shard in which its middle falls, its first slot there, and that shard's rows and stride."""
     total, before, filled = sum(found.size for found in ranges), 0, Counter()
     places: list[dict[str, int] | None] = [None] * range_count
     for found in ranges:
@@ -171,4 +179,10 @@ def _pack(ranges: list[Row], range_count: int, shards: int) -> list[dict[str, in
         places[found.range_no] = {"shard": shard, "slot": filled[shard]}
         before += found.size
         filled[shard] += found.rows
-    return places
+    strides = {shard: {"rows": rows, "stride": _golden_stride(rows)} for shard, rows in filled.items()}
+    return [place and place | strides[place["shard"]] for place in places]
+
+
+def _golden_stride(slots: int) -> int:
+    """A stride near the golden section that has no factor in common with the slots, and so visits each of them once."""
+    return next(stride for stride in count(round(slots * (math.sqrt(5) - 1) / 2)) if math.gcd(stride, slots) == 1)

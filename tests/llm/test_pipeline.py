@@ -41,6 +41,36 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert len(set(rows(docs, "shard", "slot"))) == len(kept["mixing"]) and len(set(rows(docs, "shard"))) == 8
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", [None, 900, 901, 902, 902, 903, 904]),
+        ("near_duplicates", [None, 900, 901, 902, 903]),
+        ("decontamination", [None, 900, 901, 902, 902, 903]),
+        ("mixing", [None, 902, 902, 903, 904]),
+        ("sharding", [None, 900, 901, 902, 902, 903, 904]),
+    ],
+)
+def test_each_stage_meets_the_odd_rows_itself(spark, data_dir, name, kept):
+    """None of these documents has a label, so the quality stage has no ground to reject any."""
+    long_text = prose(0, 50_000)
+    records = [(900, None, None, None), (901, ""), (902, "a b"), (902, "a b"), (None, "a b"), (903, long_text)]
+    docs = with_clashing_columns(documents(spark, [*records, (904, f"{long_text} {prose('item', 10)}")]), "copies")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert [doc_id for (doc_id,) in rows(result, "doc_id")] == kept
+    assert set(rows(result.drop("size", "shard", "slot"))) <= set(rows(docs))
+
+
+def test_repeats_are_spread_over_their_shard(spark, data_dir):
+    docs = documents(spark, [(n, prose(n, 10)) for n in range(2000) for _ in range(1 + n % 4)])
+    placed, last_slot = rows(corpus_pipeline.shard(spark, docs, data_dir), "shard", "slot", "doc_id"), {}
+    sizes = Counter(shard for shard, *_ in placed)
+    assert [row[:2] for row in placed] == [(shard, slot) for shard in range(8) for slot in range(sizes[shard])]
+    for shard, slot, doc_id in placed:
+        assert slot - last_slot.get((shard, doc_id), -1000) > sizes[shard] / 10
+        last_slot[shard, doc_id] = slot
+
+
 def test_a_run_keeps_only_its_input_and_its_last_result(spark, data_dir, monkeypatch):
     files = []
 
