@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm import decontamination, lines, mixing, near_duplicates, neighbours, quality, sharding, toxicity, urls
+from feedhouse.llm.collocations import best_collocations, score_collocations
 from feedhouse.llm.domains import fit_domains
+from feedhouse.llm.filter_audit import audit_filters
+from feedhouse.llm.heuristics import standard_failures, text_facts
+from feedhouse.llm.phrases import count_phrases
 from feedhouse.llm.tokens import TokenCounter, byte_pair_counter, count_words
+from feedhouse.operators.joins import skew_join
 from feedhouse.sources.literal import literal_table
 
 SHARDS = 8
+TOP_COLLOCATIONS = 2000
 
 # The score from which a classifier's answer counts as yes.
 DECISION_THRESHOLD = 0.7
@@ -91,6 +98,60 @@ BENCHMARK_OVERLAP_SQL = rf"""
     FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id, n_words
 """
 
+# The same for `filter_interactions`, by sending every document through every order.
+FILTER_INTERACTIONS_SQL = r"""
+    WITH RECURSIVE orders(filter_order) AS (
+        SELECT '' UNION ALL SELECT filter_order || letter FROM orders
+        JOIN (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter) ON NOT contains(filter_order, letter)),
+    split AS (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, quality, toxic,
+               regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words FROM documents LEFT JOIN labels USING (doc_id)),
+    judged AS MATERIALIZED (
+        SELECT part, quality, toxic, concat(
+            if(len(words) < 50, 'A', ''), if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed FROM split),
+    met AS (
+        SELECT *, contains(failed, filter_order[step]) AS fails,
+               translate(failed, filter_order[:step - 1], '') <> failed AS gone
+        FROM judged, (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5)),
+    counted AS (
+        SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+               count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+               count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+               count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+               count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost FROM met GROUP BY 1, 2, 3)
+    SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley FROM counted
+"""
+
+# The same for `top_collocations`, without any index: every phrase of every piece is listed and counted.
+TOP_COLLOCATIONS_SQL = rf"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (SELECT coalesce(lang, 'und') AS lang,
+                     unnest(regexp_split_to_array({_LOWERED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+    counts AS MATERIALIZED (
+        SELECT lang, words[start + 1:start + size] AS words, count(*) AS a
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM (SELECT *, unnest(range(len(words))) AS start FROM pieces))
+        WHERE start + size <= len(words) GROUP BY 1, 2 HAVING a >= 30),
+    cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM counts),
+    scored AS (
+        SELECT own.lang, own.words, own.a, one.a AS l, other.a AS r,
+               (2000000::HUGEINT * own.a // (l + r))::BIGINT AS score
+        FROM cuts own JOIN counts one ON one.lang = own.lang AND one.words = own.words[:k]
+        JOIN counts other ON other.lang = own.lang AND other.words = own.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY own.lang, own.words ORDER BY score, k) = 1),
+    inside AS (
+        SELECT lang, words[start + 1:start + k] AS words, max(a) AS longer
+        FROM (SELECT *, unnest(range(len(words) - k + 1)) AS start FROM cuts) GROUP BY 1, 2)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, array_to_string(words, ' ')) AS rank,
+           array_to_string(words, ' ') AS phrase, a, l, r, n, score
+    FROM scored LEFT JOIN inside USING (lang, words)
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY 1) USING (lang)
+    WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= {TOP_COLLOCATIONS}
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -102,9 +163,9 @@ def standard_tokenizers(folder: str | None = None) -> dict[str, TokenCounter]:
     return {"words": count_words, "byte_bpe_50k": byte_pair_counter(ranks_file)}
 
 
-def balanced_mixture(docs: DataFrame) -> mixing.Mixture:
+def balanced_mixture(docs: DataFrame, outputs: Sequence[str] = mixing.OUTPUTS) -> mixing.Mixture:
     """Weigh sources and languages by the square root of their size. The language is predicted from the text."""
-    return mixing.fit_mixture(docs, fit_domains(docs, docs, "lang"))
+    return mixing.fit_mixture(docs, fit_domains(docs, docs, "lang"), outputs=outputs)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +227,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often every document is used in the `balanced_mixture`, with its likeliest domain."""
+    """How often every document is used in the `balanced_mixture`, with its likeliest domain and the fit's outcome."""
     mixture = balanced_mixture(read_table(spark, data_dir, "documents"))
     likeliest = F.array_max(F.arrays_zip(F.map_values("posterior").alias("p"), F.map_keys("posterior").alias("name")))
     return mixture.documents.select(
         *("doc_id", "source", "n_tokens"),
         *(likeliest["name"].alias("domain"), likeliest["p"].alias("domain_posterior"), "rate", "copies"),
+        *(F.lit(mixture.outcome).alias("outcome"), F.lit(mixture.gap).alias("target_gap")),
     )
 
 
@@ -181,6 +243,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the five `standard_failures`, lettered A to E, remove from each source at each step of each order."""
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
+    facts = skew_join(text_facts(read_table(spark, data_dir, "documents"), "source"), labels, "doc_id", "left")
+    failures = dict(zip("ABCDE", standard_failures().values()))
+    return audit_filters(facts, failures, F.col("source"), {name: F.col(name) for name in marks}).select(
+        *("part", F.array_join("filter_order", "").alias("filter_order"), "step"),
+        *("kept", "removed", "redundant", "unique_fails", *marks, "shapley"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count `a`, the counts `l` and `r` of their parts, and its `n` words."""
+    counts = count_phrases(read_table(spark, data_dir, "documents"), F.coalesce("lang", F.lit("und")))
+    return best_collocations(score_collocations(counts), TOP_COLLOCATIONS).selectExpr(
+        *("group AS lang", "bigint(rank) AS rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 

@@ -13,8 +13,10 @@ from tests.llm.corpus import documents, invent_words
     [
         (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL, "NOT kept"),
         (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL, "contaminated"),
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL, "redundant > 0 AND good_lost > 0"),
+        (queries.top_collocations, queries.TOP_COLLOCATIONS_SQL, "phrase LIKE '% % % %'"),
     ],
-    ids=["near_duplicate_groups", "benchmark_overlap"],
+    ids=["near_duplicate_groups", "benchmark_overlap", "filter_interactions", "top_collocations"],
 )
 def test_the_sample_documents(spark, data_root, query, statement, finding):
     data_dir = str(data_root / "sf0.01")
