@@ -1,8 +1,8 @@
 """From crawled documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before kept, and the folder with the side tables `labels` and
-`benchmark`. All but the last return the columns that they were given, whatever their names. An empty table passes
-through every stage.
+`benchmark`. All but the last return the columns that they were given, whatever their names. Each reads a text whole,
+however long it is, and an empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from feedhouse.sources.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from `labels` rejects; a null text is judged as an empty one.
 
-    If none of the documents has a label, there is no ground to reject any, and all stay.
+    Unless some documents are labelled good and some bad, there is no ground to reject any, and all stay.
     """
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"), metadata=["n_chars"])
     if model.machine is None:
@@ -39,13 +39,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and languages and repeat rows of small ones. Null and blank texts are dropped."""
-    mixture = balanced_mixture(_with_original(docs, "doc_id", "text", "lang", "source"))
+    mixture = balanced_mixture(_with_original(docs, "doc_id", "text", "lang", "source"), outputs=["copies"])
     return mixing.repeat_documents(mixture.documents.select("original", "copies")).select("original.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, `size`, `shard` and `slot`. Every row gets a slot, also repeated ones and those without text."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Add, or replace, `size`, `shard` and `slot`. Every row gets a slot, also repeated ones and those without text.
+
+    The copies that mixing made are spread evenly over their shard, so a trainer does not read them in a row.
+    """
+    return sharding.assign_shards(docs, SHARDS, interleave=True)
 
 
 STAGES = [
