@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.llm.bloom import BloomFilter
-from feedhouse.llm.tables import attach, covered, document_key, lookup, merge_spans
+from feedhouse.llm.tables import attach, covered, document_key, lookup, merge_spans, on_all_cores
 from feedhouse.operators.joins import skew_join
 from feedhouse.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     item_windows = materialize(_item_windows(benchmark, overlap.window_words))
     # The numbers are stored before anything reads them, so a repeated task cannot change them.
     windows = materialize(_window_sets(item_windows, overlap).withColumn("window_no", F.monotonically_increasing_id()))
-    scanned = materialize(_scan(docs, windows, overlap))
+    scanned = materialize(_scan(on_all_cores(docs), windows, overlap))
     postings = scanned.where("shingle IS NOT NULL").withColumn("token", F.xxhash64("shingle"))
     prefixes = materialize(_prefixes(windows, postings))
     occurrences = materialize(_verified(_of_suspects(postings, prefixes, overlap), prefixes, overlap))

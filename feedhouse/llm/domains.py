@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.tables import constant, labelled_sample, lookup
+from feedhouse.llm.tables import constant, labelled_sample, lookup, on_all_cores
 from feedhouse.sources.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -60,7 +60,8 @@ def predict_domains(texts: DataFrame, classifier: DomainClassifier) -> DataFrame
     that training never saw say nothing, and a null or empty text gets the priors.
     """
     domains, identity = len(classifier.domains), [name for name in texts.columns if name != "text"]
-    words = lookup(_word_buckets(texts, classifier.buckets), classifier.table, "bucket", "left", payload=8 * domains)
+    words = _word_buckets(on_all_cores(texts), classifier.buckets)
+    words = lookup(words, classifier.table, "bucket", "left", payload=8 * domains)
     scale = F.col("repeats") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
     priors = constant(classifier.log_priors, "array<double>")
     logits = F.zip_with("evidence", priors, lambda evidence, prior: evidence / scale + prior)

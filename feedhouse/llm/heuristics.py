@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.llm.tables import lookup
+from feedhouse.llm.tables import lookup, on_all_cores
 from feedhouse.sources.scratch import materialize
 
 # The copies of one text are spread over this many join keys.
@@ -23,7 +23,7 @@ def text_facts(docs: DataFrame, *carried: str) -> DataFrame:
     none. An empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    facts = docs.select(
+    facts = on_all_cores(docs).select(
         "doc_id",
         F.struct("doc_id", *carried).alias("carried"),
         F.regexp_extract_all(text, F.lit(r"\S++"), 0).alias("words"),

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.tables import attach, covered, document_key, merge_spans
+from feedhouse.llm.tables import attach, covered, document_key, merge_spans, on_all_cores
 from feedhouse.operators.joins import skew_join
 from feedhouse.operators.ranking import keep_first
 from feedhouse.sources.scratch import materialize
@@ -42,7 +42,7 @@ def remove_repeated_runs(
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character.")
-    outlines = materialize(_outlines(docs, min_lines, min_chars))
+    outlines = materialize(_outlines(on_all_cores(docs), min_lines, min_chars))
     later = _later_matches(_extend(outlines, _repeated_fingerprints(outlines), min_lines))
     runs = materialize(merge_spans(later)).withColumn("n_boilerplate", F.lit(0).cast("bigint"))
     if min_documents is not None:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedhouse.llm.arrays import to_matrix, to_padded_matrix
 from feedhouse.llm.crowds import CROWD, largest_partner, thin_out
 from feedhouse.llm.sketches import PROFILE_COLUMNS, Likeness
-from feedhouse.llm.tables import document_key, lookup
+from feedhouse.llm.tables import document_key, lookup, on_all_cores
 from feedhouse.llm.words import readable_text, small_batches
 from feedhouse.operators.components import connected_components
 from feedhouse.operators.joins import recode, skew_join
@@ -82,7 +82,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_shingle
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
     likeness = Likeness(shingle_words, Fraction(str(threshold)))
     texts = docs.select(document_key().alias("key"), readable_text())
-    profiles = materialize(_profiles(texts, likeness))
+    profiles = materialize(_profiles(on_all_cores(texts), likeness))
     linkable = F.col("key.doc_id").isNotNull() & (F.col("n_shingles") > 0)
     nodes = keep_first(profiles.where(linkable), ["digest"], ["key"])
     # The numbers are stored before anything reads them, so a repeated task cannot change them.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.arrays import from_entries, to_entries
 from feedhouse.llm.fm_index import BOUNDARY, FmIndex, Phrases
+from feedhouse.llm.tables import on_all_cores
 from feedhouse.llm.words import byte_set, readable_text, scramble, small_batches, split_words, text_bytes
 from feedhouse.sources.scratch import materialize
 
@@ -113,7 +114,7 @@ def count_phrases(
         raise ValueError("A phrase needs at least one word and one occurrence.")
     texts = docs.select(F.coalesce(F.lit(group).cast("string"), F.lit("")).alias("group"), readable_text())
     # The numbers are stored before anything reads them, so a repeated task cannot change them.
-    shards = _shards(texts, shard_bytes).withColumn("shard", F.monotonically_increasing_id())
+    shards = _shards(on_all_cores(texts), shard_bytes).withColumn("shard", F.monotonically_increasing_id())
     shards = materialize(shards, options=_LARGE_ROWS)
 
     # A counter gets a tenth of the threshold on average, so rare phrases seldom reach it together.

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import skew_join
 from feedhouse.operators.ranking import keep_first
+from feedhouse.sources.files import StoragePath
 from feedhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
 
 # About what a row of a few numbers takes in a broadcast hash table.
 _ROW_BYTES = 64
+_LITTLE_FOR_A_CORE = 4 * 2**20
 
 
 def is_small(table: DataFrame, payload: Column | int = 0) -> bool:
@@ -35,6 +38,18 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, payload: Column | int
     return lookup(packed, facts, "key", "left", payload).select(*kept, *added)
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal out the rows of a single small file before costly work on them; it is often one row group, and so one task.
+
+    Any other table is read by enough tasks as it is, and is not shuffled.
+    """
+    spark, files = docs.sparkSession, docs.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) == 1 and StoragePath(spark, unquote(files[0])).extent().size < cores * _LITTLE_FOR_A_CORE:
+        return docs.repartition(cores)
+    return docs
+
+
 def document_key() -> Column:
     """Orders documents by id, and tells them apart even if ids are null or used twice. Repeated rows share a key."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("content"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm.tables import lookup
+from feedhouse.llm.tables import lookup, on_all_cores
 from feedhouse.llm.tokens import TokenCounter
 from feedhouse.llm.words import readable_text
 from feedhouse.operators.joins import union_all
@@ -119,7 +119,7 @@ class TokenLedger:
             F.struct(F.lit(version).alias("tokenizer"), count(F.col("text")).cast("bigint").alias("n_tokens"))
             for version, count in sorted(self.tokenizers.items())
         ]
-        counted = changes.withColumn("counts", F.array(*counts)).drop("text")
+        counted = on_all_cores(changes).withColumn("counts", F.array(*counts)).drop("text")
         return materialize(keep_first(counted, ["doc_id"], [F.desc("deleted"), F.desc("counts"), "source", "lang"]))
 
     def _write_tables(self, commit: _Commit, counted: DataFrame, earlier: list[_Commit]) -> None:
