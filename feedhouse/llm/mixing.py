@@ -166,7 +166,7 @@ def _descend(
     stored, base = members, members.withColumns(dict.fromkeys(["rate", "last_rate"], F.least(F.lit(start), highest)))
     groups, progress = _stored(groups.withColumns(dict.fromkeys(["expected", "last"], F.col("present") * start)), start)
     few_sources = is_small(groups, F.octet_length("name") + 8 * _STEPS_PER_COPY)
-    updates, streak, quiet = {}, 0, 0
+    updates, streak, quiet, is_bold = {}, 0, 0, True
 
     def rated(groups: DataFrame) -> DataFrame:
         sources = groups.where("kind = 'source'").select(F.col("name").alias("source"), *updates)
@@ -186,15 +186,18 @@ def _descend(
         gradient = _weighted_sum([by_domain[name] for name in domains]) + F.col(column)
         ahead = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
         # A document's shares add up to 2, one for domains and one for sources, which bounds the curvature by 2.
-        projected = F.least(F.greatest(ahead - gradient / 2, F.lit(0.0)), highest)
+        # Where the two are unrelated it is 1, so steps of twice the length are tried while each halves the gap.
+        projected = F.least(F.greatest(ahead - gradient / (1 if is_bold else 2), F.lit(0.0)), highest)
         updates[column] = {"rate": projected, "last_rate": F.col("rate")}
 
         carried = ["present", "target", "last", *updates]
         before = groups.withColumns({column: excess, "last": F.col("expected")}).select(*_GROUP, *carried)
         totals = union_all([before, _shares(rated(before), F.col("rate"), domains)]).groupBy(*_GROUP)
         totals = totals.agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("expected", *carried)))
+        last_gap = progress["gap"]
         groups, progress = _stored(totals, start, F.col(column), replacing=groups)
-        streak = streak + 1 if progress["slope"] <= 0 else 0
+        streak = streak + 1 if progress["slope"] <= 0 and not is_bold else 0
+        is_bold = is_bold and progress["gap"] < last_gap / 2
         quiet = quiet + 1 if progress["movement"] <= tolerance / 100 else 0
 
     outcome = "met" if progress["gap"] <= tolerance else "out_of_reach" if quiet == _QUIET_STEPS else "stopped"

@@ -88,7 +88,7 @@ def test_a_hundred_thousand_sources_meet_their_targets(spark, blends):
     mixture = fit_mixture(docs, blends[1], Targets(weights), tolerance=0.01, outputs=["rate"])
     got = mixture.documents.groupBy("source").agg(F.sum("rate")).join(weights.toDF("source", "weight"), "source")
     figures = np.array(rows(got.where("source != '0'"), "sum(rate)", "weight"))
-    assert len(figures) == 99_999 and figures[:, 0] == pytest.approx(0.75 * figures[:, 1], abs=0.011)
+    assert len(figures) == 99_999 and figures[:, 0] == pytest.approx(figures[:, 1] * 150_000 / 150_003, abs=0.01)
     assert mixture.outcome == "met"
 
 
