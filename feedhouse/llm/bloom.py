@@ -27,7 +27,8 @@ class BloomFilter(NamedTuple):
     @classmethod
     def of(cls, members: DataFrame, column: str, max_bytes: int) -> BloomFilter:
         """Holds the 64-bit hashes in a column. If they need more than `max_bytes`, more strangers pass."""
-        size = max(min(members.count() // _MEMBERS_PER_WORD, max_bytes // 8), 1)
+        count = members.agg(F.approx_count_distinct(column)).first()[0]
+        size = max(min(count // _MEMBERS_PER_WORD, max_bytes // 8), 1)
         words = members.groupBy(_word_no(column, size).alias("_word_no")).agg(F.bit_or(_bits(column)).alias("_word"))
         return cls(materialize(words), size)
 

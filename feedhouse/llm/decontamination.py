@@ -72,16 +72,16 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     """The length of every document, and the spans and items of those with an occurrence."""
     if min(overlap.window_words, overlap.shingle_words) < 1 or not 0 < overlap.containment <= 1:
         raise ValueError("Windows and shingles need at least one word, and containment must be above 0 and at most 1.")
-    item_windows = materialize(_item_windows(benchmark, overlap.window_words))
     # The numbers are stored before anything reads them, so a repeated task cannot change them.
-    windows = materialize(_window_sets(item_windows, overlap).withColumn("window_no", F.monotonically_increasing_id()))
+    windows = materialize(_windows(benchmark, overlap).withColumn("window_no", F.monotonically_increasing_id()))
     scanned = materialize(_scan(on_all_cores(docs), windows, overlap))
     postings = scanned.where("shingle IS NOT NULL").withColumn("token", F.xxhash64("shingle"))
     prefixes = materialize(_prefixes(windows, postings))
     occurrences = materialize(_verified(_of_suspects(postings, prefixes, overlap), prefixes, overlap))
 
     spans = merge_spans(occurrences).withColumnRenamed("spans", "hit_spans")
-    items = skew_join(occurrences.select("key", "passage").distinct(), item_windows, "passage")
+    owners = prefixes.select("passage", "item_id").distinct()
+    items = skew_join(occurrences.select("key", "passage").distinct(), owners, "passage")
     items = items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return scanned.select("key", "n_words").distinct(), spans.join(items, "key", "left")
 
@@ -100,25 +100,21 @@ def _runs(width: Column | int) -> Column:
     return F.transform("words", run_at)
 
 
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each window of each item, with its `shingles` of `width` words and how many of them are `needed`."""
     items = benchmark.select("item_id", _words("text").alias("words"))
-    passages = F.array_compact(_runs(F.least(F.size("words"), F.lit(window_words))))
-    return items.select("item_id", F.explode(F.array_distinct(passages)).alias("passage"))
-
-
-def _window_sets(item_windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct window with its `shingles` of `width` words, and how many of them are `needed`."""
-    windows = item_windows.select("passage").distinct().withColumn("words", F.split("passage", " "))
+    passages = F.array_distinct(F.array_compact(_runs(F.least(F.size("words"), F.lit(overlap.window_words)))))
+    windows = items.select("item_id", F.explode(passages).alias("passage")).withColumn("words", F.split("passage", " "))
     windows = windows.withColumn("width", F.least(F.size("words"), F.lit(overlap.shingle_words)))
-    windows = windows.select("passage", "width", F.array_compact(_runs(F.col("width"))).alias("shingles"))
+    windows = windows.select("item_id", "passage", "width", F.array_compact(_runs(F.col("width"))).alias("shingles"))
     return windows.withColumn("needed", F.ceil(F.size("shingles") * Decimal(str(overlap.containment))).cast("int"))
 
 
 def _scan(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Every `shingle` of the corpus that the benchmark may have, with its position, and a row for each document."""
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
-    vocabulary = windows.select(F.explode("shingles")).select(F.xxhash64(F.split("col", " ")).alias("hash")).distinct()
-    known = BloomFilter.of(materialize(vocabulary), "hash", overlap.filter_bytes)
+    vocabulary = windows.select(F.explode("shingles")).select(F.xxhash64(F.split("col", " ")).alias("hash"))
+    known = BloomFilter.of(vocabulary, "hash", overlap.filter_bytes)
     split = docs.select(document_key().alias("key"), _words("text").alias("words"))
     # Unlike `_runs`, zipping shifted copies runs as generated code, which makes this pass twice as fast.
     shifted = (F.slice("words", skip + 1, F.size("words")).alias(str(skip)) for skip in range(widths[-1]))
@@ -146,7 +142,7 @@ def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
     # All but the `needed` - 1 commonest are the prefix.
     commonness = F.row_number().over(Window.partitionBy("window_no").orderBy(F.desc("count"), "token", "offset"))
     chosen = present.withColumn("commonness", commonness).where("commonness >= needed")
-    return chosen.select("window_no", "offset", "token").join(windows, "window_no")
+    return lookup(windows, materialize(chosen.select("window_no", "offset", "token")), "window_no").drop("window_no")
 
 
 def _of_suspects(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> DataFrame:
@@ -162,7 +158,9 @@ def _verified(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> Dat
     # Repeated rows are merged first, so that the window holds one document however often it is listed.
     in_context = postings.distinct().withColumn("nearby", F.collect_list(F.struct("position", "shingle")).over(around))
     payload = (overlap.shingle_words + 2) * F.octet_length("passage") + 16 * F.size("shingles")
-    candidates = lookup(in_context.where("in_prefix").drop("shingle"), prefixes, "token", payload=payload)
+    # A passage that many items share is verified once.
+    wanted = prefixes.drop("item_id").distinct()
+    candidates = lookup(in_context.where("in_prefix").drop("shingle"), wanted, "token", payload=payload)
 
     start, size, needed = F.col("position") - F.col("offset"), F.size("shingles"), F.col("needed")
     document_size = F.col("n_words") - F.col("width") + 1
