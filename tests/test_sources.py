@@ -139,6 +139,7 @@ def test_exports_are_read_as_python_reads_them(spark, tmp_path, data_root):
         "mixed_ends.csv": b'restaurant_id,address\n"a\r",\r\n"b\r",\n1,"c\r"\r\n2,"d\r"\n3,5"\r\n\r\n4\r\n',
         "late_header.csv": b'\n\r\nrestaurant_name\n"""a"", ""b"""\n"NA"\n NA\n',
         "one_bad_byte.csv": "restaurant_name\nphở\n".encode() + b"caf\xe9\x85\n",
+        "noncharacter.csv": 'restaurant_id,address\n\uffffa\uffff,"b\uffff"\n'.encode(),
         "long_field.csv": b'address\n"' + b'a"",\n' * 20_000 + b'"',
     }
     write_files(tmp_path, files)
