@@ -258,7 +258,7 @@ class NamedInputs(TableSource):
 def open_folder(spark: SparkSession, root: str, csv_kind: type[CsvFolder] = CsvFolder) -> TableFolder:
     """The folder's Parquet tables if it has any, and otherwise its CSV tables. Released tables decide before others."""
     parquet = ParquetFolder(spark, root)
-    names = parquet.release.tables or parquet.root.glob("*.parquet")
+    names = [name for name in parquet.release.tables if "/" not in name] or parquet.root.glob("*.parquet")
     return parquet if any(name.endswith(".parquet") for name in names) else csv_kind(spark, root)
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from feedhouse.learning.aspects import predict_review_aspects
 from feedhouse.learning.complaints import complaint_topics
+from feedhouse.learning.evaluation import QUALITY_DDL
 from feedhouse.learning.fair_ratings import debiased_ratings
 from feedhouse.learning.food_types import predict_food_types
 from feedhouse.learning.recommendations import recommend_restaurants
 from feedhouse.learning.sentiment import predict_review_sentiment
 from feedhouse.learning.zones import dining_zones
 from feedhouse.queries import learning, sql
+from feedhouse.schemas import Table
 from feedhouse.sources.folders import ParquetFolder
 from tests.compare import assert_same_rows, duck, rows, table
 from tests.crawls import listing, write_crawl
@@ -34,7 +36,7 @@ def evaluated(spark, data_root, tmp_path):
         for name in uses:
             connection.sql(sql.statement(name)).create_view(name)
         [(cases, recomputed)] = connection.sql(f"SELECT count(*), {score} FROM ({outcomes})").fetchall()
-        reported = spark.read.parquet(f"{tmp_path}/{query.__name__}_quality.parquet").first()
+        reported = ParquetFolder(spark, tmp_path).read(Table(f"{query.__name__}_quality", QUALITY_DDL)).first()
         assert cases >= 50 and (reported.held_out, reported.score) == (cases, pytest.approx(recomputed))
         return recomputed, reported.baseline
 
