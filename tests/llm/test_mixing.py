@@ -85,7 +85,8 @@ def test_a_hundred_thousand_sources_meet_their_targets(spark, blends):
     source = F.when(F.col("id") < 100_000, F.col("id")).otherwise(0).cast("string").alias("source")
     docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.lit("court goal").alias("text"), source)
     weights = spark.range(100_000).selectExpr("id", "if(id = 0, 4, 1 + id % 2)")
-    mixture = fit_mixture(docs, blends[1], Targets(weights), tolerance=0.01, outputs=["rate"])
+    # All texts are equal, so no rates could change the shares of the domains; they are left as they are.
+    mixture = fit_mixture(docs, blends[1], Targets(weights, flattening=1), tolerance=0.01, outputs=["rate"])
     got = mixture.documents.groupBy("source").agg(F.sum("rate")).join(weights.toDF("source", "weight"), "source")
     figures = np.array(rows(got.where("source != '0'"), "sum(rate)", "weight"))
     assert len(figures) == 99_999 and figures[:, 0] == pytest.approx(figures[:, 1] * 150_000 / 150_003, abs=0.01)
