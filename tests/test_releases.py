@@ -202,3 +202,10 @@ def test_mistyped_and_absent_inputs_are_named(spark, example_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="lacks the tables primary_reviews"):
         swapped.require(schemas.PRIMARY_DISHES, schemas.PRIMARY_REVIEWS)
     assert NamedInputs(spark, {}, ParquetFolder(spark, example_dir)).read(schemas.PRIMARY_REVIEWS).count() == 3
+
+
+def test_a_hand_edited_mapping_is_released_with_the_tables_that_it_changes(copy, tmp_path):
+    (tmp_path / "matches.csv").write_text("primary_id,secondary_id,matched_on\nB_3,F_3,name\n")
+    cli.main(["reconcile", "--warehouse", str(copy.root), "--mapping", str(tmp_path / "matches.csv")])
+    assert (copy.release.number, rows(copy.read(schemas.RESTAURANT_MAPPING))) == (2, [("F_3", "B_3", "name")])
+    assert rows(copy.read(schemas.FINAL_REVIEW), "restaurant_id") == [("B_1",), ("B_1",), ("B_2",), ("B_3",)]
