@@ -10,7 +10,9 @@ that it is about, a `kind`, and a `role` and `text` where that kind needs them:
     delete       withdraws the message
 
 The log is shuffled once, by conversation and `section` of turns, and all steps run on that partitioning. An ordinary
-conversation is one section, and one that holds a third of the log is spread over as many tasks as it needs.
+conversation is one section, and one that holds a third of the log is spread over as many tasks as it needs. If a
+single message holds that much, the events that later ones overwrite are dropped before the shuffle, so no task
+gathers more of it than makes up its final text.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ _LAST = 2**63 - 1
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
-def reconstruct_messages(events: DataFrame, section_turns: int = 256) -> DataFrame:
+def reconstruct_messages(events: DataFrame, section_turns: int = 256, busy_events: int = 100_000) -> DataFrame:
     """Fold a log into its final messages, each with its `place`, its `turn`, when it `started`, its `role` and `text`.
 
     A place is a `conv_id` and a `section`; `is_only_section` says whether the conversation has no other.
@@ -41,7 +43,8 @@ def reconstruct_messages(events: DataFrame, section_turns: int = 256) -> DataFra
     Events may be stored in any order. Those with equal `seq` count in the order of `KINDS`, then of their texts, and a
     null `seq` comes first. An event that is logged twice counts once. Events of an unknown kind, and those of a message
     that is not open, change nothing. A null role or text is empty, a null turn comes last, and a null id is an id like
-    any other. Other columns play no role, and an empty log gives no rows.
+    any other. Other columns play no role, and an empty log gives no rows. A text may have any length, and the work
+    grows in proportion to its deltas. Sections of more than `busy_events` are thinned out first, with the same result.
     """
     turn, kind = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST)), F.col("kind")
     section = F.call_function("div", turn, F.lit(section_turns))
@@ -53,17 +56,18 @@ def reconstruct_messages(events: DataFrame, section_turns: int = 256) -> DataFra
         (F.array_position(F.lit(list(KINDS)), kind) - 1).cast("tinyint").alias("kind"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("text", "role")),
     )
-    events = lookup(events, materialize(_long_conversations(events)), "place", "left").repartition("place")
+    sections = materialize(_unusual_sections(events, busy_events))
+    events = lookup(events, sections, "place", "left")
+    if not sections.where("is_busy").isEmpty():
+        events = events.where("is_busy IS NOT TRUE").unionByName(_without_overwritten(events.where("is_busy")))
 
-    log = F.sort_array(F.collect_set(F.struct("seq", "kind", "text", "role")))
-    messages = events.groupBy("place", "turn", "message_id", "is_long", "rewound_earlier").agg(
-        _fold(log).alias("message"), F.max(_rewind()).alias("rewind")
-    )
+    messages = events.repartition("place").groupBy("place", "turn", "message_id", "is_long", "rewound_earlier")
+    messages = messages.agg(_fold().alias("message"), F.max(_rewind()).alias("rewind"))
     earlier_turns = Window.partitionBy("place").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     messages = messages.withColumn("rewound", F.max("rewind").over(earlier_turns))
     is_discarded = F.coalesce(F.col("message.started") < F.greatest("rewound", "rewound_earlier"), F.lit(False))
     return messages.where(F.col("message.started").isNotNull() & ~is_discarded).select(
-        "place", F.isnull("is_long").alias("is_only_section"), "turn", "message.*"
+        "place", F.expr("is_long IS NOT TRUE").alias("is_only_section"), "turn", "message.*"
     )
 
 
@@ -158,29 +162,52 @@ def conversation_digests(rendered: DataFrame, template: ChatTemplate = ChatTempl
     return whole.union(in_order.mapInArrow(digest, f"conv_id {whole.dtypes[0][1]}, {_DIGESTS}"))
 
 
+def _is_a(*kinds: str) -> Column:
+    return F.col("kind").isin([KINDS.index(kind) for kind in kinds])
+
+
 def _rewind() -> Column:
-    return F.when(F.col("kind") == KINDS.index(REGENERATE), F.col("seq"))
+    return F.when(_is_a(REGENERATE), F.col("seq"))
 
 
-def _long_conversations(events: DataFrame) -> DataFrame:
-    """Each section of the conversations that have several, with the last rewind in the sections before it."""
+def _unusual_sections(events: DataFrame, busy_events: int) -> DataFrame:
+    """Each section that `is_busy`, or whose conversation `is_long`, with the last rewind in the sections before it."""
     conversation = Window.partitionBy("place.conv_id")
     earlier = conversation.orderBy("place.section").rowsBetween(Window.unboundedPreceding, -1)
-    sections = events.groupBy("place").agg(F.max(_rewind()).alias("rewind"))
-    is_long, rewound = F.count("*").over(conversation) > 1, F.max("rewind").over(earlier)
-    return sections.select("place", is_long.alias("is_long"), rewound.alias("rewound_earlier")).where("is_long")
-
-
-def _fold(log: Column) -> Column:
-    """What one message's sorted events leave. `started` is null for a message that is not open."""
-    closed = F.struct(F.lit(None).cast("bigint").alias("started"), F.lit("").alias("role"), F.lit("").alias("text"))
+    sections = events.groupBy("place").agg(F.max(_rewind()).alias("rewind"), F.count("*").alias("size"))
+    return sections.select(
+        "place",
+        (F.col("size") > busy_events).alias("is_busy"),
+        (F.count("*").over(conversation) > 1).alias("is_long"),
+        F.max("rewind").over(earlier).alias("rewound_earlier"),
+    ).where("is_long OR is_busy")
+
+
+def _without_overwritten(events: DataFrame) -> DataFrame:
+    """Of each message, what follows the last time that its text was set, and its last opening and last rewind."""
+    events, seq = events.withColumn("message", F.struct("place", "turn", "message_id")), F.col("seq")
+    marks = events.groupBy("message").agg(
+        F.max(F.when(~_is_a(DELTA), seq)).alias("text_set"),
+        F.max(F.when(_is_a(START, DELETE), seq)).alias("opening"),
+        F.max(_rewind()).alias("rewind"),
+    )
+    matters = (seq >= F.col("text_set")) | (seq == F.col("opening")) | (seq == F.col("rewind"))
+    id_bytes = F.coalesce(F.octet_length(F.col("message.message_id").cast("string")), F.lit(0))
+    return lookup(events, materialize(marks), "message", payload=id_bytes).where(matters).drop(*marks.columns)
 
-    def apply(message: Column, event: Column) -> Column:
-        def is_a(kind: str) -> Column:
-            return event["kind"] == KINDS.index(kind)
 
-        opened = F.struct(event["seq"].alias("started"), event["role"].alias("role"), event["text"].alias("text"))
-        text = F.when(is_a(DELTA), F.concat(message["text"], event["text"])).otherwise(event["text"])
-        return F.when(is_a(START), opened).when(is_a(DELETE), closed).otherwise(message.withField("text", text))
+def _fold() -> Column:
+    """What one message's events leave, as an aggregate. `started` is null for a message that is not open.
 
-    return F.aggregate(log, closed.cast("struct<started: bigint, role: string, text: string>"), apply)
+    The last start or delete decides whether it is open. Its text is that of the last event that is no delta, joined
+    in one step with the sorted deltas after that; appending them one by one would copy the text again for each.
+    """
+    event = F.struct("seq", "kind", "text", "role")
+    opening, text_set = F.max(F.when(_is_a(START, DELETE), event)), F.max(F.when(~_is_a(DELTA), event))
+    deltas = F.sort_array(F.collect_set(F.when(_is_a(DELTA), event)))
+    streamed = F.array_join(F.filter(deltas, lambda delta: delta > text_set)["text"], "")
+    return F.struct(
+        F.when(opening["kind"] == KINDS.index(START), opening["seq"]).alias("started"),
+        opening["role"].alias("role"),
+        F.concat(text_set["text"], streamed).alias("text"),
+    )
