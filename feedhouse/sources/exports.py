@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.sources.csv import scan_csv
@@ -17,11 +17,34 @@ def read_exports(spark: SparkSession, folder: str, columns: Sequence[str]) -> Da
 
     A file is UTF-8 if all of it is valid as such, else Latin-1. Columns that its header lacks are null.
     """
-    # Spark percent-encodes file paths, and a plus sign in them is not a space.
-    file_name = F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B")))
-    return scan_csv(spark, folder, columns, latin1_fallback=True).records.select(
-        file_name.alias("file_name"),
-        F.col("_record_no").alias("record_no"),
-        F.when(F.col("_is_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
-        *columns,
+    records = scan_csv(spark, folder, columns, latin1_fallback=True).records
+    return records.select(_file_name("_file"), F.col("_record_no").alias("record_no"), _encoding("_is_utf8"), *columns)
+
+
+def audit_exports(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """What reading would pass over in silence, with one row for each file that has a header.
+
+    Of its data `records`, `short_records` have fewer fields than the header and would be filled with nulls, and
+    `long_records` have more, as when an unquoted comma has pushed values into the next column. `first_misfit` is the
+    number of the first of either kind. `absent_columns` lists those of `columns` that the header lacks, and
+    `is_cut_off` says whether the file ends inside quotes. The fields of records are only counted, not parsed.
+    """
+    records, files = scan_csv(spark, folder, columns, latin1_fallback=True)
+    surplus = F.col("_width") - F.size("_header")
+    sizes = {"records": F.count("*"), "short_records": F.count_if(surplus < 0), "long_records": F.count_if(surplus > 0)}
+    counted = records.groupBy(F.col("_file").alias("file")).agg(
+        *(size.alias(name) for name, size in sizes.items()),
+        F.min(F.when(surplus != 0, F.col("_record_no"))).alias("first_misfit"),
     )
+    absent = F.array_except(F.lit(list(columns)), "header").alias("absent_columns")
+    audited = files.join(counted, "file", "left").fillna(0, list(sizes))
+    return audited.select(_file_name("file"), _encoding("is_utf8"), *sizes, "first_misfit", absent, "is_cut_off")
+
+
+def _file_name(path: str) -> Column:
+    # Spark percent-encodes file paths, and a plus sign in them is not a space.
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _encoding(is_utf8: str) -> Column:
+    return F.when(F.col(is_utf8), "utf-8").otherwise("latin-1").alias("encoding")
