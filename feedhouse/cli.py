@@ -28,7 +28,7 @@ from feedhouse.platforms import PLATFORMS, PRIMARY
 from feedhouse.queries.catalogue import all_queries
 from feedhouse.session import build_session
 from feedhouse.sources.csv import read_delivered_csv
-from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
+from feedhouse.sources.exports import LISTING_COLUMNS, audit_exports, read_exports
 from feedhouse.sources.folders import (
     CsvFolder,
     DeliveredCsvFolder,
@@ -65,7 +65,7 @@ def merge(spark: SparkSession, args: Namespace) -> DataFrame:
 def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Build the warehouse from the cleaned feeds and publish it."""
     output = (ParquetFolder if args.parquet else CsvFolder)(spark, args.output)
-    job = WarehouseRun(_inputs(spark, args.cleaned, args), _inputs(spark, args.raw, args), output)
+    job = WarehouseRun(_inputs(spark, args.cleaned, args), _inputs(spark, args.raw, args), output, args.max_loss)
     job.run(args.resume, args.stop_after)
     return None if args.stop_after else job.summary()
 
@@ -73,7 +73,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the raw feeds, build the warehouse and release all its tables together."""
     output = (ParquetFolder if args.parquet else CsvFolder)(spark, args.output)
-    publish_warehouse(_inputs(spark, args.raw, args), output, args.as_of, _rules(spark, args))
+    raw, rules = _inputs(spark, args.raw, args), _rules(spark, args)
+    publish_warehouse(raw, output, args.as_of, rules, args.resume, args.max_loss)
     return release_summary(output)
 
 
@@ -201,6 +202,18 @@ def import_exports(spark: SparkSession, args: Namespace) -> None:
     read_exports(spark, args.exports, LISTING_COLUMNS).write.parquet(args.output)
 
 
+def check_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the CSV files that lack columns, end inside quotes, or have records that do not fit their header."""
+    columns = LISTING_COLUMNS
+    if args.feed:
+        optional = "row_no", schemas.UNUSED_RAW_COLUMNS.get(args.feed)
+        columns = [name for name in _FEEDS[args.feed].columns if name not in optional]
+    audited = audit_exports(spark, args.exports, columns)
+    if args.save:
+        audited.write.parquet(args.save)
+    return audited.where("first_misfit IS NOT NULL OR size(absent_columns) > 0 OR is_cut_off").orderBy("file_name")
+
+
 def stream_reviews(spark: SparkSession, args: Namespace) -> None:
     """Keep the review table current, repointing with a warehouse's mapping."""
     mapping = stages.stored_mapping(open_folder(spark, args.warehouse))
@@ -248,6 +261,7 @@ def _named_path(argument: str) -> tuple[str, str]:
 
 
 _STAGES = [stage for group in STAGE_GROUPS for stage in group]
+_FEEDS = {table.name: table for table in schemas.INPUT_TABLES}
 _OPTIONS = {
     "--raw": {"required": True, "help": "folder of raw feeds, as Parquet or CSV"},
     "--input": {
@@ -263,6 +277,7 @@ _OPTIONS = {
     "--mapping": {"help": "CSV file with secondary_id, primary_id and matched_on, to replace the stored mapping"},
     "--landing": {"required": True, "help": "folder in which the feeds' Parquet files arrive"},
     "--exports": {"required": True, "help": "folder of CSV files"},
+    "--feed": {"choices": sorted(_FEEDS), "help": "the table that the files hold; listing exports by default"},
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "when the reviews were crawled"},
     "--old": {"required": True, "help": "folder of the export that the database holds"},
@@ -270,6 +285,7 @@ _OPTIONS = {
     "--csv": {"action": "store_true", "help": "write plain CSV in feed order, without row_no, instead of Parquet"},
     "--parquet": {"action": "store_true", "help": "publish as Parquet instead of CSV"},
     "--resume": {"action": "store_true", "help": "skip the stages that the last run finished"},
+    "--max-loss": {"type": float, "help": "publish nothing if a table would lose more than this share of its keys"},
     "--stop-after": {"choices": _STAGES, "help": "the last stage to run"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise stop when caught up"},
     "--save": {"help": "new folder for the whole result, as Parquet"},
@@ -280,8 +296,8 @@ _OPTIONS = {
 _COMMANDS = {
     clean: "--raw --input --rules --as-of --output --csv",
     merge: "--cleaned --input --output",
-    run: "--cleaned --raw --input --output --parquet --resume --stop-after",
-    publish: "--raw --input --rules --as-of --output --parquet",
+    run: "--cleaned --raw --input --output --parquet --resume --max-loss --stop-after",
+    publish: "--raw --input --rules --as-of --output --parquet --resume --max-loss",
     status: "folder",
     roll_back: "folder",
     analyse: "--warehouse --output",
@@ -300,6 +316,7 @@ _COMMANDS = {
     refresh_prices: "--raw --input --output",
     refresh_history: "--raw --input --output",
     import_exports: "--exports --output",
+    check_csv: "--exports --feed --save",
     stream_reviews: "--landing --warehouse --as-of --output --every",
     stream_ratings: "--landing --as-of --output --every",
     stream_labels: "--landing --as-of --output --every",

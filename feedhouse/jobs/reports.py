@@ -31,3 +31,6 @@ BROKEN_REFERENCES = Table(
     "broken_references", "child_table string, child_id string, parent_table string, parent_id string, cause string"
 )
 CHANGES = Table("change_report", "table_name string, inserted bigint, updated bigint, deleted bigint")
+TURNOVER = Table(
+    "turnover_report", "table_name string, keys_before bigint, keys_after bigint, added bigint, dropped bigint"
+)

@@ -50,6 +50,29 @@ def key_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return totals_per_table(per_key, tables, row_count=total("count"), distinct_keys=F.count("key"))
 
 
+def key_turnover(old: Mapping[Table, DataFrame], new: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each table's distinct non-null keys in two versions, and how many of them were `added` and `dropped`.
+
+    The versions are counted together instead of joined, so only keys are shuffled, and a hot one once per task.
+    """
+    keys = union_all(
+        df.select(F.lit(table.name).alias("table_name"), key_text(table), F.lit(is_new).alias("is_new"))
+        for is_new, tables in ((False, old), (True, new))
+        for table, df in tables.items()
+    )
+    per_key = keys.dropna().groupBy("table_name", "key")
+    per_key = per_key.agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    return totals_per_table(
+        per_key,
+        {*old, *new},
+        keys_before=F.count_if(in_old),
+        keys_after=F.count_if(in_new),
+        added=F.count_if(in_new & ~in_old),
+        dropped=F.count_if(in_old & ~in_new),
+    )
+
+
 def control_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """`key_counts`, and each table's null values and the code points in its text columns."""
 

@@ -14,11 +14,10 @@ from pyspark.sql import SparkSession
 
 
 class Extent(NamedTuple):
-    """How much lies under a path, and when the path itself last changed."""
+    """How many data files lie under a path, and their bytes."""
 
     files: int
     size: int
-    modified: int
 
 
 class StoragePath:
@@ -62,9 +61,14 @@ class StoragePath:
                 yield from [child] if status.isFile() else child.data_files()
 
     def extent(self) -> Extent:
+        """Markers and checksum files at the top of a folder do not count, because copies often lack them."""
         file_system, path = self._resolved
-        content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
-        return Extent(content.getFileCount(), content.getLength(), status.getModificationTime())
+        whole = file_system.getContentSummary(path)
+        files, size = whole.getFileCount(), whole.getLength()
+        for name in self.glob("[_.]*"):
+            hidden = file_system.getContentSummary((self / name)._resolved[1])
+            files, size = files - hidden.getFileCount(), size - hidden.getLength()
+        return Extent(files, size)
 
     def touch(self) -> None:
         """Create an empty file, and fail if it exists. Being empty, it is either there or not, never half there."""

@@ -41,16 +41,20 @@ class TableSource(ABC):
     def read(self, table: Table) -> DataFrame:
         """The table with exactly its declared columns."""
 
+    def intact_path(self, table: Table) -> StoragePath:
+        """The `path` to read from. This fails for a released table whose files are no longer as published."""
+        return self.path(table)
+
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         """Reading delivered CSV splits its records at once, so the tables are read side by side."""
         tables = list(tables)
         return dict(zip(tables, run_together(self.spark, *(partial(self.read, table) for table in tables))))
 
     def require(self, *tables: Table) -> None:
-        """Fail, before any work is done, if tables are absent or were left half written."""
+        """Fail, before any work is done, if tables are absent, damaged or were left half written."""
         if absent := [table.name for table in tables if not self.has(table)]:
             raise FileNotFoundError(f"{self} lacks the tables {', '.join(absent)}.")
-        if unfinished := [table.name for table in tables if not _looks_finished(self.path(table))]:
+        if unfinished := [table.name for table in tables if not _looks_finished(self.intact_path(table))]:
             raise ValueError(f"{self} holds half-written tables: {', '.join(unfinished)}.")
 
 
@@ -101,6 +105,13 @@ class TableFolder(TableSource):
             raise FileNotFoundError(f"Release {self._pinned.number} of {self} lacks the table {table.name}.")
         return self.root / f"{table.name}.{self.suffix}"
 
+    def intact_path(self, table: Table) -> StoragePath:
+        release, name = self.release, self._entry(table)
+        if name not in release.tables:
+            return self.path(table)
+        self.releases.require_intact(release, [name])
+        return self.releases.root / release.tables[name]
+
     def has(self, table: Table) -> bool:
         return (not self._pinned or self._entry(table) in self._pinned.tables) and self.path(table).exists()
 
@@ -156,12 +167,17 @@ class TableFolder(TableSource):
         else:
             folder.remove()
 
-    def publish(self, draft: TableFolder) -> None:
-        """Release all tables of a folder that lies within this one, in one step. No file is copied or moved."""
-        self._publish({self._prefix + name: draft.root / path for name, path in draft.release.tables.items()})
+    def publish(self, draft: TableFolder, replacing: Release | None = None) -> None:
+        """Release all tables of a folder that lies within this one, in one step. No file is copied or moved.
 
-    def _publish(self, tables: Mapping[str, StoragePath]) -> None:
-        release = self.releases.publish(tables, based_on=self._pinned)
+        A draft that was damaged while it waited is refused, and so is one `replacing` a release that is not current.
+        """
+        drafted = draft.release
+        draft.releases.require_intact(drafted, drafted.tables)
+        self._publish({self._prefix + name: draft.root / path for name, path in drafted.tables.items()}, replacing)
+
+    def _publish(self, tables: Mapping[str, StoragePath], replacing: Release | None = None) -> None:
+        release = self.releases.publish(tables, based_on=replacing or self._pinned)
         if self._pinned:
             self._pinned = release
 
@@ -179,7 +195,7 @@ class ParquetFolder(TableFolder):
     suffix = "parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(str(self.path(table)))
+        return self.spark.read.schema(table.ddl).parquet(str(self.intact_path(table)))
 
     def require(self, *tables: Table) -> None:
         super().require(*tables)
@@ -197,7 +213,7 @@ class CsvFolder(TableFolder):
     def read(self, table: Table) -> DataFrame:
         if self._entry(table) not in self.release.tables:
             raise FileNotFoundError(f"{self.root} holds no finished release of the table {table.name}.")
-        return csv.read_own_csv(self.spark, str(self.path(table)), table)
+        return csv.read_own_csv(self.spark, str(self.intact_path(table)), table)
 
     def _save(self, df: DataFrame, path: str) -> None:
         csv.write_csv(df, path)
@@ -207,7 +223,7 @@ class DeliveredCsvFolder(CsvFolder):
     """CSV feeds as crawlers deliver them: columns in any order, and 'NA' or the like for a missing value."""
 
     def read(self, table: Table) -> DataFrame:
-        return _read_delivered_csv(self.path(table), table)
+        return _read_delivered_csv(self.intact_path(table), table)
 
 
 class PlainCsvFolder(DeliveredCsvFolder):
@@ -243,11 +259,14 @@ class NamedInputs(TableSource):
             raise FileNotFoundError(f"{self} lacks the table {table.name}.")
         return self._others.path(table)
 
+    def intact_path(self, table: Table) -> StoragePath:
+        return self._others.intact_path(table) if self._others and table.name not in self._paths else self.path(table)
+
     def has(self, table: Table) -> bool:
         return table.name in self._paths or bool(self._others and self._others.has(table))
 
     def read(self, table: Table) -> DataFrame:
-        path = self.path(table)
+        path = self.intact_path(table)
         first_file = next(path.data_files(), None)
         if first_file is None or first_file.read_bytes(4) != b"PAR1":
             return _read_delivered_csv(path, table)

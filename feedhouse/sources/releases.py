@@ -2,30 +2,32 @@
 
 Written files are never changed or removed. A new version of a table goes into a subfolder of its own, and counts
 only once a release names it. A release names all tables at once and is committed in one step, so a reader gets the
-old tables or the new ones, whatever becomes of the writer.
+old tables or the new ones, whatever becomes of the writer. It also records how many files and bytes each table has,
+so that one which loses a file later cannot pass for a table with fewer rows.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from feedhouse.sources.commits import CommitLog
-from feedhouse.sources.files import StoragePath
+from feedhouse.sources.files import Extent, StoragePath
 
 
 class Release(NamedTuple):
     """`tables` leads from names such as 'dish.csv' or 'reports/null_report.csv' to subfolders.
 
     `number` is 0 before the first release, and `issued` is the highest number so far. `previous` is the log entry
-    with the last state of the release before this one.
+    with the last state of the release before this one. `extents` has the files and bytes of each table.
     """
 
     number: int
     issued: int
     previous: int | None
     tables: Mapping[str, str]
+    extents: Mapping[str, list[int]] = {}
 
 
 _NOTHING_YET = Release(0, 0, None, {})
@@ -50,6 +52,7 @@ class Releases:
         that one must still be current, or they would be mixed with tables that they do not fit.
         """
         added = {name: path.relative_to(self.root) for name, path in tables.items()}
+        measured = {name: list(path.extent()) for name, path in tables.items()}
         replaced = {_without_format(name) for name in added}
 
         def add(current: Release, entry: int) -> Release:
@@ -58,9 +61,11 @@ class Releases:
             if based_on is not None and based_on.number != current.number:
                 raise ValueError(f"{self.root} went from release {based_on.number} to {current.number} meanwhile.")
             kept = {name: path for name, path in current.tables.items() if _without_format(name) not in replaced}
+            extents = {name: extent for name, extent in current.extents.items() if name in kept} | measured
             if all("/" in name for name in added):
-                return current._replace(tables=kept | added)
-            return Release(current.issued + 1, current.issued + 1, entry if current.number else None, kept | added)
+                return current._replace(tables=kept | added, extents=extents)
+            number = current.issued + 1
+            return Release(number, number, entry if current.number else None, kept | added, extents)
 
         return self._change(add)
 
@@ -71,12 +76,23 @@ class Releases:
             if current.previous is None:
                 raise ValueError(f"{self.root} has no earlier release.")
             earlier = self._at(current.previous)
-            if lost := [name for name, path in earlier.tables.items() if not (self.root / path).exists()]:
-                raise FileNotFoundError(f"Release {earlier.number} of {self.root} has lost {', '.join(lost)}.")
+            self.require_intact(earlier, earlier.tables)
             return earlier._replace(issued=current.issued)
 
         return self._change(restore)
 
+    def require_intact(self, release: Release, names: Iterable[str]) -> None:
+        """Fail if one of these tables has lost or gained files or bytes since it was published. No file is opened."""
+        for name in names:
+            path, published = self.root / release.tables[name], release.extents.get(name)
+            if not path.exists():
+                raise FileNotFoundError(f"Release {release.number} of {self.root} has lost {name}.")
+            if published and (found := path.extent()) != Extent(*published):
+                raise ValueError(
+                    f"{name} of release {release.number} is damaged: {path} holds {found.files} files of {found.size} "
+                    f"bytes, but {published[0]} files of {published[1]} bytes were published."
+                )
+
     def all_folders(self) -> set[str]:
         """The subfolders that any release has named."""
         return {path for entry in self._log.read_all() for path in entry["tables"].values()}

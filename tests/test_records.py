@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from feedhouse.sources.exports import LISTING_COLUMNS, read_exports
+from feedhouse import cli
+from feedhouse.sources.exports import LISTING_COLUMNS, audit_exports, read_exports
 from feedhouse.sources.folders import DeliveredCsvFolder
 from feedhouse.sources.records import split_records
 from tests.compare import assert_same_rows, rows, shuffled_bytes
@@ -28,6 +29,26 @@ def assert_read_as_by_python(spark, folder, files: dict[str, bytes]) -> None:
     assert_same_rows(rows(read_exports(spark, str(folder), LISTING_COLUMNS)), expected)
 
 
+def audit_by_python(name, content: bytes) -> list[tuple]:
+    """The file's row of `audit_exports`, or none if it has no header."""
+    try:
+        text, encoding = content.decode("utf-8-sig"), "utf-8"
+    except UnicodeDecodeError:
+        text, encoding = content.decode("latin-1"), "latin-1"
+
+    def parsed(own: str) -> list[list[str]]:
+        return [record for record in csv.reader(io.StringIO(own, newline="")) if record]
+
+    if not parsed(text):
+        return []
+    header, *records = parsed(text)
+    surplus = [len(record) - len(header) for record in records]
+    sizes = len(records), sum(own < 0 for own in surplus), sum(own > 0 for own in surplus)
+    first_misfit = next((number for number, own in enumerate(surplus, start=1) if own), None)
+    absent = [column for column in LISTING_COLUMNS if column not in header]
+    return [(name, encoding, *sizes, first_misfit, absent, parsed(f"{text}\nend")[-1] != ["end"])]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, settings, many_tasks, line_end):
     settings({"spark.sql.files.maxPartitionBytes": "4093"})
@@ -72,3 +93,51 @@ def test_blocks_without_quoted_line_breaks_are_not_shuffled(spark, tmp_path, set
     content = csv_file([("note",), ("one\nbreak",), *((f"{draw.randbytes(20).hex()}, quoted",) for _ in range(40_000))])
     write_files(tmp_path, {"notes.csv": content})
     assert shuffled_bytes(spark, lambda: split_records(spark, str(tmp_path))) < len(content) / 4
+
+
+def test_a_feed_that_ends_inside_quotes_is_refused_and_an_export_is_closed_there(spark, tmp_path):
+    files = {"notes.csv": b'note,address\nfine,1\nbroken,"lost quote' + b"\nfine,2" * 1000}
+    assert_read_as_by_python(spark, tmp_path, files)
+    with pytest.raises(ValueError, match="notes.csv ends inside a quoted field"):
+        DeliveredCsvFolder(spark, tmp_path).read(NOTES)
+
+
+def test_a_lost_quote_does_not_draw_its_file_into_one_task(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    monkeypatch.setattr("feedhouse.sources.records.MAX_QUOTED_BYTES", 300_000)
+    draw = random.Random(0)
+    lines = [draw.randbytes(20).hex() for _ in range(20_000)]
+    write_files(tmp_path, {"notes.csv": "\n".join(["note", *lines[:3000], '"lost', *lines[3000:]]).encode()})
+
+    def read() -> None:
+        with pytest.raises(ValueError, match="block at byte 100000 of .*notes.csv is still open"):
+            split_records(spark, str(tmp_path))
+
+    assert shuffled_bytes(spark, read) < 10_000
+
+
+def test_the_audit_counts_misfits_as_python_does(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.files.maxPartitionBytes": "997"})
+    draw, header = random.Random(0), ",".join(LISTING_COLUMNS)
+    fields = ["a", '5" pizza', '""', '"a,b"', '"\n,\r\n"', '"a,""\n""b"', "", "ở"]
+    ragged = "".join(",".join(draw.choices(fields, k=draw.choice([3, 5, 5, 5, 9]))) + "\r\n" for _ in range(300))
+    files = {
+        "ragged.csv": f"{header}\n{ragged}".encode(),
+        "sound.csv": f'{header}\n1,"a,b",,,\n'.encode(),
+        "only_header.csv": b"address,caf\xe9",
+        "cut_off.csv": f'{header}\n1,2,3,4,"five\n6,7'.encode(),
+        "empty.csv": b"",
+    }
+    write_files(tmp_path / "files", files)
+    cli.main(["check-csv", "--exports", str(tmp_path / "files"), "--save", str(tmp_path / "audit")])
+    expected = [row for name, content in files.items() for row in audit_by_python(name, content)]
+    assert_same_rows(rows(spark.read.parquet(str(tmp_path / "audit"))), expected)
+    shown = capsys.readouterr().out
+    assert [name for name in files if name in shown] == ["ragged.csv", "only_header.csv", "cut_off.csv"]
+
+
+def test_the_audit_of_a_feed_misses_only_required_columns(spark, tmp_path, capsys):
+    assert rows(audit_exports(spark, str(tmp_path), LISTING_COLUMNS)) == []
+    write_files(tmp_path, {"menus.csv": b"dish_id,dish_name,restaurant_id,dish_type_id,dish_type_name\n"})
+    cli.main(["check-csv", "--exports", str(tmp_path), "--feed", "secondary_dishes"])
+    assert "[price]" in capsys.readouterr().out

@@ -148,6 +148,39 @@ def test_a_release_whose_files_are_gone_is_not_restored(spark, tmp_path):
     assert note_in(pruned) == "two"
 
 
+@pytest.mark.parametrize("kind", [ParquetFolder, CsvFolder])
+def test_a_table_with_a_lost_shortened_or_stray_file_is_neither_read_nor_restored(spark, tmp_path, kind):
+    kind(spark, tmp_path / "whole").save(NOTES, notes(spark, "one"))
+    part = max(tmp_path.glob("whole/*/part-*"))
+
+    def copied(name: str, *left_out: str):
+        ignore = shutil.ignore_patterns("*.crc", "_SUCCESS", *left_out)
+        return kind(spark, shutil.copytree(tmp_path / "whole", tmp_path / name, ignore=ignore))
+
+    assert note_in(copied("without markers")) == "one"
+    lost, shortened, stray = copied("lost", part.name), copied("shortened"), copied("stray")
+    Path(str(shortened.path(NOTES)), part.name).write_bytes(part.read_bytes()[:-3])
+    shutil.copy(part, f"{stray.path(NOTES)}/part-again")
+    for folder in (lost, shortened, stray):
+        for attempt in (folder.read, folder.require, NamedInputs(spark, {}, folder).read):
+            with pytest.raises(ValueError, match="of release 1 is damaged"):
+                attempt(NOTES)
+    with pytest.raises(ValueError, match="is damaged"):
+        kind(spark, tmp_path).publish(lost)
+    lost.save(NOTES, notes(spark, "two"))
+    with pytest.raises(ValueError, match="of release 1 is damaged"):
+        lost.releases.roll_back()
+    assert note_in(lost) == "two"
+
+
+def test_a_release_that_records_no_extents_is_still_read(spark, tmp_path):
+    notes(spark, "old").write.parquet(str(tmp_path / "stored"))
+    entry = {"number": 1, "issued": 1, "previous": None, "tables": {"notes.parquet": "stored"}}
+    CommitLog(StoragePath(spark, tmp_path / "_releases")).commit(1, entry)
+    ParquetFolder(spark, tmp_path).save(TAGS, notes(spark, "new"))
+    assert [note_in(ParquetFolder(spark, tmp_path), layout) for layout in (NOTES, TAGS)] == ["old", "new"]
+
+
 def test_a_stopped_rerun_shows_all_old_tables_and_a_finished_one_all_new(spark, finished, copy, tmp_path, monkeypatch):
     old, cleaned = contents(copy), ParquetFolder(spark, tmp_path / "cleaned")
     feeds = finished.cleaned.read_all(schemas.CLEANED.values())
