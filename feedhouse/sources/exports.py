@@ -30,7 +30,7 @@ def audit_exports(spark: SparkSession, folder: str, columns: Sequence[str]) -> D
     `is_cut_off` says whether the file ends inside quotes. The fields of records are only counted, not parsed.
     """
     records, files = scan_csv(spark, folder, columns, latin1_fallback=True)
-    surplus = F.col("_width") - F.size("_header")
+    surplus = F.col("_surplus")
     sizes = {"records": F.count("*"), "short_records": F.count_if(surplus < 0), "long_records": F.count_if(surplus > 0)}
     counted = records.groupBy(F.col("_file").alias("file")).agg(
         *(size.alias(name) for name, size in sizes.items()),

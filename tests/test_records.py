@@ -124,6 +124,7 @@ def test_the_audit_counts_misfits_as_python_does(spark, tmp_path, settings, caps
     files = {
         "ragged.csv": f"{header}\n{ragged}".encode(),
         "sound.csv": f'{header}\n1,"a,b",,,\n'.encode(),
+        "wider.csv": f'{header},"extra, quoted"\n1,2,3,4,5,6\n'.encode(),
         "only_header.csv": b"address,caf\xe9",
         "cut_off.csv": f'{header}\n1,2,3,4,"five\n6,7'.encode(),
         "empty.csv": b"",
