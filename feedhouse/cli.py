@@ -40,6 +40,7 @@ from feedhouse.sources.folders import (
     open_folder,
 )
 from feedhouse.sources.rules import read_rules
+from feedhouse.sources.undeclared import infer_csv
 from feedhouse.streaming.base import LandingFolder, StreamingJob
 from feedhouse.streaming.labels import LabelAdmission
 from feedhouse.streaming.listings import RestaurantMatching
@@ -202,6 +203,13 @@ def import_exports(spark: SparkSession, args: Namespace) -> None:
     read_exports(spark, args.exports, LISTING_COLUMNS).write.parquet(args.output)
 
 
+def import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn CSV files with any columns into one new Parquet table, typed by all their values, and show why."""
+    table = infer_csv(spark, args.exports, dict(args.type), args.number_as, args.latin1)
+    table.rows.write.parquet(args.output)
+    return table.profile.orderBy("position")
+
+
 def check_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the CSV files that lack columns, end inside quotes, or have records that do not fit their header."""
     columns = LISTING_COLUMNS
@@ -253,11 +261,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
-def _named_path(argument: str) -> tuple[str, str]:
-    name, _, path = argument.partition("=")
-    if not path:
-        raise argparse.ArgumentTypeError(f"'{argument}' is not of the form TABLE=PATH")
-    return name, path
+def _named_value(argument: str) -> tuple[str, str]:
+    name, _, value = argument.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"'{argument}' is not of the form NAME=VALUE")
+    return name, value
 
 
 _STAGES = [stage for group in STAGE_GROUPS for stage in group]
@@ -267,10 +275,19 @@ _OPTIONS = {
     "--input": {
         "action": "append",
         "default": [],
-        "type": _named_path,
+        "type": _named_value,
         "metavar": "TABLE=PATH",
         "help": "a file or folder of any name for one input table; repeat it, and leave out folders that it replaces",
     },
+    "--type": {
+        "action": "append",
+        "default": [],
+        "type": _named_value,
+        "metavar": "COLUMN=TYPE",
+        "help": "a Spark type for one column, instead of the inferred one; repeat it for others",
+    },
+    "--number-as": {"help": "name of a new first column that numbers the records in file order"},
+    "--latin1": {"action": "store_true", "help": "read files that are not valid UTF-8 as Latin-1"},
     "--rules": {"help": "folder of known_districts and place_rules; by default those with the feeds, or built-in ones"},
     "--cleaned": {"required": True, "help": "folder of cleaned feeds, as Parquet or plain CSV"},
     "--warehouse": {"required": True, "help": "folder of warehouse tables"},
@@ -316,6 +333,7 @@ _COMMANDS = {
     refresh_prices: "--raw --input --output",
     refresh_history: "--raw --input --output",
     import_exports: "--exports --output",
+    import_csv: "--exports --output --type --number-as --latin1",
     check_csv: "--exports --feed --save",
     stream_reviews: "--landing --warehouse --as-of --output --every",
     stream_ratings: "--landing --as-of --output --every",

@@ -8,6 +8,7 @@ from feedhouse import schemas
 from feedhouse.concurrency import run_together
 from feedhouse.jobs import stages
 from feedhouse.operators import profiling
+from feedhouse.operators.column_types import profile_types
 from feedhouse.operators.joins import union_tagged
 from feedhouse.plans import matching, merging, validation
 from feedhouse.plans.views import WarehouseViews
@@ -27,6 +28,12 @@ def duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_key_profile(ParquetFolder(spark, data_dir).read_all(schemas.RAW_FEEDS))
 
 
+def feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type that holds each raw column, its values by kind, and the first record that makes it text."""
+    feeds = ParquetFolder(spark, data_dir).read_all(schemas.RAW_FEEDS)
+    return union_tagged({feed.name: profile_types(df, feed.columns[1:]) for feed, df in feeds.items()}, "table_name")
+
+
 def sample_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five raw dishes or reviews that fail each check, with the check's total."""
     raw = ParquetFolder(spark, data_dir)
