@@ -80,13 +80,15 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
-    """Print where the tables of a folder's current release are, and which subfolders are no longer needed."""
-    folder = open_folder(spark, args.folder).released()
+    """Print where the tables of a folder's release are, and which subfolders are superseded or never were released."""
+    folder = open_folder(spark, args.folder).released(args.release)
     print(f"release\t{folder.release.number}")
     for name, path in sorted(folder.release.tables.items()):
         print(f"{name}\t{folder.root / path}")
     for path in folder.releases.superseded_folders():
         print(f"superseded\t{folder.root / path}")
+    for path in folder.releases.unreleased_folders():
+        print(f"unreleased\t{folder.root / path}")
 
 
 def roll_back(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +131,8 @@ def verify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write, as Parquet, the inserts, updates and deletes that lead from one export to another."""
-    return write_changes(CsvFolder(spark, args.old), CsvFolder(spark, args.new), ParquetFolder(spark, args.output))
+    old = CsvFolder(spark, args.old).released(args.old_release)
+    return write_changes(old, CsvFolder(spark, args.new), ParquetFolder(spark, args.output))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -298,6 +301,8 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "when the reviews were crawled"},
     "--old": {"required": True, "help": "folder of the export that the database holds"},
+    "--old-release": {"type": int, "help": "the release of that export; its current one by default"},
+    "--release": {"type": int, "help": "the number of a release; the current one by default"},
     "--new": {"required": True, "help": "folder of the export that it should hold"},
     "--csv": {"action": "store_true", "help": "write plain CSV in feed order, without row_no, instead of Parquet"},
     "--parquet": {"action": "store_true", "help": "publish as Parquet instead of CSV"},
@@ -315,14 +320,14 @@ _COMMANDS = {
     merge: "--cleaned --input --output",
     run: "--cleaned --raw --input --output --parquet --resume --max-loss --stop-after",
     publish: "--raw --input --rules --as-of --output --parquet --resume --max-loss",
-    status: "folder",
+    status: "folder --release",
     roll_back: "folder",
     analyse: "--warehouse --output",
     derive: "tables --warehouse --output",
     export: "--warehouse --output",
     list_files: "folder",
     verify: "folder",
-    changes: "--old --new --output",
+    changes: "--old --old-release --new --output",
     quarantine: "--warehouse --output",
     enforce: "--warehouse",
     reconcile: "--warehouse --mapping",

@@ -90,10 +90,10 @@ class TableFolder(TableSource):
     def release(self) -> Release:
         return self._pinned or self.releases.current()
 
-    def released(self) -> Self:
-        """The folder with only the tables of its current release, whatever is published later. There must be one."""
+    def released(self, number: int | None = None) -> Self:
+        """The folder with only the tables of that release, or of the current one, whatever is published later."""
         pinned = copy.copy(self)
-        pinned._pinned = self.release
+        pinned._pinned = self.release if number is None else self.releases.numbered(number)
         if not pinned._pinned.number:
             raise FileNotFoundError(f"{self.root} holds no finished release.")
         return pinned

@@ -8,8 +8,9 @@ so that one which loses a file later cannot pass for a table with fewer rows.
 
 from __future__ import annotations
 
+import re
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from feedhouse.sources.commits import CommitLog
@@ -31,6 +32,8 @@ class Release(NamedTuple):
 
 
 _NOTHING_YET = Release(0, 0, None, {})
+# The names that writers give their drafts: that of a warehouse run, or any with a random ending.
+_DRAFT_NAME = re.compile(r"run-[0-9]{6}|.+-[0-9a-f]{32}")
 
 
 class Releases:
@@ -44,6 +47,13 @@ class Releases:
     def current(self) -> Release:
         return self._at(self._log.last_number())
 
+    def numbered(self, number: int) -> Release:
+        """The release of this number with its latest reports, also if it has been replaced or rolled back."""
+        for entry in range(self._log.last_number(), 0, -1):
+            if (release := self._at(entry)).number == number:
+                return release
+        raise FileNotFoundError(f"{self.root} has no release {number}.")
+
     def publish(self, tables: Mapping[str, StoragePath], based_on: Release | None = None) -> Release:
         """Make a new release with these tables and all others of the current one.
 
@@ -102,6 +112,22 @@ class Releases:
         current = self.current()
         return sorted(self.all_folders() - {*current.tables.values(), *self._at(current.previous).tables.values()})
 
+    def unreleased_folders(self) -> list[str]:
+        """The drafts that no release has named: their writer was killed, was held back, or is still at work.
+
+        Only subfolders with released tables are searched, so another job's output within this folder is never listed.
+        """
+        named = self.all_folders()
+
+        def within(way: str) -> Iterator[str]:
+            for name in (self.root / way).glob("[^_.]*"):
+                if any(path.startswith(f"{way}{name}/") for path in named):
+                    yield from within(f"{way}{name}/")
+                elif way + name not in named and _DRAFT_NAME.fullmatch(name):
+                    yield way + name
+
+        return list(within(""))
+
     def _at(self, entry: int | None) -> Release:
         return Release(**self._log.read(entry)) if entry else _NOTHING_YET
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from feedhouse import cli, schemas
 from feedhouse.jobs import reports as report
-from feedhouse.jobs.changes import write_changes
+from feedhouse.jobs.changes import changed_keys, write_changes
 from feedhouse.jobs.export import export_warehouse
 from feedhouse.jobs.journal import Journal
 from feedhouse.jobs.publish import release_summary
@@ -137,6 +137,43 @@ def test_rolling_back_restores_tables_reports_and_format_step_by_step(spark, tmp
     assert (folder.release.number, folder.releases.roll_back().number) == (4, 1)
 
 
+def test_any_release_can_be_read_by_its_number_but_not_revised(spark, tmp_path, capsys):
+    folder = CsvFolder(spark, tmp_path)
+    for note in ("one", "two", "three"):
+        folder.save(NOTES, notes(spark, note))
+        folder.subfolder("reports").save(TAGS, notes(spark, note))
+    folder.releases.roll_back()
+    for number, note in enumerate(("one", "two", "three"), start=1):
+        assert note_in(folder.released(number)) == note_in(folder.released(number).subfolder("reports"), TAGS) == note
+    cli.main(["status", str(tmp_path), "--release", "1"])
+    assert f"release\t1\nnotes.csv\t{folder.released(1).path(NOTES)}\n" in capsys.readouterr().out
+    for number in (0, 4):
+        with pytest.raises(FileNotFoundError, match=f"has no release {number}"):
+            folder.released(number)
+    with pytest.raises(ValueError, match="from release 1 to 2"):
+        folder.released(1).save(NOTES, notes(spark, "late"))
+    assert note_in(folder) == "two"
+
+
+def test_only_the_drafts_of_killed_writers_are_listed_as_unreleased(spark, tmp_path, monkeypatch, capsys):
+    folder, resumed = CsvFolder(spark, tmp_path), CsvFolder(spark, tmp_path / "run-000001")
+    with monkeypatch.context() as patch:
+        fail_on(patch, "tags", KeyboardInterrupt())
+        for target in (folder, folder.subfolder("reports"), resumed, CsvFolder(spark, tmp_path / "run-000002")):
+            with pytest.raises(KeyboardInterrupt):
+                target.save(TAGS, notes(spark, "lost"))
+    for target in (folder, folder.subfolder("reports"), resumed, CsvFolder(spark, tmp_path / "another job")):
+        target.save(NOTES, notes(spark, "kept"))
+    folder.publish(resumed)
+    (tmp_path / "delivered.csv").write_text("note\nkept\n")
+
+    cli.main(["status", str(tmp_path)])
+    shown = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    left = [path for way in ("", "reports/", "run-000001/") for path in tmp_path.glob(f"{way}tags.csv-*")]
+    assert len(left) == 3
+    assert {Path(path) for state, path in shown if state == "unreleased"} == {*left, tmp_path / "run-000002"}
+
+
 def test_a_release_whose_files_are_gone_is_not_restored(spark, tmp_path):
     folder = CsvFolder(spark, tmp_path / "whole")
     folder.save(NOTES, notes(spark, "one"))
@@ -212,6 +249,15 @@ def test_no_changes_are_derived_from_an_unfinished_export(spark, finished, tmp_p
     assert not output.root.exists()
 
 
+def test_changes_lead_from_an_earlier_release_of_an_export_to_its_current_one(spark, finished, tmp_path):
+    export, users = CsvFolder(spark, tmp_path / "export"), schemas.EXPORTED[schemas.USER]
+    export_warehouse(finished.output, export)
+    export.save(users, export.read(users).where("user_id != 'BU_8'"))
+    folders = ["--old", str(export.root), "--new", str(export.root), "--output", str(tmp_path / "changes")]
+    cli.main(["changes", *folders, "--old-release", "1"])
+    assert rows(changed_keys(ParquetFolder(spark, folders[-1]))) == [("User", "BU_8", "deleted", [])]
+
+
 def test_each_input_may_have_a_path_and_a_format_of_its_own(spark, finished, example_dir, tmp_path):
     paths = {
         layout.name: shutil.copy(f"{example_dir}/{layout.name}.parquet", tmp_path / f"feed {number}")
