@@ -42,9 +42,11 @@ def reconstruct_messages(events: DataFrame, section_turns: int = 256, busy_event
 
     Events may be stored in any order. Those with equal `seq` count in the order of `KINDS`, then of their texts, and a
     null `seq` comes first. An event that is logged twice counts once. Events of an unknown kind, and those of a message
-    that is not open, change nothing. A null role or text is empty, a null turn comes last, and a null id is an id like
-    any other. Other columns play no role, and an empty log gives no rows. A text may have any length, and the work
-    grows in proportion to its deltas. Sections of more than `busy_events` are thinned out first, with the same result.
+    that is not open, change no text; a regeneration rewinds its conversation even then.
+
+    A null role or text is empty, a null turn comes last, and a null id is an id like any other. Other columns play no
+    role, and an empty log gives no rows. A text may have any length, and the work grows in proportion to its deltas.
+    Sections of more than `busy_events` are thinned out first, with the same result.
     """
     turn, kind = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST)), F.col("kind")
     section = F.call_function("div", turn, F.lit(section_turns))
