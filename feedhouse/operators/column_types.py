@@ -28,7 +28,7 @@ def profile_types(df: DataFrame, columns: Sequence[str], row_no: str = "row_no")
     Outer white space is ignored. `integers` may end in '.0', and `long_integers` are those that only a bigint holds
     exactly. Digits with a leading zero, or too many for a bigint, are `texts`; `first_text` is the lowest `row_no` of
     any text. The type is the first of boolean, bigint, double and string that holds every value. A column without
-    values is a string, also in an empty table.
+    values is a string, also in an empty table. `decimals` count as held by their nearest double.
 
     The table is read once, and each task shuffles at most one row per column and kind.
     """
