@@ -2,6 +2,7 @@
 
 Comparing restaurants pair by pair would be quadratic in the visits of a busy account. Instead, users and restaurants
 are sorted into taste groups by label propagation (Raghavan et al. 2007), in which every pass is linear in the visits.
+Every table here grows with the users or the restaurants, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.concurrency import run_together
 from feedhouse.learning.evaluation import Predictions, Quality, is_held_out, measure
-from feedhouse.operators.joins import drop_orphans, skew_join, union_all
+from feedhouse.operators.joins import drop_orphans, never_broadcast, shuffle_join, union_all
 from feedhouse.operators.numbering import number_rows
 from feedhouse.operators.ranking import top_k_per_group
 from feedhouse.sources.scratch import materialize
@@ -30,7 +31,7 @@ def recommend_restaurants(restaurants: DataFrame, reviews: DataFrame, k: int = L
     follow, so a list is short only if the user has been everywhere else.
     """
     visits = reviews.groupBy(*_VISIT).agg(is_held_out(F.min("row_no")).alias("held_out"))
-    visits = materialize(drop_orphans(visits, restaurants, "restaurant_id"))
+    visits = materialize(drop_orphans(visits, never_broadcast(restaurants), "restaurant_id"))
     training = visits.where("NOT held_out").select(*_VISIT)
     active = training.groupBy("user_id").agg(F.count("*").alias("visits")).where(F.col("visits") >= ACTIVE_FROM_VISITS)
     active = materialize(active)
@@ -46,7 +47,8 @@ def recommend_restaurants(restaurants: DataFrame, reviews: DataFrame, k: int = L
     merits = candidates.groupBy(*_VISIT, "place").agg(F.max("fans").alias("fans"))
     best = top_k_per_group(merits, ["user_id"], _by_merit(), k)
     rows = materialize(best.select("user_id", "rank", "restaurant_id"))
-    return Predictions(rows, _hit_rates(drop_orphans(visits.where("held_out"), active, "user_id"), rows, popular))
+    tested = drop_orphans(visits.where("held_out"), never_broadcast(active), "user_id")
+    return Predictions(rows, _hit_rates(tested, rows, popular))
 
 
 def _by_merit() -> list[Column]:
@@ -56,10 +58,10 @@ def _by_merit() -> list[Column]:
 def _group_favourites(visits: DataFrame, users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """The best unvisited favourites of each user's taste group, with their `fans` in it and their chart `place`."""
     groups = _taste_groups(visits)
-    fans = skew_join(visits, groups, "user_id").groupBy("group", "restaurant_id").agg(F.count("*").alias("fans"))
-    ranking = number_rows(skew_join(fans, chart, "restaurant_id"), ["group", *_by_merit()], "position")
+    fans = shuffle_join(visits, groups, "user_id").groupBy("group", "restaurant_id").agg(F.count("*").alias("fans"))
+    ranking = number_rows(shuffle_join(fans, chart, "restaurant_id"), ["group", *_by_merit()], "position")
     tops = ranking.groupBy("group").agg(F.min("position").alias("top"))
-    members = materialize(skew_join(users.join(groups, "user_id"), tops, "group"))
+    members = materialize(shuffle_join(users.join(never_broadcast(groups), "user_id"), tops, "group"))
     return _first_unvisited(visits, members, ranking, k).select(*_VISIT, "fans", "place")
 
 
@@ -73,9 +75,9 @@ def _taste_groups(visits: DataFrame) -> DataFrame:
     say = (1e6 / F.sqrt(F.sum("count"))).cast("bigint").alias("say")
     users = visits.groupBy("user_id").agg(F.min(F.xxhash64("restaurant_id")).alias("group"))
     for _ in range(_PASSES):
-        guests = skew_join(visits, users, "user_id").groupBy("restaurant_id", "group").count()
+        guests = shuffle_join(visits, users, "user_id").groupBy("restaurant_id", "group").count()
         places = guests.groupBy("restaurant_id").agg(elected("count"), say)
-        votes = skew_join(visits, places, "restaurant_id").groupBy("user_id", "group").agg(F.sum("say").alias("say"))
+        votes = shuffle_join(visits, places, "restaurant_id").groupBy("user_id", "group").agg(F.sum("say").alias("say"))
         users = materialize(votes.groupBy("user_id").agg(elected("say")), replacing=users)
     return users
 
@@ -94,17 +96,19 @@ def _first_unvisited(visits: DataFrame, users: DataFrame, ranking: DataFrame, k:
     plus `k`. So only a few positions are looked up per visit, even for a user who has been nearly everywhere.
     """
     position, seat = F.col("position"), ["user_id", "group", "position"]
-    visited = skew_join(skew_join(visits, users, "user_id"), ranking, ["group", "restaurant_id"])
+    visited = shuffle_join(shuffle_join(visits, users, "user_id"), ranking, ["group", "restaurant_id"])
     visited = visited.where(position < F.col("top") + F.col("visits") + k).select(*seat)
     anchors = visited.union(users.withColumn("position", F.col("top") - 1).select(*seat))
     below = anchors.withColumn("position", F.explode(F.sequence(position + 1, position + k)))
-    unvisited = top_k_per_group(below.subtract(visited), ["user_id"], ["position"], k)
-    return skew_join(unvisited, ranking, ["group", "position"])
+    seats = union_all([below, visited.withColumn("taken", F.lit(True))]).groupBy(*seat)
+    free = seats.agg(F.bool_or("taken").alias("taken")).where("taken IS NULL").select(*seat)
+    unvisited = top_k_per_group(free, ["user_id"], ["position"], k)
+    return shuffle_join(unvisited, ranking, ["group", "position"])
 
 
 def _hit_rates(held_out: DataFrame, recommended: DataFrame, popular: DataFrame) -> Quality:
     """The share of tested users whose list holds one of their held-out restaurants."""
     for name, lists in (("by_model", recommended), ("by_popularity", popular)):
-        held_out = held_out.join(lists.select(*_VISIT, F.lit(1).alias(name)), _VISIT, "left")
+        held_out = held_out.join(never_broadcast(lists.select(*_VISIT, F.lit(1).alias(name))), _VISIT, "left")
     users = held_out.fillna(0).groupBy("user_id").max("by_model", "by_popularity").toDF("user_id", "hit", "popular_hit")
     return measure("recommendations", "hit_rate", users, F.avg("hit"), F.avg("popular_hit"))
