@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.text import words
 from feedhouse.learning.cues import learn_cues
 from feedhouse.learning.evaluation import Predictions, is_held_out, measure
-from feedhouse.operators.joins import skew_join
+from feedhouse.operators.joins import never_broadcast, skew_join
 from feedhouse.sources.scratch import materialize
 
 
@@ -20,14 +20,14 @@ def predict_review_aspects(reviews: DataFrame, labels: DataFrame) -> Predictions
     """
     truth = labels.dropna(subset="label").groupBy("rating_id").agg(F.collect_set("label").alias("labels"))
     texts = reviews.select("rating_id", is_held_out(F.col("row_no")).alias("held_out"), "feedback")
-    cases = materialize(texts.join(truth, "rating_id", "left"))
+    cases = materialize(texts.join(never_broadcast(truth), "rating_id", "left"))
     training = cases.where("labels IS NOT NULL AND NOT held_out")
     cues = learn_cues(training.withColumns({"terms": words("feedback"), "copies": F.lit(1)}))
 
     hits = skew_join(cases.select("rating_id", F.explode(words("feedback")).alias("term")), cues.table, "term")
     strongest = hits.groupBy("rating_id", "label").agg(F.max("confidence").alias("confidence"))
     options = strongest.groupBy("rating_id").agg(F.collect_list(F.struct("confidence", "label")).alias("options"))
-    scored = materialize(cases.drop("feedback").join(options, "rating_id", "left"))
+    scored = materialize(cases.drop("feedback").join(never_broadcast(options), "rating_id", "left"))
 
     threshold = _best_threshold(scored.where("labels IS NOT NULL AND NOT held_out"))
     likeliest = F.array_max("options")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.text import words_and_pairs
 from feedhouse.learning.cues import learn_cues
 from feedhouse.learning.evaluation import Predictions, is_held_out, measure
-from feedhouse.operators.joins import skew_join, union_all
+from feedhouse.operators.joins import never_broadcast, shuffle_join, skew_join, union_all
 from feedhouse.plans.constraints import DEFAULT_FOOD_TYPE
 from feedhouse.sources.scratch import materialize
 
@@ -27,14 +27,14 @@ def predict_food_types(restaurants: DataFrame, dishes: DataFrame) -> Predictions
     texts = materialize(union_all([names, dishes.selectExpr("restaurant_id", "item_name AS text")]))
 
     training = cases.where(typed & ~F.col("held_out"))
-    per_text = skew_join(texts, training, "restaurant_id").groupBy("text", "food_type_id")
+    per_text = shuffle_join(texts, training, "restaurant_id").groupBy("text", "food_type_id")
     examples = per_text.agg(F.count("*").alias("copies"))
     cues = learn_cues(examples.withColumns({"terms": words_and_pairs("text"), "labels": F.array("food_type_id")}))
 
     commonest = training.groupBy("food_type_id").count().orderBy(F.desc("count"), "food_type_id").first()
     fallback = F.lit(commonest.food_type_id if commonest else None).cast("bigint")
     predicted = F.coalesce("winner", fallback).alias("predicted_type_id")
-    elected = cases.join(_elect(texts, cues.table), "restaurant_id", "left")
+    elected = cases.join(never_broadcast(_elect(texts, cues.table)), "restaurant_id", "left")
     rows = materialize(elected.select("restaurant_id", "food_type_id", "held_out", predicted))
 
     hits = ((F.col("food_type_id") == guess).cast("int") for guess in (F.col("predicted_type_id"), fallback))
@@ -46,5 +46,5 @@ def _elect(texts: DataFrame, cues: DataFrame) -> DataFrame:
     strongest = skew_join(terms, cues, "term").groupBy("text").agg(F.max(F.struct("confidence", "label")).alias("cue"))
     # Whole numbers add up to the same total in any order, so ties fall the same way in every run.
     ballots = strongest.selectExpr("text", "cue.label", "bigint(1e6 * cue.confidence * cue.confidence) AS weight")
-    votes = skew_join(texts, ballots, "text").groupBy("restaurant_id", "label").agg(F.sum("weight").alias("votes"))
+    votes = shuffle_join(texts, ballots, "text").groupBy("restaurant_id", "label").agg(F.sum("weight").alias("votes"))
     return votes.groupBy("restaurant_id").agg(F.max(F.struct("votes", "label")).label.alias("winner"))

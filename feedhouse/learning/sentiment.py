@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import words_and_pairs
 from feedhouse.learning.evaluation import Predictions, is_held_out, measure
+from feedhouse.operators.joins import never_broadcast
 from feedhouse.sources.scratch import materialize
 
 # Hashing fixes the size of the model, whatever the size of the vocabulary.
@@ -25,7 +26,7 @@ def predict_review_sentiment(reviews: DataFrame, labels: DataFrame) -> Predictio
     """
     scores = labels.groupBy("rating_id").agg(F.avg("rating_label").alias("known_score"))
     texts = reviews.select("rating_id", is_held_out(F.col("row_no")).alias("held_out"), "feedback")
-    cases = materialize(texts.join(scores, "rating_id", "left"))
+    cases = materialize(texts.join(never_broadcast(scores), "rating_id", "left"))
     training = cases.where("known_score IS NOT NULL AND NOT held_out")
     size, lowest, mean, highest = training.agg(*(f("known_score") for f in (F.count, F.min, F.avg, F.max))).first()
 

@@ -2,7 +2,7 @@
 
 import re
 
-from feedhouse.learning import recommendations
+from feedhouse.learning import aspects, food_types, recommendations, sentiment
 from tests.compare import initial_plan
 
 
@@ -32,3 +32,16 @@ def test_recommending_broadcasts_nothing(spark, monkeypatch):
         assert recommendations.recommend_restaurants(restaurants, reviews).rows.count() == 310
 
     assert broadcast_keys(monkeypatch, recommendations, recommend) == set()
+
+
+def test_the_other_models_broadcast_no_table_of_reviews_restaurants_or_dishes(spark, monkeypatch):
+    cases = spark.range(60).selectExpr("id AS row_no", "string(id) AS id", "id % 2 AS kind")
+    cases = cases.selectExpr("*", "if(kind = 0, 'phở ngon', 'trà nhạt') AS text")
+    reviews = cases.selectExpr("row_no", "id AS rating_id", "text AS feedback")
+    labels = cases.selectExpr("id AS rating_id", "string(kind) AS label", "double(kind) AS rating_label")
+    places = cases.selectExpr("row_no", "id AS restaurant_id", "text AS restaurant_name", "kind + 2 AS food_type_id")
+    dishes = cases.selectExpr("id AS restaurant_id", "text AS item_name")
+    keys = broadcast_keys(monkeypatch, aspects, lambda: aspects.predict_review_aspects(reviews, labels))
+    keys |= broadcast_keys(monkeypatch, sentiment, lambda: sentiment.predict_review_sentiment(reviews, labels))
+    keys |= broadcast_keys(monkeypatch, food_types, lambda: food_types.predict_food_types(places, dishes))
+    assert not keys & {"rating_id", "restaurant_id", "text"}
