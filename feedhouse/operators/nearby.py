@@ -1,9 +1,10 @@
 """An exact search for points that are close both on the globe and in the spelling of their names.
 
-Points meet in the cubes of a grid through the globe. That alone would compare all with all in a mall or at a default
-position, so two kinds of crowding get further treatment:
+Points meet in the cubes of a grid through the globe, where a 64-bit sketch of each name rules out most pairs at once.
+That alone would compare all with all in a mall or at a default position, so two kinds of crowding get further
+treatment:
 
-- Where a cube holds many names, a probe meets only those that share a signature with its own.
+- Where a cube holds thousands of names, a probe meets only those that share a signature with its own.
 - Where a cube holds many targets of one name, one of them stands in for the rest. Only the probes that meet it look
   closer, through ever smaller cubes, and only into those that can still hold their nearest target.
 """
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.geo import cartesian_m, haversine_m
-from feedhouse.operators.joins import flag_references, skew_join, union_all
+from feedhouse.operators.joins import flag_references, shuffle_join, skew_join, union_all
 from feedhouse.operators.ranking import keep_first
 from feedhouse.sources.scratch import materialize
 
 # With cubes this many radii wide, the surroundings of a point touch about three of them.
 _CUBE_WIDTH_IN_RADII = 4
-_CROWDED_ABOVE = 64
+_PACKED_ABOVE = 64
+# Signatures shuffle a point dozens of times, which takes about as long as comparing this many sketches.
+_CROWDED_ABOVE = 8192
 # Each closer look makes the cubes this many times narrower, for as long as one holds more than a few namesakes.
 _ZOOM = 4
 _ZOOM_ABOVE = 4
@@ -44,7 +47,7 @@ def nearest_namesakes(probes: DataFrame, targets: DataFrame, radius_m: float, ma
     """
     width = radius_m * _CUBE_WIDTH_IN_RADII
     distinct_targets = targets.groupBy("name", "latitude", "longitude").agg(F.min("id").alias("id"))
-    targets = _with_stand_ins(distinct_targets, width, _CROWDED_ABOVE)
+    targets = _with_stand_ins(distinct_targets, width, _PACKED_ABOVE)
     pairs = _meet_by_name(_with_cubes(probes, radius_m + _MILLIMETRE, width), _shown(targets), max_edits)
     pairs = pairs.withColumn("to_beat", F.lit(float(radius_m)))
 
@@ -87,15 +90,31 @@ def _as(role: str, points: DataFrame, *other_columns: str) -> DataFrame:
 
 
 def _meet_by_name(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
-    crowded = targets.groupBy("cube").count().where(F.col("count") > _CROWDED_ABOVE)
-    probes, targets = (
-        _with_signatures(flag_references(points, crowded, "cube", "crowded"), max_edits) for points in (probes, targets)
-    )
+    if max_edits:
+        crowded = materialize(targets.groupBy("cube").count().where(F.col("count") > _CROWDED_ABOVE))
+        flagged = (flag_references(points, crowded, "cube", "crowded") for points in (probes, targets))
+        probes, targets = (_with_signatures(points.withColumn("sketch", _sketch()), max_edits) for points in flagged)
+    else:
+        probes, targets = (points.withColumn("block", F.xxhash64("cube", "name")) for points in (probes, targets))
+    probe_sketch, target_sketch = (f"{'sketch' if max_edits else '0'} AS {role}_sketch" for role in ("probe", "target"))
+    targets = _as("target", targets, "block", "cube", "stand_in", target_sketch)
     # Spark's size estimate overlooks that signatures multiply rows, so it must not be allowed to broadcast them.
-    targets = _as("target", targets, "block", "cube", "stand_in").hint("merge")
-    met = skew_join(_as("probe", probes, "block"), targets, "block")
-    edits = F.levenshtein("probe_name", "target_name", max_edits)
-    return _measure(met.withColumn("name_edits", edits).where("name_edits >= 0").drop("block").distinct())
+    met = shuffle_join(_as("probe", probes, "block", probe_sketch), targets, "block")
+    alike = met.where(f"bit_count(probe_sketch ^ target_sketch) <= {4 * max_edits}")
+    close = alike.withColumn("name_edits", F.levenshtein("probe_name", "target_name", max_edits))
+    return _measure(close.where("name_edits >= 0").drop("block", "probe_sketch", "target_sketch").distinct())
+
+
+def _sketch() -> Column:
+    """One of 64 bits for every two neighbouring characters of the name.
+
+    An edit ends at most two such neighbourhoods and begins at most two, so it changes at most four bits.
+    """
+
+    def add(bits: Column, neighbours: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(neighbours), 64)))
+
+    return F.aggregate(F.regexp_extract_all("name", F.lit("(?s)(?=(..)).")), F.lit(0).cast("bigint"), add)
 
 
 def _with_signatures(points: DataFrame, max_edits: int) -> DataFrame:
