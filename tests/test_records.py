@@ -142,3 +142,18 @@ def test_the_audit_of_a_feed_misses_only_required_columns(spark, tmp_path, capsy
     write_files(tmp_path, {"menus.csv": b"dish_id,dish_name,restaurant_id,dish_type_id,dish_type_name\n"})
     cli.main(["check-csv", "--exports", str(tmp_path), "--feed", "secondary_dishes"])
     assert "[price]" in capsys.readouterr().out
+
+
+def test_of_a_block_with_quoted_line_breaks_only_those_records_are_shuffled(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.execution.arrow.maxRecordsPerBatch": "101"})
+    draw = random.Random(0)
+    notes = [draw.randbytes(20).hex() + ("\n\nmore" if number % 50 == 0 else "") for number in range(40_000)]
+    content = csv_file([(note,) for note in notes])
+    write_files(tmp_path, {"notes.csv": content})
+    found = []
+
+    def read() -> None:
+        found.extend(rows(split_records(spark, str(tmp_path)), "block", "number", "text"))
+
+    assert shuffled_bytes(spark, read) < len(content) / 10
+    assert [text.strip('"') for _, _, text in found] == notes
