@@ -13,7 +13,8 @@ from feedhouse import schemas
 from feedhouse.concurrency import run_together
 from feedhouse.jobs import reports as report
 from feedhouse.operators import profiling
-from feedhouse.operators.joins import skew_join, union_tagged
+from feedhouse.operators.joins import shuffle_join, skew_join, union_all, union_tagged
+from feedhouse.operators.sieve import sift, unknown_keys
 from feedhouse.plans import constraints
 from feedhouse.schemas import Table
 from feedhouse.sources.folders import TableFolder
@@ -23,6 +24,9 @@ _PARENTS = {
     table: [reference.parent for reference in schemas.FOREIGN_KEYS if reference.child == table]
     for table in schemas.EXPORTED
 }
+# The tables that hold most of the text, and the parents that have too many keys to be broadcast.
+_WIDE_CHILDREN = (schemas.FINAL_DISH, schemas.FINAL_REVIEW)
+_LARGE_PARENTS = (schemas.FINAL_RESTAURANT, schemas.USER, schemas.FINAL_REVIEW)
 
 
 def enforce_foreign_keys(warehouse: TableFolder, output: TableFolder) -> DataFrame:
@@ -59,9 +63,20 @@ def enforce_foreign_keys(warehouse: TableFolder, output: TableFolder) -> DataFra
 
 
 def _judge(table: Table, rows: DataFrame, judged: Mapping[Table, DataFrame]) -> DataFrame:
-    """Add `broken`, the list of the row's references that have no kept parent, and its own key as `child_id`."""
+    """Add `broken`, the list of the row's references that have no kept parent, and to such rows a `child_id`.
+
+    A dish or review whose keys show it to be sound is neither shuffled nor stored again.
+    """
     if not _PARENTS[table]:
         return rows.withColumn("broken", F.array())
+    if table not in _WIDE_CHILDREN:
+        return _look_up_parents(table, rows, judged)
+    lost = (unknown_keys(rows, judged[parent].where("size(broken) = 0"), parent.key) for parent in _PARENTS[table])
+    doubtful, sound = sift(rows, *lost)
+    return union_all([_look_up_parents(table, doubtful, judged), sound.withColumn("broken", F.array())])
+
+
+def _look_up_parents(table: Table, rows: DataFrame, judged: Mapping[Table, DataFrame]) -> DataFrame:
     if table == schemas.FEEDBACK_LABEL:
         rows = constraints.number_labels(rows, "child_id")
     rows = rows.withColumn("child_id", F.col(table.key or "child_id").cast("string"))
@@ -70,7 +85,8 @@ def _judge(table: Table, rows: DataFrame, judged: Mapping[Table, DataFrame]) ->
     for parent in _PARENTS[table]:
         is_kept = f"{parent.name}_is_kept"
         fates = judged[parent].groupBy(parent.key).agg(F.bool_or(F.size("broken") == 0).alias(is_kept))
-        rows = skew_join(rows, fates, parent.key, "left")
+        join = shuffle_join if parent in _LARGE_PARENTS else skew_join
+        rows = join(rows, fates, parent.key, "left")
         cause = F.when(F.isnull(is_kept), "missing").when(~F.col(is_kept), "quarantined")
         reference = F.lit(parent.name).alias("parent_table"), F.col(parent.key).cast("string").alias("parent_id")
         findings.append(F.when(cause.isNotNull(), F.struct(*reference, cause.alias("cause"))))
