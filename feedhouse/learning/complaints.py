@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedhouse.concurrency import run_together
 from feedhouse.functions.text import words, words_and_pairs
 from feedhouse.operators.joins import skew_join, union_all
+from feedhouse.operators.phrase_counts import phrase_counts
 from feedhouse.operators.ranking import top_k, top_k_per_group
 from feedhouse.sources.scratch import materialize
 
@@ -71,8 +72,7 @@ def _telling_phrases(rated: DataFrame) -> DataFrame:
     """Words and pairs that multiply the odds of a poor rating, with the number of poor reviews that mention them."""
     poor, other = F.count_if("poor"), F.count_if(~F.col("poor"))
     usual_odds = rated.agg(poor / (other + 1)).scalar()
-    uses = rated.select("poor", F.explode(words_and_pairs("feedback")).alias("phrase"))
-    counts = uses.groupBy("phrase").agg(poor.alias("mentions"), other.alias("others"))
+    counts = phrase_counts(rated, "feedback", "poor").toDF("phrase", "mentions", "others")
     # Each phrase starts with some imaginary uses at the usual odds, so that a rare one does not pass by luck.
     cautious_odds = (F.col("mentions") + usual_odds * _PRIOR_USES) / (F.col("others") + _PRIOR_USES)
     telling = (F.col("mentions") > 0) & (cautious_odds >= usual_odds * _MIN_ODDS_RATIO)
