@@ -8,11 +8,11 @@ neighbours that are nearer than anything in the second (Gray and Moore, "N-Body
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedhouse.functions.geo import cartesian_m, haversine_m
-from feedhouse.operators.joins import skew_join
+from feedhouse.operators.joins import never_broadcast, skew_join
 from feedhouse.operators.nearby import nearest_first
 from feedhouse.operators.ranking import top_k_per_group
 from feedhouse.sources.scratch import materialize
@@ -76,24 +76,32 @@ def _cells(places: DataFrame, parent: Column, cell: Column) -> DataFrame:
 
 
 def _refine(pairs: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
-    """Replace both sides of each pair by their cells, and keep the pairs that can hold a nearest point."""
-    # Spark's size estimate overlooks that this multiplies rows, so the pairs are spread first and never broadcast.
-    for role in ("target", "probe"):
-        parts = cells.selectExpr(f"parent AS {role}", f"cell AS {role}_cell", f"box AS {role}_box")
-        pairs = pairs.join(parts.hint("shuffle_hash"), role)
-
-    def gaps(axis: str) -> tuple[Column, Column]:
-        probe, target = F.col("probe_box"), F.col("target_box")
+    """Replace both sides of each pair by their cells, and keep the pairs that can hold a nearest point.
+
+    Each probe cell is judged in one row, against the list of its parent's target cells. So the pairs of cells, which
+    are hundreds of times as many as those that are kept, are never sorted or held together.
+    """
+
+    def parts(role: str) -> DataFrame:
+        # Spark's size estimate overlooks that this multiplies rows, so the pairs are spread first.
+        return never_broadcast(cells.selectExpr(f"parent AS {role}", "cell", "box"))
+
+    offered = pairs.join(parts("target"), "target").repartition("probe")
+    rivals = offered.groupBy("probe").agg(F.collect_list(F.struct("cell", "box")).alias("rivals"))
+
+    def gaps(rival: Column, axis: str) -> tuple[Column, Column]:
+        probe, target = F.col("box"), rival["box"]
         return probe[f"min_{axis}"] - target[f"max_{axis}"], target[f"min_{axis}"] - probe[f"max_{axis}"]
 
-    at_best = F.sqrt(sum(F.greatest(*gaps(axis), F.lit(0.0)) ** 2 for axis in "xyz"))
-    at_worst = F.sqrt(sum(F.least(*gaps(axis)) ** 2 for axis in "xyz"))
-    measured = pairs.select(
-        "probe", "probe_cell", "target_cell", "target_box.points", at_best.alias("at_best"), at_worst.alias("at_worst")
-    )
-    rivals = Window.partitionBy("probe", "probe_cell")
-    is_enough = F.sum("points").over(rivals.orderBy("at_worst")) >= wanted
-    bounded = measured.withColumn("sure", F.when(is_enough, F.col("at_worst")))
-    bounded = bounded.withColumn("sure", F.min("sure").over(rivals))
-    hopeful = F.isnull("sure") | (F.col("at_best") <= F.col("sure") + 2 * _MILLIMETRE)
-    return bounded.where(hopeful).selectExpr("probe_cell AS probe", "target_cell AS target")
+    def reach(rival: Column) -> Column:
+        at_worst = F.sqrt(sum(F.least(*gaps(rival, axis)) ** 2 for axis in "xyz"))
+        return F.array_repeat(at_worst, F.least(rival["box"]["points"], F.lit(wanted)).cast("int"))
+
+    def is_hopeful(rival: Column) -> Column:
+        at_best = F.sqrt(sum(F.greatest(*gaps(rival, axis), F.lit(0.0)) ** 2 for axis in "xyz"))
+        return F.isnull("sure") | (at_best <= F.col("sure") + 2 * _MILLIMETRE)
+
+    # Within this distance there are surely enough points. It is null if all rivals together have too few.
+    sure = F.get(F.sort_array(F.flatten(F.transform("rivals", reach))), wanted - 1)
+    judged = parts("probe").join(rivals, "probe").withColumn("sure", sure)
+    return judged.select(F.col("cell").alias("probe"), F.explode(F.filter("rivals", is_hopeful).cell).alias("target"))

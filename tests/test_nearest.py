@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 
 import pytest
 
 from feedhouse.operators.nearest import nearest_points
 from feedhouse.queries import analysis, matching, sql
-from tests.compare import assert_matches_sql, rows, shuffled_bytes, table
+from tests.compare import assert_matches_sql, initial_plan, rows, shuffled_bytes, table
 from tests.crawls import listing, write_crawl
 
 POINTS = "id string, group bigint, latitude double, longitude double"
@@ -78,3 +79,10 @@ def test_a_master_record_takes_each_value_from_the_first_listing_that_has_it(spa
         ("B_1", " Phở Hòa", "1 A", 10.7, 106.6, 3.5, 1, 1, 7, ["B_1", "F_10", "F_9"]),
         ("F_8", None, None, None, None, None, 1, 1, 1, ["F_8"]),
     ]
+
+
+def test_pairs_of_cells_are_judged_without_being_sorted(spark):
+    points = spark.range(5000).selectExpr("id", "2", "rand(1) / 10 + 10.7", "rand(99) / 10 + 106.6")
+    found = nearest_points(points.toDF("id", "group", "latitude", "longitude"), 5)
+    assert not re.search(r"(Sort|Window) \[.*at_worst", initial_plan(found))
+    assert found.count() == 25_000
