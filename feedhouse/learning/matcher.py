@@ -26,7 +26,7 @@ from feedhouse.operators.joins import skew_join, union_all
 from feedhouse.operators.nearby import nearest_namesakes
 from feedhouse.operators.ranking import keep_first
 from feedhouse.plans.linkage import NEAR_MISS_EDITS, has_usable_position
-from feedhouse.platforms import PLATFORMS
+from feedhouse.platforms import PRIMARY, SECONDARY
 from feedhouse.sources.scratch import materialize
 
 _PAIR = ["secondary_id", "primary_id"]
@@ -55,7 +55,9 @@ def learned_matches(listings: DataFrame, menu_items: DataFrame, mapping: DataFra
     missed. `probability` is that of being the same restaurant, and `relation` the likeliest of 'same', 'branch',
     'neighbour' and 'unrelated'. The four comparisons are null where a side lacks the data.
     """
-    items = materialize(menu_items)
+    # Stored menu by menu. Scattered dishes would each be shuffled with a sketch of their own, far larger than a name.
+    by_menu = menu_items.hint("rebalance", F.col("restaurant_id")).sortWithinPartitions("restaurant_id")
+    items = materialize(by_menu)
     profiles = materialize(_profiles(listings, items))
     proposed, exact = _propose(profiles), mapping.select(*_PAIR, "matched_on")
     pairs = materialize(union_all([proposed, exact]).groupBy(*_PAIR).agg(F.max("matched_on").alias("matched_on")))
@@ -90,13 +92,18 @@ def _profiles(listings: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _sides(rows: DataFrame) -> dict[str, DataFrame]:
+    """For each column of a pair, the rows of the feed that it refers to."""
+    return {side: rows.where(F.col("feed") == platform.name) for side, platform in zip(_PAIR, (SECONDARY, PRIMARY))}
+
+
 def _propose(profiles: DataFrame) -> DataFrame:
     """Pairs worth comparing: near namesakes, and for each trait of a secondary restaurant a primary one that has it.
 
     A chain or a mall gives one trait to many restaurants. Pairing them all would be quadratic, so such a trait
     proposes its first owner and the nearest one in the neighbourhood.
     """
-    primary, secondary = (profiles.where(F.col("feed") == platform.name) for platform in PLATFORMS)
+    secondary, primary = _sides(profiles).values()
     owned, sought = _traits(primary), _traits(secondary)
     owners = materialize(owned.groupBy("trait").agg(F.min("id").alias("owner"), F.count("*").alias("owners")))
     first_owners = skew_join(sought, owners, "trait").select("id", "owner")
@@ -130,13 +137,15 @@ def _traits(profiles: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame, items: DataFrame) -> DataFrame:
-    secondary_items, primary_items = (items.selectExpr(f"restaurant_id AS {side}", "dish_name") for side in _PAIR)
+    secondary_items, primary_items = (
+        own.selectExpr(f"restaurant_id AS {side}", "dish_name") for side, own in _sides(items).items()
+    )
     offered = skew_join(pairs, secondary_items, "secondary_id")
     shared = skew_join(offered, primary_items, ["primary_id", "dish_name"]).groupBy(*_PAIR).count()
     compared = pairs.join(shared, _PAIR, "left").fillna(0, "count")
-    for side, short in zip(_PAIR, "sp"):
+    for (side, own), short in zip(_sides(profiles).items(), "sp"):
         traits = F.struct("name", "address", "latitude", "longitude", "dishes").alias(short)
-        compared = skew_join(compared, profiles.select(F.col("id").alias(side), traits), side)
+        compared = skew_join(compared, own.select(F.col("id").alias(side), traits), side)
     return compared.select(
         *pairs.columns,
         _text_similarity(F.col("s.name"), F.col("p.name")).alias("name_similarity"),

@@ -4,7 +4,8 @@ Points meet in the cubes of a grid through the globe, where a 64-bit sketch of e
 That alone would compare all with all in a mall or at a default position, so two kinds of crowding get further
 treatment:
 
-- Where a cube holds thousands of names, a probe meets only those that share a signature with its own.
+- Where a cube holds thousands of names, a probe meets only those that share a signature with its own. The fuller
+  the cube, the more telling its signatures, and the more of them a name has.
 - Where a cube holds many targets of one name, one of them stands in for the rest. Only the probes that meet it look
   closer, through ever smaller cubes, and only into those that can still hold their nearest target.
 """
@@ -17,15 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.geo import cartesian_m, haversine_m
-from feedhouse.operators.joins import flag_references, shuffle_join, skew_join, union_all
+from feedhouse.operators.joins import shuffle_join, skew_join, union_all
 from feedhouse.operators.ranking import keep_first
 from feedhouse.sources.scratch import materialize
 
 # With cubes this many radii wide, the surroundings of a point touch about three of them.
 _CUBE_WIDTH_IN_RADII = 4
 _PACKED_ABOVE = 64
-# Signatures shuffle a point dozens of times, which takes about as long as comparing this many sketches.
+# Signatures shuffle a point many times, which is not worth it for comparing no more than this many sketches.
 _CROWDED_ABOVE = 8192
+# Signatures keep one more class of characters whenever a cube is this many times fuller.
+_CROWDING_STEP = 4
 # Each closer look makes the cubes this many times narrower, for as long as one holds more than a few namesakes.
 _ZOOM = 4
 _ZOOM_ABOVE = 4
@@ -91,9 +94,9 @@ def _as(role: str, points: DataFrame, *other_columns: str) -> DataFrame:
 
 def _meet_by_name(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
     if max_edits:
-        crowded = materialize(targets.groupBy("cube").count().where(F.col("count") > _CROWDED_ABOVE))
-        flagged = (flag_references(points, crowded, "cube", "crowded") for points in (probes, targets))
-        probes, targets = (_with_signatures(points.withColumn("sketch", _sketch()), max_edits) for points in flagged)
+        crowded = materialize(_crowded_cubes(targets))
+        graded = (skew_join(points, crowded, "cube", "left").fillna(0, "kept") for points in (probes, targets))
+        probes, targets = (_with_signatures(points.withColumn("sketch", _sketch()), max_edits) for points in graded)
     else:
         probes, targets = (points.withColumn("block", F.xxhash64("cube", "name")) for points in (probes, targets))
     probe_sketch, target_sketch = (f"{'sketch' if max_edits else '0'} AS {role}_sketch" for role in ("probe", "target"))
@@ -105,6 +108,13 @@ def _meet_by_name(probes: DataFrame, targets: DataFrame, max_edits: int) -> Data
     return _measure(close.where("name_edits >= 0").drop("block", "probe_sketch", "target_sketch").distinct())
 
 
+def _crowded_cubes(targets: DataFrame) -> DataFrame:
+    """Each `cube` that needs signatures, with the number of character classes that are `kept` in them."""
+    crowded = targets.groupBy("cube").count().where(F.col("count") > _CROWDED_ABOVE)
+    steps = F.ceil(F.log(float(_CROWDING_STEP), F.col("count") / _CROWDED_ABOVE))
+    return crowded.select("cube", F.least(steps, F.lit(_KEPT_CHARACTER_CLASSES)).cast("int").alias("kept"))
+
+
 def _sketch() -> Column:
     """One of 64 bits for every two neighbouring characters of the name.
 
@@ -120,18 +130,22 @@ def _sketch() -> Column:
 def _with_signatures(points: DataFrame, max_edits: int) -> DataFrame:
     """Each point once per signature of its name, hashed with its cube into `block`.
 
-    Characters are sorted into classes by code point. An edit touches at most two classes, so with four more classes
-    than the edits can touch, two close names read the same when only the right four are kept. Each choice of four
-    gives one signature. Outside crowded cubes no class is kept, so there is one signature that all names share.
+    Characters are sorted into classes by code point. An edit touches at most two classes, so with `kept` more classes
+    than the edits can touch, two close names read the same when only the right ones are kept. Each choice gives one
+    signature: for two edits 5, 15, 35 or 70. Outside crowded cubes no class is kept, so all names share one signature.
     """
-    classes = 2 * max_edits + _KEPT_CHARACTER_CLASSES
-    masks = (sum(1 << kept for kept in choice) for choice in combinations(range(classes), _KEPT_CHARACTER_CLASSES))
-    choices = F.expr(f"if(crowded, array({', '.join(map(str, masks))}), array(0))")
+
+    def masks(kept: int) -> str:
+        chosen = combinations(range(2 * max_edits + kept), kept)
+        return f"array({', '.join(str(sum(1 << bit for bit in bits)) for bits in chosen)})"
+
+    classes = 2 * max_edits + F.col("kept")
+    choices = F.expr(f"array({', '.join(map(masks, range(_KEPT_CHARACTER_CLASSES + 1)))})[kept]")
 
     def is_kept(code_point: Column) -> Column:
         return F.getbit("mask", code_point % classes) == 1
 
-    code_points = F.when(F.col("crowded"), F.transform(F.split("name", ""), F.ascii))
+    code_points = F.when(F.col("kept") > 0, F.transform(F.split("name", ""), F.ascii))
     signed = points.withColumn("code_points", code_points).withColumn("mask", F.explode(choices))
     return signed.withColumn("block", F.xxhash64("cube", "mask", F.filter("code_points", is_kept)))
 

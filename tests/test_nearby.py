@@ -34,3 +34,25 @@ def test_the_shuffle_grows_in_proportion_as_a_neighbourhood_fills(spark):
         return shuffled_bytes(spark, lambda: nearest_namesakes(points, points, 250, 2).collect())
 
     assert shuffle_for(3000) < 15 * shuffle_for(200)
+
+
+@pytest.mark.parametrize("crowded_above", [30, 2, 1])
+def test_signatures_of_every_length_find_all_close_names(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr("feedhouse.operators.nearby._CROWDED_ABOVE", crowded_above)
+    draw = random.Random(1)
+
+    def mall():
+        return [("".join(draw.choices("abcdefgh", k=draw.randint(3, 6))), 10.8, 106.7) for _ in range(100)]
+
+    assert_nearest_as_by_brute_force(spark, mall(), mall())
+
+
+def test_a_cube_that_has_just_become_crowded_is_not_shuffled_dozens_of_times(spark, monkeypatch):
+    monkeypatch.setattr("feedhouse.operators.nearby._CROWDED_ABOVE", 1024)
+
+    def shuffle_for(count: int) -> int:
+        position = "10.8D AS latitude", "106.7D AS longitude"
+        points = spark.range(count, numPartitions=1).selectExpr("id", "md5(string(id)) AS name", *position)
+        return shuffled_bytes(spark, lambda: nearest_namesakes(points, points, 250, 2).collect())
+
+    assert shuffle_for(1050) < 3 * shuffle_for(1000)
