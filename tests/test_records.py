@@ -157,3 +157,18 @@ def test_of_a_block_with_quoted_line_breaks_only_those_records_are_shuffled(spar
 
     assert shuffled_bytes(spark, read) < len(content) / 10
     assert [text.strip('"') for _, _, text in found] == notes
+
+
+def test_a_file_in_which_every_record_has_line_breaks_is_hardly_shuffled(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.execution.arrow.maxRecordsPerBatch": "1001"})
+    draw = random.Random(0)
+    notes = [f"{draw.randbytes(20).hex()}\r\n\n{draw.randbytes(20).hex()}" for _ in range(20_000)]
+    content = csv_file([(note,) for note in notes])
+    write_files(tmp_path, {"notes.csv": content})
+    found = []
+
+    def read() -> None:
+        found.extend(rows(split_records(spark, str(tmp_path)), "block", "number", "text"))
+
+    assert shuffled_bytes(spark, read) < len(content) / 10
+    assert [text.strip('"') for _, _, text in found] == notes
