@@ -1,7 +1,9 @@
 """How much the jobs store between their steps. The texts are made up."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
+from feedhouse.operators.numbering import number_rows
 from feedhouse.sources.folders import ParquetFolder
 from tests.compare import rows
 from tests.test_sources import NOTES
@@ -16,3 +18,9 @@ def test_saved_tables_are_much_smaller_than_with_the_default_codec(spark, tmp_pa
     notes.write.parquet(str(tmp_path / "default"))
     assert rows(ParquetFolder(spark, tmp_path / "saved").write(NOTES, notes)) == rows(notes)
     assert parquet_bytes(tmp_path / "saved") < 0.7 * parquet_bytes(tmp_path / "default")
+
+
+def test_numbering_stores_less_than_a_byte_for_each_number(spark):
+    numbered = number_rows(spark.range(100_000), ["id"], "number")
+    assert numbered.where("number = id + 1").count() == 100_000
+    assert sum(Path(urlparse(file).path).stat().st_size for file in numbered.inputFiles()) < 100_000
