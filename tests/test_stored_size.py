@@ -3,8 +3,12 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
+from feedhouse.jobs.run import WarehouseRun
 from feedhouse.operators.numbering import number_rows
 from feedhouse.sources.folders import ParquetFolder
+from feedhouse.sources.scratch import materialize
 from tests.compare import rows
 from tests.test_sources import NOTES
 
@@ -24,3 +28,17 @@ def test_numbering_stores_less_than_a_byte_for_each_number(spark):
     numbered = number_rows(spark.range(100_000), ["id"], "number")
     assert numbered.where("number = id + 1").count() == 100_000
     assert sum(Path(urlparse(file).path).stat().st_size for file in numbered.inputFiles()) < 100_000
+
+
+def test_the_first_stage_keeps_its_copy_of_the_listings_compact(spark, finished, tmp_path, monkeypatch):
+    files = []
+
+    def recording(*arguments, **options):
+        stored = materialize(*arguments, **options)
+        files.extend(urlparse(file).path for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr("feedhouse.jobs.stages.materialize", recording)
+    WarehouseRun(finished.cleaned, finished.raw, ParquetFolder(spark, tmp_path)).run(stop_after="initial")
+    footers = [pq.read_metadata(file) for file in files]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
