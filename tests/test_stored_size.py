@@ -42,3 +42,11 @@ def test_the_first_stage_keeps_its_copy_of_the_listings_compact(spark, finished,
     WarehouseRun(finished.cleaned, finished.raw, ParquetFolder(spark, tmp_path)).run(stop_after="initial")
     footers = [pq.read_metadata(file) for file in files]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_stage_outputs_take_less_room_than_tables_for_other_tools(spark, finished, tmp_path):
+    notes = spark.range(50_000, numPartitions=1).selectExpr("id AS row_no", "concat('BR_', id) AS note")
+    ParquetFolder(spark, tmp_path / "published").save(NOTES, notes)
+    for name, folder in (("initial", finished.initial), ("enforced", finished.enforced)):
+        assert rows(type(folder)(spark, tmp_path / name).write(NOTES, notes)) == rows(notes)
+        assert parquet_bytes(tmp_path / name) < 0.5 * parquet_bytes(tmp_path / "published")
